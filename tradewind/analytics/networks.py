@@ -59,8 +59,8 @@ def product_families(fact: DataFrame, products: DataFrame, hierarchy: DataFrame)
         F.col("node").alias("co_sh4"),
         F.col("nearest").alias("nearest_sh4"),
         "similarity",
-        F.min("node").over(Window.partitionBy("component")).alias("family"),
-        group_total(F.lit(1), "component").alias("family_size"),
+        F.min("node").over(Window.partitionBy("root")).alias("family"),
+        group_total(F.lit(1), "root").alias("family_size"),
     )
 
 

@@ -10,9 +10,19 @@ from tradewind.trade import GEO_PREFIX
 EDGE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 
+def clauses(description: ColumnOrName) -> Column:
+    """An official description cut at its commas. Semicolons do not cut."""
+    return F.split(description, ",")
+
+
+def clause(description: ColumnOrName, index: int) -> Column:
+    """One clause of a description, counted from 0 and trimmed; null if there are fewer."""
+    return F.regexp_replace(F.get(clauses(description), index), EDGE_SPACE, "")
+
+
 def first_clause(description: ColumnOrName) -> Column:
     """An official description up to its first comma, where the legal qualifiers begin."""
-    return F.regexp_replace(F.substring_index(description, ",", 1), EDGE_SPACE, "")
+    return clause(description, 0)
 
 
 def chapter_label(language: str) -> Column:

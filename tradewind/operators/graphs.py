@@ -73,32 +73,33 @@ def _page_rank_by_joins(edges: DataFrame, graph: str, iterations: int, damping:
     return scores.select(graph, "node", "score")
 
 
+def roots(forest: DataFrame) -> DataFrame:
+    """Each `node`'s `root` in a forest given as `node` and `parent`; a root is its own parent.
+
+    Every pass doubles the distance that a node has looked, so depth costs only its logarithm.
+    """
+    # No path is longer than 2 ** 64, so only a cycle can outlast the loop.
+    for _ in range(64):
+        jumped = materialize(_with_grandparent(forest))
+        forest = jumped.select("node", F.col("grandparent").alias("parent"))
+        if jumped.where(F.col("grandparent") != F.col("parent")).isEmpty():
+            return forest.withColumnRenamed("parent", "root")
+    raise ValueError("the parent links hold a cycle")
+
+
 def nearest_neighbour_components(links: DataFrame) -> DataFrame:
-    """Label each `node` with a `component` that it shares with all nodes linked to it.
+    """Label each `node` with a `root` that it shares with all the nodes connected to it.
 
     `links` gives every node's `nearest` other node, or null, by a symmetric measure with a fixed
     tie-break. Following such links always ends in two nodes that are each other's nearest, so a
-    component is a tree once the smaller of the two is made its root. Every pass then doubles the
-    distance that a node has looked towards the root.
+    component is a tree once the smaller of the two is made its root.
     """
+    linked = _with_grandparent(links.select("node", F.coalesce("nearest", "node").alias("parent")))
+    mutual = F.col("grandparent") == F.col("node")
+    parent = F.when(mutual, F.least("node", "parent")).otherwise(F.col("parent"))
+    return roots(linked.select("node", parent.alias("parent")))
 
-    def with_grandparent(nodes: DataFrame) -> DataFrame:
-        parents = nodes.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
-        return nodes.join(parents, "parent")
 
-    node, parent, grandparent = F.col("node"), F.col("parent"), F.col("grandparent")
-    linked = with_grandparent(links.select(node, F.coalesce("nearest", node).alias("parent")))
-    forest = linked.select(
-        node, F.when(grandparent == node, F.least(node, parent)).otherwise(parent).alias("parent")
-    )
-    # No chain is longer than 2 ** 64, so only a cycle can outlast the loop.
-    for _ in range(64):
-        jumped = materialize(
-            with_grandparent(forest).select(
-                node, grandparent.alias("parent"), (grandparent != parent).alias("moved")
-            )
-        )
-        forest = jumped.drop("moved")
-        if jumped.where("moved").isEmpty():
-            return forest.withColumnRenamed("parent", "component")
-    raise ValueError("the links hold a cycle of more than two nodes")
+def _with_grandparent(nodes: DataFrame) -> DataFrame:
+    parents = nodes.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
+    return nodes.join(parents, "parent")

@@ -49,7 +49,7 @@ def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def in_listed_states(rows: DataFrame, states: DataFrame) -> DataFrame:
     """The rows whose state the dimension lists."""
-    return rows.join(states.select(F.col("sg_uf").alias("sg_uf_ncm")), "sg_uf_ncm", "left_semi")
+    return rows.join(states, rows["sg_uf_ncm"] == states["sg_uf"], "left_semi")
 
 
 def classified(rows: DataFrame, products: DataFrame, hierarchy: DataFrame, level: str) -> DataFrame:

@@ -38,11 +38,10 @@ def flow_header_drift(lines: DataFrame, dataset: Dataset = TRADE) -> DataFrame:
     Loads survive added and reordered columns, but either may be the first sign that the source
     has changed what a column means.
     """
-    sizes = lines.groupBy("file_path").agg(F.count_if(flow_files.is_data_line()).alias("data_lines"))
     separator = re.escape(dataset.files.dialect.separator)
     names = F.transform(F.split(without_byte_order_mark(F.col("header")), separator), unquote)
     files = materialize(
-        flow_files.with_header(flow_files.identify_files(sizes, dataset), lines).select(
+        flow_files.with_header(flow_files.count_data_lines(lines, dataset), lines).select(
             "file_path", "flow", "data_lines", F.coalesce(names, F.array()).alias("names")
         )
     )

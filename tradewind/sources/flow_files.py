@@ -61,6 +61,12 @@ def identify_files(files: DataFrame, dataset: Dataset = TRADE) -> DataFrame:
     ).where(F.col("flow") != "")
 
 
+def count_data_lines(lines: DataFrame, dataset: Dataset = TRADE) -> DataFrame:
+    """One row per yearly file: `file_path`, `data_lines`, `flow` and `file_year`."""
+    sizes = lines.groupBy("file_path").agg(F.count_if(is_data_line()).alias("data_lines"))
+    return identify_files(sizes, dataset)
+
+
 def with_header(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each file's first line as `header`; null if the file has none."""
     headers = lines.where(F.col("line_no") == 1)

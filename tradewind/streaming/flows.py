@@ -59,7 +59,7 @@ def fact_writer(warehouse: Warehouse, flows: DataFrame, name: str = "fact") -> D
         with cached(build_fact(batch, spec)) as sums:
             fact.merge(f"{name}-{batch_no}", sums, lambda old, new: add_sums(old, new, spec))
 
-    return batch_writer(warehouse, name, flows, upsert)
+    return batch_writer(warehouse, name, flows.select("flow", *spec.key_sources, spec.value), upsert)
 
 
 def monthly_totals_writer(

@@ -1,5 +1,6 @@
 """Taking in yearly text files as they land: sound lines to a typed table, faulty ones aside."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tradewind.functions.money import or_zero
 from tradewind.quality.flow_files import QUARANTINE
 from tradewind.sources.flow_files import describe_files, parse_lines
+from tradewind.sources.landed import read_lines
 from tradewind.sources.tables import Tables
 from tradewind.specs import TableSpec
 from tradewind.storage.scratch import cached
@@ -33,21 +35,43 @@ REJECTED_LINES = TableSpec("rejected_lines", _FILE | QUARANTINE.columns, partiti
 
 
 def intake_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
-    """Sort a stream of numbered lines, in which each file arrives whole, into three tables.
+    """Take in a stream of numbered lines in which each file arrives whole."""
+    return batch_writer(warehouse, "intake", lines, _intake(warehouse))
 
-    Every batch adds one partition to each table, so a repeated batch replaces only its own rows.
+
+def text_intake_writer(warehouse: Warehouse, folder: str, max_files: int = 1000) -> DataStreamWriter:
+    """Take in the text files that appear under a folder, up to `max_files` in a batch.
+
+    The stream only lists new files. Each batch then reads them in parallel splits.
     """
+    take_in = _intake(warehouse)
+    listing = (
+        warehouse.spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
+        .load(folder)
+    )
+
+    def take_in_files(files: DataFrame, batch_no: int) -> None:
+        if paths := [file.path for file in files.collect()]:
+            take_in(read_lines(files.sparkSession, paths), batch_no)
+
+    return batch_writer(warehouse, "intake", listing.select("path"), take_in_files)
+
+
+def _intake(warehouse: Warehouse) -> Callable[[DataFrame, int], None]:
+    """The work per batch. It adds one partition to each table, which a repeat merely replaces."""
     files, accepted, rejected = map(warehouse.table, (INTAKE_FILES, ACCEPTED_LINES, REJECTED_LINES))
 
-    def take_in(batch: DataFrame, batch_no: int) -> None:
-        files.overwrite(describe_files(batch).withColumn("batch", F.lit(batch_no)))
+    def take_in(lines: DataFrame, batch_no: int) -> None:
+        files.overwrite(describe_files(lines).withColumn("batch", F.lit(batch_no)))
         layouts = files.read().where(F.col("batch") == batch_no)
-        with cached(parse_lines(batch, layouts).withColumn("batch", F.lit(batch_no))) as parsed:
+        with cached(parse_lines(lines, layouts).withColumn("batch", F.lit(batch_no))) as parsed:
             faulty = F.col("fault").isNotNull()
             accepted.overwrite(parsed.where(~faulty))
             rejected.overwrite(parsed.where(faulty).withColumnRenamed("fault", "reason"))
 
-    return batch_writer(warehouse, "intake", lines, take_in)
+    return take_in
 
 
 def intake_summary(warehouse: Warehouse) -> DataFrame:

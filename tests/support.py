@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Iterable, Mapping
 from decimal import Decimal
 from pathlib import Path
@@ -14,6 +15,7 @@ from pyspark.sql.types import DataType
 
 from tradewind import trade
 from tradewind.specs import TableSpec
+from tradewind.storage.warehouse import Warehouse
 
 
 def data_folder(name: str) -> str:
@@ -30,10 +32,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def frame(spark: SparkSession, schema: str | TableSpec, rows: Iterable[tuple | dict]) -> DataFrame:
-    """A DataFrame from tuples, or from dicts whose missing columns are null."""
-    ddl = schema if isinstance(schema, str) else schema.schema
-    fields = to_arrow_schema(DataType.fromDDL(ddl))
+def arrow_table(schema: str | TableSpec, rows: Iterable[tuple | dict]) -> pa.Table:
+    """A table from tuples, or from dicts whose missing columns are null."""
+    fields = to_arrow_schema(DataType.fromDDL(schema if isinstance(schema, str) else schema.schema))
     records = [
         row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows
     ]
@@ -43,7 +44,12 @@ def frame(spark: SparkSession, schema: str | TableSpec, rows: Iterable[tuple | d
         if pa.types.is_decimal(field.type):
             values = [None if value is None else Decimal(str(value)) for value in values]
         columns[field.name] = values
-    return spark.createDataFrame(pa.table(columns, fields), ddl)
+    return pa.table(columns, fields)
+
+
+def frame(spark: SparkSession, schema: str | TableSpec, rows: Iterable[tuple | dict]) -> DataFrame:
+    """`arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def fact_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
@@ -63,6 +69,27 @@ def line_frame(spark: SparkSession, files: Mapping[str, list[str]]) -> DataFrame
     return frame(spark, trade.FLOW_LINES, rows)
 
 
+def code_list_frame(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
+    """Whole Latin-1 files from a text per file path."""
+    rows = [(path, text.encode("latin-1")) for path, text in files.items()]
+    return frame(spark, trade.LOOKUP_FILES, rows)
+
+
+def reopen(warehouse: Warehouse) -> Warehouse:
+    """The same files as a new session without a metastore would find them."""
+    return Warehouse(warehouse.spark, warehouse.root.uri, f"test_{uuid.uuid4().hex}")
+
+
+def local_path(warehouse: Warehouse) -> Path:
+    """The folder of a warehouse on local disk."""
+    return Path(warehouse.root.uri.removeprefix("file:"))
+
+
+def files_of_year(warehouse: Warehouse, year: int) -> set[Path]:
+    """The data files of one year of the fact. Every write gives its files new names."""
+    return set(local_path(warehouse).glob(f"f_trading/co_ano={year}/*.parquet"))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

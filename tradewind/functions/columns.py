@@ -35,6 +35,11 @@ def first_match(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(condition, label) for label, condition in conditions.items()])
 
 
+def fingerprint(*names: str) -> Column:
+    """A 64-bit hash of the named columns that, unlike a plain one, tells where the nulls are."""
+    return F.xxhash64(*names, *map(F.isnull, names))
+
+
 def evaluate_once(*columns: Column) -> Column:
     """Select named columns so that later filters reuse their values.
 

@@ -28,7 +28,10 @@ def split_records(text: Column, dialect: Dialect) -> Column:
 
 
 def split_fields(record: Column, dialect: Dialect) -> Column:
-    """A record's fields, still in their quotes; null if a quoted field is not closed."""
+    """A record's fields without their quotes; null if a quoted field is not closed.
+
+    Most records have no separator or quote inside a field, and those take a plain split.
+    """
     separator = re.escape(dialect.separator)
     simple_field = rf'(?:"[^"{separator}]*+"|[^"{separator}]*+)'
     any_field = rf'(?:{_QUOTED}|(?!")[^{separator}]*+)'
@@ -37,10 +40,11 @@ def split_fields(record: Column, dialect: Dialect) -> Column:
         return record.rlike(rf"\A{field}(?:{separator}{field})*+\z")
 
     terminated = F.concat(record, F.lit(dialect.separator))
-    return F.when(
-        ~record.contains('"') | consists_of(simple_field), F.split(record, separator)
-    ).when(
-        consists_of(any_field), F.regexp_extract_all(terminated, F.lit(f"({any_field}){separator}"))
+    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({any_field}){separator}"))
+    return (
+        F.when(~record.contains('"'), F.split(record, separator))
+        .when(consists_of(simple_field), F.split(F.replace(record, F.lit('"')), separator))
+        .when(consists_of(any_field), F.transform(quoted_fields, unquote))
     )
 
 
@@ -52,11 +56,10 @@ def unquote(field: Column) -> Column:
 
 def header_names(header: Column, dialect: Dialect) -> Column:
     """The column names in a header line; none if the line is missing or unreadable."""
-    names = F.transform(split_fields(without_byte_order_mark(header), dialect), unquote)
-    return F.coalesce(names, F.array())
+    return F.coalesce(split_fields(without_byte_order_mark(header), dialect), F.array())
 
 
-def position_of(name: str, names: Column) -> Column:
+def position_of(name: str | Column, names: Column) -> Column:
     """The zero-based position of a column among a header's names, or -1."""
     return (F.array_position(names, name) - 1).cast("int")
 
@@ -64,8 +67,7 @@ def position_of(name: str, names: Column) -> Column:
 def field_text(fields: Column, position: Column, dialect: Dialect) -> Column:
     """The text of the field at a position; null if there is none or it holds a null marker."""
     field = F.get(fields, position)
-    markers = [*dialect.nulls, *(f'"{marker}"' for marker in dialect.nulls)]
-    return F.when(~field.isin(markers), unquote(field))
+    return F.when(~field.isin(list(dialect.nulls)), field)
 
 
 def parse_as(text: Column, sql_type: str) -> Column:

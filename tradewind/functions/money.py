@@ -50,11 +50,15 @@ def share_at_least(part: Column, whole: Column, other_part: Column, other_whole:
     of two amounts can have twice the digits that a decimal holds.
     """
     gap = ratio(part, whole) / ratio(other_part, other_whole) - 1
-    carry = F.lit(0)
-    for left, right in zip(_long_product(part, other_whole), _long_product(other_part, whole)):
-        rounded_down = F.floor(left - right + carry, -_LIMB_DIGITS)
-        carry = F.call_function("div", rounded_down, F.lit(10**_LIMB_DIGITS))
-    return F.when(F.abs(gap) > 1e-12, gap > 0).otherwise(carry >= 0)
+    products = zip(_long_product(part, other_whole), _long_product(other_part, whole))
+    last_carry = F.aggregate(
+        F.array([left - right for left, right in products]),
+        F.lit(0).cast("bigint"),
+        lambda carry, column: F.call_function(
+            "div", F.floor(column + carry, -_LIMB_DIGITS), F.lit(10**_LIMB_DIGITS)
+        ),
+    )
+    return F.when(F.abs(gap) > 1e-12, gap > 0).otherwise(last_carry >= 0)
 
 
 def _long_product(left: Column, right: Column) -> list[Column]:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.functions.columns import first_match
+from tradewind.functions.columns import fingerprint
 from tradewind.operators.totals import group_total
 from tradewind.sources.tables import Tables
 from tradewind.storage.scratch import materialize
@@ -41,11 +41,12 @@ def unusual_flow_scores(flows: DataFrame) -> DataFrame:
     not_positive = (F.col("vl_fob") <= 0) | (F.col("kg_liquido") <= 0)
     scored = scored.withColumn("sign", F.when(not_positive, _NOT_POSITIVE_SURPRISE).otherwise(0))
     aspects = [*_LEAST_SPREADS, *_CODE_ASPECTS, "sign"]
-    largest = F.nullif(F.greatest(*aspects), F.lit(0))
-    return scored.select(
+    parts = F.array(aspects)
+    largest = F.array_position(parts, F.array_max(parts)).cast("int")
+    return scored.withColumn("score", sum(map(F.col, aspects))).select(
         *flows.columns,
-        sum(map(F.col, aspects)).alias("score"),
-        first_match({aspect: F.col(aspect) == largest for aspect in aspects}).alias("main_reason"),
+        "score",
+        F.when(F.col("score") > 0, F.element_at(F.lit(aspects), largest)).alias("main_reason"),
         *[F.col(aspect).alias(f"{aspect}_score") for aspect in aspects],
     )
 
@@ -84,7 +85,7 @@ def _with_code_surprise(
 
     A null is a code like any other, and so is as surprising as it is rare.
     """
-    combination = F.struct(*given, *judged)
+    combination = fingerprint(*given, *judged)
     counts = flows.groupBy(*given, *judged).count()
     log_count = F.log("count")
     average = group_total(F.col("count") * log_count, *given) / group_total("count", *given)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.operators.totals import group_total
@@ -24,32 +24,28 @@ def rake(
         raise ValueError("raking takes at least one iteration")
     first, *block = margins
     seeded = cells.withColumns(
-        {"estimate": F.col(start).cast("double"), "_target": F.col(target).cast("double")}
+        {"_start": F.col(start).cast("double"), "_target": F.col(target).cast("double")}
     )
-
-    def along_first_margin(rows: DataFrame, factors: DataFrame | None, factor: str) -> DataFrame:
-        weighted = rows.join(factors, block) if factors else rows.withColumn(factor, F.lit(1.0))
-        return _rescale(weighted.withColumn("estimate", F.col("estimate") * F.col(factor)), first)
-
-    factors = None
-    with cached(seeded.select(*margins, "estimate", "_target").repartition(first)) as grouped:
+    # A row's estimate is `_start` times `_factor`. The first margin adjusts one, the rest the other.
+    estimate = F.col("_start") * F.col("_factor")
+    scaled_start = F.col("_start") * _scale(estimate, first)
+    scaled_factors = [F.col("_factor") * _scale(estimate, margin) for margin in block]
+    sums = [F.sum(name).alias(name) for name in ("_start", "_target")]
+
+    with cached(seeded.select(*margins, "_start", "_target").repartition(first)) as grouped:
+        weighted = grouped.withColumn("_factor", F.lit(1.0))
         for _ in range(iterations):
-            blocks = (
-                along_first_margin(grouped, factors, "_factor")
-                .groupBy(*block, "_factor")
-                .agg(F.sum("estimate").alias("estimate"), F.sum("_target").alias("_target"))
-                .withColumn("_previous", F.col("_factor"))
-            )
-            for margin in block:
-                blocks = _rescale(blocks, margin, "_factor")
+            blocks = weighted.withColumn("_start", scaled_start).groupBy(*block, "_factor").agg(*sums)
+            blocks = blocks.withColumn("_previous", F.col("_factor"))
+            for scaled_factor in scaled_factors:
+                blocks = blocks.withColumn("_factor", scaled_factor)
             factors = materialize(blocks.select(*block, "_previous", "_factor"))
-    last_step = F.zeroifnull(F.try_divide("_factor", "_previous"))
-    fitted = along_first_margin(seeded, factors, "_previous")
-    return fitted.select(*cells.columns, (F.col("estimate") * last_step).alias("estimate"))
+            weighted = grouped.join(factors, block)
+
+    last_pass = seeded.join(factors.toDF(*block, "_factor", "_final"), block)
+    return last_pass.select(*cells.columns, (scaled_start * F.col("_final")).alias("estimate"))
 
 
-def _rescale(rows: DataFrame, margin: str, *also: str) -> DataFrame:
-    """Scale `estimate` to its target along one margin, and the columns `also` with it."""
-    scale = F.try_divide(group_total("_target", margin), group_total("estimate", margin))
-    scaled = rows.withColumn("_scale", F.zeroifnull(scale))
-    return scaled.withColumns({name: F.col(name) * F.col("_scale") for name in ("estimate", *also)})
+def _scale(estimate: Column, margin: str) -> Column:
+    """Window: what brings a margin's estimates to their target; 0 if they have all fallen to 0."""
+    return F.zeroifnull(F.try_divide(group_total("_target", margin), group_total(estimate, margin)))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewind.functions.columns import fingerprint
 from tradewind.storage.scratch import materialize
 
 
@@ -23,7 +24,7 @@ def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int
     distinct = (
         rows.groupBy(*columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_content", F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)))
+        .withColumn("_content", F.xxhash64(F.lit(seed), fingerprint(*columns)))
         .join(populations, list(group))
     )
     # Only rows due before the deadline reach the final sort. Twice the sample is expected by then;

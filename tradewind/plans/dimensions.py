@@ -12,7 +12,7 @@ from tradewind.quality.lookup_files import MISSING_FILE, OK, check_records
 from tradewind.sources.lookup_files import (
     DEFAULT_EDITION,
     files_of_edition,
-    read_all_records,
+    read_records,
     to_dimension,
 )
 from tradewind.sources.tables import Tables
@@ -32,7 +32,7 @@ def refresh_dimensions(warehouse: Warehouse, files: DataFrame) -> dict[str, int]
     specs = warehouse.dataset.dimensions
     if not specs:
         return {}
-    records = materialize(read_all_records(files, specs))
+    records = materialize(read_records(files, specs))
     _refuse_faulty_lists(records, specs)
     loaded = {
         spec.name: warehouse.table(spec.table).overwrite(to_dimension(records, spec))
@@ -43,7 +43,7 @@ def refresh_dimensions(warehouse: Warehouse, files: DataFrame) -> dict[str, int]
 
 
 def _refuse_faulty_lists(records: DataFrame, specs: Sequence[DimensionSpec]) -> None:
-    findings = check_records(records, specs).collect()
+    findings = check_records(records).collect()
     if len(editions := {finding.edition for finding in findings}) > 1:
         raise RefusedInput(f"load one edition of the code lists, not {sorted(editions)}")
     statuses = {spec.file_name: MISSING_FILE for spec in specs}

@@ -48,11 +48,11 @@ def resume_backfill(
     table again, say when a maintenance window has closed. Returns `finished_years`.
     """
     spec = warehouse.dataset.fact
+    fact = build_fact(flows.where(in_own_year(spec)), spec)
     finished = finished_years(warehouse, name)
     run = max(finished.values(), default=0) + 1
     for year in sorted(set(years) - set(finished)):
-        pulled = flows.where((F.col("file_year") == year) & in_own_year(spec))
-        staged = materialize(build_fact(pulled, spec))
+        staged = materialize(fact.where(F.col(spec.year.name) == year))
         if should_stop(year):
             log.info("backfill %s stopped during %d", name, year)
             break

@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.functions.columns import any_of
-from tradewind.functions.delimited import parse_as
-from tradewind.sources.lookup_files import edition_of, read_all_records
+from tradewind.sources.lookup_files import edition_of, read_records
 from tradewind.sources.tables import Tables
 from tradewind.specs import DimensionSpec
 from tradewind.trade import TRADE
@@ -18,22 +16,14 @@ MISSING_COLUMN = "missing_column"
 MISSING_FILE = "missing_file"
 
 
-def check_records(records: DataFrame, specs: Sequence[DimensionSpec]) -> DataFrame:
-    """`status` and counts of records and faults for each file that `read_all_records` found."""
-    keys, bad_codes = [], []
-    for spec in specs:
-        in_file = F.col("file_name") == spec.file_name
-        cells = [(F.col("cells")[i], kind) for i, kind in enumerate(spec.columns.values())]
-        unreadable = any_of(cell.isNotNull() & parse_as(cell, kind).isNull() for cell, kind in cells)
-        keys.append(F.when(in_file, parse_as(*cells[0]).cast("string")))
-        bad_codes.append(F.when(in_file, unreadable))
-
+def check_records(records: DataFrame) -> DataFrame:
+    """`status` and the counts of records and faults for each file that `read_records` found."""
     file = ("edition", "file_name", "complete")
     is_entry = F.col("record_no") > 0
-    per_key = records.groupBy(*file, F.coalesce(*keys).alias("key")).agg(
+    per_key = records.groupBy(*file, F.col("cells")[0].alias("key")).agg(
         F.count_if(is_entry).alias("records"),
-        F.count_if(is_entry & F.col("cells")[0].isNull()).alias("null_keys"),
-        F.count_if(is_entry & F.coalesce(*bad_codes)).alias("bad_codes"),
+        F.count_if(is_entry & ~F.col("has_key")).alias("null_keys"),
+        F.count_if(is_entry & F.col("has_bad_code")).alias("bad_codes"),
     )
     per_file = per_key.groupBy(*file).agg(
         *[F.sum(name).alias(name) for name in ("records", "null_keys", "bad_codes")],
@@ -52,7 +42,7 @@ def validate_lookup_files(
     """`check_records` for every edition and every expected file, present or not."""
     editions = files.select(edition_of().alias("edition")).distinct()
     expected = editions.withColumn("file_name", F.explode(F.lit([spec.file_name for spec in specs])))
-    found = check_records(read_all_records(files, specs), specs)
+    found = check_records(read_records(files, specs))
     return expected.join(found, ["edition", "file_name"], "left").fillna({"status": MISSING_FILE})
 
 

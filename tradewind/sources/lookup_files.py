@@ -4,6 +4,7 @@ An edition is the folder in which one download of all the lists lies. Quoted fie
 so a file is cut into records in one piece; the lists are a few megabytes at most.
 """
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions import delimited
-from tradewind.specs import DimensionSpec
+from tradewind.functions.columns import evaluate_once
+from tradewind.specs import Dialect, DimensionSpec
 
 # The edition that the ready-made queries load.
 DEFAULT_EDITION = "2026-12"
@@ -27,49 +29,74 @@ def files_of_edition(files: DataFrame, edition: str) -> DataFrame:
     return files.where(edition_of() == edition)
 
 
-def read_records(files: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The records of one code list in every edition, still as text.
+def read_records(files: DataFrame, specs: Sequence[DimensionSpec]) -> DataFrame:
+    """The records of the given code lists in every edition, in one shape for all lists.
 
-    `cells` holds the wanted columns in the order of `spec`, and `complete` tells whether the
-    header had them all. `record_no` 0 is the header, so that an empty list still leaves a trace.
+    `cells` holds the wanted columns in the order of the list's spec, as text with numbers in their
+    plain form. `has_key` and `has_bad_code` describe the record, and `complete` tells whether the
+    header had all the columns. Record 0 is the header, so an empty list still leaves a trace.
     """
-    dialect = spec.dialect
-    records = delimited.split_records(F.decode("content", spec.encoding), dialect)
-    lists = files.where(F.substring_index("file_path", "/", -1) == spec.file_name).select(
-        edition_of().alias("edition"), records.alias("records")
-    )
+    by_format: dict[tuple[str, Dialect], list[DimensionSpec]] = {}
+    for spec in specs:
+        by_format.setdefault((spec.encoding, spec.dialect), []).append(spec)
+    parts = [_read_records(files, alike, *text_format) for text_format, alike in by_format.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _read_records(
+    files: DataFrame, specs: Sequence[DimensionSpec], encoding: str, dialect: Dialect
+) -> DataFrame:
+    columns = {
+        spec.file_name: [{"name": name, "type": kind} for name, kind in spec.columns.items()]
+        for spec in specs
+    }
+    wanted = F.from_json(F.lit(json.dumps(columns)), "map<string, array<struct<name string, type string>>>")
     names = delimited.header_names(F.lower(F.get("records", 0)), dialect)
-    positions = F.array([delimited.position_of(name, F.col("names")) for name in spec.columns])
-    split = (
-        lists.withColumn("names", names)
-        .withColumn("positions", positions)
-        .select("edition", "positions", F.posexplode_outer("records").alias("record_no", "record"))
-        .withColumn("fields", delimited.split_fields(F.col("record"), dialect))
+    located = F.transform(
+        "columns", lambda column: column.withField("at", delimited.position_of(column["name"], names))
     )
-    cells = F.transform("positions", lambda at: delimited.field_text(F.col("fields"), at, dialect))
-    return split.select(
-        "edition",
-        F.lit(spec.file_name).alias("file_name"),
-        F.coalesce("record_no", F.lit(0)).alias("record_no"),
-        (F.array_min("positions") >= 0).alias("complete"),
-        cells.alias("cells"),
+    records = (
+        files.withColumn("file_name", F.substring_index("file_path", "/", -1))
+        .where(F.col("file_name").isin(list(columns)))
+        .repartition(len(specs))
+        .withColumn("columns", wanted[F.col("file_name")])
+        .withColumn("records", delimited.split_records(F.decode("content", encoding), dialect))
+        .select(edition_of().alias("edition"), "file_name", located.alias("columns"), "records")
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
     )
 
-
-def read_all_records(files: DataFrame, specs: Sequence[DimensionSpec]) -> DataFrame:
-    """`read_records` for several code lists, told apart by `file_name`."""
-    return reduce(DataFrame.unionByName, [read_records(files, spec) for spec in specs])
+    def text(column: Column) -> Column:
+        return delimited.field_text(F.col("fields"), column["at"], dialect)
+
+    def plain(cell: Column, column: Column) -> Column:
+        kinds = sorted({kind for spec in specs for kind in spec.columns.values()})
+        parsed = {kind: delimited.parse_as(cell, kind).cast("string") for kind in kinds}
+        return F.coalesce(*[F.when(column["type"] == kind, value) for kind, value in parsed.items()])
+
+    lost_cells = F.size(F.array_compact("texts")) - F.size(F.array_compact("cells"))
+    return (
+        records.withColumn("fields", delimited.split_fields(F.col("record"), dialect))
+        .withColumn("texts", F.transform("columns", text))
+        .withColumn("cells", F.zip_with("texts", "columns", plain))
+        .select(
+            "edition",
+            "file_name",
+            F.zeroifnull("record_no").alias("record_no"),
+            (F.array_min("columns.at") >= 0).alias("complete"),
+            evaluate_once(
+                F.col("cells"),
+                F.col("texts")[0].isNotNull().alias("has_key"),
+                (lost_cells > 0).alias("has_bad_code"),
+            ),
+        )
+    )
 
 
 def to_dimension(records: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One edition's records of a code list as typed dimension rows, with canonical spellings."""
     entries = records.where((F.col("file_name") == spec.file_name) & (F.col("record_no") > 0))
-    typed = entries.select(
-        [
-            delimited.parse_as(F.col("cells")[i], sql_type).alias(name)
-            for i, (name, sql_type) in enumerate(spec.columns.items())
-        ]
-    )
+    columns = enumerate(spec.columns.items())
+    typed = entries.selectExpr(*[f"cast(cells[{i}] AS {kind}) AS {name}" for i, (name, kind) in columns])
     return canonical_names(typed, spec)
 
 
@@ -82,4 +109,4 @@ def canonical_names(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 def read_dimension(files: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One edition's code list as dimension rows, unchecked; loads validate before they write."""
-    return to_dimension(read_records(files, spec), spec)
+    return to_dimension(read_records(files, [spec]), spec)

@@ -21,11 +21,11 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
         raise RefusedInput(f"{spec.name} needs the columns {sorted(without_default)}")
     columns = []
     for name, sql_type in spec.columns.items():
-        value = (F.lit(spec.defaults[name]) if name in missing else F.col(name)).cast(sql_type)
+        value = f"cast({spec.defaults[name] if name in missing else name} AS {sql_type})"
         if name in spec.required:
-            value = F.coalesce(value, F.raise_error(f"{spec.name}.{name} must not be null"))
-        columns.append(value.alias(name))
-    return rows.select(columns)
+            value = f"coalesce({value}, raise_error('{spec.name}.{name} must not be null'))"
+        columns.append(f"{value} AS {name}")
+    return rows.selectExpr(*columns)
 
 
 class Table:

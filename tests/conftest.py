@@ -22,6 +22,12 @@ def sample(spark):
     return Tables(spark, data_folder("sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_sample(spark):
+    """Ten times as much, for outcomes that are rare."""
+    return Tables(spark, data_folder("sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory):
     """Small tables full of nulls, ties, repeats and sums that cancel."""
@@ -30,6 +36,12 @@ def awkward(spark, tmp_path_factory):
     return Tables(spark, str(folder))
 
 
+@pytest.fixture(params=["awkward", "sample"])
+def tables(request):
+    """The awkward and the sample tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")

@@ -32,7 +32,7 @@ def partner_profiles(fact: DataFrame, products: DataFrame, hierarchy: DataFrame)
 def partner_segments(profiles: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """Cluster profiles with k-means; `distance` is how far each lies from its segment's mean."""
     points = materialize(profiles).withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
+    if points.select("profile").distinct().count() < 2:
         assigned = points.withColumn("segment", F.lit(0))
     else:
         k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-9, predictionCol="segment")

@@ -1,5 +1,6 @@
 """Taking in yearly text files as they land: sound lines to a typed table, faulty ones aside."""
 
+import re
 from collections.abc import Callable
 from functools import partial
 
@@ -53,7 +54,8 @@ def text_intake_writer(warehouse: Warehouse, folder: str, max_files: int = 1000)
     )
 
     def take_in_files(files: DataFrame, batch_no: int) -> None:
-        if paths := [file.path for file in files.collect()]:
+        # Readers take paths as glob patterns, so their special characters have to be escaped.
+        if paths := [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files.collect()]:
             take_in(read_lines(files.sparkSession, paths), batch_no)
 
     return batch_writer(warehouse, "intake", listing.select("path"), take_in_files)

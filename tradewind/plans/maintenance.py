@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,15 +36,16 @@ def merge_late_rows(warehouse: Warehouse, flows: DataFrame, batch_id: str | None
     change_id = f"late-{batch_id or _fingerprint(late)}"
     merges = warehouse.table(_merge_log(spec))
     if not fact.has_applied(change_id):
-        stored_keys = fact.read().join(late, keys, "left_semi").select(keys).distinct()
-        actions = late.join(stored_keys.withColumn("action", F.lit("updated")), keys, "left")
-        merges.overwrite(actions.fillna({"action": "inserted"}).withColumn("batch", F.lit(change_id)))
-        fact.merge(change_id, late, lambda stored, batch: add_sums(stored, batch, spec))
+        stored = fact.read().join(late, keys, "left_semi").withColumn("stored", F.lit(True))
+        action = F.when(F.bool_or("stored"), "updated").otherwise("inserted").alias("action")
+        actions = stored.unionByName(late, allowMissingColumns=True).groupBy(keys).agg(action)
+        merges.overwrite(actions.withColumn("batch", F.lit(change_id)))
+        fact.merge(change_id, late, partial(add_sums, spec=spec))
     return merges.read().where(F.col("batch") == change_id).select(*keys, "action")
 
 
 def _merge_log(spec: FactSpec) -> TableSpec:
-    columns = {"batch": "string", **spec.table.columns, "action": "string"}
+    columns = {key.name: key.sql_type for key in spec.keys} | {"action": "string", "batch": "string"}
     return TableSpec(f"{spec.name}_late_merges", columns, partition_by=("batch",))
 
 

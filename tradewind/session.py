@@ -1,14 +1,24 @@
-"""The Spark session for command-line runs. Library functions work with any session."""
-
-from collections.abc import Mapping
+"""Spark sessions for the command line and for trying things out. Jobs work with any session."""
 
 from pyspark.sql import SparkSession
 
+# Used unless `spark-submit` or the cluster's defaults say otherwise.
+RECOMMENDED_SETTINGS = {
+    # Lets per-product statistics reach the source rows without shuffling those.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Splits a skewed join even where an aggregation on the same keys follows it.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
-def get_session(app_name: str = "tradewind", settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session() -> SparkSession:
     """Get or start a session. Master, memory and shuffle width come from `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
-    return builder.getOrCreate()
+    spark = SparkSession.builder.appName("tradewind").getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
@@ -16,12 +26,13 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     settings = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = get_session(settings=settings)
+    spark = SparkSession.builder.appName("tradewind").config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -101,6 +101,7 @@ class FactSpec:
             f"{self.name}_off_year",
             {"file_year": "bigint", "flow": "string", **keys, self.value: MONEY},
             partition_by=("file_year",),
+            cluster_by=(self.year.source,),
         )
 
 

@@ -13,6 +13,8 @@ from tradewind.functions.columns import any_null
 from tradewind.specs import TableSpec
 from tradewind.storage.folders import Folder
 
+_SALTS = 8
+
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Give rows a table's columns, types and defaults. A null in a required one fails the job."""
@@ -28,6 +30,22 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
+def cluster(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Bring the rows of each partition and leading cluster value together, in cluster order.
+
+    No value can overload a task: each is salted over a few, and a rebalance, unlike a repartition,
+    splits those further where they are still too large and merges them where they are small.
+    """
+    if not spec.cluster_by:
+        return rows
+    return (
+        rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+        .hint("rebalance", *spec.partition_by, spec.cluster_by[0], "_salt")
+        .drop("_salt")
+        .sortWithinPartitions(*spec.partition_by, *spec.cluster_by)
+    )
+
+
 class Table:
     """One stored table. Get it from `Warehouse.table`, which creates it if it is missing."""
 
@@ -158,11 +176,7 @@ class Table:
     def _insert(self, rows: DataFrame, overwrite: bool) -> dict:
         """Write rows; return their number as `rows`, and each partition column's values."""
         spec = self.spec
-        rows = conform(rows, spec)
-        if spec.partition_by:
-            # Unlike a repartition, a rebalance splits a year or state that is too big for one task.
-            rows = rows.hint("rebalance", *spec.partition_by, *spec.cluster_by[:1])
-            rows = rows.sortWithinPartitions(*spec.partition_by, *spec.cluster_by)
+        rows = cluster(conform(rows, spec), spec)
         written = Observation()
         partitions = [F.collect_set(name).alias(name) for name in spec.partition_by]
         rows = rows.observe(written, F.count("*").alias("rows"), *partitions)

@@ -3,6 +3,8 @@
 No watermark is set: a row counts under its own year and month however late it comes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -33,6 +35,7 @@ MONTHLY_TOTALS = TableSpec(
         "balance": MONEY,
     },
     partition_by=("co_ano",),
+    cluster_by=("co_mes",),
 )
 PARTNER_METRICS = TableSpec(
     "partner_metrics",
@@ -57,7 +60,7 @@ def fact_writer(warehouse: Warehouse, flows: DataFrame, name: str = "fact") -> D
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         with cached(build_fact(batch, spec)) as sums:
-            fact.merge(f"{name}-{batch_no}", sums, lambda old, new: add_sums(old, new, spec))
+            fact.merge(f"{name}-{batch_no}", sums, partial(add_sums, spec=spec))
 
     return batch_writer(warehouse, name, flows.select("flow", *spec.key_sources, spec.value), upsert)
 

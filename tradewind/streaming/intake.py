@@ -27,10 +27,7 @@ INTAKE_FILES = TableSpec(
     partition_by=("batch",),
 )
 ACCEPTED_LINES = TableSpec(
-    "accepted_lines",
-    {**_FILE, "line_no": "bigint", **TRADE.files.columns},
-    partition_by=("batch",),
-    cluster_by=("file_year",),
+    "accepted_lines", {**_FILE, "line_no": "bigint", **TRADE.files.columns}, partition_by=("batch",)
 )
 REJECTED_LINES = TableSpec("rejected_lines", _FILE | QUARANTINE.columns, partition_by=("batch",))
 

@@ -23,7 +23,7 @@ COUNTRY_ROWS = [
     (2, "Alfa", None),
     (3, "alfa", "Alpha"),
     (4, None, "Nameless"),
-    (5, "Ａ", "Wide"),
+    (5, "\uff21", "Wide"),
     (6, "\U0001d400", "Beyond the basic plane"),
 ]
 STATE_ROWS = [("KA", "Ka", "Sul"), ("SP", "Ka", None), ("MG", None, "Sul"), ("RJ", "Rj", "Norte")]
@@ -32,7 +32,7 @@ PRODUCT_ROWS = [
     for code, subheading in zip(PRODUCTS, [110, 110, 120, 121, 130, 140, 150, 160, 170, None, 555])
 ]
 HIERARCHY_ROWS = [
-    (110, "\tCafé , cru", "Coffee, raw", 11, None, None, 1, "Um", "One"),
+    (110, "\tCafé\u00a0, cru", "Coffee, raw", 11, None, None, 1, "Um", "One"),
     (120, "Café , torrado", "Coffee; roasted", 12, None, None, 1, "UM", "ONE"),
     (121, ", sem nome", " ", 12, None, None, 2, "Dois", "Two"),
     (130, "", None, 13, None, None, 3, "Três", "Three"),
@@ -70,7 +70,7 @@ HEADER = "CO_ANO;CO_NCM;SG_UF_NCM;CO_PAIS;VL_FOB"
 FLOW_FILES = {
     "a/EXP_2026.csv": [HEADER, "2026;011;KA;01;5", "2026;11;KA;1;5", "", "2026;11;NA;1;7"],
     "b/c/EXP_2026.csv": [
-        '﻿"VL_FOB";"OBS";"CO_PAIS";"SG_UF_NCM";"CO_NCM";"CO_ANO"',
+        '\ufeff"VL_FOB";"OBS";"CO_PAIS";"SG_UF_NCM";"CO_NCM";"CO_ANO"',
         '-1.500;"a; ""b""";"2";" KA";"12";"2026"',
         ';"";"2";"K;""A";"12";"2026"',
     ],
@@ -177,7 +177,8 @@ def _release_rows(chance: random.Random, size: int) -> list[tuple]:
 def _order_tables(chance: random.Random, size: int) -> list[tuple[str, str, list]]:
     prices = [1.9, -1.1, 5.0, None, float("nan"), float("inf"), 1e16, -1e16, 9e15]
     dates = [datetime.datetime(1995, 12, 31, 23), datetime.datetime(1996, 1, 1), None]
-    lines = _draw(chance, size, [1, 2, 3, 4], [1, 2, None], [1, 2, 3], prices, ["F", "f", None], dates)
+    codes = ([1, 2, 3, 4], [1, 2, None], [1, 2, 3])
+    lines = _draw(chance, size, *codes, prices, ["F", "f", None], dates)
     line_schema = (
         "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_extendedprice double, "
         "l_linestatus string, l_shipdate timestamp_ntz"

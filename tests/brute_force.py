@@ -20,13 +20,14 @@ def positive_sums_by(pairs):
 def page_rank(edges, iterations):
     """Scores by node, from weights by (source, target)."""
     nodes = {node for edge in edges for node in edge}
+    outgoing = sums_by((source, weight) for (source, _), weight in edges.items())
+    fractions = {(a, b): float(weight / outgoing[a]) for (a, b), weight in edges.items()}
+    fractions |= {(a, b): 1 / len(nodes) for a in nodes - set(outgoing) for b in nodes}
     score = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(iterations):
         received = dict.fromkeys(nodes, 0.0)
-        for node in nodes:
-            targets = {b: w for (a, b), w in edges.items() if a == node} or dict.fromkeys(nodes, 1)
-            for target, weight in targets.items():
-                received[target] += score[node] * (weight / sum(targets.values()))
+        for (source, target), fraction in fractions.items():
+            received[target] += score[source] * fraction
         score = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
     return score
 
@@ -46,7 +47,7 @@ def complexity(exports, iterations):
         worth = {p: statistics.fmean(map(score.get, ss)) for p, ss in specialists.items()}
         score = {s: statistics.fmean(map(worth.get, ps)) for s, ps in specialities.items()}
         mean, spread = statistics.fmean(score.values()), statistics.pstdev(score.values())
-        score = {s: (value - mean) / spread if spread >= 1e-9 else 0.0 for s, value in score.items()}
+        score = {s: (raw - mean) / spread if spread >= 1e-9 else 0.0 for s, raw in score.items()}
     return {s: (len(specialities[s]), value * (abs(value) >= 1e-6)) for s, value in score.items()}
 
 
@@ -67,7 +68,8 @@ def best_split(series):
     """The earliest split of least squared error with six values on each side, and the two means."""
 
     def error(split):
-        return sum(len(part) * statistics.pvariance(part) for part in (series[:split], series[split:]))
+        parts = (series[:split], series[split:])
+        return sum(len(part) * statistics.pvariance(part) for part in parts)
 
     split = min(range(6, len(series) - 5), key=error)
     return split, float(statistics.mean(series[:split])), float(statistics.mean(series[split:]))

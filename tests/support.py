@@ -114,7 +114,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def _sort_key(row: tuple) -> tuple:
     return tuple(
-        (0, 0) if value is None else (1, float(f"{value:.7g}") if isinstance(value, float) else value)
+        (value is None, float(f"{value:.7g}") if isinstance(value, float) else value)
         for value in row
     )
 

@@ -4,10 +4,17 @@ import json
 import uuid
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.awkward_tables import CODE_LISTS, FLOW_FILES
 from tests.support import assert_rows
 from tradewind.cli import main
+from tradewind.session import RECOMMENDED_SETTINGS
+
+
+@pytest.fixture(autouse=True)
+def restore_settings(settings):
+    settings(RECOMMENDED_SETTINGS)
 
 
 def test_setup_refresh_backfill_and_delete(spark, awkward, tmp_path, capsys):
@@ -36,10 +43,13 @@ def test_setup_refresh_backfill_and_delete(spark, awkward, tmp_path, capsys):
     assert run("delete-year", "--year=2026") == (0, {"deleted": 2026})
     assert run("repair") == (0, [{"co_ano": 2009, "rows_before": 1, "copies_removed": 0}])
     assert_rows(spark.table(f"{namespace}.v_top_partner_by_year"), [(2009, "Holanda", 1, 1.0)])
+    assert main(["query", "top_partners", f"--tables={tmp_path}/stored"]) == 0
+    assert "Holanda" in capsys.readouterr().out
 
 
 def test_queries_are_listed_and_can_be_saved(awkward, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "state_totals" in capsys.readouterr().out
-    assert main(["query", "state_totals", "--tables", awkward.data_dir, f"--output={tmp_path}/x"]) == 0
+    folders = [f"--tables={awkward.data_dir}", f"--output={tmp_path}/x"]
+    assert main(["query", "state_totals", *folders]) == 0
     assert pq.read_table(tmp_path / "x").num_rows == 4

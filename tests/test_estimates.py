@@ -65,7 +65,8 @@ def test_value_quantiles(spark, tables):
         for fraction, estimate in zip((0.5, 0.9, 0.99), row[4:]):
             assert estimate in values
             assert sum(value < estimate for value in values) <= (fraction + 0.002) * len(values) + 1
-            assert sum(value <= estimate for value in values) >= (fraction - 0.002) * len(values) - 1
+            at_or_below = sum(value <= estimate for value in values)
+            assert at_or_below >= (fraction - 0.002) * len(values) - 1
 
 
 def test_busiest_markets(spark, tables):

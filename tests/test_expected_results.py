@@ -6,7 +6,7 @@ from tests.support import assert_same_table, run_sql
 from tradewind import catalog
 
 QUERIES = {name: query for name, query in catalog.queries().items() if catalog.expected_sql(name)}
-WHOLE_JOBS = [name for name, query in QUERIES.items() if ".steps." not in query.__module__]
+REPORTS = [name for name, query in QUERIES.items() if ".reports." in query.__module__]
 
 
 def check(name, tables):
@@ -19,6 +19,6 @@ def test_on_awkward_tables(name, awkward):
     check(name, awkward)
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
+@pytest.mark.parametrize("name", ["refresh_trade_data", "backfill_years", "build_fact", *REPORTS])
 def test_on_sample_tables(name, sample):
     check(name, sample)

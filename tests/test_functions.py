@@ -31,7 +31,7 @@ def evaluate(spark):
 
 def test_first_clause_cuts_at_commas_only_and_trims_all_white_space(evaluate):
     expected = {
-        " \tCafé  cru , em grão": "Café  cru",
+        "\u00a0\tCafé  cru\u2003, em grão": "Café  cru",
         "Especial; outros\n": "Especial; outros",
         ", sem nome": "",
         "": "",
@@ -73,7 +73,7 @@ def test_shares_compare_exactly_at_every_magnitude(spark):
             p, q, r, s = (chance.randrange(2, 10**digits) for _ in range(4))
             cases.append((p * r + nudge, q * r, p * s, q * s))
     rows = [(*(f"{n}e-9" for n in case), case[0] * case[3] >= case[2] * case[1]) for case in cases]
-    amounts = frame(spark, ", ".join(f"{name} {MONEY}" for name in "abcd") + ", truth boolean", rows)
+    amounts = frame(spark, f"a {MONEY}, b {MONEY}, c {MONEY}, d {MONEY}, truth boolean", rows)
     answer = share_at_least(*map(F.col, "abcd"))
     assert rows_of(amounts.where(~answer.eqNullSafe(F.col("truth")))) == []
 
@@ -103,7 +103,7 @@ def test_an_open_quote_leaves_no_fields(evaluate):
 
 
 def test_codes_are_digits_that_fit(evaluate):
-    refused = ["-1", "+1", " 1", "1\n", "1.0", "٣", str(2**63)]
+    refused = ["-1", "+1", " 1", "1\n", "1.0", "\u0663", str(2**63)]
     expected = {"007": 7, "0" * 40 + "7": 7, str(2**63 - 1): 2**63 - 1} | dict.fromkeys(refused)
     assert evaluate(lambda x: delimited.parse_as(x, "bigint"), "string", expected) == expected
 
@@ -111,4 +111,5 @@ def test_codes_are_digits_that_fit(evaluate):
 def test_amounts_must_fit_exactly(evaluate):
     refused = ["1.005", ".5", "5.", "1e3", "1,5", "+1", "-", "1" + "0" * 16]
     expected = {"-01.500": Decimal("-1.5"), "9" * 16: 10**16 - 1} | dict.fromkeys(refused)
-    assert evaluate(lambda x: delimited.parse_as(x, "decimal(18,2)"), "string", expected) == expected
+    parsed = evaluate(lambda x: delimited.parse_as(x, "decimal(18,2)"), "string", expected)
+    assert parsed == expected

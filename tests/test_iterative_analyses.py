@@ -32,7 +32,8 @@ def test_states_with_the_same_mix_specialise_in_everything(spark, awkward):
 def test_expected_lane_exports(spark, tables):
     years = by_year(rows_of(tables.fact))
     base, actual = (
-        brute_force.positive_sums_by((row[:3], row[3]) for row in years[year]) for year in (2024, 2025)
+        brute_force.positive_sums_by((row[:3], row[3]) for row in years[year])
+        for year in (2024, 2025)
     )
     fitted = brute_force.rake(base, actual, 10)
     assert_rows(

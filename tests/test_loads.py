@@ -66,7 +66,8 @@ def test_refresh_defaults_to_this_year_and_can_skip_dimensions(spark, warehouse)
 )
 def test_faulty_files_leave_every_table_intact(spark, stocked, files, status):
     with pytest.raises(RefusedInput, match=status):
-        refresh(stocked, line_frame(spark, SOUND_FILES | files), code_list_frame(spark, CODE_LISTS), 2024)
+        lines = line_frame(spark, SOUND_FILES | files)
+        refresh(stocked, lines, code_list_frame(spark, CODE_LISTS), 2024)
     assert_rows(stocked.fact.read(), STORED)
     assert stocked.table(COUNTRIES.table).read().isEmpty()
 
@@ -98,13 +99,15 @@ def test_backfill_does_not_touch_a_refused_year(spark, stocked):
 
 def test_dropped_rows_are_counted(spark):
     keyless = ("EXP", 2024, 2024, None, "SP", 10, 1)
-    staged = stage_fact(flow_frame(spark, [keyless, keyless, ("IMP", 2024, 2024, 1, "SP", 10, 2)]), FACT)
+    flows = flow_frame(spark, [keyless, keyless, ("IMP", 2024, 2024, 1, "SP", 10, 2)])
+    staged = stage_fact(flows, FACT)
     assert staged.dropped_rows == 2
     assert_rows(staged.rows, [(2024, 1, "SP", 10, 0, 2)])
 
 
 def test_rows_of_another_year_are_set_aside_once(spark, stocked):
-    flows = flow_frame(spark, [("EXP", 2024, 2024, 2, "MG", 20, 3), ("IMP", 2024, 2023, 1, "SP", 10, 4)])
+    rows = [("EXP", 2024, 2024, 2, "MG", 20, 3), ("IMP", 2024, 2023, 1, "SP", 10, 4)]
+    flows = flow_frame(spark, rows)
     for _ in range(2):
         assert reload_years(stocked, flows) == ReloadSummary([2024], 1, 1)
     assert_rows(stocked.fact.read(), [STORED[0], (2024, 2, "MG", 20, 3, 0)])
@@ -113,7 +116,8 @@ def test_rows_of_another_year_are_set_aside_once(spark, stocked):
 
 def test_a_backfill_that_fails_midway_resumes_where_it_was(spark, stocked):
     years = [2022, 2023, 2024]
-    flows = flow_frame(spark, [("EXP", year, year, 2, "MG", 20, 3) for year in years]).repartition(2)
+    rows = [("EXP", year, year, 2, "MG", 20, 3) for year in years]
+    flows = flow_frame(spark, rows).repartition(2)
     unreadable = F.when(F.col("co_ano") == 2023, F.raise_error("lost")).otherwise(F.col("vl_fob"))
     with pytest.raises(Exception, match="lost"):
         resume_backfill(stocked, flows.withColumn("vl_fob", unreadable), years, "past")
@@ -129,7 +133,8 @@ def test_a_backfill_that_fails_midway_resumes_where_it_was(spark, stocked):
 
 def test_late_rows_are_merged_once_and_only_into_their_years(spark, stocked):
     untouched = files_of_year(stocked, 2024)
-    late = flow_frame(spark, [("IMP", 2024, 2023, 1, "SP", 10, 4), ("EXP", 2024, 2022, 1, "SP", 10, 1)])
+    rows = [("IMP", 2024, 2023, 1, "SP", 10, 4), ("EXP", 2024, 2022, 1, "SP", 10, 1)]
+    late = flow_frame(spark, rows)
     for _ in range(2):
         actions = merge_late_rows(reopen(stocked), late)
         assert_rows(actions, [(2023, 1, "SP", 10, "updated"), (2022, 1, "SP", 10, "inserted")])

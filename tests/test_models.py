@@ -88,7 +88,8 @@ def test_suggestions_are_distinct_untried_partners_in_falling_order(spark, awkwa
 
 
 def test_segments_are_a_converged_clustering(spark, sample):
-    result = segments.partner_segments_query(spark, sample.data_dir).toPandas().set_index("cod_pais")
+    partners = segments.partner_segments_query(spark, sample.data_dir)
+    result = partners.toPandas().set_index("cod_pais")
     rows = classified(sample.fact, sample.products, sample.hierarchy, "co_sh2").toPandas()
     sums = rows.astype({"vl_fob_expo": float}).groupby(["cod_pais", "co_sh2"]).vl_fob_expo.sum()
     bought = sums[sums > 0].unstack(fill_value=0)
@@ -144,7 +145,8 @@ def test_succession_follows_routes_within_a_heading_and_through_chains(spark):
         for partner in partners
     ]
     fact = fact_frame(spark, rows)
-    products = frame(spark, "co_ncm bigint, co_sh6 bigint", [(n, 2 if n == 5 else 1) for n in lives])
+    subheadings = [(code, 2 if code == 5 else 1) for code in lives]
+    products = frame(spark, "co_ncm bigint, co_sh6 bigint", subheadings)
     hierarchy = frame(spark, "co_sh6 bigint, co_sh4 bigint", [(1, 1), (2, 2)])
     links = succession.product_code_succession(fact, products, hierarchy)
     assert_rows(

@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,11 +54,19 @@ def test_narrowing_bounds_the_values_that_one_task_holds(values, value_groups):
         assert sum(low < value < high for value in value_groups[name]) <= 100
 
 
+def test_binned_quartiles_are_within_half_a_bin(values, value_groups):
+    result = rows_of(order_statistics.binned_quartiles(values, ["name"], F.log1p("value"), 0.1))
+    assert len(result) == len(value_groups)
+    for name, *quartiles in result:
+        exact = np.quantile(np.log1p(value_groups[name]), [0.25, 0.5, 0.75], method="inverted_cdf")
+        assert quartiles == pytest.approx(exact, abs=0.05)
+
+
 def test_running_totals_carry_over_from_range_to_range(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [("long", n) for n in range(200)] + [("short", 5)]
     result = order_statistics.running_totals(
-        frame(spark, "name string, n bigint", rows), ["name"], F.desc("n"), ["n"]
+        frame(spark, "name string, n bigint", rows), ["name"], [F.desc("n")], ["n"]
     )
     expected = [("long", n, sum(range(n + 1, 200)), sum(range(200))) for n in range(200)]
     assert_rows(result, [*expected, ("short", 5, 0, 5)])
@@ -84,11 +93,12 @@ def test_page_rank_is_the_same_in_tasks_and_by_joins(spark, max_task_edges):
         1: {("a", "b"): 1.0, ("a", "c"): 3.0, ("b", "a"): 2.0, ("d", "c"): 1.0},
         2: {("a", "b"): 1.0, ("b", "a"): 5.0},
     }
-    rows = [(name, *edge, weight) for name, edges in graphs.items() for edge, weight in edges.items()]
+    rows = [(name, *edge, weight) for name in graphs for edge, weight in graphs[name].items()]
+    scores = {name: brute_force.page_rank(edges, 3) for name, edges in graphs.items()}
     table = frame(spark, "graph int, source string, target string, weight double", rows)
     assert_rows(
         page_rank(table, "graph", 3, max_task_edges=max_task_edges),
-        [(name, *node) for name in graphs for node in brute_force.page_rank(graphs[name], 3).items()],
+        [(name, *node) for name in graphs for node in scores[name].items()],
     )
 
 
@@ -100,7 +110,8 @@ def test_components_follow_chains_of_any_length(spark):
 
 def test_copies_are_separate_candidates_in_a_sample(spark):
     rows = [("large", None)] * 10_000 + [("large", n) for n in range(20_000)] + [("small", 1)] * 3
-    drawn = Counter(rows_of(sample_per_group(frame(spark, "name string, n int", rows), ["name"], 600, 1)))
+    table = frame(spark, "name string, n int", rows)
+    drawn = Counter(rows_of(sample_per_group(table, ["name"], 600, seed=1)))
     assert drawn.pop(("small", 1, 1.0)) == 3
     assert drawn.total() == 600
     assert 150 < drawn.pop(("large", None, 50.0)) < 250

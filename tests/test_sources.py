@@ -15,7 +15,10 @@ from tradewind.trade import COUNTRIES, STATES, TRADE
 def test_columns_are_found_by_name_in_each_file(spark):
     files = {
         "a/EXP_2024.csv": [HEADER, "2024;09;SP;010;1"],
-        "b/EXP_2024.csv": ['﻿"VL_FOB";X;CO_PAIS;SG_UF_NCM;CO_NCM;CO_ANO', '2;"a;b";10;"NA";9;2023'],
+        "b/EXP_2024.csv": [
+            '\ufeff"VL_FOB";X;CO_PAIS;SG_UF_NCM;CO_NCM;CO_ANO',
+            '2;"a;b";10;"NA";9;2023',
+        ],
         "b/XEXP_2024.csv": [HEADER, "2024;9;SP;10;3"],
     }
     assert_rows(
@@ -25,11 +28,13 @@ def test_columns_are_found_by_name_in_each_file(spark):
 
 
 def test_a_line_gets_its_first_fault(spark):
-    lines = [HEADER, "x;;SP;10", "2023;;SP;x;1", "2023;;SP;10;1", "2024;;SP;10;1", "2024;9;SP;10;", ""]
+    faulty = ["x;;SP;10", "2023;;SP;x;1", "2023;;SP;10;1", "2024;;SP;10;1"]
+    lines = [HEADER, *faulty, "2024;9;SP;10;", ""]
+    reasons = ["field_count", "bad_number", "wrong_year", "null_key"]
     files = {"EXP_2024.csv": lines, "IMP_2024.csv": ["CO_ANO", "x;y"]}
     assert_rows(
         faulty_lines(line_frame(spark, files)).select("line_no", "reason"),
-        [(2, "missing_column"), (2, "field_count"), (3, "bad_number"), (4, "wrong_year"), (5, "null_key")],
+        [(2, "missing_column"), *enumerate(reasons, 2)],
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, fact_frame, files_of_year, local_path, reopen, rows_of
 from tradewind.errors import RefusedInput
 from tradewind.storage.folders import Folder
-from tradewind.storage.scratch import materialize
+from tradewind.storage.scratch import materialize, scratch_folder, scratch_scope
 from tradewind.storage.table import Table
 from tradewind.storage.warehouse import Warehouse
 
@@ -120,3 +120,12 @@ def test_scratch_space_is_under_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Folder(spark, file).uri.startswith(Folder(spark, shared).uri)
+
+
+def test_a_scope_frees_only_the_scratch_space_taken_inside_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+        for folder in (before, inside):
+            folder.mark("file")
+    assert (before.names(), inside.names()) == (["file"], [])

@@ -16,7 +16,8 @@ def bilateral_balance(fact: DataFrame) -> DataFrame:
     """
     pair = ["sg_uf_ncm", "cod_pais"]
     in_deficit = F.col("balance") < 0
-    years = with_run_start(with_balance(trade_by(fact, *pair, "co_ano")), pair, "co_ano", in_deficit)
+    balances = with_balance(trade_by(fact, *pair, "co_ano"))
+    years = with_run_start(balances, pair, "co_ano", in_deficit)
     streak = F.col("co_ano") - F.col("run_start") + 1
     return years.select(
         *pair,

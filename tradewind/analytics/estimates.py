@@ -56,7 +56,8 @@ def store_lane_sketches(
 ) -> None:
     """Store a sketch of the lanes of the given years, say after a reload, or of all in `fact`."""
     table = warehouse.table(LANE_SKETCHES)
-    sketches = fact.groupBy("co_ano").agg(F.count("*").alias("fact_rows"), _sketch(*LANE).alias("lanes"))
+    summary = (F.count("*").alias("fact_rows"), _sketch(*LANE).alias("lanes"))
+    sketches = fact.groupBy("co_ano").agg(*summary)
     if years is None:
         table.overwrite(sketches)
     else:
@@ -65,7 +66,7 @@ def store_lane_sketches(
 
 
 def lanes_over_years(sketches: DataFrame) -> DataFrame:
-    """Distinct lanes in each year, in the five years to it and in all to it, from sketches alone."""
+    """Distinct lanes in each year, the five years up to it and all up to it, from sketches."""
     years = number_array(periods_in(sketches, "co_ano"), "bigint")
     age = F.col("through") - F.col("co_ano")
     spans = sketches.withColumn("through", F.explode(years)).where(age >= 0)
@@ -81,9 +82,12 @@ def lanes_over_years(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_value_quantiles(flows: DataFrame, products: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def approx_value_quantiles(
+    flows: DataFrame, products: DataFrame, hierarchy: DataFrame
+) -> DataFrame:
     """The median, 90th and 99th percentile of row values, each within 0.05% of its rank."""
-    valued = with_hierarchy(flows.dropna(subset=["co_ano", "vl_fob"]), products, hierarchy, "co_sh2")
+    dated = flows.dropna(subset=["co_ano", "vl_fob"])
+    valued = with_hierarchy(dated, products, hierarchy, "co_sh2")
     quantiles = F.percentile_approx("vl_fob", [0.5, 0.9, 0.99], accuracy=2000)
     return valued.groupBy("flow", "co_ano", "co_sh2").agg(
         F.count("*").alias("row_count"),
@@ -115,6 +119,8 @@ def approx_busiest_markets_query(spark: SparkSession, data_dir: str) -> DataFram
     return heavy_hitters(imports, ["co_ncm", "co_pais"], support=2e-4, error=5e-5)
 
 
-def sample_fact_query(spark: SparkSession, data_dir: str, size: int = 500, seed: int = 0) -> DataFrame:
+def sample_fact_query(
+    spark: SparkSession, data_dir: str, size: int = 500, seed: int = 0
+) -> DataFrame:
     """A repeatable, weighted sample of the fact with equally many rows from every year."""
     return sample_per_group(Tables(spark, data_dir).fact, ["co_ano"], size, seed)

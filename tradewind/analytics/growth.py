@@ -41,7 +41,8 @@ def growth_margins(fact: DataFrame) -> DataFrame:
     if the state exported the product in the other year too, else as a product.
     """
     lanes = exports_now_and_before(fact, *LANE)
-    fate = F.when(F.col("before") == 0, "new").when(F.col("now") == 0, "lost").otherwise("continuing")
+    old_fate = F.when(F.col("now") == 0, "lost").otherwise("continuing")
+    fate = F.when(F.col("before") == 0, "new").otherwise(old_fate)
     product = ["co_ano", "sg_uf_ncm", "co_ncm"]
     fates = lanes.groupBy(*product, fate.alias("fate")).agg(
         F.count("*").alias("lanes"), difference(total("now"), total("before")).alias("change")

@@ -44,7 +44,8 @@ def freight_margin(imports: DataFrame) -> DataFrame:
         )
     )
     charges = plus("freight", "insurance")
-    return sums.withColumns({"landed_value": plus("goods", charges), "margin": ratio(charges, "goods")})
+    landed_value, margin = plus("goods", charges), ratio(charges, "goods")
+    return sums.withColumns({"landed_value": landed_value, "margin": margin})
 
 
 def transport_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:

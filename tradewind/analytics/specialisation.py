@@ -19,7 +19,8 @@ def _export_baskets(fact: DataFrame, *item: str) -> DataFrame:
     """Positive `exports` per year, state and item, with the `state_total` and `year_total`."""
     cells = materialize(positive_exports(fact, *_STATE, *item))
     states = cells.groupBy(_STATE).agg(F.sum("exports").alias("state_total"))
-    return cells.join(states.withColumn("year_total", group_total("state_total", "co_ano")), _STATE)
+    totals = states.withColumn("year_total", group_total("state_total", "co_ano"))
+    return cells.join(materialize(totals), _STATE)
 
 
 def revealed_advantage(fact: DataFrame, products: DataFrame, hierarchy: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def spell_survival(spells: DataFrame) -> DataFrame:
         )
     )
     so_far = Window.partitionBy("cod_pais").orderBy("spell_years")
-    return table.withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far))
+    hazard = F.col("ended") / F.col("at_risk")
+    return table.withColumn("survival", F.product(1 - hazard).over(so_far))
 
 
 def export_spells_query(spark: SparkSession, data_dir: str) -> DataFrame:

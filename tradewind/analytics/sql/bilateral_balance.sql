@@ -2,7 +2,8 @@
 WITH years AS (
     SELECT sg_uf_ncm, cod_pais, co_ano, sum(exported - imported) AS balance,
            sum(balance) OVER (PARTITION BY sg_uf_ncm, cod_pais ORDER BY co_ano) AS running_balance,
-           co_ano - row_number() OVER (PARTITION BY sg_uf_ncm, cod_pais, balance < 0 ORDER BY co_ano)
+           co_ano
+           - row_number() OVER (PARTITION BY sg_uf_ncm, cod_pais, balance < 0 ORDER BY co_ano)
                AS run
     FROM ${filled_fact}
     GROUP BY sg_uf_ncm, cod_pais, co_ano

@@ -15,7 +15,7 @@ WITH RECURSIVE routes AS (
     UNION
     SELECT reach.co_sh4, b
     FROM reach
-    JOIN (SELECT co_sh4, nearest_sh4 FROM links UNION SELECT nearest_sh4, co_sh4 FROM links) e (a, b)
+    JOIN (SELECT co_sh4 a, nearest_sh4 b FROM links UNION SELECT nearest_sh4, co_sh4 FROM links)
         ON a = reached
 )
 SELECT co_sh4, nearest_sh4, similarity, min(reached) AS family, count(*) AS family_size

@@ -17,7 +17,8 @@ FROM sums s
 JOIN country country_then ON country_then.co_ano = s.co_ano
 JOIN products product_then ON product_then.co_ano = s.co_ano AND product_then.co_ncm = s.co_ncm
 LEFT JOIN country country_now ON country_now.co_ano = s.co_ano + 1
-LEFT JOIN products product_now ON product_now.co_ano = s.co_ano + 1 AND product_now.co_ncm = s.co_ncm
+LEFT JOIN products product_now
+    ON product_now.co_ano = s.co_ano + 1 AND product_now.co_ncm = s.co_ncm
 LEFT JOIN states state_now ON state_now.co_ano = s.co_ano + 1 AND state_now.sg_uf_ncm = s.sg_uf_ncm
 WHERE s.co_ano + 1 IN (SELECT co_ano FROM f_trading)
 GROUP BY ALL

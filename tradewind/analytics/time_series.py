@@ -22,7 +22,8 @@ from tradewind.storage.scratch import materialize
 def monthly_trend(flows: DataFrame, products: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Monthly trade per flow and chapter, its twelve-month total and its value a year earlier."""
     series = ["flow", "co_sh2"]
-    totals = materialize(monthly_totals(with_hierarchy(flows, products, hierarchy, "co_sh2"), *series))
+    by_chapter = with_hierarchy(flows, products, hierarchy, "co_sh2")
+    totals = materialize(monthly_totals(by_chapter, *series))
     last_twelve = Window.partitionBy(series).orderBy("month").rangeBetween(-11, 0)
     return fill_months(totals, series, periods_in(totals, "month")).select(
         *series,
@@ -35,7 +36,7 @@ def monthly_trend(flows: DataFrame, products: DataFrame, hierarchy: DataFrame) -
 
 
 def year_to_date(flows: DataFrame) -> DataFrame:
-    """Trade with each partner from January through each month, against the same months last year."""
+    """Trade with each partner from January through each month, and the same a year earlier."""
     series = ["flow", "co_pais"]
     totals = materialize(monthly_totals(flows.dropna(subset="co_pais"), *series))
     months = periods_in(totals, "month")
@@ -170,7 +171,8 @@ def seasonal_adjustment_query(
 ) -> DataFrame:
     """Each chapter's monthly trade without its seasonal pattern."""
     tables = Tables(spark, data_dir)
-    return seasonal_adjustment(tables.flows, tables.products, tables.hierarchy, first_year, last_year)
+    dimensions = (tables.products, tables.hierarchy)
+    return seasonal_adjustment(tables.flows, *dimensions, first_year, last_year)
 
 
 def partner_level_shifts_query(

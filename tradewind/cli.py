@@ -25,8 +25,7 @@ from tradewind.storage.warehouse import Warehouse
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    parser = _parser()
-    args = parser.parse_args(argv)
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
@@ -40,7 +39,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _setup(args: argparse.Namespace) -> None:
     """Create the star schema and its views where missing, and replace the chapter labels."""
     warehouse = _warehouse(args)
-    star_schema.create_star_schema(warehouse, warehouse.spark.read.parquet(args.labels))
+    labels = warehouse.spark.read.parquet(args.labels) if args.labels else None
+    star_schema.create_star_schema(warehouse, labels)
     star_schema.publish_views(warehouse)
     print(json.dumps({"namespace": warehouse.namespace, "location": warehouse.root.uri}))
 
@@ -56,7 +56,8 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _backfill(args: argparse.Namespace) -> None:
     """Replace past years of the fact; a faulty year keeps its stored rows."""
-    statuses = file_loads.backfill_years(_warehouse(args), _lines(args.flows, args.years), args.years)
+    lines = _lines(args.flows, args.years)
+    statuses = file_loads.backfill_years(_warehouse(args), lines, args.years)
     print(json.dumps(statuses))
     if refused := [year for year, status in statuses.items() if status != file_loads.LOADED]:
         raise RefusedInput(f"the years {refused} were not loaded")
@@ -113,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         return arguments
 
     flows_help = "folder under which the yearly export and import files lie"
-    job("setup", _setup).add_argument("--labels", required=True, help="chapter labels, in Parquet")
+    job("setup", _setup).add_argument("--labels", help="short chapter labels, in Parquet")
 
     refresh = job("refresh", _refresh)
     refresh.add_argument("--flows", required=True, help=flows_help)
@@ -131,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _run)
     query.add_argument("name", choices=catalog.queries(), metavar="NAME", help="see `list`")
-    query.add_argument("--tables", required=True, help="folder of <table>.parquet")
+    query.add_argument("--tables", required=True, help="a warehouse, or <table>.parquet files")
     query.add_argument("--output", help="new folder for the result; without it, show some rows")
     command("list", _list)
     return parser

@@ -20,7 +20,7 @@ def concentration_index(amount: ColumnOrName) -> Column:
 def round_index(index: ColumnOrName) -> Column:
     """The index as a whole number, halves away from zero.
 
-    Floating-point noise is removed first, so that an exact half does not round by the order in
-    which its terms were added.
+    Floating-point noise is removed first, so that the fate of an exact half does not hang on the
+    order in which its terms were added.
     """
     return F.round(F.round(index, 9))

@@ -72,7 +72,7 @@ def _long_product(left: Column, right: Column) -> list[Column]:
 
 
 def _limbs(amount: Column) -> list[Column]:
-    """An amount's digits, its nine decimals included, in three groups of thirteen from the right."""
+    """An amount's digits, decimals included, in three groups of thirteen from the right."""
     dollars = F.floor(amount)
     limbs = [
         (amount % 10**4).cast("decimal(13,9)") * 10**9,

@@ -17,7 +17,7 @@ _FEATURES = ["log_size", *(f"active_{span}" for span in _SPANS)]
 
 
 def lane_exit_risk(fact: DataFrame, year: int, training_years: int = 5) -> DataFrame:
-    """For each lane active in `year`, the `risk` that it is not in the next, and whether it `exited`.
+    """For each lane active in `year`, the `risk` that it stops next year, and whether it `exited`.
 
     The model learns from the lanes of earlier years whose outcome was known by `year`.
     """
@@ -26,12 +26,14 @@ def lane_exit_risk(fact: DataFrame, year: int, training_years: int = 5) -> DataF
     lanes = materialize(_describe_lanes(needed).where(F.col("co_ano").between(first_year, year)))
     outcome_known = (F.col("co_ano") + 1).isin(periods_in(lanes, "co_ano"))
     risk = _fit(lanes.where(outcome_known))
-    return lanes.where(F.col("co_ano") == year).select(*LANE, "exports", "exited", risk.alias("risk"))
+    current = lanes.where(F.col("co_ano") == year)
+    return current.select(*LANE, "exports", "exited", risk.alias("risk"))
 
 
 def _describe_lanes(fact: DataFrame) -> DataFrame:
     def active_years(start: int, end: int) -> Column:
-        return F.count("*").over(Window.partitionBy(*LANE).orderBy("co_ano").rangeBetween(start, end))
+        by_year = Window.partitionBy(*LANE).orderBy("co_ano")
+        return F.count("*").over(by_year.rangeBetween(start, end))
 
     return positive_exports(fact, *LANE, "co_ano").withColumns(
         {
@@ -46,10 +48,10 @@ def _fit(examples: DataFrame) -> Column:
     """The fitted probability as an expression; even odds if there is nothing to learn from.
 
     The features take few values, so equal examples collapse into one with a weight and the
-    optimiser's many passes run over a small table.
+    optimiser's many passes run over a small table. Sorting it makes the fit repeatable.
     """
     label = F.col("exited").cast("double").alias("label")
-    cases = materialize(examples.groupBy(label, *_FEATURES).count())
+    cases = materialize(examples.groupBy(label, *_FEATURES).count().orderBy("label", *_FEATURES))
     if cases.isEmpty():
         return F.lit(0.5)
     regression = LogisticRegression(weightCol="count", regParam=1e-3, family="binomial")

@@ -30,7 +30,7 @@ _MIN_COVERAGE = 0.25
 def forecast_monthly_trade(
     flows: DataFrame, products: DataFrame, hierarchy: DataFrame, year: int
 ) -> DataFrame:
-    """Each month's `forecast_value` for `year`, learnt from earlier years, and its `actual_value`."""
+    """Each month of `year` with its `actual_value` and a `forecast_value` from earlier years."""
     dated = flows.where(has_month() & (F.col("co_ano") <= year))
     months = materialize(
         classified(dated, products, hierarchy, "co_sh2")
@@ -38,7 +38,10 @@ def forecast_monthly_trade(
         .agg(total("vl_fob").alias("amount"), F.count("*").alias("rows"))
     )
     history = months.where(F.col("co_ano") < year).withColumns(
-        {"age": year - F.col("co_ano"), "value": F.greatest(F.col("amount").cast("double"), F.lit(0))}
+        {
+            "age": year - F.col("co_ano"),
+            "value": F.greatest(F.col("amount").cast("double"), F.lit(0)),
+        }
     )
     actual = months.where(F.col("co_ano") == year).select(*_SERIES, "co_mes", "amount")
     return (

@@ -3,15 +3,20 @@
 The model is three small tables of medians, so weights that are off by powers of ten do not bend it.
 """
 
+from math import inf
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.money import ratio
+from tradewind.operators.order_statistics import binned_quartiles
 from tradewind.sources.tables import Tables
 from tradewind.storage.scratch import materialize
 
-# A unit measures weight, whatever the product, if its quartiles of kg per unit are this close.
-_WEIGHT_UNIT_SPREAD = 1.1
+# Rates are learnt to within half of this step in their logarithm, or about 1%.
+_LOG_STEP = 0.02
+# A unit measures weight, whatever the product, if the quartiles of its log rate are this close.
+_WEIGHT_UNIT_SPREAD = 0.1
 
 
 def estimate_net_weight(training: DataFrame, rows: DataFrame) -> DataFrame:
@@ -23,29 +28,28 @@ def estimate_net_weight(training: DataFrame, rows: DataFrame) -> DataFrame:
     """
     known = training.where((F.col("vl_fob") > 0) & (F.col("kg_liquido") > 0))
     quantity = F.when(F.col("qt_estat") > 0, F.col("qt_estat"))
-    per_unit, per_dollar = ratio("kg_liquido", quantity), ratio("kg_liquido", "vl_fob")
+    log_per_unit = F.log(ratio("kg_liquido", quantity))
+    log_per_dollar = F.log(ratio("kg_liquido", "vl_fob"))
 
-    by_item = known.groupBy("co_ncm", "co_unid").agg(_quartiles(per_unit)[1].alias("item_kg"))
-    steady = _quartiles(per_unit)[2] <= _WEIGHT_UNIT_SPREAD * _quartiles(per_unit)[0]
-    by_unit = known.groupBy("co_unid").agg(F.when(steady, _quartiles(per_unit)[1]).alias("unit_kg"))
-    by_product = materialize(known.groupBy("co_ncm").agg(_quartiles(per_dollar)[1].alias("dollar_kg")))
-    typical = by_product.agg(F.exp(F.zeroifnull(F.avg(F.log("dollar_kg"))))).scalar()
+    def rates(group: list[str], log_rate: Column, name: str, max_spread: float = inf) -> DataFrame:
+        quartiles = binned_quartiles(known, group, log_rate, _LOG_STEP)
+        steady = quartiles.where(F.col("high") - F.col("low") <= max_spread)
+        return materialize(steady.select(*group, F.exp("median").alias(name)))
 
-    estimate = F.coalesce(
-        quantity * F.coalesce("item_kg", "unit_kg"), F.col("vl_fob") * F.coalesce("dollar_kg", typical)
-    )
+    by_item = rates(["co_ncm", "co_unid"], log_per_unit, "item_kg")
+    by_unit = rates(["co_unid"], log_per_unit, "unit_kg", _WEIGHT_UNIT_SPREAD)
+    by_product = rates(["co_ncm"], log_per_dollar, "dollar_kg")
+    typical = by_product.agg(F.exp(F.zeroifnull(F.avg(F.log("dollar_kg"))))).scalar()
+    from_quantity = quantity * F.coalesce("item_kg", "unit_kg")
+    from_value = F.col("vl_fob") * F.coalesce("dollar_kg", typical)
     return (
-        rows.join(materialize(by_item), ["co_ncm", "co_unid"], "left")
-        .join(materialize(by_unit), "co_unid", "left")
+        rows.join(by_item, ["co_ncm", "co_unid"], "left")
+        .join(by_unit, "co_unid", "left")
         .join(by_product, "co_ncm", "left")
-        .select(*rows.columns, estimate.alias("estimated_kg"))
+        .select(*rows.columns, F.coalesce(from_quantity, from_value).alias("estimated_kg"))
     )
 
 
-def _quartiles(value: Column) -> Column:
-    return F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy=200)
-
-
 def estimate_net_weight_query(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Estimate the weight of one year's import rows from what the earlier files show."""
     imports = Tables(spark, data_dir).imports

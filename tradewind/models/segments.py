@@ -22,7 +22,8 @@ def partner_profiles(fact: DataFrame, products: DataFrame, hierarchy: DataFrame)
         total("exports").alias("exports"),
     )
     profile = F.transform(
-        "chapters", lambda code: F.zeroifnull(ratio(F.try_element_at("by_chapter", code), "exports"))
+        "chapters",
+        lambda code: F.zeroifnull(ratio(F.try_element_at("by_chapter", code), "exports")),
     )
     return partners.withColumn("chapters", chapters).select(
         "cod_pais", "exports", profile.alias("profile")
@@ -31,7 +32,9 @@ def partner_profiles(fact: DataFrame, products: DataFrame, hierarchy: DataFrame)
 
 def partner_segments(profiles: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """Cluster profiles with k-means; `distance` is how far each lies from its segment's mean."""
-    points = materialize(profiles).withColumn("features", array_to_vector("profile"))
+    # The seeding of k-means depends on the order of the rows.
+    points = materialize(profiles.orderBy("cod_pais"))
+    points = points.withColumn("features", array_to_vector("profile"))
     if points.select("profile").distinct().count() < 2:
         assigned = points.withColumn("segment", F.lit(0))
     else:

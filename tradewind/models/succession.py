@@ -1,7 +1,8 @@
 """Linking retired product codes to their successors, which no table records.
 
 A recoded product shows in the fact as one code falling silent just as another of the same heading
-appears on the same routes, a route being a state and a partner.
+appears on the same routes, a route being a state and a partner. Codes are compared only inside
+their heading, so the code list bounds the comparisons whatever the size of the fact.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -46,7 +47,8 @@ def product_code_succession(
         rows = fact.join(codes, "co_ncm")
         return (
             rows.where(F.abs(year_no("co_ano") - year_no(near)) < evidence_years)
-            .select("co_sh4", near, "co_ncm", "co_sh6", F.xxhash64("sg_uf_ncm", "cod_pais").alias("route"))
+            .withColumn("route", F.xxhash64("sg_uf_ncm", "cod_pais"))
+            .select("co_sh4", near, "co_ncm", "co_sh6", "route")
             .distinct()
             .groupBy("co_sh4", near, "co_ncm", "co_sh6")
             .agg(F.collect_list("route"))
@@ -96,7 +98,8 @@ def recoded_product_series(fact: DataFrame, succession: DataFrame) -> DataFrame:
 
     `codes` is the number of codes whose trade the year's row holds.
     """
-    yearly = look_up(trade_by(fact, "co_ncm", "co_ano"), "co_ncm", succession, "old_ncm", "current_ncm")
+    per_code = trade_by(fact, "co_ncm", "co_ano")
+    yearly = look_up(per_code, "co_ncm", succession, "old_ncm", "current_ncm")
     return yearly.groupBy(F.coalesce("current_ncm", "co_ncm").alias("current_ncm"), "co_ano").agg(
         F.count("*").alias("codes"), *coarser_sums()
     )

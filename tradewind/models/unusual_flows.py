@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.columns import fingerprint
+from tradewind.operators.order_statistics import binned_quartiles
 from tradewind.operators.totals import group_total
 from tradewind.sources.tables import Tables
 from tradewind.storage.scratch import materialize
@@ -23,7 +24,13 @@ _CODE_ASPECTS = {
 }
 # Aspects made of amounts, with the least spread of their logarithm that a product is credited with.
 # Without it, any deviation from a product with few or identical rows would look extreme.
-_LEAST_SPREADS = {"price": 0.3, "unit_weight": 0.2, "value": 1.0}
+_AMOUNT_ASPECTS = {
+    "price": ("try_divide(double(vl_fob), kg_liquido)", 0.3),
+    "unit_weight": ("try_divide(kg_liquido, qt_estat)", 0.2),
+    "value": ("double(vl_fob)", 1.0),
+}
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_NORMAL_QUARTILE_RANGE = 1.349
 # A value or weight of zero or less is treated as a one in a thousand event.
 _NOT_POSITIVE_SURPRISE = 6.9
 
@@ -35,12 +42,14 @@ def unusual_flow_scores(flows: DataFrame) -> DataFrame:
     and `value` against the product's; `route` and `unit` given the product; `transport` (mode and
     customs office) given the state; and `sign`, for a value or weight that is not positive.
     """
-    scored = _with_amount_surprises(flows)
+    scored = flows
+    for aspect, (amount, least_spread) in _AMOUNT_ASPECTS.items():
+        scored = _with_amount_surprise(scored, flows, aspect, F.expr(amount), least_spread)
     for aspect, (given, judged) in _CODE_ASPECTS.items():
         scored = _with_code_surprise(scored, flows, aspect, given, judged)
     not_positive = (F.col("vl_fob") <= 0) | (F.col("kg_liquido") <= 0)
     scored = scored.withColumn("sign", F.when(not_positive, _NOT_POSITIVE_SURPRISE).otherwise(0))
-    aspects = [*_LEAST_SPREADS, *_CODE_ASPECTS, "sign"]
+    aspects = [*_AMOUNT_ASPECTS, *_CODE_ASPECTS, "sign"]
     parts = F.array(aspects)
     largest = F.array_position(parts, F.array_max(parts)).cast("int")
     return scored.withColumn("score", sum(map(F.col, aspects))).select(
@@ -51,31 +60,18 @@ def unusual_flow_scores(flows: DataFrame) -> DataFrame:
     )
 
 
-def _with_amount_surprises(flows: DataFrame) -> DataFrame:
-    """Score each amount's logarithm against its product's quartiles; 0 where it has none."""
-    logs = flows.withColumns(
-        {
-            "price": F.log("vl_fob") - F.log("kg_liquido"),
-            "unit_weight": F.log("kg_liquido") - F.log("qt_estat"),
-            "value": F.log("vl_fob"),
-        }
-    )
-    quartiles = [
-        F.percentile_approx(aspect, [0.25, 0.5, 0.75], accuracy=200).alias(f"usual_{aspect}")
-        for aspect in _LEAST_SPREADS
-    ]
-
-    def surprise(aspect: str) -> Column:
-        usual = F.col(f"usual_{aspect}")
-        spread = F.greatest((usual[2] - usual[0]) / 1.349, F.lit(_LEAST_SPREADS[aspect]))
-        deviation = (F.col(aspect) - usual[1]) / spread
-        # Student's t with nine degrees of freedom, whose tails suit trade data better than normal ones.
-        return F.zeroifnull(5 * F.log1p(F.pow(deviation, 2) / 9))
-
-    profiles = materialize(logs.groupBy("co_ncm").agg(*quartiles))
-    return logs.join(profiles, "co_ncm", "left").withColumns(
-        {aspect: surprise(aspect) for aspect in _LEAST_SPREADS}
-    )
+def _with_amount_surprise(
+    rows: DataFrame, flows: DataFrame, aspect: str, amount: Column, least_spread: float
+) -> DataFrame:
+    """Score an amount's logarithm against its product's quartiles; 0 where it has none."""
+    quartiles = binned_quartiles(flows, ["co_ncm"], F.log(amount), least_spread / 2)
+    measured = (F.col("high") - F.col("low")) / _NORMAL_QUARTILE_RANGE
+    spread = F.greatest(measured, F.lit(least_spread))
+    usual = materialize(quartiles.select("co_ncm", "median", spread.alias("spread")))
+    deviation = (F.log(amount) - F.col("median")) / F.col("spread")
+    # Student's t with nine degrees of freedom, whose tails suit trade better than normal ones.
+    surprise = F.zeroifnull(5 * F.log1p(deviation * deviation / 9))
+    return rows.join(usual, "co_ncm", "left").withColumn(aspect, surprise).drop("median", "spread")
 
 
 def _with_code_surprise(
@@ -91,7 +87,8 @@ def _with_code_surprise(
     average = group_total(F.col("count") * log_count, *given) / group_total("count", *given)
     surprises = counts.select(combination.alias("_codes"), (average - log_count).alias(aspect))
     rare = materialize(surprises.where(F.col(aspect) > 1e-9))
-    return rows.join(rare, combination == F.col("_codes"), "left").drop("_codes").fillna({aspect: 0.0})
+    matched = rows.join(rare, combination == F.col("_codes"), "left")
+    return matched.drop("_codes").fillna({aspect: 0.0})
 
 
 def unusual_flow_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ def overlap_matrix(
     than `min_members` are ignored.
 
     A self-join would emit a row for every pair in every basket. Instead the baskets are spread over
-    tasks, each task adds its baskets into one dense matrix per scope, and only those matrices are
-    shuffled. Members must therefore come from a dimension of at most a few thousand rows.
+    tasks, each task adds its baskets into one dense matrix per scope, and only the lines of those
+    matrices are shuffled. Members must come from a dimension of at most a few thousand rows.
     """
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,15 +46,11 @@ def overlap_matrix(
                     matrix = pd.DataFrame(np.asarray(values), members, members)
                     totals[key] = matrix.add(totals[key], fill_value=0) if key in totals else matrix
         for key, counts in shared.items():
-            a, b = np.nonzero(counts.to_numpy() > 0)
+            members = counts.index.to_numpy()
+            lines = zip(members, counts.to_numpy(), overlap[key].to_numpy())
             yield pd.DataFrame(
-                {
-                    scope: key,
-                    "member_a": counts.index[a],
-                    "member_b": counts.columns[b],
-                    "shared": counts.to_numpy()[a, b].astype(np.int64),
-                    "overlap": overlap[key].to_numpy()[a, b],
-                }
+                (key, own, members[count > 0], count[count > 0].astype(np.int64), sums[count > 0])
+                for own, count, sums in lines
             )
 
     fields = {"members": member, "weights": weight} if weight else {"members": member}
@@ -66,9 +62,12 @@ def overlap_matrix(
     types = dict(cells.dtypes)
     partial = packed.where(F.col("size") >= min_members).mapInPandas(
         add_up,
-        f"{scope} {types[scope]}, member_a {types[member]}, member_b {types[member]}, "
-        "shared bigint, overlap double",
+        f"{scope} {types[scope]}, member_a {types[member]}, member_b array<{types[member]}>, "
+        "shared array<bigint>, overlap array<double>",
     )
-    return partial.groupBy(scope, "member_a", "member_b").agg(
-        F.sum("shared").alias("shared"), F.sum("overlap").alias("overlap")
+    return (
+        partial.repartition(scope, "member_a")
+        .select(scope, "member_a", F.inline(F.arrays_zip("member_b", "shared", "overlap")))
+        .groupBy(scope, "member_a", "member_b")
+        .agg(F.sum("shared").alias("shared"), F.sum("overlap").alias("overlap"))
     )

@@ -26,7 +26,7 @@ def rake(
     seeded = cells.withColumns(
         {"_start": F.col(start).cast("double"), "_target": F.col(target).cast("double")}
     )
-    # A row's estimate is `_start` times `_factor`. The first margin adjusts one, the rest the other.
+    # An estimate is `_start` times `_factor`. The first margin adjusts one, the rest the other.
     estimate = F.col("_start") * F.col("_factor")
     scaled_start = F.col("_start") * _scale(estimate, first)
     scaled_factors = [F.col("_factor") * _scale(estimate, margin) for margin in block]
@@ -35,7 +35,8 @@ def rake(
     with cached(seeded.select(*margins, "_start", "_target").repartition(first)) as grouped:
         weighted = grouped.withColumn("_factor", F.lit(1.0))
         for _ in range(iterations):
-            blocks = weighted.withColumn("_start", scaled_start).groupBy(*block, "_factor").agg(*sums)
+            rescaled = weighted.withColumn("_start", scaled_start)
+            blocks = rescaled.groupBy(*block, "_factor").agg(*sums)
             blocks = blocks.withColumn("_previous", F.col("_factor"))
             for scaled_factor in scaled_factors:
                 blocks = blocks.withColumn("_factor", scaled_factor)

@@ -14,7 +14,9 @@ from tradewind.sources.tables import Tables
 from tradewind.storage.warehouse import Warehouse
 
 
-def deploy(warehouse: Warehouse, labels: DataFrame, lookup_files: DataFrame, flows: DataFrame) -> None:
+def deploy(
+    warehouse: Warehouse, labels: DataFrame, lookup_files: DataFrame, flows: DataFrame
+) -> None:
     """Create the tables and views, then load the dimensions and every year of `flows`."""
     create_star_schema(warehouse, labels)
     publish_views(warehouse)

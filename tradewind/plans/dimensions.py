@@ -17,12 +17,13 @@ from tradewind.sources.lookup_files import (
 )
 from tradewind.sources.tables import Tables
 from tradewind.specs import DimensionSpec
-from tradewind.storage.scratch import materialize
+from tradewind.storage.scratch import materialize, scratch_scope
 from tradewind.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def refresh_dimensions(warehouse: Warehouse, files: DataFrame) -> dict[str, int]:
     """Overwrite every dimension from one edition's files; return the rows loaded per table.
 
@@ -55,7 +56,8 @@ def _refuse_faulty_lists(records: DataFrame, specs: Sequence[DimensionSpec]) ->
 def as_cells(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
     """A dimension as one row of text per code and column, so that all four fit in one result."""
     text = dimension.select([F.col(name).cast("string") for name in spec.columns])
-    cells = text.withColumnRenamed(spec.key, "code").unpivot("code", None, "column_name", "cell_value")
+    coded = text.withColumnRenamed(spec.key, "code")
+    cells = coded.unpivot("code", None, "column_name", "cell_value")
     return cells.select(F.lit(spec.name).alias("table_name"), "*")
 
 

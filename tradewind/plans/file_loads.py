@@ -18,7 +18,7 @@ from tradewind.sources import flow_files
 from tradewind.sources.lookup_files import DEFAULT_EDITION, files_of_edition
 from tradewind.sources.tables import Tables
 from tradewind.specs import Dataset
-from tradewind.storage.scratch import materialize
+from tradewind.storage.scratch import materialize, scratch_scope
 from tradewind.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,6 +36,7 @@ class RefreshSummary:
     dimension_rows_loaded: dict[str, int]
 
 
+@scratch_scope()
 def refresh(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -59,6 +60,7 @@ def refresh(
     return RefreshSummary(year, warehouse.fact.name, fact_rows, dimension_rows)
 
 
+@scratch_scope()
 def backfill_years(warehouse: Warehouse, lines: DataFrame, years: Iterable[int]) -> dict[int, str]:
     """Replace each sound year from its files and return every year's status.
 

@@ -16,14 +16,17 @@ from tradewind.operators.totals import counted_trade_by, trade_sums
 from tradewind.plans.trial import warehouse_with_fact
 from tradewind.sources.tables import Tables
 from tradewind.specs import FactSpec, TableSpec
-from tradewind.storage.scratch import materialize
+from tradewind.storage.scratch import materialize, scratch_scope
 from tradewind.storage.warehouse import Warehouse
 from tradewind.trade import FACT
 
 log = logging.getLogger(__name__)
 
 
-def merge_late_rows(warehouse: Warehouse, flows: DataFrame, batch_id: str | None = None) -> DataFrame:
+@scratch_scope()
+def merge_late_rows(
+    warehouse: Warehouse, flows: DataFrame, batch_id: str | None = None
+) -> DataFrame:
     """Add rows that came in a later year's file to the closed years that they belong to.
 
     Returns the batch's keys with their `action`, `updated` or `inserted`. Only years with late
@@ -45,7 +48,8 @@ def merge_late_rows(warehouse: Warehouse, flows: DataFrame, batch_id: str | None
 
 
 def _merge_log(spec: FactSpec) -> TableSpec:
-    columns = {key.name: key.sql_type for key in spec.keys} | {"action": "string", "batch": "string"}
+    keys = {key.name: key.sql_type for key in spec.keys}
+    columns = {**keys, "action": "string", "batch": "string"}
     return TableSpec(f"{spec.name}_late_merges", columns, partition_by=("batch",))
 
 

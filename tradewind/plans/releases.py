@@ -35,14 +35,16 @@ def latest_releases(releases: DataFrame) -> dict[int, datetime.date]:
 def in_releases(dates: dict[int, datetime.date]) -> Column:
     """True for rows of the given release of each year, in a form that scans can skip data by."""
     return any_of(
-        (F.col("file_year") == year) & (F.col("release_date") == date) for year, date in dates.items()
+        (F.col("file_year") == year) & (F.col("release_date") == date)
+        for year, date in dates.items()
     )
 
 
 def fact_per_release(releases: DataFrame) -> DataFrame:
     """The fact rows of each release, with its `release_date`. Redelivered rows count once."""
     rows = releases.withColumn("co_ano", F.col("file_year"))
-    published = rows.select("row_id", "release_date", "flow", *FACT.key_sources, FACT.value).distinct()
+    columns = ["row_id", "release_date", "flow", *FACT.key_sources, FACT.value]
+    published = rows.select(columns).distinct()
     return build_fact(published, FACT, "release_date").select(*FACT.table.columns, "release_date")
 
 

@@ -10,7 +10,7 @@ from tradewind.operators.facts import build_fact, in_own_year
 from tradewind.plans.trial import stored_years, warehouse_with_fact
 from tradewind.sources.tables import Tables
 from tradewind.specs import TableSpec
-from tradewind.storage.scratch import materialize
+from tradewind.storage.scratch import materialize, scratch_scope
 from tradewind.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,7 @@ def finished_years(warehouse: Warehouse, name: str) -> dict[int, int]:
     return dict(entries.select("year", "run").collect())
 
 
+@scratch_scope()
 def resume_backfill(
     warehouse: Warehouse,
     flows: DataFrame,

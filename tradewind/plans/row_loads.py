@@ -44,8 +44,8 @@ def stage_fact(flows: DataFrame, spec: FactSpec) -> StagedFact:
     )
     keyless = any_null(spec.key_names)
     dropped_rows = sums.where(keyless).agg(F.zeroifnull(F.sum("source_rows"))).first()[0]
-    if dropped_rows:
-        log.warning("%s: %d source rows dropped for a null key", spec.name, dropped_rows)
+    level = logging.WARNING if dropped_rows else logging.INFO
+    log.log(level, "%s: %d source rows dropped for a null key", spec.name, dropped_rows)
     return StagedFact(sums.where(~keyless).drop("source_rows"), dropped_rows)
 
 

@@ -43,8 +43,8 @@ VIEWS = {
         LEFT JOIN {namespace}.d_ncm USING (co_ncm)
         LEFT JOIN (
             SELECT *,
-                   regexp_replace(substring_index(no_sh6_por, ',', 1), r'{edge_space}', '') short_por,
-                   regexp_replace(substring_index(no_sh6_ing, ',', 1), r'{edge_space}', '') short_ing
+                   regexp_replace(substring_index(no_sh6_por, ',', 1), r'{edges}', '') AS short_por,
+                   regexp_replace(substring_index(no_sh6_ing, ',', 1), r'{edges}', '') AS short_ing
             FROM {namespace}.d_sh
         ) subheading USING (co_sh6)
         LEFT JOIN {namespace}.sh2_labels label ON label.co_sh2 = subheading.co_sh2
@@ -78,26 +78,21 @@ VIEWS = {
 }
 
 
-def create_star_schema(warehouse: Warehouse, labels: DataFrame) -> None:
-    """Create the fact and the dimensions where missing, and replace the chapter labels."""
-    for spec in STAR_TABLES:
-        warehouse.table(spec)
-    replace_labels(warehouse, labels)
-
+def create_star_schema(warehouse: Warehouse, labels: DataFrame | None = None) -> None:
+    """Create whichever tables are missing, and replace the short chapter labels if any are given.
 
-def replace_labels(warehouse: Warehouse, labels: DataFrame) -> int:
-    """Replace the short chapter labels and return their number. A null code refuses them all."""
-    table = warehouse.table(CHAPTER_LABELS)
-    table.check(labels)
-    return table.overwrite(labels)
+    Without labels, reports show the chapters' official names.
+    """
+    for spec in (*STAR_TABLES, CHAPTER_LABELS):
+        warehouse.table(spec)
+    if labels is not None:
+        warehouse.table(CHAPTER_LABELS).overwrite(labels)
 
 
 def publish_views(warehouse: Warehouse) -> None:
     """Enter the three report views in the catalog. They always show the tables as they are."""
     for name, query in VIEWS.items():
-        text = query.format(
-            namespace=warehouse.namespace, geo_prefix=GEO_PREFIX, edge_space=EDGE_SPACE
-        )
+        text = query.format(namespace=warehouse.namespace, geo_prefix=GEO_PREFIX, edges=EDGE_SPACE)
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.namespace}.{name} AS {text}")
 
 

@@ -1,10 +1,13 @@
 """How well the dimensions name the trade in the fact."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.functions.columns import first_match
 from tradewind.functions.labels import first_clause
-from tradewind.functions.money import total
+from tradewind.functions.money import or_zero, total
 from tradewind.operators.lookups import (
     look_up,
     with_country,
@@ -14,10 +17,17 @@ from tradewind.operators.lookups import (
 )
 from tradewind.operators.ranking import leader
 from tradewind.operators.totals import coarser_sums, counted_trade_by, trade_by, trade_sums
-from tradewind.sources.lookup_files import DEFAULT_EDITION, files_of_edition, read_dimension
+from tradewind.sources.lookup_files import (
+    DEFAULT_EDITION,
+    files_of_edition,
+    read_dimension,
+    read_records,
+    to_dimension,
+)
 from tradewind.sources.tables import Tables
+from tradewind.specs import DimensionSpec
 from tradewind.storage.scratch import materialize
-from tradewind.trade import HIERARCHY, PRODUCTS
+from tradewind.trade import HIERARCHY, PRODUCTS, TRADE
 
 
 def orphan_codes(
@@ -89,10 +99,41 @@ def dimension_refresh_impact(
     )
 
 
+def dimension_changes(
+    old: DataFrame, new: DataFrame, spec: DimensionSpec, usage: DataFrame
+) -> DataFrame:
+    """The entries that a new code list adds, retires or changes, with the trade under each.
+
+    `changed_columns` names what differs in a changed entry. `usage` has `fact_rows`, `exports`
+    and `imports` by the dimension's key.
+    """
+    key, attributes = spec.key, sorted(set(spec.columns) - {spec.key})
+    both = old.select(key, F.struct(attributes).alias("old")).join(
+        new.select(key, F.struct(attributes).alias("new")), key, "full"
+    )
+    differs = F.col("old") != F.col("new")
+    change = first_match({"added": F.isnull("old"), "retired": F.isnull("new"), "changed": differs})
+    names = [F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in attributes]
+    return (
+        both.where(change.isNotNull())
+        .join(usage, key, "left")
+        .select(
+            F.lit(spec.name).alias("table_name"),
+            F.col(key).cast("string").alias("code"),
+            change.alias("change"),
+            F.when(differs, F.concat_ws(",", *names)).alias("changed_columns"),
+            F.zeroifnull("fact_rows").alias("fact_rows"),
+            or_zero("exports").alias("exports"),
+            or_zero("imports").alias("imports"),
+        )
+    )
+
+
 def short_label_collisions(fact: DataFrame, products: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """The shortened labels under which several traded subheadings merge into one chart bar."""
     label = first_clause("no_sh6_por").alias("short_label")
-    traded = with_hierarchy(trade_by(fact, "co_ncm"), products, hierarchy, label, "co_sh6", "co_sh2")
+    per_product = trade_by(fact, "co_ncm")
+    traded = with_hierarchy(per_product, products, hierarchy, label, "co_sh6", "co_sh2")
     return (
         traded.dropna(subset="short_label")
         .groupBy("short_label", "co_sh6", "co_sh2")
@@ -113,7 +154,12 @@ def orphan_codes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in the fact that no dimension names."""
     tables = Tables(spark, data_dir)
     return orphan_codes(
-        tables.fact, tables.states, tables.countries, tables.products, tables.hierarchy, tables.labels
+        tables.fact,
+        tables.states,
+        tables.countries,
+        tables.products,
+        tables.hierarchy,
+        tables.labels,
     )
 
 
@@ -127,6 +173,23 @@ def dimension_refresh_impact_query(
     return dimension_refresh_impact(tables.fact, tables.products, tables.hierarchy, *new_lists)
 
 
+def dimension_changes_query(
+    spark: SparkSession, data_dir: str, edition: str = DEFAULT_EDITION
+) -> DataFrame:
+    """The change log that reloading the four dimensions would otherwise not leave."""
+    tables = Tables(spark, data_dir)
+    files = files_of_edition(tables.lookup_files, edition)
+    records = materialize(read_records(files, TRADE.dimensions))
+    coded = with_product(tables.fact, tables.products, "co_sh6").withColumnsRenamed(
+        {"cod_pais": "co_pais", "sg_uf_ncm": "sg_uf"}
+    )
+    changes = []
+    for spec in TRADE.dimensions:
+        old, new = tables.read(spec.table), to_dimension(records, spec)
+        changes.append(dimension_changes(old, new, spec, counted_trade_by(coded, spec.key)))
+    return reduce(DataFrame.unionByName, changes)
+
+
 def short_label_collisions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortened product labels that lump several traded subheadings together."""
     tables = Tables(spark, data_dir)

@@ -41,7 +41,8 @@ def validate_lookup_files(
 ) -> DataFrame:
     """`check_records` for every edition and every expected file, present or not."""
     editions = files.select(edition_of().alias("edition")).distinct()
-    expected = editions.withColumn("file_name", F.explode(F.lit([spec.file_name for spec in specs])))
+    names = [spec.file_name for spec in specs]
+    expected = editions.withColumn("file_name", F.explode(F.lit(names)))
     found = check_records(read_records(files, specs))
     return expected.join(found, ["edition", "file_name"], "left").fillna({"status": MISSING_FILE})
 

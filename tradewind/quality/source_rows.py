@@ -19,7 +19,8 @@ def load_audit(flows: DataFrame) -> DataFrame:
     Rows are counted by content, then by key, then by file. Each step combines before it shuffles,
     so neither a key nor a row that is repeated without end burdens one task.
     """
-    fate = F.when(~has_keys(FACT), "null_key").when(in_own_year(FACT), "kept").otherwise("other_year")
+    keyed_fate = F.when(in_own_year(FACT), "kept").otherwise("other_year")
+    fate = F.when(has_keys(FACT), keyed_fate).otherwise("null_key")
     per_row = flows.groupBy(flows.columns).agg(
         F.count("*").alias("copies"), F.sum("vl_fob").alias("value")
     )
@@ -90,10 +91,11 @@ def unit_value_outliers(flows: DataFrame, factor: float = 10, min_rows: int = 5)
     year, where the product has at least `min_rows` rows with a price.
     """
     group = ["flow", "co_ano", "co_ncm"]
+    shown = ["flow", "co_ano", "co_mes", "co_ncm", "sg_uf_ncm", "co_pais", "vl_fob", "kg_liquido"]
     priced = (
         flows.dropna(subset=group)
         .where((F.col("vl_fob") > 0) & (F.col("kg_liquido") > 0))
-        .select("flow", "co_ano", "co_mes", "co_ncm", "sg_uf_ncm", "co_pais", "vl_fob", "kg_liquido")
+        .select(shown)
         .withColumn("unit_value", ratio("vl_fob", "kg_liquido"))
     )
     medians = exact_median(priced, group, "unit_value").where(F.col("rows") >= min_rows)

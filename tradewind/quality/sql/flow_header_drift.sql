@@ -8,7 +8,8 @@ usual AS (
 )
 SELECT file_path, flow,
        array_to_string(
-           [n FOR n IN ['CO_ANO', 'CO_NCM', 'CO_PAIS', 'SG_UF_NCM', 'VL_FOB'] IF n NOT IN names], ','
+           [n FOR n IN ['CO_ANO', 'CO_NCM', 'CO_PAIS', 'SG_UF_NCM', 'VL_FOB'] IF n NOT IN names],
+           ','
        ) AS missing_required,
        array_to_string(list_sort([n FOR n IN names IF n NOT IN usual]), ',') AS added_columns,
        [n FOR n IN names IF n IN usual] <> [n FOR n IN usual IF n IN names] AS reordered,

@@ -5,7 +5,8 @@ WITH traded AS (
     WHERE no_sh6_por IS NOT NULL
     GROUP BY ALL
 )
-SELECT short_label, count(*) AS subheadings, count(DISTINCT co_sh2) AS chapters, sum(sold) AS exports,
+SELECT short_label, count(*) AS subheadings, count(DISTINCT co_sh2) AS chapters,
+       sum(sold) AS exports,
        first(co_sh6 ORDER BY sold DESC, co_sh6) AS main_sh6, max(sold) AS main_exports
 FROM traded
 GROUP BY ALL

@@ -60,7 +60,9 @@ def period_comparison(fact: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def top_partners(fact: DataFrame, states: DataFrame, countries: DataFrame, k: int = 10) -> DataFrame:
+def top_partners(
+    fact: DataFrame, states: DataFrame, countries: DataFrame, k: int = 10
+) -> DataFrame:
     """The `k` largest export and import partners by name, over all years."""
     named = with_country(trade_by(fact, "sg_uf_ncm", "cod_pais"), countries, "no_pais")
     return _bar_chart(named, states, "no_pais", k)
@@ -139,7 +141,8 @@ def top_products_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_chapters_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten largest product chapters, for the country and for each state."""
     tables = Tables(spark, data_dir)
-    return top_chapters(tables.fact, tables.states, tables.products, tables.hierarchy, tables.labels)
+    dimensions = (tables.states, tables.products, tables.hierarchy, tables.labels)
+    return top_chapters(tables.fact, *dimensions)
 
 
 def state_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:

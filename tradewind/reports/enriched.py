@@ -22,7 +22,8 @@ def enrich(
 
     Rows are never merged, although leaving out the product code makes some of them look alike.
     """
-    named = with_state(fact, states, "sg_uf", geo_code("sg_uf").alias("geo_uf"), "no_uf", "no_regiao")
+    geo_uf = geo_code("sg_uf").alias("geo_uf")
+    named = with_state(fact, states, "sg_uf", geo_uf, "no_uf", "no_regiao")
     named = with_country(named, countries, "no_pais", "no_pais_ing")
     named = with_hierarchy(
         named,
@@ -67,6 +68,11 @@ def trading_enriched_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row with its names and balance, published as `v_trading_enriched`."""
     tables = Tables(spark, data_dir)
     enriched = enrich(
-        tables.fact, tables.states, tables.countries, tables.products, tables.hierarchy, tables.labels
+        tables.fact,
+        tables.states,
+        tables.countries,
+        tables.products,
+        tables.hierarchy,
+        tables.labels,
     )
     return publish(enriched, "v_trading_enriched")

@@ -1,5 +1,6 @@
 -- The ten largest partners per setting of the state filter and flow.
-SELECT state_filter, flow, (row_number() OVER chart)::INT AS place, no_pais, sum(amount) AS trade_value
+SELECT state_filter, flow, (row_number() OVER chart)::INT AS place,
+       no_pais, sum(amount) AS trade_value
 FROM ${fact_by_flow}
 JOIN ${state_filters} USING (sg_uf_ncm)
 LEFT JOIN d_country ON co_pais = cod_pais

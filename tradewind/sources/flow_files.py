@@ -29,7 +29,8 @@ NULL_KEY = "null_key"
 def file_names(years: Iterable[int], dataset: Dataset = TRADE) -> list[str]:
     """The names of the files that hold the given years."""
     template = dataset.files.name_template
-    return [template.format(flow=flow, year=year) for year in years for flow in dataset.fact.measures]
+    flows = dataset.fact.measures
+    return [template.format(flow=flow, year=year) for year in years for flow in flows]
 
 
 def lines_of_years(lines: DataFrame, years: Iterable[int], dataset: Dataset = TRADE) -> DataFrame:
@@ -81,7 +82,8 @@ def describe_files(lines: DataFrame, dataset: Dataset = TRADE) -> DataFrame:
     `complete` tells whether all were found.
     """
     files = with_header(identify_files(lines.select("file_path").distinct(), dataset), lines)
-    files = files.withColumn("names", delimited.header_names(F.col("header"), dataset.files.dialect))
+    names = delimited.header_names(F.col("header"), dataset.files.dialect)
+    files = files.withColumn("names", names)
     positions = F.array(
         [delimited.position_of(name.upper(), F.col("names")) for name in dataset.files.columns]
     )

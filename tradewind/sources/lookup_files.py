@@ -50,10 +50,12 @@ def _read_records(
         spec.file_name: [{"name": name, "type": kind} for name, kind in spec.columns.items()]
         for spec in specs
     }
-    wanted = F.from_json(F.lit(json.dumps(columns)), "map<string, array<struct<name string, type string>>>")
+    by_file = "map<string, array<struct<name string, type string>>>"
+    wanted = F.from_json(F.lit(json.dumps(columns)), by_file)
     names = delimited.header_names(F.lower(F.get("records", 0)), dialect)
     located = F.transform(
-        "columns", lambda column: column.withField("at", delimited.position_of(column["name"], names))
+        "columns",
+        lambda column: column.withField("at", delimited.position_of(column["name"], names)),
     )
     records = (
         files.withColumn("file_name", F.substring_index("file_path", "/", -1))
@@ -71,7 +73,7 @@ def _read_records(
     def plain(cell: Column, column: Column) -> Column:
         kinds = sorted({kind for spec in specs for kind in spec.columns.values()})
         parsed = {kind: delimited.parse_as(cell, kind).cast("string") for kind in kinds}
-        return F.coalesce(*[F.when(column["type"] == kind, value) for kind, value in parsed.items()])
+        return F.coalesce(*[F.when(column["type"] == kind, parsed[kind]) for kind in kinds])
 
     lost_cells = F.size(F.array_compact("texts")) - F.size(F.array_compact("cells"))
     return (
@@ -96,7 +98,8 @@ def to_dimension(records: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One edition's records of a code list as typed dimension rows, with canonical spellings."""
     entries = records.where((F.col("file_name") == spec.file_name) & (F.col("record_no") > 0))
     columns = enumerate(spec.columns.items())
-    typed = entries.selectExpr(*[f"cast(cells[{i}] AS {kind}) AS {name}" for i, (name, kind) in columns])
+    casts = [f"cast(cells[{i}] AS {kind}) AS {name}" for i, (name, kind) in columns]
+    typed = entries.selectExpr(*casts)
     return canonical_names(typed, spec)
 
 

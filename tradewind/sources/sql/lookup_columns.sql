@@ -1,5 +1,6 @@
 -- The columns that each code list must have; the first is its key.
-SELECT file_name, table_name, names[1] AS key_name, len(names) AS width, unnest(names) AS column_name
+SELECT file_name, table_name,
+       names[1] AS key_name, len(names) AS width, unnest(names) AS column_name
 FROM (
     VALUES ('PAIS.csv', 'd_country', ['co_pais', 'no_pais', 'no_pais_ing']),
            ('UF.csv', 'd_state', ['sg_uf', 'no_uf', 'no_regiao']),

@@ -1,10 +1,11 @@
-"""The trade tables as a folder of Parquet data, one `<table>.parquet` each."""
+"""The trade tables in a folder: one `<table>.parquet` each, or the `<table>` of a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewind import trade
 from tradewind.operators.facts import tag_flows
 from tradewind.specs import TableSpec
+from tradewind.storage.folders import Folder
 
 
 class Tables:
@@ -13,14 +14,16 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self._folder = Folder(spark, data_dir)
 
     def location(self, name: str) -> str:
         """Where the table of that name lies."""
-        return f"{self.data_dir}/{name}.parquet"
+        return f"{self.data_dir}/{name}" + ("" if name in self._folder else ".parquet")
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The table that `spec` describes."""
-        return self.spark.read.schema(spec.schema).parquet(self.location(spec.name))
+        """The table that `spec` describes, with its columns in their declared order."""
+        reader = self.spark.read.schema(spec.schema)
+        return reader.parquet(self.location(spec.name)).selectExpr(*spec.columns)
 
     @property
     def fact(self) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators.lookups import look_up, with_country, with_hierarchy, with_product
-from tradewind.plans.star_schema import replace_labels
+from tradewind.plans.star_schema import create_star_schema
 from tradewind.sources.lookup_files import DEFAULT_EDITION, files_of_edition, read_dimension
 from tradewind.sources.tables import Tables
 from tradewind.specs import DimensionSpec
@@ -70,6 +70,6 @@ def dimension_overwrite_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_lookup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the short chapter labels and read them back."""
     tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
-    replace_labels(warehouse, tables.labels)
+    create_star_schema(warehouse, tables.labels)
     linked = with_hierarchy(tables.fact, tables.products, tables.hierarchy, "co_sh2")
     return _with_usage(warehouse.table(CHAPTER_LABELS).read(), "co_sh2", linked, "co_sh2")

@@ -21,7 +21,7 @@ def csv_scan_pruned_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five columns that a load takes from each sound line, beside the line's place."""
     lines = Tables(spark, data_dir).lines
     parsed = flow_files.parse_lines(lines, flow_files.file_layouts(lines))
-    return parsed.where(F.col("fault").isNull()).select("file_path", "line_no", *TRADE.files.columns)
+    return parsed.where(F.isnull("fault")).select("file_path", "line_no", *TRADE.files.columns)
 
 
 def drop_null_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:

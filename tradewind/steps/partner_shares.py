@@ -22,7 +22,8 @@ def exports_by_partner_name_query(spark: SparkSession, data_dir: str) -> DataFra
 
 def year_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's exports to all partners."""
-    return Tables(spark, data_dir).fact.groupBy("co_ano").agg(F.sum("vl_fob_expo").alias("total_expo"))
+    fact = Tables(spark, data_dir).fact
+    return fact.groupBy("co_ano").agg(F.sum("vl_fob_expo").alias("total_expo"))
 
 
 def attach_year_total_query(spark: SparkSession, data_dir: str) -> DataFrame:

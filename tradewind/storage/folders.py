@@ -1,8 +1,6 @@
 """The few file operations that jobs need, on whichever file system Spark is set up for."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,15 +42,20 @@ class Folder:
         if not self._files.rename(self._path.suffix(f"/{name}"), destination):
             raise OSError(f"could not move {self.uri}/{name} to {target.uri}/{new_name}")
 
-    def new_until_exit(self, prefix: str) -> "Folder":
-        """Make a subfolder with a fresh name, to be removed when the application ends."""
-        made = (self / f"{prefix}-{uuid.uuid4().hex}").create()
-        self._files.deleteOnExit(made._path)
-        return made
-
-    @contextmanager
-    def new_until_success(self) -> Iterator[str]:
-        """Yield a fresh name for a subfolder, which is removed unless the block fails."""
-        name = uuid.uuid4().hex
-        yield name
-        self._files.delete(self._path.suffix(f"/{name}"), True)
+
+class TemporaryFolder(Folder):
+    """A folder that this run makes under a fresh name. No other kind can be removed."""
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(parent._spark, f"{parent.uri}/{self.name}")
+        self.create()
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._path)

@@ -2,16 +2,34 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.storage.folders import Folder
+from tradewind.storage.folders import Folder, TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    return Folder(spark, _shared_location(spark)).new_until_exit(f"tradewind-{purpose}")
+    """A new, empty folder under `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `scratch_scope` ends or, outside any, until the application does.
+    """
+    folder = TemporaryFolder(Folder(spark, _shared_location(spark)), f"tradewind-{purpose}")
+    folder.remove_at_exit()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space of a block or job when it ends. Nothing may read from it later."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tradewind.errors import RefusedInput
 from tradewind.functions.columns import any_null
 from tradewind.specs import TableSpec
-from tradewind.storage.folders import Folder
+from tradewind.storage.folders import Folder, TemporaryFolder
 
 _SALTS = 8
 
@@ -83,6 +83,14 @@ class Table:
         self._spark.catalog.refreshTable(self.name)
         return self._spark.table(self.name).select(*self.spec.columns)
 
+    def partitions(self) -> DataFrame:
+        """One row of partition columns per partition, from the catalog rather than the files."""
+        values = F.str_to_map("partition", F.lit("/"), F.lit("="))
+        types = self.spec.columns
+        return self._spark.sql(f"SHOW PARTITIONS {self.name}").select(
+            [values[name].cast(types[name]).alias(name) for name in self.spec.partition_by]
+        )
+
     def check(self, rows: DataFrame) -> None:
         """Raise `RefusedInput` if any row has a null in a required column."""
         given = [name for name in self.spec.required if name in rows.columns]
@@ -99,8 +107,11 @@ class Table:
         """Replace the partitions that `rows` fall in, or all of an unpartitioned table.
 
         Spark swaps partitions only after every task has succeeded, so a failed job leaves them
-        as they were. Returns the number of rows written.
+        as they were. An unpartitioned table is emptied first, so its rows have to pass `check`
+        before that. Returns the number of rows written.
         """
+        if not self.spec.partition_by:
+            self.check(rows)
         self.recover()
         return self._insert(rows, overwrite=True)["rows"]
 
@@ -112,9 +123,9 @@ class Table:
         (name,) = self.spec.partition_by
         values = list(values)
         stray = F.raise_error(f"rows for {self.name} must have {name} in {values}")
-        checked = rows.withColumn(name, F.when(rows[name].isin(values), rows[name]).otherwise(stray))
+        checked = F.when(rows[name].isin(values), rows[name]).otherwise(stray)
         self.recover()
-        written = self._insert(checked, overwrite=True)
+        written = self._insert(rows.withColumn(name, checked), overwrite=True)
         for value in set(values) - set(written[name]):
             self.drop_partition(value)
         return written["rows"]
@@ -146,11 +157,12 @@ class Table:
         """
         if self.has_applied(change_id):
             return
-        staging = self._changes / "staged"
-        with staging.new_until_success() as copy:
-            conform(change(self.read()), self.spec).write.parquet(f"{staging.uri}/{copy}")
-            (self._changes / "pending").mark(f"{change_id}@{copy}")
-            self.recover()
+        changed = conform(change(self.read()), self.spec)
+        staged = TemporaryFolder(self._changes / "staged", "copy")
+        changed.write.parquet(staged.uri, mode="append")
+        (self._changes / "pending").mark(f"{change_id}@{staged.name}")
+        self.recover()
+        staged.remove()
 
     def merge(
         self, change_id: str, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]

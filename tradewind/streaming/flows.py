@@ -62,7 +62,9 @@ def fact_writer(warehouse: Warehouse, flows: DataFrame, name: str = "fact") -> D
         with cached(build_fact(batch, spec)) as sums:
             fact.merge(f"{name}-{batch_no}", sums, partial(add_sums, spec=spec))
 
-    return batch_writer(warehouse, name, flows.select("flow", *spec.key_sources, spec.value), upsert)
+    # A batch arrives with all the stream's columns, so the scan is narrowed beforehand.
+    needed = flows.select("flow", *spec.key_sources, spec.value)
+    return batch_writer(warehouse, name, needed, upsert)
 
 
 def monthly_totals_writer(

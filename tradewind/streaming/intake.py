@@ -37,7 +37,7 @@ def intake_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     return batch_writer(warehouse, "intake", lines, _intake(warehouse))
 
 
-def text_intake_writer(warehouse: Warehouse, folder: str, max_files: int = 1000) -> DataStreamWriter:
+def text_intake_writer(warehouse: Warehouse, folder: str, max_files: int = 500) -> DataStreamWriter:
     """Take in the text files that appear under a folder, up to `max_files` in a batch.
 
     The stream only lists new files. Each batch then reads them in parallel splits.

@@ -15,7 +15,7 @@ from tradewind.trade import EXPORT_FLOWS
 
 _MARKET = ["co_ncm", "co_pais"]
 
-# A late row can change a market's year but never its bucket, so a correction stays in one partition.
+# A late row can change a market's year but not its bucket, so a correction stays in its partition.
 _BUCKETS = 8
 
 NEW_MARKETS = TableSpec(
@@ -38,7 +38,9 @@ def markets_before(fact: DataFrame, year: int) -> DataFrame:
     return sold.select("co_ncm", F.col("cod_pais").alias("co_pais")).distinct()
 
 
-def new_markets_writer(warehouse: Warehouse, exports: DataFrame, known: DataFrame) -> DataStreamWriter:
+def new_markets_writer(
+    warehouse: Warehouse, exports: DataFrame, known: DataFrame
+) -> DataStreamWriter:
     """Keep the first month, and its value, of every market that is not among the `known` ones.
 
     A late row corrects the entry: an earlier month replaces it, and the same month adds to it.
@@ -55,7 +57,8 @@ def new_markets_writer(warehouse: Warehouse, exports: DataFrame, known: DataFram
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         with cached(_earliest(batch.join(known, _MARKET, "left_anti"))) as found:
-            table.merge(f"batch-{batch_no}", found, lambda old, new: _earliest(old.unionByName(new)))
+            change_id = f"batch-{batch_no}"
+            table.merge(change_id, found, lambda stored, new: _earliest(stored.unionByName(new)))
 
     return batch_writer(warehouse, table.spec.name, entries, upsert)
 
@@ -63,7 +66,8 @@ def new_markets_writer(warehouse: Warehouse, exports: DataFrame, known: DataFram
 def _earliest(entries: DataFrame) -> DataFrame:
     """Each market's earliest month, with the sum of that month's entries."""
     month = ["first_year", "first_month"]
-    months = entries.groupBy(*_MARKET, "bucket", *month).agg(total("first_value").alias("first_value"))
+    value = total("first_value").alias("first_value")
+    months = entries.groupBy(*_MARKET, "bucket", *month).agg(value)
     place = F.row_number().over(Window.partitionBy(_MARKET).orderBy(month))
     return months.withColumn("place", place).where(F.col("place") == 1).drop("place")
 

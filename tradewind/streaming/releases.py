@@ -38,7 +38,7 @@ SEEN_ROW_IDS = TableSpec(
 _DAY = {"file_year": "bigint", "release_date": "date", "sent_day": "date"}
 FEED_COUNTS = TableSpec(
     "feed_counts",
-    {**_DAY, "sent_rows": "bigint", "deliveries": "bigint", "trade_value": MONEY, "batch": "bigint"},
+    _DAY | {"sent_rows": "bigint", "deliveries": "bigint", "trade_value": MONEY, "batch": "bigint"},
     partition_by=("batch",),
 )
 
@@ -48,7 +48,7 @@ def latest_fact_writer(warehouse: Warehouse, releases: DataFrame) -> DataStreamW
     kept, fact = warehouse.table(RELEASE_ROWS), warehouse.table(LATEST_FACT)
 
     def replace_years(batch: DataFrame, batch_no: int) -> None:
-        stored = latest_releases(kept.read())
+        stored = latest_releases(kept.partitions())
         arrived = latest_releases(batch)
         current = {year: date for year, date in arrived.items() if date >= stored.get(year, date)}
         if current:
@@ -103,13 +103,15 @@ def feed_days(warehouse: Warehouse) -> DataFrame:
 def stream_replace_year_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole release feed into a fact that holds each year's newest release."""
     warehouse = Warehouse.scratch(spark)
-    half_year = F.year("sent_at") * 2 + (F.month("sent_at") > 6).cast("int") - F.col("file_year") * 2
-    replay(Tables(spark, data_dir), [FLOW_RELEASES], half_year, partial(latest_fact_writer, warehouse))
+    months = (F.year("sent_at") - F.col("file_year")) * 12 + F.month("sent_at") - 1
+    make_writer = partial(latest_fact_writer, warehouse)
+    replay(Tables(spark, data_dir), [FLOW_RELEASES], F.floor(months / 6), make_writer)
     return warehouse.table(LATEST_FACT).read()
 
 
 def stream_feed_monitor_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole release feed and report its volume, redeliveries and lateness by day."""
     warehouse, in_turn = Warehouse.scratch(spark), F.monotonically_increasing_id()
-    replay(Tables(spark, data_dir), [FLOW_RELEASES], in_turn, partial(feed_monitor_writer, warehouse))
+    make_writer = partial(feed_monitor_writer, warehouse)
+    replay(Tables(spark, data_dir), [FLOW_RELEASES], in_turn, make_writer)
     return feed_days(warehouse)

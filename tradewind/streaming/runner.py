@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradewind.sources.tables import Tables
 from tradewind.specs import TableSpec
-from tradewind.storage.scratch import scratch_folder
+from tradewind.storage.scratch import scratch_folder, scratch_scope
 from tradewind.storage.warehouse import Warehouse
 
 # The number of parts in which a replay delivers a table.
@@ -34,7 +34,7 @@ def batch_writer(
     """
     checkpoint = (warehouse.root / f"_streams/{name}").uri
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.outputMode(output_mode).foreachBatch(write_batch)
+    return writer.outputMode(output_mode).foreachBatch(scratch_scope()(write_batch))
 
 
 def catch_up(writer: DataStreamWriter) -> None:

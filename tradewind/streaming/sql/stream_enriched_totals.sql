@@ -6,5 +6,5 @@ SELECT co_ano, co_mes, no_regiao, chapter_por AS no_sh2_por,
 FROM ${flows}
 LEFT JOIN d_state ON sg_uf = sg_uf_ncm
 LEFT JOIN ${classified_products} USING (co_ncm)
-WHERE list_count([co_ano, co_ncm, co_pais]) = 3 AND sg_uf_ncm IS NOT NULL AND co_mes BETWEEN 1 AND 12
+WHERE COLUMNS(['co_ano', 'co_ncm', 'sg_uf_ncm', 'co_pais']) IS NOT NULL AND co_mes BETWEEN 1 AND 12
 GROUP BY co_ano, co_mes, no_regiao, chapter_por

@@ -35,7 +35,7 @@ def test_files_are_sorted_by_state_and_partner(warehouse, sample):
 
 
 def test_one_heavy_key_is_written_by_several_tasks(spark, warehouse, settings):
-    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "20k"})
     rows = spark.range(50_000, numPartitions=8).selectExpr(
         "2024 co_ano", "1 co_ncm", "'KA' sg_uf_ncm", "1 cod_pais", "id vl_fob_expo"
     )

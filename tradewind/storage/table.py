@@ -13,8 +13,6 @@ from tradewind.functions.columns import any_null
 from tradewind.specs import TableSpec
 from tradewind.storage.folders import Folder, TemporaryFolder
 
-_SALTS = 8
-
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Give rows a table's columns, types and defaults. A null in a required one fails the job."""
@@ -31,19 +29,16 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def cluster(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Bring the rows of each partition and leading cluster value together, in cluster order.
+    """Cut rows into sorted ranges of equal size, so that each file covers few cluster values.
 
-    No value can overload a task: each is salted over a few, and a rebalance, unlike a repartition,
-    splits those further where they are still too large and merges them where they are small.
+    The ranges come from a sample, so a heavy year or state gets as many tasks as it needs. The
+    number of the task that a row comes from breaks ties, which splits even a single heavy key.
     """
     if not spec.cluster_by:
         return rows
-    return (
-        rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        .hint("rebalance", *spec.partition_by, spec.cluster_by[0], "_salt")
-        .drop("_salt")
-        .sortWithinPartitions(*spec.partition_by, *spec.cluster_by)
-    )
+    order = [*spec.partition_by, *spec.cluster_by]
+    salted = rows.withColumn("_salt", F.spark_partition_id())
+    return salted.repartitionByRange(*order, "_salt").drop("_salt").sortWithinPartitions(order)
 
 
 class Table:

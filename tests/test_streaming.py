@@ -1,9 +1,10 @@
 """Streams give the same result whatever the order of arrival, and across failures."""
 
+import dataclasses
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tests.awkward_tables import HEADER
 from tests.support import assert_rows, assert_same_table, run_sql
@@ -16,29 +17,26 @@ STREAMS = {name: query for name, query in catalog.queries().items() if name.star
 @pytest.mark.parametrize("name", STREAMS)
 def test_scrambled_arrival_and_a_repeated_batch_change_nothing(name, awkward, monkeypatch):
     written = []
-    foreach_batch, catch_up = DataStreamWriter.foreachBatch, runner.catch_up
+    catch_up = runner.StreamJob.catch_up
 
-    def failing_after_batch_one(writer, write_batch):
+    def catch_up_with_a_failure(job):
         def write_then_fail(batch, batch_no):
-            write_batch(batch, batch_no)
+            job.write_batch(batch, batch_no)
             written.append(batch_no)
             if written == [0, 1]:
                 raise ConnectionError("lost before the batch was committed")
 
-        return foreach_batch(writer, write_then_fail)
-
-    def restarting(writer):
+        failing = dataclasses.replace(job, write_batch=write_then_fail)
         try:
-            catch_up(writer)
+            catch_up(failing)
         except StreamingQueryException:
-            catch_up(writer)
+            catch_up(failing)
 
-    def scrambled(tables, sources, order, make_writer):
+    def scrambled(tables, sources, order, make_job):
         unit = "file_path" if "file_path" in sources[0].columns else F.monotonically_increasing_id()
-        runner.replay(tables, sources, F.xxhash64(unit), make_writer)
+        runner.replay(tables, sources, F.xxhash64(unit), make_job)
 
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", failing_after_batch_one)
-    monkeypatch.setattr(runner, "catch_up", restarting)
+    monkeypatch.setattr(runner.StreamJob, "catch_up", catch_up_with_a_failure)
     monkeypatch.setattr(f"{STREAMS[name].__module__}.replay", scrambled)
     result = STREAMS[name](awkward.spark, awkward.data_dir)
     assert written == [0, 1, 1, 2]
@@ -56,7 +54,7 @@ def test_text_files_are_taken_in_once_as_they_land(warehouse, tmp_path):
     for name, text in deliveries.items():
         (landing / name).parent.mkdir(parents=True, exist_ok=True)
         (landing / name).write_text(text)
-        runner.catch_up(intake.text_intake_writer(warehouse, str(landing)))
+        intake.text_intake_job(warehouse, str(landing)).catch_up()
     assert_rows(intake.intake_summary(warehouse), [("EXP", 2024, 2, 2, 1, 7)])
     rejected = warehouse.table(intake.REJECTED_LINES).read()
     assert_rows(rejected.select("line_no", "reason"), [(3, "bad_number")])

@@ -11,7 +11,6 @@ from tradewind.operators.ranking import leader
 from tradewind.operators.series import periods_in
 from tradewind.operators.totals import group_total, trade_by
 from tradewind.sources.tables import Tables
-from tradewind.storage.scratch import materialize
 from tradewind.trade import LANE
 
 
@@ -117,7 +116,7 @@ def expected_lane_exports(fact: DataFrame, year: int, iterations: int = 10) -> D
     A lane above its `expected_exports` did better than its product, state and partner explain.
     """
     two_years = fact.where(F.col("co_ano").between(year - 1, year))
-    lanes = materialize(exports_now_and_before(two_years, *LANE).where(F.col("co_ano") == year))
+    lanes = exports_now_and_before(two_years, *LANE).where(F.col("co_ano") == year)
     fitted = rake(lanes, "before", "now", LANE, iterations)
     return fitted.where(F.col("before") > 0).select(
         *LANE,

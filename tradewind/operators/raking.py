@@ -23,16 +23,17 @@ def rake(
     if iterations < 1:
         raise ValueError("raking takes at least one iteration")
     first, *block = margins
-    seeded = cells.withColumns(
-        {"_start": F.col(start).cast("double"), "_target": F.col(target).cast("double")}
-    )
+    doubles = {"_start": F.col(start).cast("double"), "_target": F.col(target).cast("double")}
+    seeded = materialize(cells.withColumns(doubles))
     # An estimate is `_start` times `_factor`. The first margin adjusts one, the rest the other.
     estimate = F.col("_start") * F.col("_factor")
     scaled_start = F.col("_start") * _scale(estimate, first)
     scaled_factors = [F.col("_factor") * _scale(estimate, margin) for margin in block]
     sums = [F.sum(name).alias(name) for name in ("_start", "_target")]
 
-    with cached(seeded.select(*margins, "_start", "_target").repartition(first)) as grouped:
+    # Cached partitions are not merged adaptively, so their number is set from the stored size.
+    width = max(seeded.rdd.getNumPartitions(), 1)
+    with cached(seeded.select(*margins, *doubles).repartition(width, first)) as grouped:
         weighted = grouped.withColumn("_factor", F.lit(1.0))
         for _ in range(iterations):
             rescaled = weighted.withColumn("_start", scaled_start)

@@ -39,34 +39,45 @@ def read_records(files: DataFrame, specs: Sequence[DimensionSpec]) -> DataFrame:
     by_format: dict[tuple[str, Dialect], list[DimensionSpec]] = {}
     for spec in specs:
         by_format.setdefault((spec.encoding, spec.dialect), []).append(spec)
-    parts = [_read_records(files, alike, *text_format) for text_format, alike in by_format.items()]
+    parts = [
+        _parse_records(_cut_into_records(files, alike, encoding, dialect), alike, dialect)
+        for (encoding, dialect), alike in by_format.items()
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _read_records(
+def _cut_into_records(
     files: DataFrame, specs: Sequence[DimensionSpec], encoding: str, dialect: Dialect
 ) -> DataFrame:
-    columns = {
-        spec.file_name: [{"name": name, "type": kind} for name, kind in spec.columns.items()]
-        for spec in specs
-    }
-    by_file = "map<string, array<struct<name string, type string>>>"
-    wanted = F.from_json(F.lit(json.dumps(columns)), by_file)
+    """One row per `record`, with the wanted `columns` of its file and the position `at` of each."""
     names = delimited.header_names(F.lower(F.get("records", 0)), dialect)
     located = F.transform(
-        "columns",
+        _columns_by_file(specs)[F.col("file_name")],
         lambda column: column.withField("at", delimited.position_of(column["name"], names)),
     )
-    records = (
+    return (
         files.withColumn("file_name", F.substring_index("file_path", "/", -1))
-        .where(F.col("file_name").isin(list(columns)))
+        .where(F.col("file_name").isin([spec.file_name for spec in specs]))
         .repartition(len(specs))
-        .withColumn("columns", wanted[F.col("file_name")])
         .withColumn("records", delimited.split_records(F.decode("content", encoding), dialect))
         .select(edition_of().alias("edition"), "file_name", located.alias("columns"), "records")
         .select("*", F.posexplode_outer("records").alias("record_no", "record"))
     )
 
+
+def _columns_by_file(specs: Sequence[DimensionSpec]) -> Column:
+    """A literal map from file name to the `name` and `type` of each wanted column."""
+    columns = {
+        spec.file_name: [{"name": name, "type": kind} for name, kind in spec.columns.items()]
+        for spec in specs
+    }
+    map_type = "map<string, array<struct<name string, type string>>>"
+    return F.from_json(F.lit(json.dumps(columns)), map_type)
+
+
+def _parse_records(
+    records: DataFrame, specs: Sequence[DimensionSpec], dialect: Dialect
+) -> DataFrame:
     def text(column: Column) -> Column:
         return delimited.field_text(F.col("fields"), column["at"], dialect)
 

@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tradewind.functions.labels import chapter_label
 from tradewind.functions.money import total
@@ -18,9 +17,9 @@ from tradewind.operators.totals import with_balance
 from tradewind.reports.partners import country_concentration, top_partner_by_year
 from tradewind.sources.tables import Tables
 from tradewind.specs import MONEY, TableSpec
-from tradewind.storage.scratch import cached
+from tradewind.storage.scratch import materialize
 from tradewind.storage.warehouse import Warehouse
-from tradewind.streaming.runner import batch_writer, replay
+from tradewind.streaming.runner import StreamJob, replay
 from tradewind.trade import EXPORT, EXPORT_FLOWS, FACT, IMPORT, IMPORT_FLOWS
 
 MONTHLY_TOTALS = TableSpec(
@@ -50,7 +49,7 @@ PARTNER_METRICS = TableSpec(
 )
 
 
-def fact_writer(warehouse: Warehouse, flows: DataFrame, name: str = "fact") -> DataStreamWriter:
+def fact_job(warehouse: Warehouse, flows: DataFrame, name: str = "fact") -> StreamJob:
     """Add each batch's sums to the fact, rewriting only the years that the batch touches.
 
     The table is the only state, so the stream can join a fact that loads have already filled. The
@@ -59,22 +58,22 @@ def fact_writer(warehouse: Warehouse, flows: DataFrame, name: str = "fact") -> D
     spec, fact = warehouse.dataset.fact, warehouse.fact
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        with cached(build_fact(batch, spec)) as sums:
-            fact.merge(f"{name}-{batch_no}", sums, partial(add_sums, spec=spec))
+        sums = materialize(build_fact(batch, spec))
+        fact.merge(f"{name}-{batch_no}", sums, partial(add_sums, spec=spec))
 
     # A batch arrives with all the stream's columns, so the scan is narrowed beforehand.
     needed = flows.select("flow", *spec.key_sources, spec.value)
-    return batch_writer(warehouse, name, needed, upsert)
+    return StreamJob(warehouse, name, needed, upsert)
 
 
-def monthly_totals_writer(
+def monthly_totals_job(
     warehouse: Warehouse,
     flows: DataFrame,
     states: DataFrame,
     products: DataFrame,
     hierarchy: DataFrame,
     labels: DataFrame,
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep a live report's totals per month, region and chapter label.
 
     The calendar and the dimensions bound the state, so every batch can publish all of it.
@@ -91,12 +90,12 @@ def monthly_totals_writer(
     def publish(state: DataFrame, batch_no: int) -> None:
         table.overwrite(with_balance(state))
 
-    return batch_writer(warehouse, table.spec.name, totals, publish, "complete")
+    return StreamJob(warehouse, table.spec.name, totals, publish, is_aggregate=True)
 
 
-def partner_metrics_writer(
+def partner_metrics_job(
     warehouse: Warehouse, exports: DataFrame, countries: DataFrame
-) -> DataStreamWriter:
+) -> StreamJob:
     """Publish each year's exports, partner concentration and top partner after every batch.
 
     The state is one sum per year and partner; the metrics come from the code of the batch views.
@@ -109,24 +108,24 @@ def partner_metrics_writer(
     )
 
     def publish(state: DataFrame, batch_no: int) -> None:
-        with cached(state) as sums:
-            years = sums.groupBy("co_ano").agg(total("vl_fob_expo").alias("exports"))
-            top = top_partner_by_year(sums, countries).withColumnsRenamed(
-                {"no_pais": "top_partner", "share": "top_share"}
-            )
-            table.overwrite(years.join(country_concentration(sums), "co_ano").join(top, "co_ano"))
+        sums = materialize(state)
+        years = sums.groupBy("co_ano").agg(total("vl_fob_expo").alias("exports"))
+        top = top_partner_by_year(sums, countries).withColumnsRenamed(
+            {"no_pais": "top_partner", "share": "top_share"}
+        )
+        table.overwrite(years.join(country_concentration(sums), "co_ano").join(top, "co_ano"))
 
-    return batch_writer(warehouse, table.spec.name, partners, publish, "complete")
+    return StreamJob(warehouse, table.spec.name, partners, publish, is_aggregate=True)
 
 
 def stream_build_fact_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all export and import rows into an empty fact table, and read it back."""
     warehouse = Warehouse.scratch(spark)
 
-    def make_writer(exports: DataFrame, imports: DataFrame) -> DataStreamWriter:
-        return fact_writer(warehouse, tag_flows({EXPORT: exports, IMPORT: imports}))
+    def make_job(exports: DataFrame, imports: DataFrame) -> StreamJob:
+        return fact_job(warehouse, tag_flows({EXPORT: exports, IMPORT: imports}))
 
-    replay(Tables(spark, data_dir), [EXPORT_FLOWS, IMPORT_FLOWS], F.col("file_year"), make_writer)
+    replay(Tables(spark, data_dir), [EXPORT_FLOWS, IMPORT_FLOWS], F.col("file_year"), make_job)
     return warehouse.fact.read()
 
 
@@ -135,11 +134,11 @@ def stream_enriched_totals_query(spark: SparkSession, data_dir: str) -> DataFram
     tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
     dimensions = (tables.states, tables.products, tables.hierarchy, tables.labels)
 
-    def make_writer(exports: DataFrame, imports: DataFrame) -> DataStreamWriter:
+    def make_job(exports: DataFrame, imports: DataFrame) -> StreamJob:
         flows = tag_flows({EXPORT: exports, IMPORT: imports})
-        return monthly_totals_writer(warehouse, flows, *dimensions)
+        return monthly_totals_job(warehouse, flows, *dimensions)
 
-    replay(tables, [EXPORT_FLOWS, IMPORT_FLOWS], F.col("file_year"), make_writer)
+    replay(tables, [EXPORT_FLOWS, IMPORT_FLOWS], F.col("file_year"), make_job)
     return warehouse.table(MONTHLY_TOTALS).read()
 
 
@@ -147,8 +146,8 @@ def stream_partner_metrics_query(spark: SparkSession, data_dir: str) -> DataFram
     """Stream all export rows into each year's concentration and top partner."""
     tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
 
-    def make_writer(exports: DataFrame) -> DataStreamWriter:
-        return partner_metrics_writer(warehouse, exports, tables.countries)
+    def make_job(exports: DataFrame) -> StreamJob:
+        return partner_metrics_job(warehouse, exports, tables.countries)
 
-    replay(tables, [EXPORT_FLOWS], F.col("file_year"), make_writer)
+    replay(tables, [EXPORT_FLOWS], F.col("file_year"), make_job)
     return warehouse.table(PARTNER_METRICS).read()

@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tradewind.functions.money import or_zero
 from tradewind.quality.flow_files import QUARANTINE
@@ -16,7 +15,7 @@ from tradewind.sources.tables import Tables
 from tradewind.specs import TableSpec
 from tradewind.storage.scratch import cached
 from tradewind.storage.warehouse import Warehouse
-from tradewind.streaming.runner import batch_writer, replay
+from tradewind.streaming.runner import StreamJob, replay
 from tradewind.trade import FLOW_LINES, TRADE
 
 _FILE = {"batch": "bigint", "file_path": "string", "flow": "string", "file_year": "bigint"}
@@ -32,12 +31,12 @@ ACCEPTED_LINES = TableSpec(
 REJECTED_LINES = TableSpec("rejected_lines", _FILE | QUARANTINE.columns, partition_by=("batch",))
 
 
-def intake_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
+def intake_job(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
     """Take in a stream of numbered lines in which each file arrives whole."""
-    return batch_writer(warehouse, "intake", lines, _intake(warehouse))
+    return StreamJob(warehouse, "intake", lines, _intake(warehouse))
 
 
-def text_intake_writer(warehouse: Warehouse, folder: str, max_files: int = 500) -> DataStreamWriter:
+def text_intake_job(warehouse: Warehouse, folder: str, max_files: int = 500) -> StreamJob:
     """Take in the text files that appear under a folder, up to `max_files` in a batch.
 
     The stream only lists new files. Each batch then reads them in parallel splits.
@@ -55,7 +54,7 @@ def text_intake_writer(warehouse: Warehouse, folder: str, max_files: int = 500)
         if paths := [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files.collect()]:
             take_in(read_lines(files.sparkSession, paths), batch_no)
 
-    return batch_writer(warehouse, "intake", listing.select("path"), take_in_files)
+    return StreamJob(warehouse, "intake", listing.select("path"), take_in_files)
 
 
 def _intake(warehouse: Warehouse) -> Callable[[DataFrame, int], None]:
@@ -98,5 +97,5 @@ def intake_summary(warehouse: Warehouse) -> DataFrame:
 def stream_file_intake_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all yearly text files through the intake and summarise what it kept and rejected."""
     warehouse, by_file = Warehouse.scratch(spark), F.hash("file_path")
-    replay(Tables(spark, data_dir), [FLOW_LINES], by_file, partial(intake_writer, warehouse))
+    replay(Tables(spark, data_dir), [FLOW_LINES], by_file, partial(intake_job, warehouse))
     return intake_summary(warehouse)

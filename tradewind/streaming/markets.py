@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tradewind.functions.money import total
 from tradewind.functions.periods import has_month
 from tradewind.sources.tables import Tables
 from tradewind.specs import MONEY, TableSpec
-from tradewind.storage.scratch import cached, materialize
+from tradewind.storage.scratch import materialize
 from tradewind.storage.warehouse import Warehouse
-from tradewind.streaming.runner import batch_writer, replay
+from tradewind.streaming.runner import StreamJob, replay
 from tradewind.trade import EXPORT_FLOWS
 
 _MARKET = ["co_ncm", "co_pais"]
@@ -29,6 +28,7 @@ NEW_MARKETS = TableSpec(
         "bucket": "int",
     },
     partition_by=("bucket",),
+    cluster_by=("co_ncm",),
 )
 
 
@@ -38,9 +38,9 @@ def markets_before(fact: DataFrame, year: int) -> DataFrame:
     return sold.select("co_ncm", F.col("cod_pais").alias("co_pais")).distinct()
 
 
-def new_markets_writer(
+def new_markets_job(
     warehouse: Warehouse, exports: DataFrame, known: DataFrame
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep the first month, and its value, of every market that is not among the `known` ones.
 
     A late row corrects the entry: an earlier month replaces it, and the same month adds to it.
@@ -56,11 +56,10 @@ def new_markets_writer(
     )
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        with cached(_earliest(batch.join(known, _MARKET, "left_anti"))) as found:
-            change_id = f"batch-{batch_no}"
-            table.merge(change_id, found, lambda stored, new: _earliest(stored.unionByName(new)))
+        found = materialize(_earliest(batch).join(known, _MARKET, "left_anti"))
+        table.merge(f"batch-{batch_no}", found, lambda old, new: _earliest(old.unionByName(new)))
 
-    return batch_writer(warehouse, table.spec.name, entries, upsert)
+    return StreamJob(warehouse, table.spec.name, entries, upsert)
 
 
 def _earliest(entries: DataFrame) -> DataFrame:
@@ -77,8 +76,8 @@ def stream_new_markets_query(spark: SparkSession, data_dir: str, since: int = 20
     tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
     known = materialize(markets_before(tables.fact, since))
 
-    def make_writer(exports: DataFrame) -> DataStreamWriter:
-        return new_markets_writer(warehouse, exports, known)
+    def make_job(exports: DataFrame) -> StreamJob:
+        return new_markets_job(warehouse, exports, known)
 
-    replay(tables, [EXPORT_FLOWS], F.col("file_year"), make_writer)
+    replay(tables, [EXPORT_FLOWS], F.col("file_year"), make_job)
     return warehouse.table(NEW_MARKETS).read().drop("bucket")

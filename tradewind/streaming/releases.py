@@ -10,17 +10,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tradewind.functions.money import total
-from tradewind.operators.series import periods_in
 from tradewind.plans.releases import fact_per_release, in_releases, latest_releases
 from tradewind.sources.tables import Tables
 from tradewind.specs import MONEY, TableSpec
-from tradewind.storage.scratch import cached
+from tradewind.storage.scratch import materialize
 from tradewind.storage.warehouse import Warehouse
-from tradewind.streaming.runner import batch_writer, replay
-from tradewind.trade import FACT, FLOW_RELEASES
+from tradewind.streaming.runner import StreamJob, replay
+from tradewind.trade import AMOUNT, FACT, FLOW_RELEASES
 
 LATEST_FACT = dataclasses.replace(
     FACT.table, name="f_trading_latest", columns={**FACT.table.columns, "release_date": "date"}
@@ -30,12 +28,13 @@ RELEASE_ROWS = TableSpec(
     {**FLOW_RELEASES.columns, "batch": "bigint"},
     partition_by=("file_year", "release_date", "batch"),
 )
-SEEN_ROW_IDS = TableSpec(
-    "seen_row_ids",
-    {"row_id": "bigint", "release_date": "date", "batch": "bigint"},
+_DAY = {"file_year": "bigint", "release_date": "date", "sent_day": "date"}
+FIRST_DELIVERIES = TableSpec(
+    "first_deliveries",
+    {"row_id": "bigint", **_DAY, "vl_fob": AMOUNT, "batch": "bigint"},
     partition_by=("release_date", "batch"),
+    cluster_by=("row_id",),
 )
-_DAY = {"file_year": "bigint", "release_date": "date", "sent_day": "date"}
 FEED_COUNTS = TableSpec(
     "feed_counts",
     _DAY | {"sent_rows": "bigint", "deliveries": "bigint", "trade_value": MONEY, "batch": "bigint"},
@@ -43,7 +42,7 @@ FEED_COUNTS = TableSpec(
 )
 
 
-def latest_fact_writer(warehouse: Warehouse, releases: DataFrame) -> DataStreamWriter:
+def latest_fact_job(warehouse: Warehouse, releases: DataFrame) -> StreamJob:
     """Keep each year of the fact at its newest release; stragglers of older ones are discarded."""
     kept, fact = warehouse.table(RELEASE_ROWS), warehouse.table(LATEST_FACT)
 
@@ -56,34 +55,39 @@ def latest_fact_writer(warehouse: Warehouse, releases: DataFrame) -> DataStreamW
             rows = kept.read().where(in_releases(current))
             fact.replace_partitions(current, fact_per_release(rows))
 
-    return batch_writer(warehouse, fact.spec.name, releases, replace_years)
+    return StreamJob(warehouse, fact.spec.name, releases, replace_years)
 
 
-def feed_monitor_writer(warehouse: Warehouse, releases: DataFrame) -> DataStreamWriter:
+def feed_monitor_job(warehouse: Warehouse, releases: DataFrame) -> StreamJob:
     """Count each batch's deliveries and first-time rows per day; `feed_days` adds them up."""
-    seen, counts = warehouse.table(SEEN_ROW_IDS), warehouse.table(FEED_COUNTS)
+    seen, counts = warehouse.table(FIRST_DELIVERIES), warehouse.table(FEED_COUNTS)
 
     def count(batch: DataFrame, batch_no: int) -> None:
-        same_releases = F.col("release_date").isin(periods_in(batch, "release_date"))
-        earlier_ids = seen.read().where(same_releases & (F.col("batch") < batch_no))
-        rows = (
-            batch.withColumn("sent_day", F.to_date("sent_at"))
-            .groupBy("row_id", *_DAY, "vl_fob")
-            .agg(F.count("*").alias("deliveries"))
-            .join(earlier_ids.select("row_id", F.lit(True).alias("seen")), "row_id", "left")
-            .withColumn("batch", F.lit(batch_no))
+        rows = materialize(
+            batch.groupBy("row_id", *_DAY, "vl_fob").agg(F.count("*").alias("deliveries"))
+        ).withColumn("batch", F.lit(batch_no))
+        extent = (F.collect_set("release_date"), F.min("row_id"), F.max("row_id"))
+        dates, first_id, last_id = rows.agg(*extent).first()
+        earlier_ids = seen.read().where(
+            (F.col("batch") < batch_no)
+            & F.col("release_date").isin(dates)
+            & F.col("row_id").between(first_id, last_id)
         )
-        first_time = F.col("seen").isNull()
-        with cached(rows):
-            days = rows.groupBy(*_DAY, "batch").agg(
-                F.count_if(first_time).alias("sent_rows"),
+        seen.overwrite(rows.join(earlier_ids, "row_id", "left_anti"))
+        first_time = seen.read().where(F.col("batch") == batch_no)
+        counts.overwrite(
+            rows.drop("row_id", "vl_fob")
+            .unionByName(first_time, allowMissingColumns=True)
+            .groupBy(*_DAY, "batch")
+            .agg(
+                F.count("row_id").alias("sent_rows"),
                 F.sum("deliveries").alias("deliveries"),
-                total(F.when(first_time, F.col("vl_fob"))).alias("trade_value"),
+                total("vl_fob").alias("trade_value"),
             )
-            counts.overwrite(days)
-            seen.overwrite(rows.where(first_time))
+        )
 
-    return batch_writer(warehouse, counts.spec.name, releases, count)
+    dated = releases.withColumn("sent_day", F.to_date("sent_at"))
+    return StreamJob(warehouse, counts.spec.name, dated.select("row_id", *_DAY, "vl_fob"), count)
 
 
 def feed_days(warehouse: Warehouse) -> DataFrame:
@@ -104,14 +108,14 @@ def stream_replace_year_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole release feed into a fact that holds each year's newest release."""
     warehouse = Warehouse.scratch(spark)
     months = (F.year("sent_at") - F.col("file_year")) * 12 + F.month("sent_at") - 1
-    make_writer = partial(latest_fact_writer, warehouse)
-    replay(Tables(spark, data_dir), [FLOW_RELEASES], F.floor(months / 6), make_writer)
+    make_job = partial(latest_fact_job, warehouse)
+    replay(Tables(spark, data_dir), [FLOW_RELEASES], F.floor(months / 6), make_job)
     return warehouse.table(LATEST_FACT).read()
 
 
 def stream_feed_monitor_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole release feed and report its volume, redeliveries and lateness by day."""
     warehouse, in_turn = Warehouse.scratch(spark), F.monotonically_increasing_id()
-    make_writer = partial(feed_monitor_writer, warehouse)
-    replay(Tables(spark, data_dir), [FLOW_RELEASES], in_turn, make_writer)
+    make_job = partial(feed_monitor_job, warehouse)
+    replay(Tables(spark, data_dir), [FLOW_RELEASES], in_turn, make_job)
     return feed_days(warehouse)

@@ -1,10 +1,11 @@
-"""Starting a stream into a warehouse, and replaying a stored table through one."""
+"""Running a stream into a warehouse, and replaying a stored table through one."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tradewind.sources.tables import Tables
 from tradewind.specs import TableSpec
@@ -14,43 +15,65 @@ from tradewind.storage.warehouse import Warehouse
 # The number of parts in which a replay delivers a table.
 DELIVERIES = 3
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def read_deliveries(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame:
-    """The stream of Parquet deliveries in a landing folder, each a subfolder moved in whole."""
-    return spark.readStream.schema(spec.schema).parquet(f"{landing}/*")
 
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream and what to do with each of its batches. Its checkpoint lies in the warehouse.
 
-def batch_writer(
-    warehouse: Warehouse,
-    name: str,
-    stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> DataStreamWriter:
-    """A writer that keeps its progress in the warehouse. Give it a trigger and start it.
-
-    After a failure Spark offers the unfinished batch again, with the same rows and number, so
-    `write_batch` has to be safe to repeat.
+    Attributes:
+        warehouse: Where the job keeps its progress.
+        name: Tells the job's checkpoint from those of others.
+        rows: The stream.
+        write_batch: Takes a batch and its number. After a failure Spark offers the unfinished batch
+            again, with the same rows and number, so this has to be safe to repeat.
+        is_aggregate: Whether `rows` are running totals, of which each batch then holds all.
     """
-    checkpoint = (warehouse.root / f"_streams/{name}").uri
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.outputMode(output_mode).foreachBatch(scratch_scope()(write_batch))
 
+    warehouse: Warehouse
+    name: str
+    rows: DataFrame
+    write_batch: Callable[[DataFrame, int], None]
+    is_aggregate: bool = False
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume the job with a trigger, such as `processingTime="1 hour"`."""
+        writer = (
+            self.rows.writeStream.foreachBatch(scratch_scope()(self.write_batch))
+            .outputMode("complete" if self.is_aggregate else "append")
+            .option("checkpointLocation", f"{self.warehouse.root.uri}/_streams/{self.name}")
+            .trigger(**trigger)
+        )
+        if not self.is_aggregate:
+            return writer.start()
+        # Every batch commits files for each state partition, and a stream keeps the number that it
+        # first starts with. Totals are small, so they get no more partitions than there are cores.
+        spark = self.rows.sparkSession
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process all that has arrived since the stream last ran, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    def catch_up(self) -> None:
+        """Process all that has arrived since the job last ran, then stop."""
+        self.start(availableNow=True).awaitTermination()
+
+
+def read_deliveries(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame:
+    """The stream of Parquet deliveries in a landing folder, each a subfolder moved in whole."""
+    return spark.readStream.schema(spec.schema).parquet(f"{landing}/*")
 
 
+@scratch_scope()
 def replay(
-    tables: Tables,
-    sources: Sequence[TableSpec],
-    order: Column,
-    make_writer: Callable[..., DataStreamWriter],
+    tables: Tables, sources: Sequence[TableSpec], order: Column, make_job: Callable[..., StreamJob]
 ) -> None:
     """Feed stored tables, whole and unchanged, to a streaming job in a few deliveries.
 
-    A row goes into the delivery with the number `order`, counted cyclically. `make_writer` gets one
+    A row goes into the delivery with the number `order`, counted cyclically. `make_job` gets one
     stream per source. The job stops after each delivery and starts anew from its checkpoint, as it
     would under a scheduler.
     """
@@ -65,4 +88,4 @@ def replay(
             if f"delivery={number}" in outbox:
                 outbox.move(f"delivery={number}", landing, str(number))
         streams = [read_deliveries(spark, at.uri, spec) for at, spec in zip(landings, sources)]
-        catch_up(make_writer(*streams))
+        make_job(*streams).catch_up()

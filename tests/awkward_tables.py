@@ -110,10 +110,9 @@ def write_awkward_tables(folder: Path, seed: int = 1, size: int = 600) -> None:
         (trade.HIERARCHY.table, HIERARCHY_ROWS),
         (trade.CHAPTER_LABELS, LABEL_ROWS),
     ]
-    named = [(spec.name, spec.schema, rows) for spec, rows in tables] + _order_tables(chance, size)
-    for name, schema, rows in named:
+    for spec, rows in tables:
         shuffled = chance.sample(rows, len(rows))
-        pq.write_table(arrow_table(schema, shuffled), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(spec, shuffled), folder / f"{spec.name}.parquet")
 
 
 def _draw(chance: random.Random, size: int, *choices: list) -> list[tuple]:
@@ -172,20 +171,3 @@ def _release_rows(chance: random.Random, size: int) -> list[tuple]:
         sent_at = released + datetime.timedelta(hours=hours)
         rows.append((row_id, file_year, released.date(), sent_at, *values))
     return rows + rows[::4] + rows[::8]
-
-
-def _order_tables(chance: random.Random, size: int) -> list[tuple[str, str, list]]:
-    prices = [1.9, -1.1, 5.0, None, float("nan"), float("inf"), 1e16, -1e16, 9e15]
-    dates = [datetime.datetime(1995, 12, 31, 23), datetime.datetime(1996, 1, 1), None]
-    codes = ([1, 2, 3, 4], [1, 2, None], [1, 2, 3])
-    lines = _draw(chance, size, *codes, prices, ["F", "f", None], dates)
-    line_schema = (
-        "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_extendedprice double, "
-        "l_linestatus string, l_shipdate timestamp_ntz"
-    )
-    return [
-        ("lineitem", line_schema, lines),
-        ("orders", "o_orderkey bigint, o_custkey bigint", [(1, 1), (2, 2), (3, None)]),
-        ("customer", "c_custkey bigint, c_nationkey int", [(1, 5), (2, None)]),
-        ("supplier", "s_suppkey bigint, s_nationkey int", [(1, 7), (2, None)]),
-    ]

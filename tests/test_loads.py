@@ -21,6 +21,8 @@ from tradewind.plans.file_loads import RefreshSummary, backfill_years, refresh
 from tradewind.plans.maintenance import merge_late_rows, repair_repeated_rows
 from tradewind.plans.resumable import finished_years, resume_backfill
 from tradewind.plans.row_loads import ReloadSummary, reload_years, stage_fact
+from tradewind.specs import Dataset, Dialect, DimensionSpec, FactSpec, FlowFileSpec, Key
+from tradewind.storage.warehouse import Warehouse
 from tradewind.trade import COUNTRIES, FACT
 
 STORED = [(2023, 1, "SP", 10, 5, None), (2024, 1, "SP", 10, 7, 0)]
@@ -97,6 +99,29 @@ def test_backfill_does_not_touch_a_refused_year(spark, stocked):
     assert files_of_year(stocked, 2023) == refused
 
 
+def test_another_dataset_needs_only_its_own_settings(spark, tmp_path):
+    year, port = Key("year", "yr"), Key("port", "port_code", "string")
+    cargo = Dataset(
+        FactSpec("f_cargo", year, (port,), "tonnes", {"out": "loaded", "in": "unloaded"}),
+        FlowFileSpec(
+            {"yr": "bigint", "port_code": "string", "tonnes": "decimal(12,3)"},
+            "{flow}-{year}.csv",
+            Dialect(","),
+        ),
+        (DimensionSpec("d_port", "ports.csv", {"port": "string", "name": "string"}),),
+    )
+    header = "YR,PORT_CODE,TONNES"
+    files = {
+        "out-2024.csv": [header, "2024,A,1.125", "2024,A,2"],
+        "in-2024.csv": [header, "2024,B,4"],
+    }
+    ports = code_list_frame(spark, {"ports.csv": "PORT;NAME\nA;Alfa"})
+    warehouse = Warehouse(spark, str(tmp_path), "cargo", cargo)
+    summary = refresh(warehouse, line_frame(spark, files), ports, 2024)
+    assert summary == RefreshSummary(2024, "cargo.f_cargo", 2, {"d_port": 1})
+    assert_rows(warehouse.fact.read(), [(2024, "A", 3.125, 0), (2024, "B", 0, 4)])
+
+
 def test_dropped_rows_are_counted(spark):
     keyless = ("EXP", 2024, 2024, None, "SP", 10, 1)
     flows = flow_frame(spark, [keyless, keyless, ("IMP", 2024, 2024, 1, "SP", 10, 2)])
@@ -106,12 +131,12 @@ def test_dropped_rows_are_counted(spark):
 
 
 def test_rows_of_another_year_are_set_aside_once(spark, stocked):
-    rows = [("EXP", 2024, 2024, 2, "MG", 20, 3), ("IMP", 2024, 2023, 1, "SP", 10, 4)]
-    flows = flow_frame(spark, rows)
+    rows = [("EXP", 2024, 2024, 2, "MG", 20, 3), ("IMP", 2024, 2023, None, "SP", 10, 4)]
+    flows = flow_frame(spark, rows + [("IMP", 2024, 2023, 1, "SP", 10, 4)] * 2)
     for _ in range(2):
-        assert reload_years(stocked, flows) == ReloadSummary([2024], 1, 1)
+        assert reload_years(stocked, flows) == ReloadSummary([2024], 1, 2, 1)
     assert_rows(stocked.fact.read(), [STORED[0], (2024, 2, "MG", 20, 3, 0)])
-    assert_rows(stocked.table(FACT.off_year_table).read(), [(2024, "IMP", 2023, 1, "SP", 10, 4)])
+    assert_rows(stocked.table(FACT.off_year_table).read(), [(2024, "IMP", 2023, 1, "SP", 10, 4, 2)])
 
 
 def test_a_backfill_that_fails_midway_resumes_where_it_was(spark, stocked):

@@ -137,6 +137,8 @@ def test_succession_follows_routes_within_a_heading_and_through_chains(spark):
         4: (range(2005, 2015), (20,)),
         5: (range(2005, 2015), (10, 11)),
         6: (range(2000, 2005), (30,)),
+        7: (range(2000, 2002), (40,)),
+        8: (range(2002, 2015), (40,)),
     }
     rows = [
         (year, code, "SP", partner, 1, None)

@@ -23,7 +23,7 @@ _GROWTH_PRIOR_ROWS = 2000
 _DECAY = 0.3
 # Yearly growth is not extrapolated beyond this factor or its inverse.
 _MAX_GROWTH = 1.5
-# A year with under this fraction of the rows of its flow's fullest year holds only strays.
+# A year with under this fraction of the rows of its flow's typical year holds only strays.
 _MIN_COVERAGE = 0.25
 
 
@@ -78,8 +78,8 @@ def _levels(history: DataFrame) -> DataFrame:
         history.groupBy(*_SERIES, "age")
         .agg(F.sum("value").alias("value"), F.sum("rows").alias("rows"))
         .withColumn("coverage", group_total("rows", "flow", "age"))
-        .withColumn("fullest", F.max("coverage").over(Window.partitionBy("flow")))
-        .where(F.col("coverage") >= _MIN_COVERAGE * F.col("fullest"))
+        .withColumn("typical", F.median("coverage").over(Window.partitionBy("flow")))
+        .where(F.col("coverage") >= _MIN_COVERAGE * F.col("typical"))
         .withColumn("ages", F.collect_set("age").over(Window.partitionBy("flow")))
     )
 
@@ -94,7 +94,7 @@ def _levels(history: DataFrame) -> DataFrame:
     blended = _blend(growth_of(*_SERIES), common, group_total("rows", *_SERIES), _GROWTH_PRIOR_ROWS)
     growth = F.least(F.greatest(blended, F.lit(1 / _MAX_GROWTH)), F.lit(_MAX_GROWTH))
     all_weights = F.aggregate("ages", F.lit(0.0), lambda so_far, age: so_far + F.pow(_DECAY, age))
-    part = F.col("value") * F.pow(growth * _DECAY, "age") / all_weights
+    part = F.col("value") * F.try_divide(F.pow(growth * _DECAY, "age"), all_weights)
     return years.withColumn("part", part).groupBy(_SERIES).agg(F.sum("part").alias("level"))
 
 

@@ -60,7 +60,7 @@ def product_code_succession(
     old = with_routes(retired, "last_year", "old").withColumn("handover", F.explode(gap))
     new = with_routes(lives.where(year_no("first_year") > 1), "first_year", "new")
     candidates = old.join(new.withColumn("handover", year_no("first_year")), ["co_sh4", "handover"])
-    return _with_current_code(materialize(_best_candidates(candidates, min_overlap)))
+    return _with_current_code(_credible(materialize(_best_candidates(candidates, min_overlap))))
 
 
 def _best_candidates(candidates: DataFrame, min_overlap: float) -> DataFrame:
@@ -86,6 +86,19 @@ def _best_candidates(candidates: DataFrame, min_overlap: float) -> DataFrame:
     )
 
 
+def _credible(links: DataFrame) -> DataFrame:
+    """Drop the links that may be chance: one shared route, at a time when nothing else was recoded.
+
+    A revision of the code list recodes many products at once, so the well-supported links date it.
+    """
+    revisions = periods_in(links.where(F.col("shared_routes") > 1), "first_year")
+
+    def in_handover(year: Column) -> Column:
+        return (F.col("last_year") < year) & (year <= F.col("first_year"))
+
+    return links.where(F.exists(number_array(revisions, "bigint"), in_handover))
+
+
 def _with_current_code(links: DataFrame) -> DataFrame:
     steps = links.select(F.col("old_ncm").alias("node"), F.col("new_ncm").alias("parent"))
     living = steps.select(F.col("parent").alias("node"), "parent").join(steps, "node", "left_anti")

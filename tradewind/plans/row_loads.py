@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.functions.columns import any_null
-from tradewind.operators.facts import build_fact, fact_keys, flow_sums, has_keys, in_own_year
+from tradewind.functions.columns import ColumnOrName
+from tradewind.operators.facts import fact_keys, flow_sums, has_keys, in_own_year
 from tradewind.operators.series import periods_in
 from tradewind.plans.trial import warehouse_with_fact
 from tradewind.sources.tables import Tables
 from tradewind.specs import FactSpec
-from tradewind.storage.scratch import materialize
+from tradewind.storage.scratch import materialize, scratch_scope
 from tradewind.storage.warehouse import Warehouse
 from tradewind.trade import FACT
 
@@ -30,25 +30,22 @@ class StagedFact:
 
 @dataclass(frozen=True)
 class ReloadSummary:
-    """What one run of `reload_years` wrote."""
+    """What one run of `reload_years` wrote, and how many source rows it left out of the fact."""
 
     years: list[int]
     fact_rows_loaded: int
     rows_set_aside: int
+    rows_dropped: int
 
 
 def stage_fact(flows: DataFrame, spec: FactSpec) -> StagedFact:
-    """`build_fact`, computed now, with the dropped rows counted in the same pass."""
-    sums = materialize(
-        flows.groupBy(fact_keys(spec)).agg(*flow_sums(spec), F.count("*").alias("source_rows"))
-    )
-    keyless = any_null(spec.key_names)
-    dropped_rows = sums.where(keyless).agg(F.zeroifnull(F.sum("source_rows"))).first()[0]
-    level = logging.WARNING if dropped_rows else logging.INFO
-    log.log(level, "%s: %d source rows dropped for a null key", spec.name, dropped_rows)
-    return StagedFact(sums.where(~keyless).drop("source_rows"), dropped_rows)
+    """Sum all of `flows` to fact rows now, counting the dropped rows in the same pass."""
+    sums = _stage_sums(flows, spec)
+    keyed = sums.where(has_keys(spec))
+    return StagedFact(_as_fact(keyed, spec), _report_dropped_rows(sums, spec))
 
 
+@scratch_scope()
 def reload_years(
     warehouse: Warehouse, flows: DataFrame, years: Iterable[int] | None = None
 ) -> ReloadSummary:
@@ -59,16 +56,46 @@ def reload_years(
     `maintenance.merge_late_rows` is the way to apply them.
     """
     spec = warehouse.dataset.fact
-    years = periods_in(flows, "file_year") if years is None else sorted(years)
-    pulled = flows.where(F.col("file_year").isin(years) & has_keys(spec))
-    side_table = warehouse.table(spec.off_year_table)
-    set_aside = side_table.replace_partitions(years, pulled.where(~in_own_year(spec)))
-    fact = build_fact(pulled.where(in_own_year(spec)), spec)
-    summary = ReloadSummary(years, warehouse.fact.replace_partitions(years, fact), set_aside)
+    if years is not None:
+        years = sorted(years)
+        flows = flows.where(F.col("file_year").isin(years))
+    # Rows of another year keep their flow and value, so one scan of the source serves both tables.
+    off_year = ~in_own_year(spec)
+    unsummed = [F.when(off_year, F.col(name)).alias(name) for name in ("flow", spec.value)]
+    sums = _stage_sums(flows, spec, "file_year", *unsummed)
+    if years is None:
+        years = periods_in(sums, "file_year")
+
+    keyed = sums.where(has_keys(spec))
+    warehouse.table(spec.off_year_table).replace_partitions(years, keyed.where(off_year))
+    loaded = warehouse.fact.replace_partitions(years, _as_fact(keyed.where(~off_year), spec))
+    set_aside = _source_rows(keyed.where(off_year))
+    summary = ReloadSummary(years, loaded, set_aside, _report_dropped_rows(sums, spec))
     log.info("%s: %s", warehouse.fact.name, summary)
     return summary
 
 
+def _stage_sums(flows: DataFrame, spec: FactSpec, *also_by: ColumnOrName) -> DataFrame:
+    """The stored sums and number of `source_rows` per source key, null keys included."""
+    groups = flows.groupBy(*spec.key_sources, *also_by)
+    return materialize(groups.agg(*flow_sums(spec), F.count("*").alias("source_rows")))
+
+
+def _as_fact(sums: DataFrame, spec: FactSpec) -> DataFrame:
+    return sums.select(*fact_keys(spec), *spec.measures.values())
+
+
+def _source_rows(sums: DataFrame) -> int:
+    return sums.agg(F.zeroifnull(F.sum("source_rows"))).first()[0]
+
+
+def _report_dropped_rows(sums: DataFrame, spec: FactSpec) -> int:
+    dropped = _source_rows(sums.where(~has_keys(spec)))
+    level = logging.WARNING if dropped else logging.INFO
+    log.log(level, "%s: %d source rows dropped for a null key", spec.name, dropped)
+    return dropped
+
+
 def build_fact_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum all export and import rows to one row per year, product, state and partner."""
     return stage_fact(Tables(spark, data_dir).flows, FACT).rows

@@ -183,10 +183,13 @@ def dimension_changes_query(
     coded = with_product(tables.fact, tables.products, "co_sh6").withColumnsRenamed(
         {"cod_pais": "co_pais", "sg_uf_ncm": "sg_uf"}
     )
+    keys = [spec.key for spec in TRADE.dimensions]
+    by_each_key = coded.groupingSets([[key] for key in keys], *keys)
+    usage = materialize(by_each_key.agg(F.count("*").alias("fact_rows"), *trade_sums()))
     changes = []
     for spec in TRADE.dimensions:
         old, new = tables.read(spec.table), to_dimension(records, spec)
-        changes.append(dimension_changes(old, new, spec, counted_trade_by(coded, spec.key)))
+        changes.append(dimension_changes(old, new, spec, usage))
     return reduce(DataFrame.unionByName, changes)
 
 

@@ -95,13 +95,12 @@ class FactSpec:
 
     @property
     def off_year_table(self) -> TableSpec:
-        """Where source rows go that came in the file of another year than their own."""
-        keys = {key.source: key.sql_type for key in self.keys}
+        """For source rows that came in another year's file; equal ones share a counted entry."""
+        row = {"flow": "string", **{key.source: key.sql_type for key in self.keys}}
         return TableSpec(
             f"{self.name}_off_year",
-            {"file_year": "bigint", "flow": "string", **keys, self.value: MONEY},
+            {"file_year": "bigint", **row, self.value: MONEY, "source_rows": "bigint"},
             partition_by=("file_year",),
-            cluster_by=(self.year.source,),
         )
 
 

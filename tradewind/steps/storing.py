@@ -1,5 +1,7 @@
 """Writing and reading the fact table, step by step. Writes go to a scratch warehouse."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,12 +63,11 @@ def backfill_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all source rows into an empty fact and report the counts that the writes observed."""
+    """Load all source rows into an empty fact and report the rows loaded, set aside and dropped."""
     summary = reload_years(Warehouse.scratch(spark), Tables(spark, data_dir).flows)
-    return spark.sql(
-        "SELECT bigint(?) AS years, bigint(?) AS fact_rows_loaded, bigint(?) AS rows_set_aside",
-        [len(summary.years), summary.fact_rows_loaded, summary.rows_set_aside],
-    )
+    counts = dataclasses.asdict(summary) | {"years": len(summary.years)}
+    columns = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
+    return spark.range(1, numPartitions=1).select(columns)
 
 
 def register_views_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def rake(
     sums = [F.sum(name).alias(name) for name in ("_start", "_target")]
 
     # Cached partitions are not merged adaptively, so their number is set from the stored size.
-    width = max(seeded.rdd.getNumPartitions(), 1)
+    width = max(seeded.rdd.getNumPartitions(), 2)
     with cached(seeded.select(*margins, *doubles).repartition(width, first)) as grouped:
         weighted = grouped.withColumn("_factor", F.lit(1.0))
         for _ in range(iterations):

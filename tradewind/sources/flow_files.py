@@ -54,12 +54,11 @@ def identify_files(files: DataFrame, dataset: Dataset = TRADE) -> DataFrame:
         name = template.replace(r"\{flow\}", flow).replace(r"\{year\}", year)
         return F.regexp_extract("file_path", rf"(?:\A|/){name}\z", 1)
 
-    return files.withColumns(
-        {
-            "flow": extract(f"({flows})", "[0-9]{4}"),
-            "file_year": extract(f"(?:{flows})", "([0-9]{4})").try_cast("bigint"),
-        }
-    ).where(F.col("flow") != "")
+    from_name = evaluate_once(
+        extract(f"({flows})", "[0-9]{4}").alias("flow"),
+        extract(f"(?:{flows})", "([0-9]{4})").try_cast("bigint").alias("file_year"),
+    )
+    return files.select("*", from_name).where(F.col("flow") != "")
 
 
 def count_data_lines(lines: DataFrame, dataset: Dataset = TRADE) -> DataFrame:

@@ -25,18 +25,21 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], names: str = "*"
     lines = materialize(
         text.select(
             "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("split"),
+            "_metadata.file_block_start",
+            F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
         )
     )
-    splits = lines.groupBy("file_path", "split").agg(
+    splits = lines.groupBy("file_path", "file_block_start", "split").agg(
         F.count("*").alias("lines"), F.max("serial").alias("last_serial")
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     shifts = materialize(
         splits.select("file_path", "split", (last_line_no - F.col("last_serial")).alias("shift"))
     )
-    return lines.join(shifts, ["file_path", "split"]).select(
-        "file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+    return (
+        lines.drop("file_path")
+        .join(shifts, "split")
+        .select("file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
     )

@@ -55,11 +55,13 @@ def _cut_into_records(
         _columns_by_file(specs)[F.col("file_name")],
         lambda column: column.withField("at", delimited.position_of(column["name"], names)),
     )
+    lists = files.withColumn("file_name", F.substring_index("file_path", "/", -1))
+    lists = lists.where(F.col("file_name").isin([spec.file_name for spec in specs]))
+    if len(specs) > 1:
+        # Files this small share one input split, and would be parsed one after another.
+        lists = lists.repartition(len(specs))
     return (
-        files.withColumn("file_name", F.substring_index("file_path", "/", -1))
-        .where(F.col("file_name").isin([spec.file_name for spec in specs]))
-        .repartition(len(specs))
-        .withColumn("records", delimited.split_records(F.decode("content", encoding), dialect))
+        lists.withColumn("records", delimited.split_records(F.decode("content", encoding), dialect))
         .select(edition_of().alias("edition"), "file_name", located.alias("columns"), "records")
         .select("*", F.posexplode_outer("records").alias("record_no", "record"))
     )

@@ -13,6 +13,7 @@ from tests import brute_force
 from tests.support import assert_rows, frame, rows_of
 from tradewind.operators import heavy_hitters, order_statistics
 from tradewind.operators.graphs import nearest_neighbour_components, page_rank
+from tradewind.operators.lookups import look_up_skewed
 from tradewind.operators.overlap import overlap_matrix
 from tradewind.operators.sampling import sample_per_group
 
@@ -72,6 +73,17 @@ def test_running_totals_carry_over_from_range_to_range(spark, settings):
     assert_rows(result, [*expected, ("short", 5, 0, 5)])
 
 
+def test_a_skewed_lookup_spreads_its_heavy_key_and_finds_every_value(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "50k", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(60_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    entries = rows.where("key != 1").groupBy("key").count().withColumn("value", -F.col("key"))
+    found = look_up_skewed(rows, entries, "key", "value").withColumn("task", F.spark_partition_id())
+    result = rows_of(found)
+    assert len(result) == 60_000
+    assert all(value == (None if key == 1 else -key) for key, value, _ in result)
+    assert len({task for key, _, task in result if key == 0}) > 1
+
+
 def test_overlaps_equal_those_of_all_pairs(spark, settings, chance):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     places = itertools.product(range(2), range(30), "abcdefg")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.columns import fingerprint
+from tradewind.operators.lookups import look_up_skewed
 from tradewind.operators.order_statistics import binned_quartiles
 from tradewind.operators.totals import group_total
 from tradewind.sources.tables import Tables
@@ -85,10 +86,9 @@ def _with_code_surprise(
     counts = flows.groupBy(*given, *judged).count()
     log_count = F.log("count")
     average = group_total(F.col("count") * log_count, *given) / group_total("count", *given)
-    surprises = counts.select(combination.alias("_codes"), (average - log_count).alias(aspect))
-    rare = materialize(surprises.where(F.col(aspect) > 1e-9))
-    matched = rows.join(rare, combination == F.col("_codes"), "left")
-    return matched.drop("_codes").fillna({aspect: 0.0})
+    surprise = F.greatest(F.round(average - log_count, 9), F.lit(0.0)).alias(aspect)
+    entries = materialize(counts.select(combination.alias("_codes"), "count", surprise))
+    return look_up_skewed(rows.withColumn("_codes", combination), entries, "_codes", aspect)
 
 
 def unusual_flow_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:

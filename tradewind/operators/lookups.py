@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.columns import ColumnOrName
 
+# Any key beyond the busiest thousand holds at most a thousandth of the rows.
+_BUSY_KEYS = 1000
+
 
 def look_up(
     rows: DataFrame, code: str, dimension: DataFrame, key: str, *columns: ColumnOrName
@@ -19,6 +22,21 @@ def look_up(
     return rows.join(entries, F.col(code) == F.col("_key"), "left").drop("_key")
 
 
+def look_up_skewed(rows: DataFrame, entries: DataFrame, key: str, value: str) -> DataFrame:
+    """Add `value` from `entries` that may be too many to broadcast, however uneven the keys.
+
+    `entries` has the `count` of rows that use each integer key. The busiest keys are few enough to
+    be broadcast, and are looked up first. Their rows need nothing from the join with all entries,
+    so they enter it under salted keys and spread out if it has to shuffle.
+    """
+    busiest = entries.orderBy(F.desc("count"), key).limit(_BUSY_KEYS)
+    early = rows.join(busiest.select(key, F.col(value).alias("_early")), key, "left")
+    salt = F.when(F.isnull("_early"), 0).otherwise(F.spark_partition_id() + 1)
+    salted = early.withColumn("_salted", F.col(key).bitwiseXOR(salt))
+    late = look_up(salted, "_salted", entries, key, value)
+    return late.withColumn(value, F.coalesce("_early", value)).drop("_early", "_salted")
+
+
 def with_state(rows: DataFrame, states: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Add columns of the state with exactly the code `sg_uf_ncm`."""
     return look_up(rows, "sg_uf_ncm", states, "sg_uf", *columns)

@@ -66,6 +66,7 @@ def feed_monitor_job(warehouse: Warehouse, releases: DataFrame) -> StreamJob:
         rows = materialize(
             batch.groupBy("row_id", *_DAY, "vl_fob").agg(F.count("*").alias("deliveries"))
         ).withColumn("batch", F.lit(batch_no))
+        # The batch's releases and range of ids let the scan skip most of what has been seen.
         extent = (F.collect_set("release_date"), F.min("row_id"), F.max("row_id"))
         dates, first_id, last_id = rows.agg(*extent).first()
         earlier_ids = seen.read().where(
@@ -107,6 +108,7 @@ def feed_days(warehouse: Warehouse) -> DataFrame:
 def stream_replace_year_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole release feed into a fact that holds each year's newest release."""
     warehouse = Warehouse.scratch(spark)
+    # One delivery per half-year of sending, so that newer releases arrive after older ones.
     months = (F.year("sent_at") - F.col("file_year")) * 12 + F.month("sent_at") - 1
     make_job = partial(latest_fact_job, warehouse)
     replay(Tables(spark, data_dir), [FLOW_RELEASES], F.floor(months / 6), make_job)

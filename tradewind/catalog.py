@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE = Path(__file__).parent
+_AREAS = ("analytics", "models", "plans", "quality", "reports", "sources", "steps", "streaming")
 
 
 def queries() -> dict[str, Query]:
-    """All ready-made queries by name."""
+    """All ready-made queries over the trade tables, by name."""
     found = {}
-    for entry in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}."):
-        module = importlib.import_module(entry.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if name.endswith("_query") and function.__module__ == module.__name__:
-                found[name.removesuffix("_query")] = function
+    for area in _AREAS:
+        for entry in pkgutil.iter_modules([str(_PACKAGE / area)], f"{__package__}.{area}."):
+            module = importlib.import_module(entry.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if name.endswith("_query") and function.__module__ == module.__name__:
+                    found[name.removesuffix("_query")] = function
     return found
 
 

@@ -1,7 +1,7 @@
 """Intermediate results on storage that outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.storage.folders import Folder, TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -37,12 +39,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts lineage, survives the loss of executors and gives the planner the true size of the
     result. A join then broadcasts it if it is under `spark.sql.autoBroadcastJoinThreshold`, and
-    shuffles otherwise, which is why no job here forces a broadcast.
+    shuffles otherwise.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'rows').uri}/data"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of several steps and keep only its result in scratch space.
+
+    Each step's shuffle files go when the step ends, and the steps' own results when the job does.
+    """
+    folder = scratch_folder(spark, "result")
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope():
+            return _store(job(), folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
@@ -55,6 +69,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame, folder: Folder) -> DataFrame:
+    location = f"{folder.uri}/data"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def _shared_location(spark: SparkSession) -> str:
     context = spark.sparkContext
     location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,0 +1,88 @@
+"""Joins that stay even when one key holds a large share of the rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tradewind.storage.scratch import materialize
+
+# With a few numbers to a row, a broadcast of this many rows is some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+_SALTS = 4096
+
+
+class Lookup:
+    """A stored table of narrow rows of known number, for larger tables to be joined to.
+
+    A table of at most `MAX_BROADCAST_ROWS` rows is broadcast, so that the other side stays where
+    it is. A larger one is joined by shuffling, with the same result.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = materialize(rows)
+        self.size = self.rows.count()
+
+    def join_to(
+        self,
+        rows: DataFrame,
+        key: str,
+        how: str = "inner",
+        spread_by: Column | str | None = None,
+        renamed: dict[str, str] | None = None,
+    ) -> DataFrame:
+        """`rows` joined with this table, whose columns are first `renamed`.
+
+        Where many of `rows` can share a key, give `spread_by` as for `salted_join`.
+        """
+        table = self.rows.withColumnsRenamed(renamed or {})
+        if self.size <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(table), key, how)
+        if spread_by is None:
+            return rows.join(table, key, how)
+        return salted_join(rows, table, key, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, of which any number can share a key, with a table that has few per key.
+
+    The rows are salted by `spread_by`, which tells those of one key apart. A row of the table is
+    repeated for just the salts that ask for it, so keys that are not hot cost little more.
+    """
+    salt = unused_name("salt", rows, table)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    asked = salted.select(key, salt).distinct().join(table, key)
+    return salted.join(asked, [key, salt], how).drop(salt)
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A lower-case name for a working column, lengthened until none of the frames has it."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose `doc_id` is not in `dropped`."""
+    ids = Lookup(dropped.select("doc_id").distinct())
+    return in_order_of(docs, ids.join_to(docs, "doc_id", "left_anti"))
+
+
+def in_order_of(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """Just the columns of `model`, in its order, whatever characters their names hold."""
+    return rows.select(*("`" + name.replace("`", "``") + "`" for name in model.columns))
+
+
+def bounded_sample(rows: DataFrame, identity: Column | str, limit: int) -> DataFrame:
+    """The rows whose `identity` is among at most `limit` values, drawn evenly by their hash.
+
+    The draw does not depend on the order or partitioning of the rows. Only one number is
+    collected, and the task that finds it reads about twice `limit` hashes.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(identity), 1)
+    draws = rows.select(draw.alias("draw"))
+    distinct = draws.agg(F.approx_count_distinct("draw")).first()[0]
+    likely = draws.where(F.col("draw") <= 2.0**63 * (2 * limit + 100) / max(distinct, 1))
+    highest = likely.distinct().orderBy("draw").limit(limit).agg(F.max("draw")).first()[0]
+    return rows.where(draw <= F.lit(highest))

@@ -4,7 +4,7 @@ Abuse often names the groups that it targets, so a plain classifier learns to fl
 them. Here the identity terms in the labelled sentences are swapped, and the loss also counts the
 squared change that a swap makes to the log odds (counterfactual logit pairing, Garg et al. 2019).
 
-The model is a sparse logistic regression on the presence of words, word stems and word pairs.
+The model is a sparse logistic regression on the rates of words, word stems and word pairs.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,24 +16,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm.core.arrays import (
-    find_sorted,
-    list_array,
-    run_starts,
-    small_batches,
-    text_slices,
-)
+from tradewind.llm.core.arrays import find_sorted, list_array, small_batches, text_slices
 from tradewind.llm.core.joins import Lookup, bounded_sample
 from tradewind.llm.core.optimise import logistic, minimise
 from tradewind.llm.core.tables import read_table, texts_by_id, valid_text
-from tradewind.llm.core.words import GOLDEN, mix, plain_words, window_hashes
+from tradewind.llm.core.words import GOLDEN, Words, mix, plain_words, window_hashes
 from tradewind.llm.filters.identity_terms import IDENTITY_TERMS, IdentitySwapper
 from tradewind.storage.scratch import materialize, scratch_scope
 
-_STEM_BYTES = (4, 6)
-# The G statistic that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
-_L1, _L2, _L1_ROUNDING = 0.5, 0.05, 0.01
+_STEM_BYTES = range(3, 8)
+# A feature's value is ln(1 + its occurrences per so many words), with every text taken as somewhat
+# longer than it is. One word thus tells much about a sentence and little about a book.
+_RATE_WORDS, _PADDING_WORDS = 300, 100
+# The G statistic that chance exceeds once in a hundred times.
+_SIGNIFICANT = 6.63
+_L1, _L2, _L1_ROUNDING = 0.3, 0.1, 0.01
 
 
 @dataclass(frozen=True)
@@ -46,8 +43,8 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        present = _Matrix.of(_present(texts, self.features), len(self.features))
-        return logistic(self.bias + present.times(self.weights))
+        matrix = _Matrix.of(_vectors(texts, self.features), len(self.features))
+        return logistic(self.bias + matrix.times(self.weights))
 
 
 def train_toxicity(
@@ -74,8 +71,10 @@ def train_toxicity(
         joined = chosen.join_to(texts_by_id(docs), "doc_id")
         examples = materialize(joined.groupBy("text").agg(F.max("toxic").alias("toxic")))
         features, strengths = _telling_features(examples, max_features)
-        rows = _example_rows(examples, features)
-        pairs = _pair_rows(examples, features, IdentitySwapper(identity_terms), max_examples)
+        rows = _collect_vectors(examples, features, "text")
+        swaps = materialize(_counterfactuals(examples, IdentitySwapper(identity_terms)))
+        swaps = bounded_sample(swaps, F.struct("before", "after"), max_examples)
+        pairs = _collect_vectors(swaps.groupBy(swaps.columns).count(), features, *swaps.columns)
     return ToxicityModel(features, *_fit(rows, pairs, strengths, pairing))
 
 
@@ -101,30 +100,30 @@ def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows and hashes of the occurrences of each family of features."""
-    words = plain_words(texts)
     rows, hashes, paired = words.rows(), words.hashes(), words.remaining() > 1
     yield rows, hashes
     yield rows[paired], window_hashes(hashes, (0, 1))[paired]
     for size in _STEM_BYTES:
-        longer = words.ends - words.starts > size
-        yield rows[longer], words.hashes(prefix=size)[longer]
+        fits = words.ends - words.starts >= size
+        yield rows[fits], ~words.hashes(prefix=size)[fits]
 
 
-def _present(texts: pa.Array, features: np.ndarray) -> pa.Array:
-    """For each text, the sorted positions of the `features` that it has."""
+def _vectors(texts: pa.Array, features: np.ndarray) -> pa.Array:
+    """For each text, the `column` among `features` and the `value` of those that it has."""
     maybe = np.zeros(1 << 18, bool)
     maybe[features >> 46] = True
-    cells = []
-    for rows, hashes in _features(texts):
+    words, cells = plain_words(texts), []
+    for rows, hashes in _features(words):
         likely = np.flatnonzero(maybe[(hashes >> 46).view(np.int64)])
         columns = find_sorted(features, hashes[likely])
         cells.append((rows[likely] << 32 | columns)[columns >= 0])
-    cells = np.sort(np.concatenate(cells))
-    cells = cells[run_starts(cells)]
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    values = np.log1p(_RATE_WORDS * counts / (words.counts[cells >> 32] + _PADDING_WORDS))
+    entries = [cells.astype(np.int32), values.astype(np.float32)]
     offsets = np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
-    return list_array(cells.astype(np.int32), offsets)
+    return list_array(pa.StructArray.from_arrays(entries, ["column", "value"]), offsets)
 
 
 def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +132,7 @@ def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, limit=4 << 20):
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-            for rows, hashes in _features(batch["text"]):
+            for rows, hashes in _features(plain_words(batch["text"])):
                 once = np.unique(hashes + mix(rows.view(np.uint64) * GOLDEN), return_index=True)[1]
                 found, place, n = np.unique(hashes[once], return_inverse=True, return_counts=True)
                 bad = np.bincount(place[toxic[rows[once]]], minlength=len(found))
@@ -164,56 +163,49 @@ def _entropy(part: Column, whole: Column) -> Column:
     return sum(terms)
 
 
-def _example_rows(examples: DataFrame, features: np.ndarray) -> pa.Table:
-    def present(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_present(texts[part], features) for part in text_slices(texts)])
-
-    columns = F.arrow_udf(present, "array<int>")("text").alias("columns")
-    rows = examples.select(F.xxhash64("text").alias("order"), "toxic", columns)
-    return rows.toArrow().sort_by("order")
-
-
-def _pair_rows(
-    examples: DataFrame, features: np.ndarray, swapper: IdentitySwapper, limit: int
-) -> pa.Table:
-    """The commonest effects of a swap: the features `lost` and `gained`, and their `count`."""
+def _counterfactuals(examples: DataFrame, swapper: IdentitySwapper) -> DataFrame:
+    """The sentences that name a group, `before` and `after` a swap."""
 
     def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             pairs = [pair for text in batch["text"].to_pylist() for pair in swapper.pairs(text)]
-            if not pairs:
-                continue
-            before, after = (_present(pa.array(side), features).to_pylist() for side in zip(*pairs))
-            changes = {
-                "lost": [sorted(set(old) - set(new)) for old, new in zip(before, after)],
-                "gained": [sorted(set(new) - set(old)) for old, new in zip(before, after)],
-            }
-            yield pa.record_batch(changes, pa.schema(dict.fromkeys(changes, pa.list_(pa.int32()))))
+            if pairs:
+                yield pa.record_batch(list(map(pa.array, zip(*pairs))), names=["before", "after"])
+
+    return examples.mapInArrow(swap, "before string, after string")
+
+
+def _collect_vectors(sample: DataFrame, features: np.ndarray, *columns: str) -> pa.Table:
+    """A bounded sample in a fixed order, with the texts in these columns turned into vectors."""
+
+    def vectors(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_vectors(texts[part], features) for part in text_slices(texts)])
 
-    changes = examples.mapInArrow(swap, "lost array<int>, gained array<int>")
-    counted = changes.groupBy("lost", "gained").count()
-    return counted.orderBy(F.desc("count"), "lost", "gained").limit(limit).toArrow()
+    vectorised = F.arrow_udf(vectors, "array<struct<column int, value float>>")
+    changes = {"order": F.xxhash64(*columns)} | {name: vectorised(name) for name in columns}
+    return sample.withColumns(changes).toArrow().sort_by("order")
 
 
 @dataclass(frozen=True)
 class _Matrix:
-    """A sparse matrix of ones."""
+    """A sparse matrix."""
 
     rows: np.ndarray
     columns: np.ndarray
+    values: np.ndarray
     height: int
     width: int
 
     @classmethod
-    def of(cls, lists: pa.Array | pa.ChunkedArray, width: int) -> "_Matrix":
-        rows, columns = pc.list_parent_indices(lists), pc.list_flatten(lists)
-        return cls(np.asarray(rows, np.intp), np.asarray(columns, np.intp), len(lists), width)
+    def of(cls, vectors: pa.Array | pa.ChunkedArray, width: int) -> "_Matrix":
+        rows, (columns, values) = pc.list_parent_indices(vectors), pc.list_flatten(vectors).flatten()
+        return cls(*map(np.asarray, (rows, columns, values)), len(vectors), width)
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, vector[self.columns], self.height)
+        return np.bincount(self.rows, self.values * vector[self.columns], self.height)
 
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, vector[self.rows], self.width)
+        return np.bincount(self.columns, self.values * vector[self.rows], self.width)
 
 
 def _fit(
@@ -224,20 +216,20 @@ def _fit(
     A weight is penalised relative to its feature's strength (Wang and Manning 2012), which keeps
     the many weak features of a long text from adding up to a verdict.
     """
-    texts, lost, gained = (
-        _Matrix.of(lists, len(strengths))
-        for lists in (rows["columns"], pairs["lost"], pairs["gained"])
+    texts, before, after = (
+        _Matrix.of(vectors, len(strengths))
+        for vectors in (rows["text"], pairs["before"], pairs["after"])
     )
     toxic, repeats = np.asarray(rows["toxic"], float), pairing * pairs["count"].to_numpy()
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         bias, scaled = point[0], point[1:]
         weights, size = scaled * strengths, np.hypot(scaled, _L1_ROUNDING)
-        logits, changes = bias + texts.times(weights), lost.times(weights) - gained.times(weights)
+        logits, changes = bias + texts.times(weights), before.times(weights) - after.times(weights)
         value = np.sum(np.logaddexp(0, logits) - toxic * logits) + repeats @ changes**2
         errors, pull = logistic(logits) - toxic, 2 * repeats * changes
         slope = texts.transposed_times(errors)
-        slope = slope + lost.transposed_times(pull) - gained.transposed_times(pull)
+        slope = slope + before.transposed_times(pull) - after.transposed_times(pull)
         gradient = np.append(errors.sum(), slope * strengths + _L1 * scaled / size)
         return value + _L1 * size.sum() + _L2 * point @ point, gradient + 2 * _L2 * point
 

@@ -47,8 +47,8 @@ def convert_archives(
     name and position break ties.
 
     Returns a row per file: `source`, `target`, and its numbers of `records`, `revisits`, records
-    that the end of the file `truncated`, and `skipped_bytes` that belong to no record. Empty files
-    and payloads convert like any other, a record of any length whole, and an empty folder to none.
+    that the end of the file `truncated`, and `skipped_bytes` that belong to no record. Payloads of
+    any length, 0 included, convert whole. A file of no bytes, like an empty folder, gives nothing.
     """
     if Folder(spark, target).names():
         raise RefusedInput(f"{target} is not empty")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.money import ratio
+from tradewind.operators.joins import Lookup
 from tradewind.operators.order_statistics import binned_quartiles
 from tradewind.sources.tables import Tables
 from tradewind.storage.scratch import materialize
@@ -31,23 +32,21 @@ def estimate_net_weight(training: DataFrame, rows: DataFrame) -> DataFrame:
     log_per_unit = F.log(ratio("kg_liquido", quantity))
     log_per_dollar = F.log(ratio("kg_liquido", "vl_fob"))
 
-    def rates(group: list[str], log_rate: Column, name: str, max_spread: float = inf) -> DataFrame:
+    def rates(group: list[str], log_rate: Column, name: str, max_spread: float = inf) -> Lookup:
         quartiles = binned_quartiles(known, group, log_rate, _LOG_STEP)
         steady = quartiles.where(F.col("high") - F.col("low") <= max_spread)
-        return materialize(steady.select(*group, F.exp("median").alias(name)))
+        return Lookup(steady.select(*group, F.exp("median").alias(name)))
 
     by_item = rates(["co_ncm", "co_unid"], log_per_unit, "item_kg")
     by_unit = rates(["co_unid"], log_per_unit, "unit_kg", _WEIGHT_UNIT_SPREAD)
     by_product = rates(["co_ncm"], log_per_dollar, "dollar_kg")
-    typical = by_product.agg(F.exp(F.zeroifnull(F.avg(F.log("dollar_kg"))))).scalar()
+    typical = by_product.rows.agg(F.exp(F.zeroifnull(F.avg(F.log("dollar_kg"))))).scalar()
     from_quantity = quantity * F.coalesce("item_kg", "unit_kg")
     from_value = F.col("vl_fob") * F.coalesce("dollar_kg", typical)
-    return (
-        rows.join(by_item, ["co_ncm", "co_unid"], "left")
-        .join(by_unit, "co_unid", "left")
-        .join(by_product, "co_ncm", "left")
-        .select(*rows.columns, F.coalesce(from_quantity, from_value).alias("estimated_kg"))
-    )
+    rated, row = rows, F.struct(rows.columns)
+    for table in (by_item, by_unit, by_product):
+        rated = table.join_to(rated, table.rows.columns[:-1], "left", spread_by=row)
+    return rated.select(*rows.columns, F.coalesce(from_quantity, from_value).alias("estimated_kg"))
 
 
 def estimate_net_weight_query(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:

@@ -5,18 +5,25 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewind.errors import RefusedInput
 from tradewind.functions.columns import ColumnOrName, number_array
 from tradewind.functions.money import or_zero, total
 from tradewind.functions.periods import has_month, month_number, month_of, year_of
 
+# The months of ten thousand years.
+_MAX_PERIODS = 120_000
+
 
 def periods_in(rows: DataFrame, period: str) -> list:
     """The years, months or dates that occur in `rows`, in order.
 
-    The calendar bounds this list whatever the size of the data, and as literals its values let
-    later scans skip partitions.
+    As literals they let later scans skip partitions. A column with more values than any calendar
+    has is corrupt, and is refused rather than collected.
     """
-    return sorted(row[period] for row in rows.select(period).dropna().distinct().collect())
+    found = rows.select(period).dropna().distinct().orderBy(period).take(_MAX_PERIODS + 1)
+    if len(found) > _MAX_PERIODS:
+        raise RefusedInput(f"{period} has more than {_MAX_PERIODS} different values")
+    return [row[period] for row in found]
 
 
 def monthly_totals(flows: DataFrame, *series: str) -> DataFrame:

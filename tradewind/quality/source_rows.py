@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tradewind.functions.columns import first_match
 from tradewind.functions.money import ratio, total
 from tradewind.operators.facts import fact_keys, has_keys, in_own_year
+from tradewind.operators.joins import Lookup
 from tradewind.operators.order_statistics import exact_median
 from tradewind.operators.series import periods_in
 from tradewind.sources.tables import Tables
@@ -101,7 +102,8 @@ def unit_value_outliers(flows: DataFrame, factor: float = 10, min_rows: int = 5)
     medians = exact_median(priced, group, "unit_value").where(F.col("rows") >= min_rows)
     price, median = F.col("unit_value"), F.col("median")
     return (
-        priced.join(materialize(medians), group)
+        Lookup(medians)
+        .join_to(priced, group, spread_by=F.struct(shown))
         .where((price > factor * median) | (median > factor * price))
         .select(*priced.columns, median.alias("median_value"))
     )

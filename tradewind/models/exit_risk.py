@@ -16,16 +16,16 @@ _SPANS = (1, 3, 8)
 _FEATURES = ["log_size", *(f"active_{span}" for span in _SPANS)]
 
 
-def lane_exit_risk(fact: DataFrame, year: int, training_years: int = 5) -> DataFrame:
+def lane_exit_risk(fact: DataFrame, year: int, half_life: float = 2.0) -> DataFrame:
     """For each lane active in `year`, the `risk` that it stops next year, and whether it `exited`.
 
-    The model learns from the lanes of earlier years whose outcome was known by `year`.
+    The model learns from the lanes of all earlier years whose outcome was known by `year`. Trade
+    changes, so an example's weight halves with every `half_life` years of its age.
     """
-    first_year = year - training_years
-    needed = fact.where(F.col("co_ano").between(first_year - max(_SPANS), year + 1))
-    lanes = materialize(_describe_lanes(needed).where(F.col("co_ano").between(first_year, year)))
+    described = _describe_lanes(fact.where(F.col("co_ano") <= year + 1))
+    lanes = materialize(described.where(F.col("co_ano") <= year))
     outcome_known = (F.col("co_ano") + 1).isin(periods_in(lanes, "co_ano"))
-    risk = _fit(lanes.where(outcome_known))
+    risk = _fit(lanes.where(outcome_known), F.pow(0.5, (year - F.col("co_ano")) / half_life))
     current = lanes.where(F.col("co_ano") == year)
     return current.select(*LANE, "exports", "exited", risk.alias("risk"))
 
@@ -44,17 +44,19 @@ def _describe_lanes(fact: DataFrame) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame) -> Column:
+def _fit(examples: DataFrame, year_weight: Column) -> Column:
     """The fitted probability as an expression; even odds if there is nothing to learn from.
 
     The features take few values, so equal examples collapse into one with a weight and the
     optimiser's many passes run over a small table. Sorting it makes the fit repeatable.
     """
     label = F.col("exited").cast("double").alias("label")
-    cases = materialize(examples.groupBy(label, *_FEATURES).count().orderBy("label", *_FEATURES))
+    counts = examples.groupBy(label, *_FEATURES, "co_ano").count()
+    weighted = counts.withColumn("weight", F.col("count") * year_weight).where(F.col("weight") > 0)
+    cases = materialize(weighted.orderBy("label", *_FEATURES, "co_ano"))
     if cases.isEmpty():
         return F.lit(0.5)
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, family="binomial")
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, family="binomial")
     model = regression.fit(cases.withColumn("features", array_to_vector(F.array(_FEATURES))))
     terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, _FEATURES))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

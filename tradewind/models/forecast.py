@@ -21,10 +21,8 @@ _SEASON_PRIOR_ROWS = 200
 _GROWTH_PRIOR_ROWS = 2000
 # Weight of a year in the level, relative to the year after it.
 _DECAY = 0.3
-# Yearly growth is not extrapolated beyond this factor or its inverse.
-_MAX_GROWTH = 1.5
-# A year with under this fraction of the rows of its flow's typical year holds only strays.
-_MIN_COVERAGE = 0.25
+# A year with this fraction of the rows of its flow's typical year counts half.
+_HALF_TRUSTED_COVERAGE = 0.05
 
 
 def forecast_monthly_trade(
@@ -73,29 +71,39 @@ def _seasons(history: DataFrame) -> DataFrame:
 
 
 def _levels(history: DataFrame) -> DataFrame:
-    """`level`, a series' expected yearly total: its recent years, each grown to the present."""
+    """`level`, a series' expected yearly total: a mean of all its years, each grown to the present.
+
+    A year weighs by its recency and its `trust`, which rises smoothly with the rows that its flow
+    has in it. A few stray rows thus move a forecast little, but no year is left out.
+    """
+    coverage = F.col("coverage")
+    typical = group_total(F.col("rows") * coverage, "flow") / group_total("rows", "flow")
+    by_age = F.collect_set(F.struct("age", "trust")).over(Window.partitionBy("flow"))
     years = (
         history.groupBy(*_SERIES, "age")
         .agg(F.sum("value").alias("value"), F.sum("rows").alias("rows"))
-        .withColumn("coverage", group_total("rows", "flow", "age"))
-        .withColumn("typical", F.median("coverage").over(Window.partitionBy("flow")))
-        .where(F.col("coverage") >= _MIN_COVERAGE * F.col("typical"))
-        .withColumn("ages", F.collect_set("age").over(Window.partitionBy("flow")))
+        .withColumn("coverage", group_total("rows", "flow", "age").cast("double"))
+        .withColumn("trust", coverage / (coverage + _HALF_TRUSTED_COVERAGE * typical))
+        .withColumn("trusts", F.sort_array(by_age))
     )
 
     def growth_of(*group: str) -> Column:
         later, earlier = (
-            F.when(F.array_contains("ages", F.col("age") + step), F.col("value")).otherwise(0)
+            F.col("value") * F.col("trust") * F.map_from_entries("trusts")[F.col("age") + step]
             for step in (1, -1)
         )
-        return F.try_divide(group_total(later, *group), group_total(earlier, *group))
+        return F.try_divide(F.zeroifnull(group_total(later, *group)), group_total(earlier, *group))
 
     common = F.coalesce(growth_of("flow"), F.lit(1))
     blended = _blend(growth_of(*_SERIES), common, group_total("rows", *_SERIES), _GROWTH_PRIOR_ROWS)
-    growth = F.least(F.greatest(blended, F.lit(1 / _MAX_GROWTH)), F.lit(_MAX_GROWTH))
-    all_weights = F.aggregate("ages", F.lit(0.0), lambda so_far, age: so_far + F.pow(_DECAY, age))
-    part = F.col("value") * F.try_divide(F.pow(growth * _DECAY, "age"), all_weights)
-    return years.withColumn("part", part).groupBy(_SERIES).agg(F.sum("part").alias("level"))
+    # The larger a change was, the smaller the part of it that is expected to go on.
+    growth = 1 + (blended - 1) / (1 + F.abs(blended - 1))
+    all_weights = F.aggregate(
+        "trusts", F.lit(0.0), lambda so_far, year: so_far + year.trust * F.pow(_DECAY, year.age)
+    )
+    weight = F.try_divide(F.col("trust") * F.pow(growth * _DECAY, "age"), all_weights)
+    parts = years.withColumn("part", F.col("value") * weight)
+    return parts.groupBy(_SERIES).agg(F.sum("part").alias("level"))
 
 
 def _blend(own: Column, common: Column, rows: Column, prior_rows: int) -> Column:

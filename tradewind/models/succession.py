@@ -1,10 +1,13 @@
 """Linking retired product codes to their successors, which no table records.
 
 A recoded product shows in the fact as one code falling silent just as another of the same heading
-appears on the same routes, a route being a state and a partner. Codes are compared only inside
-their heading, so the code list bounds the comparisons whatever the size of the fact.
+appears on the same routes, a route being a state and a partner. A code that the lists no longer
+place may belong to any heading. Only codes that share a route are ever paired, so the number of
+codes and routes bounds the work whatever the size of the fact.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +15,15 @@ from tradewind.functions.columns import number_array
 from tradewind.operators.graphs import roots
 from tradewind.operators.lookups import look_up, with_hierarchy
 from tradewind.operators.series import periods_in
-from tradewind.operators.totals import coarser_sums, trade_by
+from tradewind.operators.totals import coarser_sums, group_total, trade_by
 from tradewind.sources.tables import Tables
 from tradewind.storage.scratch import materialize
 
+# The usual share of silent codes that were recoded, and how many codes that belief is worth.
+_RECODED, _RECODED_WEIGHT = 0.05, 20
+# The chance that a successor keeps a given route.
+_ROUTE_KEPT = 0.4
+
 
 def product_code_succession(
     fact: DataFrame,
@@ -23,87 +31,126 @@ def product_code_succession(
     hierarchy: DataFrame,
     evidence_years: int = 3,
     max_gap: int = 2,
-    min_overlap: float = 0.15,
+    min_confidence: float = 0.9,
 ) -> DataFrame:
-    """One row per retired code `old_ncm` for which a successor `new_ncm` was found.
+    """The likeliest successor `new_ncm` of each retired code `old_ncm` that has any candidate.
+
+    A code is retired once it has been absent for `max_gap` loaded years. Its candidates first
+    appear within that gap, in its heading if both have one, and in their first `evidence_years` use
+    a route of its last. `route_overlap` is the Jaccard similarity of those routes.
 
-    A code is retired once it has been absent for `max_gap` loaded years. Its candidates are the
-    codes of its heading that first appear within that gap. `route_overlap` is the Jaccard
-    similarity of the old code's routes in its last `evidence_years` and the new one's in its first.
-    The best candidate wins if it reaches `min_overlap`; on a tie, one of the same subheading.
-    Several old codes may merge into one, and `current_ncm` follows a chain of recodings to its end.
+    `confidence` is the probability that the link is real: a shared route counts for more the fewer
+    products use it, a year in which many codes were recoded counts for it, and rival candidates
+    count against it. Several old codes may merge into one. `current_ncm` follows the links of at
+    least `min_confidence` to their end.
     """
     loaded = periods_in(fact, "co_ano")
 
     def year_no(year: str) -> Column:
         return F.array_position(number_array(loaded, "bigint"), F.col(year))
 
-    spans = fact.groupBy("co_ncm").agg(
-        F.min("co_ano").alias("first_year"), F.max("co_ano").alias("last_year")
-    )
-    lives = materialize(with_hierarchy(spans, products, hierarchy, "co_sh4", "co_sh6").dropna())
-
-    def with_routes(codes: DataFrame, near: str, side: str) -> DataFrame:
-        rows = fact.join(codes, "co_ncm")
-        return (
-            rows.where(F.abs(year_no("co_ano") - year_no(near)) < evidence_years)
-            .withColumn("route", F.xxhash64("sg_uf_ncm", "cod_pais"))
-            .select("co_sh4", near, "co_ncm", "co_sh6", "route")
-            .distinct()
-            .groupBy("co_sh4", near, "co_ncm", "co_sh6")
-            .agg(F.collect_list("route"))
-            .toDF("co_sh4", near, f"{side}_ncm", f"{side}_sh6", f"{side}_routes")
-        )
+    uses = materialize(with_hierarchy(_route_uses(fact), products, hierarchy, "co_sh4", "co_sh6"))
+    retired = year_no("last_year") <= len(loaded) - max_gap
+    old = uses.where(retired & (year_no("last_year") - year_no("last_use") < evidence_years))
+    began = year_no("first_year") > 1
+    new = uses.where(began & (year_no("first_use") - year_no("first_year") < evidence_years))
 
-    retired = lives.where(year_no("last_year") <= len(loaded) - max_gap)
     gap = F.sequence(year_no("last_year") + 1, year_no("last_year") + max_gap)
-    old = with_routes(retired, "last_year", "old").withColumn("handover", F.explode(gap))
-    new = with_routes(lives.where(year_no("first_year") > 1), "first_year", "new")
-    candidates = old.join(new.withColumn("handover", year_no("first_year")), ["co_sh4", "handover"])
-    return _with_current_code(_credible(materialize(_best_candidates(candidates, min_overlap))))
-
-
-def _best_candidates(candidates: DataFrame, min_overlap: float) -> DataFrame:
-    shared = F.size(F.array_intersect("old_routes", "new_routes")).cast("bigint")
-    scored = candidates.select(
-        "old_ncm",
-        "new_ncm",
-        "co_sh4",
-        "last_year",
-        "first_year",
-        (F.col("old_sh6") == F.col("new_sh6")).alias("same_subheading"),
-        shared.alias("shared_routes"),
-        (shared / F.size(F.array_union("old_routes", "new_routes"))).alias("route_overlap"),
+    old = _side(old, "old", "new", "last_year").withColumn("handover", F.explode(gap))
+    old = old.withColumn("retired", _count_within("old_ncm", "last_year"))
+    new = _side(new, "new", "old", "first_year", "users")
+    rivals = _count_within("new_ncm", "scope", "first_year")
+    new = new.withColumns({"handover": year_no("first_year"), "rivals": rivals})
+    shared = old.join(new, ["scope", "handover", "route"])
+    links = materialize(_weighed_by_year(_best_candidates(shared, uses.count())))
+    return _with_current_code(links, links.where(F.col("confidence") >= min_confidence))
+
+
+def _route_uses(fact: DataFrame) -> DataFrame:
+    """Per code and route, its first and last use, the code's life and the route's `users`."""
+    uses = fact.groupBy("co_ncm", F.xxhash64("sg_uf_ncm", "cod_pais").alias("route")).agg(
+        F.min("co_ano").alias("first_use"), F.max("co_ano").alias("last_use")
     )
-    best_first = Window.partitionBy("old_ncm").orderBy(
-        F.desc("route_overlap"), F.desc("same_subheading"), "new_ncm"
-    )
-    return (
-        scored.where(F.col("route_overlap") >= min_overlap)
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") == 1)
-        .drop("place")
+    of_code = Window.partitionBy("co_ncm")
+    return uses.withColumns(
+        {
+            "first_year": F.min("first_use").over(of_code),
+            "last_year": F.max("last_use").over(of_code),
+            "users": group_total(F.lit(1), "route"),
+        }
     )
 
 
-def _credible(links: DataFrame) -> DataFrame:
-    """Drop the links that may be chance: one shared route, at a time when nothing else was recoded.
+def _side(uses: DataFrame, side: str, other: str, *more: str) -> DataFrame:
+    """One side's routes, once for each `scope` in which they can meet the other side's.
 
-    A revision of the code list recodes many products at once, so the well-supported links date it.
+    Two placed codes meet in their heading, and any other pair in exactly one scope of unplaced ones.
     """
-    revisions = periods_in(links.where(F.col("shared_routes") > 1), "first_year")
+    placed = F.array(F.col("co_sh4").cast("string"), F.lit(f"{other} unplaced"))
+    unplaced = F.array(F.lit(f"{side} unplaced"), F.lit("both unplaced"))
+    named = uses.select(
+        *(F.col(f"co_{level}").alias(f"{side}_{level}") for level in ("ncm", "sh6", "sh4")),
+        group_total(F.lit(1), "co_ncm").alias(f"{side}_routes"),
+        F.when(F.isnull("co_sh4"), unplaced).otherwise(placed).alias("scope"),
+        "route",
+        *more,
+    )
+    return named.withColumn("scope", F.explode("scope"))
+
+
+def _count_within(code: str, *group: str) -> Column:
+    return F.size(F.collect_set(code).over(Window.partitionBy(*group)))
+
+
+def _best_candidates(shared: DataFrame, all_uses: int) -> DataFrame:
+    by_chance = 1 - F.pow(1 - F.col("users") / all_uses, "new_routes")
+    route_evidence = F.log1p(_ROUTE_KEPT / (1 - _ROUTE_KEPT) / by_chance)
+    prior = math.log(_RECODED / (1 - _RECODED)) - F.log("rivals")
+    log_odds = prior + F.col("old_routes") * math.log(1 - _ROUTE_KEPT) + F.sum(route_evidence)
+    pair = [name for name in shared.columns if name not in ("route", "users")]
+    candidates = shared.groupBy(pair).agg(
+        F.count("*").alias("shared_routes"),
+        F.round(log_odds, 9).alias("log_odds"),
+        (F.col("old_sh6") == F.col("new_sh6")).alias("same_subheading"),
+    )
+
+    of_code = Window.partitionBy("old_ncm")
+    best_first = of_code.orderBy(F.desc("log_odds"), F.desc("same_subheading"), "new_ncm")
+    either = F.col("old_routes") + F.col("new_routes") - F.col("shared_routes")
+    return (
+        candidates.withColumn("odds", F.exp(F.col("log_odds") - F.max("log_odds").over(of_code)))
+        .withColumn("confidence", 1 / (F.sum("odds").over(of_code) + F.exp(-F.col("log_odds"))))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") == 1)
+        .select(
+            "old_ncm",
+            "new_ncm",
+            F.coalesce("old_sh4", "new_sh4").alias("co_sh4"),
+            "last_year",
+            "first_year",
+            "same_subheading",
+            "shared_routes",
+            (F.col("shared_routes") / either).alias("route_overlap"),
+            "confidence",
+            "retired",
+        )
+    )
 
-    def in_handover(year: Column) -> Column:
-        return (F.col("last_year") < year) & (year <= F.col("first_year"))
 
-    return links.where(F.exists(number_array(revisions, "bigint"), in_handover))
+def _weighed_by_year(links: DataFrame) -> DataFrame:
+    """Replace the usual share of recodings by each year's own, since lists change in revisions."""
+    confidence = F.col("confidence")
+    recoded = group_total(confidence, "last_year") + _RECODED * _RECODED_WEIGHT
+    share = recoded / (F.col("retired") + _RECODED_WEIGHT)
+    real, chance = confidence * share / _RECODED, (1 - confidence) * (1 - share) / (1 - _RECODED)
+    return links.withColumn("confidence", real / (real + chance)).drop("retired")
 
 
-def _with_current_code(links: DataFrame) -> DataFrame:
-    steps = links.select(F.col("old_ncm").alias("node"), F.col("new_ncm").alias("parent"))
+def _with_current_code(links: DataFrame, trusted: DataFrame) -> DataFrame:
+    steps = trusted.select(F.col("old_ncm").alias("node"), F.col("new_ncm").alias("parent"))
     living = steps.select(F.col("parent").alias("node"), "parent").join(steps, "node", "left_anti")
-    ends = roots(steps.union(living.distinct()))
-    return look_up(links, "old_ncm", ends, "node", F.col("root").alias("current_ncm"))
+    ended = look_up(links, "old_ncm", roots(steps.union(living.distinct())), "node", "root")
+    return ended.withColumn("current_ncm", F.coalesce("root", "old_ncm")).drop("root")
 
 
 def recoded_product_series(fact: DataFrame, succession: DataFrame) -> DataFrame:

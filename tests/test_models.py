@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, fact_frame, frame, rows_of
 from tradewind.models import exit_risk, forecast, net_weight, new_markets, segments, succession
+from tradewind.models.chapters import suggest_product_chapters, suggest_product_chapters_query
 from tradewind.models.unusual_flows import unusual_flow_scores, unusual_flow_scores_query
 from tradewind.operators.lookups import classified
-from tradewind.trade import EXPORT_FLOWS
+from tradewind.trade import EXPORT_FLOWS, PRODUCTS
 
 
 def test_forecast_beats_repeating_last_year(spark, sample):
@@ -38,6 +39,27 @@ def test_forecast_covers_every_month_and_ignores_the_future(awkward):
     assert_rows(predict(awkward.flows.where("co_ano < 2025")), rows)
 
 
+def test_a_thin_year_still_counts_in_the_forecast(spark):
+    def months(year, product, value, times=1):
+        row = {"co_ano": year, "co_ncm": product, "vl_fob": value}
+        return [row | {"co_mes": month} for month in range(1, 13)] * times
+
+    rows = months(2022, 1, 1, 100) + months(2023, 1, 1, 100)
+    rows += months(2024, 1, 5000) + months(2024, 2, 5000)
+    flows = frame(spark, EXPORT_FLOWS, rows).withColumn("flow", F.lit("EXP"))
+    products = frame(spark, "co_ncm bigint, co_sh6 bigint", [(1, 1), (2, 2)])
+    result = forecast.forecast_monthly_trade(flows, products, products.toDF("co_sh6", "co_sh2"), 2025)
+    totals = dict(rows_of(result.groupBy("co_sh2").sum("forecast_value")))
+    assert 30_000 < totals[2] < totals[1] < 120_000
+
+
+def test_exit_risk_learns_from_years_long_past(spark):
+    rows = [(1997, product, "SP", 1, 5, 0) for product in range(10)]
+    rows += [(1998, 0, "SP", 1, 5, 0), (2024, 99, "SP", 1, 5, 0)]
+    (lane,) = exit_risk.lane_exit_risk(fact_frame(spark, rows), 2024).collect()
+    assert lane.risk == pytest.approx(0.9, abs=0.01)
+
+
 def test_exit_risk_ranks_well_is_calibrated_and_ignores_the_future(spark, sample):
     result = exit_risk.lane_exit_risk_query(spark, sample.data_dir)
     lanes = result.toPandas()
@@ -139,6 +161,7 @@ def test_succession_follows_routes_within_a_heading_and_through_chains(spark):
         6: (range(2000, 2005), (30,)),
         7: (range(2000, 2002), (40,)),
         8: (range(2002, 2015), (40,)),
+        9: ((2000, 2014), range(100, 500)),
     }
     rows = [
         (year, code, "SP", partner, 1, None)
@@ -150,15 +173,56 @@ def test_succession_follows_routes_within_a_heading_and_through_chains(spark):
     subheadings = [(code, 2 if code == 5 else 1) for code in lives]
     products = frame(spark, "co_ncm bigint, co_sh6 bigint", subheadings)
     hierarchy = frame(spark, "co_sh6 bigint, co_sh4 bigint", [(1, 1), (2, 2)])
-    links = succession.product_code_succession(fact, products, hierarchy)
+    links = succession.product_code_succession(fact, products, hierarchy, min_confidence=0.95)
     assert_rows(
         links.select("old_ncm", "new_ncm", "route_overlap", "current_ncm"),
-        [(1, 2, 1.0, 3), (2, 3, 2 / 3, 3)],
+        [(1, 2, 1.0, 3), (2, 3, 2 / 3, 3), (7, 8, 1.0, 7)],
     )
     series = succession.recoded_product_series(fact, links).where("current_ncm = 3")
     assert_rows(series, [(3, year, 1, 2 + (year >= 2010), 0) for year in range(2000, 2015)])
 
 
+@pytest.mark.parametrize("still_listed", [True, False])
+def test_planted_recodings_are_found(spark, large_sample, still_listed):
+    fact, products = large_sample.fact, large_sample.products
+    steady = fact.where("co_ano BETWEEN 2018 AND 2023").groupBy("co_ncm")
+    steady = steady.agg(F.count_distinct("co_ano").alias("years")).where("years = 6")
+    recoded, shift = [code for code, _ in sorted(rows_of(steady))][::4], 10**10
+    code = F.col("co_ncm")
+    moved = F.when(code.isin(recoded) & (F.col("co_ano") > 2020), code + shift).otherwise(code)
+    entries = products.where(code.isin(recoded)).withColumn("co_ncm", code + shift)
+    products = products.where(F.lit(still_listed) | ~code.isin(recoded)).union(entries)
+    links = succession.product_code_succession(
+        fact.withColumn("co_ncm", moved), products, large_sample.hierarchy
+    )
+    trusted = rows_of(links.where("confidence >= 0.9").select("old_ncm", "new_ncm"))
+    right = [new == old + shift for old, new in trusted if old in recoded or new > shift]
+    assert np.mean(right) > 0.95
+    assert sum(right) > (0.8 if still_listed else 0.4) * len(recoded) > 50
+
+
+def test_chapters_are_suggested_accurately_and_with_fair_confidence(spark, sample):
+    result = suggest_product_chapters_query(spark, sample.data_dir).toPandas()
+    judged = result.dropna()
+    accuracy = (judged.suggested_sh2 == judged.listed_sh2).mean()
+    assert len(result) == sample.products.count() and accuracy > 0.92
+    assert judged.confidence.mean() == pytest.approx(accuracy, abs=0.05)
+
+
+def test_a_products_own_chapter_plays_no_part_in_its_suggestion(spark):
+    hierarchy = frame(spark, "co_sh6 bigint, co_sh2 bigint", [(1, 1), (2, 2), (3, 3)])
+    others = [(2, 1, "Café verde", "coffee"), (3, 2, "Chá verde", None), (4, 2, None, None)]
+
+    def suggestions(rows):
+        products = frame(spark, PRODUCTS.table, rows)
+        return {row[0]: row[2:] for row in rows_of(suggest_product_chapters(products, hierarchy))}
+
+    found = [suggestions([(1, listed, " CAFÉ ", "verde"), *others]) for listed in (1, 2, 3, None)]
+    assert all(each[1] == pytest.approx(found[0][1]) for each in found)
+    assert found[0][1][0] == 1 and found[0][4] == (None, None)
+    assert suggestions(others[:1]) == {2: (None, None)}
+
+
 def test_recoding_keeps_every_dollar(spark, sample):
     series = succession.recoded_product_series_query(spark, sample.data_dir)
     totals = sample.fact.groupBy("co_ano").sum("vl_fob_expo", "vl_fob_impo")

@@ -1,10 +1,11 @@
 """Sketches and samples stay within their stated error of the exact answers."""
 
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_rows, fact_frame, rows_of
+from tests.support import assert_rows, fact_frame, flow_frame, rows_of
 from tradewind.analytics import estimates
 from tradewind.operators.lookups import with_hierarchy
 
@@ -69,6 +70,15 @@ def test_value_quantiles(spark, tables):
             assert at_or_below >= (fraction - 0.002) * len(values) - 1
 
 
+def test_quantiles_of_the_largest_values_are_exact(spark, awkward):
+    values = [Decimal(text) for text in ("99999999999999.99", "9999999999999999.99")]
+    values.append(-values[1])
+    rows = [("EXP", year, year, None, "SP", 1, value) for year, value in enumerate(values)]
+    flows = flow_frame(spark, rows)
+    result = estimates.approx_value_quantiles(flows, awkward.products, awkward.hierarchy)
+    assert_rows(result.select("p50", "p90", "p99"), [(value,) * 3 for value in values])
+
+
 def test_busiest_markets(spark, tables):
     truth = Counter(rows_of(tables.imports.select("co_ncm", "co_pais").dropna()))
     size = truth.total()

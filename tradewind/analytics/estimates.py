@@ -14,10 +14,13 @@ from tradewind.operators.series import periods_in
 from tradewind.sources.tables import Tables
 from tradewind.specs import TableSpec
 from tradewind.storage.warehouse import Warehouse
-from tradewind.trade import LANE
+from tradewind.trade import AMOUNT, LANE
 
 # 2 ** 14 registers make a sketch of 16 kB with a standard error of 0.8%.
 _LOG_REGISTERS = 14
+# A KLL sketch of this size keeps some 25,000 values and misplaces a rank by under 0.04%.
+_QUANTILE_SKETCH_SIZE = 8192
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 LANE_SKETCHES = TableSpec(
     "lane_sketches",
@@ -85,13 +88,20 @@ def lanes_over_years(sketches: DataFrame) -> DataFrame:
 def approx_value_quantiles(
     flows: DataFrame, products: DataFrame, hierarchy: DataFrame
 ) -> DataFrame:
-    """The median, 90th and 99th percentile of row values, each within 0.05% of its rank."""
+    """The median, 90th and 99th percentile of row values, to within a small error of rank.
+
+    The sketch holds whole cents, so each estimate is exactly a value of its group, however large.
+    """
     dated = flows.dropna(subset=["co_ano", "vl_fob"])
     valued = with_hierarchy(dated, products, hierarchy, "co_sh2")
-    quantiles = F.percentile_approx("vl_fob", [0.5, 0.9, 0.99], accuracy=2000)
+    sketch = F.kll_sketch_agg_bigint((F.col("vl_fob") * 100).cast("bigint"), _QUANTILE_SKETCH_SIZE)
+    cents = {
+        name: F.kll_sketch_get_quantile_bigint(sketch, F.lit(fraction)).cast("decimal(18,0)")
+        for name, fraction in _QUANTILES.items()
+    }
     return valued.groupBy("flow", "co_ano", "co_sh2").agg(
         F.count("*").alias("row_count"),
-        *[quantiles[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
+        *[(amount / 100).cast(AMOUNT).alias(name) for name, amount in cents.items()],
     )
 
 

@@ -14,7 +14,7 @@ from tests.support import assert_rows, frame, rows_of
 from tradewind.operators import heavy_hitters, order_statistics
 from tradewind.operators.graphs import nearest_neighbour_components, page_rank
 from tradewind.operators.lookups import look_up_skewed
-from tradewind.operators.overlap import overlap_matrix
+from tradewind.operators.overlap import nearest_members, overlap_matrix
 from tradewind.operators.sampling import sample_per_group
 
 
@@ -58,7 +58,8 @@ def test_narrowing_bounds_the_values_that_one_task_holds(values, value_groups):
 def test_binned_quartiles_are_within_half_a_bin(values, value_groups):
     result = rows_of(order_statistics.binned_quartiles(values, ["name"], F.log1p("value"), 0.1))
     assert len(result) == len(value_groups)
-    for name, *quartiles in result:
+    for name, rows, *quartiles in result:
+        assert rows == len(value_groups[name])
         exact = np.quantile(np.log1p(value_groups[name]), [0.25, 0.5, 0.75], method="inverted_cdf")
         assert quartiles == pytest.approx(exact, abs=0.05)
 
@@ -73,7 +74,8 @@ def test_running_totals_carry_over_from_range_to_range(spark, settings):
     assert_rows(result, [*expected, ("short", 5, 0, 5)])
 
 
-def test_a_skewed_lookup_spreads_its_heavy_key_and_finds_every_value(spark, settings):
+def test_a_skewed_lookup_spreads_its_heavy_key_and_finds_every_value(spark, settings, monkeypatch):
+    monkeypatch.setattr("tradewind.operators.joins.MAX_BROADCAST_ROWS", 1000)
     settings({"spark.sql.autoBroadcastJoinThreshold": "50k", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(60_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS key")
     entries = rows.where("key != 1").groupBy("key").count().withColumn("value", -F.col("key"))
@@ -84,6 +86,18 @@ def test_a_skewed_lookup_spreads_its_heavy_key_and_finds_every_value(spark, sett
     assert len({task for key, _, task in result if key == 0}) > 1
 
 
+def test_nearest_members_do_not_depend_on_the_blocks(spark, chance):
+    baskets = {member: set(chance.sample(range(40), 4)) for member in range(60)} | {99: {-1}}
+    expected = []
+    for member, own in baskets.items():
+        others = (other for other in baskets if other != member)
+        loss, nearest = min((-len(own & baskets[o]) / len(own | baskets[o]), o) for o in others)
+        expected += [(member, nearest, -loss)] if loss else []
+    pairs = [(member, basket) for member, own in baskets.items() for basket in own]
+    cells = frame(spark, "member bigint, basket bigint", pairs)
+    assert_rows(nearest_members(cells, block_size=7), expected)
+
+
 def test_overlaps_equal_those_of_all_pairs(spark, settings, chance):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     places = itertools.product(range(2), range(30), "abcdefg")

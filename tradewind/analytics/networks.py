@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tradewind.operators.graphs import nearest_neighbour_components, page_rank
 from tradewind.operators.lookups import classified
-from tradewind.operators.overlap import overlap_matrix
-from tradewind.operators.ranking import top_per_group
+from tradewind.operators.overlap import nearest_members
 from tradewind.operators.totals import by_flow, group_total, trade_by
 from tradewind.sources.tables import Tables
 from tradewind.storage.scratch import materialize
@@ -37,24 +36,11 @@ def product_families(fact: DataFrame, products: DataFrame, hierarchy: DataFrame)
     Each heading is linked to the one whose set of routes has the highest Jaccard similarity to its
     own. A family is all headings that such links connect, named after its smallest code.
     """
-    route = ["sg_uf_ncm", "cod_pais"]
     exported = classified(fact.where(F.col("vl_fob_expo") > 0), products, hierarchy, "co_sh4")
-    routes = materialize(exported.select(F.lit(0).alias("scope"), *route, "co_sh4").distinct())
-    sizes = materialize(routes.groupBy("co_sh4").count())
-    shared = overlap_matrix(routes, "scope", route, "co_sh4", min_members=2)
-    either = F.col("routes_a") + F.col("routes_b") - F.col("shared")
-    similar = (
-        shared.where(F.col("member_a") != F.col("member_b"))
-        .join(sizes.toDF("member_a", "routes_a"), "member_a")
-        .join(sizes.toDF("member_b", "routes_b"), "member_b")
-        .select(
-            F.col("member_a").alias("node"),
-            F.col("member_b").alias("nearest"),
-            (F.col("shared") / either).alias("similarity"),
-        )
-    )
-    nearest = top_per_group(similar, ["node"], "similarity", "nearest")
-    links = materialize(sizes.toDF("node", "routes").join(nearest, "node", "left"))
+    routes = exported.select("co_sh4", F.xxhash64("sg_uf_ncm", "cod_pais")).distinct()
+    routes = materialize(routes.toDF("member", "basket"))
+    nearest = routes.select("member").distinct().join(nearest_members(routes), "member", "left")
+    links = materialize(nearest.withColumnRenamed("member", "node"))
     return links.join(nearest_neighbour_components(links), "node").select(
         F.col("node").alias("co_sh4"),
         F.col("nearest").alias("nearest_sh4"),

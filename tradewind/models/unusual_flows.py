@@ -4,8 +4,6 @@ Each aspect of a row scores its surprise in nats, roughly the logarithm of how m
 is than what is usual for comparable rows. The aspects add up, so a score can be explained.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +40,17 @@ def unusual_flow_scores(flows: DataFrame) -> DataFrame:
     The aspects are `price` (dollars per kilogram), `unit_weight` (kilograms per unit of quantity)
     and `value` against the product's; `route` and `unit` given the product; `transport` (mode and
     customs office) given the state; and `sign`, for a value or weight that is not positive.
+
+    The rows are read three times: for the amounts' histograms, for the codes' counts, and to score.
     """
-    scored = flows
-    for aspect, (amount, least_spread) in _AMOUNT_ASPECTS.items():
-        scored = _with_amount_surprise(scored, flows, aspect, F.expr(amount), least_spread)
+    scored = flows.withColumn("_product", fingerprint("co_ncm"))
+    scored = look_up_skewed(scored, materialize(_usual_amounts(flows)), "_product", "usual")
+    scored = scored.withColumns({aspect: _amount_surprise(aspect) for aspect in _AMOUNT_ASPECTS})
+    surprises = materialize(_code_surprises(flows))
     for aspect, (given, judged) in _CODE_ASPECTS.items():
-        scored = _with_code_surprise(scored, flows, aspect, given, judged)
+        entries = surprises.where(F.col("aspect") == aspect).withColumnRenamed("surprise", aspect)
+        coded = scored.withColumn("_codes", fingerprint(*given, *judged))
+        scored = look_up_skewed(coded, entries, "_codes", aspect)
     not_positive = (F.col("vl_fob") <= 0) | (F.col("kg_liquido") <= 0)
     scored = scored.withColumn("sign", F.when(not_positive, _NOT_POSITIVE_SURPRISE).otherwise(0))
     aspects = [*_AMOUNT_ASPECTS, *_CODE_ASPECTS, "sign"]
@@ -61,34 +64,52 @@ def unusual_flow_scores(flows: DataFrame) -> DataFrame:
     )
 
 
-def _with_amount_surprise(
-    rows: DataFrame, flows: DataFrame, aspect: str, amount: Column, least_spread: float
-) -> DataFrame:
-    """Score an amount's logarithm against its product's quartiles; 0 where it has none."""
-    quartiles = binned_quartiles(flows, ["co_ncm"], F.log(amount), least_spread / 2)
-    measured = (F.col("high") - F.col("low")) / _NORMAL_QUARTILE_RANGE
-    spread = F.greatest(measured, F.lit(least_spread))
-    usual = materialize(quartiles.select("co_ncm", "median", spread.alias("spread")))
-    deviation = (F.log(amount) - F.col("median")) / F.col("spread")
+def _scaled_amount(aspect: str) -> Column:
+    """An amount's logarithm in units of its least spread; null unless it is positive."""
+    amount, least_spread = _AMOUNT_ASPECTS[aspect]
+    return F.log(F.expr(amount)) / least_spread
+
+
+def _usual_amounts(flows: DataFrame) -> DataFrame:
+    """Per product, what is `usual`: the `median` and `spread` of each scaled amount."""
+    amounts = [_scaled_amount(aspect).alias(aspect) for aspect in _AMOUNT_ASPECTS]
+    listed = flows.where(F.isnotnull("co_ncm")).select("co_ncm", *amounts)
+    stacked = listed.unpivot("co_ncm", None, "aspect", "amount")
+    quartiles = binned_quartiles(stacked, ["co_ncm", "aspect"], F.col("amount"), 0.5)
+    spread = F.greatest((F.col("high") - F.col("low")) / _NORMAL_QUARTILE_RANGE, F.lit(1.0))
+    summary = F.struct("median", spread.alias("spread"))
+    usual = [F.max(F.when(F.col("aspect") == name, summary)).alias(name) for name in _AMOUNT_ASPECTS]
+    return quartiles.groupBy(fingerprint("co_ncm").alias("_product")).agg(
+        F.max("rows").alias("count"), F.struct(usual).alias("usual")
+    )
+
+
+def _amount_surprise(aspect: str) -> Column:
+    """Score an amount against its product's quartiles; 0 where it has none."""
+    usual = F.col("usual")[aspect]
+    deviation = (_scaled_amount(aspect) - usual["median"]) / usual["spread"]
     # Student's t with nine degrees of freedom, whose tails suit trade better than normal ones.
-    surprise = F.zeroifnull(5 * F.log1p(deviation * deviation / 9))
-    return rows.join(usual, "co_ncm", "left").withColumn(aspect, surprise).drop("median", "spread")
+    return F.zeroifnull(5 * F.log1p(deviation * deviation / 9))
 
 
-def _with_code_surprise(
-    rows: DataFrame, flows: DataFrame, aspect: str, given: Sequence[str], judged: Sequence[str]
-) -> DataFrame:
-    """Score how much rarer a row's codes are than is average among rows with the same `given`.
+def _code_surprises(flows: DataFrame) -> DataFrame:
+    """How much rarer each aspect's codes are than is average among rows with the same given ones.
 
     A null is a code like any other, and so is as surprising as it is rare.
     """
-    combination = fingerprint(*given, *judged)
-    counts = flows.groupBy(*given, *judged).count()
+    combinations = [
+        F.struct(
+            F.lit(aspect).alias("aspect"),
+            fingerprint(*given).alias("given"),
+            fingerprint(*given, *judged).alias("_codes"),
+        )
+        for aspect, (given, judged) in _CODE_ASPECTS.items()
+    ]
+    group = ["aspect", "given"]
+    counts = flows.select(F.inline(F.array(combinations))).groupBy(*group, "_codes").count()
     log_count = F.log("count")
-    average = group_total(F.col("count") * log_count, *given) / group_total("count", *given)
-    surprise = F.greatest(F.round(average - log_count, 9), F.lit(0.0)).alias(aspect)
-    entries = materialize(counts.select(combination.alias("_codes"), "count", surprise))
-    return look_up_skewed(rows.withColumn("_codes", combination), entries, "_codes", aspect)
+    average = group_total(F.col("count") * log_count, *group) / group_total("count", *group)
+    return counts.withColumn("surprise", F.greatest(F.round(average - log_count, 9), F.lit(0.0)))
 
 
 def unusual_flow_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions.columns import ColumnOrName
+from tradewind.operators.joins import Lookup
 
 # Any key beyond the busiest thousand holds at most a thousandth of the rows.
 _BUSY_KEYS = 1000
@@ -23,14 +24,17 @@ def look_up(
 
 
 def look_up_skewed(rows: DataFrame, entries: DataFrame, key: str, value: str) -> DataFrame:
-    """Add `value` from `entries` that may be too many to broadcast, however uneven the keys.
+    """Add `value` from stored `entries` that may be too many to broadcast, however uneven the keys.
 
-    `entries` has the `count` of rows that use each integer key. The busiest keys are few enough to
-    be broadcast, and are looked up first. Their rows need nothing from the join with all entries,
-    so they enter it under salted keys and spread out if it has to shuffle.
+    `entries` has the `count` of rows that use each integer key. If they are too many, the busiest
+    keys alone are broadcast and looked up first. Their rows need nothing from the join with all
+    entries, so they enter it under salted keys and spread out. `rows` is read only once.
     """
+    table = Lookup(entries.select(key, value), stored=True)
+    if table.is_small:
+        return table.join_to(rows, key, "left")
     busiest = entries.orderBy(F.desc("count"), key).limit(_BUSY_KEYS)
-    early = rows.join(busiest.select(key, F.col(value).alias("_early")), key, "left")
+    early = rows.join(F.broadcast(busiest.select(key, F.col(value).alias("_early"))), key, "left")
     salt = F.when(F.isnull("_early"), 0).otherwise(F.spark_partition_id() + 1)
     salted = early.withColumn("_salted", F.col(key).bitwiseXOR(salt))
     late = look_up(salted, "_salted", entries, key, value)

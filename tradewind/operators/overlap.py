@@ -1,4 +1,4 @@
-"""How much the members of a short code list have in common, over any number of baskets."""
+"""How much the members of a code list have in common, over any number of baskets."""
 
 from collections.abc import Iterator, Sequence
 
@@ -7,6 +7,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.operators.ranking import leader
+
+# Columns of a dense matrix that a task builds at a time.
+_BASKETS_PER_STEP = 8192
+
 
 def overlap_matrix(
     cells: DataFrame,
@@ -25,7 +30,7 @@ def overlap_matrix(
 
     A self-join would emit a row for every pair in every basket. Instead the baskets are spread over
     tasks, each task adds its baskets into one dense matrix per scope, and only the lines of those
-    matrices are shuffled. Members must come from a dimension of at most a few thousand rows.
+    matrices are shuffled. Members must come from a short dimension, such as the states.
     """
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,3 +76,42 @@ def overlap_matrix(
         .groupBy(scope, "member_a", "member_b")
         .agg(F.sum("shared").alias("shared"), F.sum("overlap").alias("overlap"))
     )
+
+
+def nearest_members(cells: DataFrame, block_size: int = 256) -> DataFrame:
+    """For each `member` that shares a `basket`, the `nearest` other and their Jaccard `similarity`.
+
+    `cells` holds each pair of the two integers once, and is read more than once. Ties go to the
+    smallest member. Members are dealt into blocks of about `block_size`. A task compares two blocks
+    and keeps each member's best, so its memory does not grow with the number of members.
+    """
+
+    def best_of_tile(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("member")
+        members, sizes = tile["member"].to_numpy(), tile["baskets"].map(len).to_numpy()
+        rows = np.repeat(np.arange(len(tile)), sizes)
+        steps, columns = np.divmod(pd.factorize(np.hstack(tile["baskets"]))[0], _BASKETS_PER_STEP)
+        shared = np.zeros((len(tile), len(tile)))
+        for step in range(steps.max() + 1):
+            present = np.zeros((len(tile), _BASKETS_PER_STEP), np.float32)
+            present[rows[steps == step], columns[steps == step]] = 1
+            shared += present @ present.T
+        similarity = shared / (sizes[:, None] + sizes - shared)
+        np.fill_diagonal(similarity, 0)
+        nearest, highest = members[similarity.argmax(axis=1)], similarity.max(axis=1)
+        best = pd.DataFrame({"member": members, "nearest": nearest, "similarity": highest})
+        return best[highest > 0]
+
+    blocks = cells.select("member").distinct().count() // block_size + 1
+    own, other = F.pmod(F.xxhash64("member"), F.lit(blocks)), F.col("other")
+    best = (
+        cells.groupBy("member")
+        .agg(F.collect_list("basket").alias("baskets"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("tile", F.least(own, other) * blocks + F.greatest(own, other))
+        .groupBy("tile")
+        .applyInPandas(best_of_tile, "member bigint, nearest bigint, similarity double")
+    )
+    return best.groupBy("member").agg(
+        leader("nearest", "similarity").alias("nearest"), F.max("similarity").alias("similarity")
+    )

@@ -28,10 +28,12 @@ def split_records(text: Column, dialect: Dialect) -> Column:
 
 
 def split_fields(record: Column, dialect: Dialect) -> Column:
-    """A record's fields without their quotes; null if a quoted field is not closed.
+    """A record's fields without their quotes; null if a quoted field is not closed."""
+    return F.transform(raw_fields(record, dialect), unquote)
 
-    Most records have no separator or quote inside a field, and those take a plain split.
-    """
+
+def raw_fields(record: Column, dialect: Dialect) -> Column:
+    """The same with their quotes. A record with no separator inside a field takes a plain split."""
     separator = re.escape(dialect.separator)
     simple_field = rf'(?:"[^"{separator}]*+"|[^"{separator}]*+)'
     any_field = rf'(?:{_QUOTED}|(?!")[^{separator}]*+)'
@@ -41,11 +43,8 @@ def split_fields(record: Column, dialect: Dialect) -> Column:
 
     terminated = F.concat(record, F.lit(dialect.separator))
     quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({any_field}){separator}"))
-    return (
-        F.when(~record.contains('"'), F.split(record, separator))
-        .when(consists_of(simple_field), F.split(F.replace(record, F.lit('"')), separator))
-        .when(consists_of(any_field), F.transform(quoted_fields, unquote))
-    )
+    is_simple = ~record.contains('"') | consists_of(simple_field)
+    return F.when(is_simple, F.split(record, separator)).when(consists_of(any_field), quoted_fields)
 
 
 def unquote(field: Column) -> Column:
@@ -65,9 +64,10 @@ def position_of(name: str | Column, names: Column) -> Column:
 
 
 def field_text(fields: Column, position: Column, dialect: Dialect) -> Column:
-    """The text of the field at a position; null if there is none or it holds a null marker."""
+    """The text of the raw field at a position; null if there is none or it is a null marker."""
     field = F.get(fields, position)
-    return F.when(~field.isin(list(dialect.nulls)), field)
+    nulls = [*dialect.nulls, *(f'"{marker}"' for marker in dialect.nulls)]
+    return F.when(~field.isin(nulls), unquote(field))
 
 
 def parse_as(text: Column, sql_type: str) -> Column:

@@ -87,7 +87,7 @@ def stage_years(
         flow_files.parse_lines(lines, layouts, dataset)
         .withColumns({key: F.when(sound_line, F.col(key)) for key in spec.key_sources})
         .groupBy("file_year", "fault", *fact_keys(spec))
-        .agg(F.count("*").alias("lines"), *flow_sums(spec))
+        .agg(F.count("*").alias("lines"), F.count("line_no").alias("numbered"), *flow_sums(spec))
     )
     findings = _findings_by_year(layouts, sums.where(~sound_line))
     statuses = {year: _status(findings.get(year, {}), dataset) for year in years}
@@ -102,11 +102,16 @@ def _findings_by_year(layouts: DataFrame, faulty: DataFrame) -> dict[int, dict[s
     one = F.lit(1).cast("bigint")
     files = layouts.select("file_year", F.col("flow").alias("finding"), one.alias("times"))
     bad_headers = layouts.where(~F.col("complete"))
+    # Among unnumbered lines each file's own header reads as text in number fields, but is no fault.
+    unnumbered = faulty.where((F.col("fault") == flow_files.BAD_NUMBER) & (F.col("numbered") == 0))
+    headers_among_lines = layouts.where("complete").join(unnumbered, "file_year", "left_semi")
     counted = (
         files.union(bad_headers.select("file_year", F.lit(flow_files.MISSING_COLUMN), one))
         .union(faulty.select("file_year", "fault", "lines"))
+        .union(headers_among_lines.select("file_year", F.lit(flow_files.BAD_NUMBER), -one))
         .groupBy("file_year", "finding")
-        .sum("times")
+        .agg(F.sum("times").alias("times"))
+        .where(F.col("times") > 0)
     )
     findings: dict[int, dict[str, int]] = {}
     for year, finding, times in counted.collect():

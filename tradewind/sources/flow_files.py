@@ -2,7 +2,7 @@
 
 Input is a table of numbered lines (`file_path`, `line_no`, `line_text`), so no file has to pass
 through a single task. Each file's header is reduced to a few positions, and those are joined to
-its lines.
+its lines. Only the headers have to be numbered; see `landed.scan_lines`.
 """
 
 import re
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions import delimited
 from tradewind.functions.columns import any_null, any_of, evaluate_once, first_match
+from tradewind.operators.joins import Lookup
 from tradewind.sources.tables import Tables
 from tradewind.specs import Dataset
 from tradewind.storage.scratch import materialize
@@ -41,8 +42,8 @@ def lines_of_years(lines: DataFrame, years: Iterable[int], dataset: Dataset = TR
 
 
 def is_data_line() -> Column:
-    """True for the non-empty lines after a file's header."""
-    return (F.col("line_no") > 1) & (F.col("line_text") != "")
+    """True for the non-empty lines not known to be a file's header."""
+    return F.coalesce(F.col("line_no") > 1, F.lit(True)) & (F.col("line_text") != "")
 
 
 def identify_files(files: DataFrame, dataset: Dataset = TRADE) -> DataFrame:
@@ -80,7 +81,8 @@ def describe_files(lines: DataFrame, dataset: Dataset = TRADE) -> DataFrame:
     `width` is the header's number of fields, `positions` locates the wanted columns in it, and
     `complete` tells whether all were found.
     """
-    files = with_header(identify_files(lines.select("file_path").distinct(), dataset), lines)
+    paths = lines.where(F.isnotnull("line_no")).select("file_path").distinct()
+    files = with_header(identify_files(paths, dataset), lines)
     names = delimited.header_names(F.col("header"), dataset.files.dialect)
     files = files.withColumn("names", names)
     positions = F.array(
@@ -102,13 +104,11 @@ def file_layouts(lines: DataFrame, dataset: Dataset = TRADE) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, layouts: DataFrame, dataset: Dataset = TRADE) -> DataFrame:
-    """Every data line of the files in `layouts`, with its typed columns and its `fault`, if any."""
+    """Every data line of the files in the stored `layouts`, with its typed columns and `fault`."""
     columns, dialect = dataset.files.columns, dataset.files.dialect
-    split = (
-        lines.where(is_data_line())
-        .join(layouts, "file_path")
-        .withColumn("fields", delimited.split_fields(F.col("line_text"), dialect))
-    )
+    data_lines, files = lines.where(is_data_line()), Lookup(layouts, stored=True)
+    described = files.join_to(data_lines, "file_path", spread_by=F.struct("line_no", "line_text"))
+    split = described.withColumn("fields", delimited.raw_fields(F.col("line_text"), dialect))
     texts = split.withColumns(
         {
             f"{name}_text": delimited.field_text(F.col("fields"), F.col("positions")[i], dialect)

@@ -1,7 +1,11 @@
 """Downloaded files in a folder, brought into the two shapes that the parsers take."""
 
-from collections.abc import Sequence
+import io
+import re
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +18,39 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("path").alias("file_path"), "content")
 
 
+def scan_lines(spark: SparkSession, paths: str | Sequence[str], names: str = "*") -> DataFrame:
+    """The lines that `read_lines` gives, straight from the files and with a null `line_no`.
+
+    Each header comes a second time as line 1, read from just the start of its file. That is all a
+    load needs, so it makes one pass over the text and neither stores nor shuffles any.
+    """
+
+    def first_line(uri: str) -> str:
+        files, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+        with io.TextIOWrapper(files.open_input_stream(path), "utf-8", "replace") as text:
+            return text.readline().removesuffix("\n")
+
+    def add_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array(map(first_line, batch["file_path"].to_pylist()), pa.string())
+            yield batch.append_column("line_text", found)
+
+    def read(file_format: str) -> DataFrame:
+        return spark.read.load(paths, file_format, pathGlobFilter=names, recursiveFileLookup=True)
+
+    files = read("binaryFile").select("_metadata.file_path")
+    headers = files.mapInArrow(add_headers, "file_path string, line_text string")
+    headers = headers.select("file_path", F.lit(1).cast("bigint").alias("line_no"), "line_text")
+    return headers.union(read("text").select("_metadata.file_path", F.lit(None), "value"))
+
+
 def read_lines(spark: SparkSession, paths: str | Sequence[str], names: str = "*") -> DataFrame:
     """`file_path`, `line_no` and `line_text` of the UTF-8 files whose name fits the glob `names`.
 
     A large file is read in many splits at once. Each split numbers its own lines, and the line
     counts of the splits before it turn those numbers into positions in the file. The lines are
-    stored on the way, so that the numbers hold however often they are read.
+    stored on the way, so that the numbers hold however often they are read. Only jobs that report
+    where a faulty line is need this; loads use `scan_lines`.
     """
     text = spark.read.text(paths, pathGlobFilter=names, recursiveFileLookup=True)
     lines = materialize(

@@ -90,7 +90,7 @@ def _parse_records(
 
     lost_cells = F.size(F.array_compact("texts")) - F.size(F.array_compact("cells"))
     return (
-        records.withColumn("fields", delimited.split_fields(F.col("record"), dialect))
+        records.withColumn("fields", delimited.raw_fields(F.col("record"), dialect))
         .withColumn("texts", F.transform("columns", text))
         .withColumn("cells", F.zip_with("texts", "columns", plain))
         .select(

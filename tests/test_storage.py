@@ -4,12 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, fact_frame, files_of_year, local_path, reopen, rows_of
+from tests.support import assert_rows, fact_frame, files_of_year, frame, local_path, reopen, rows_of
 from tradewind.errors import RefusedInput
 from tradewind.storage.folders import Folder
 from tradewind.storage.scratch import materialize, scratch_folder, scratch_scope
 from tradewind.storage.table import Table
 from tradewind.storage.warehouse import Warehouse
+from tradewind.trade import COUNTRIES, STATES
 
 OLD = (2023, 1, "SP", 10, 5, None)
 STORED = [OLD, OLD, (2024, 1, "SP", 10, 7, 0)]
@@ -104,6 +105,52 @@ def test_a_rewrite_that_dies_at_any_step_is_applied_exactly_once(
     assert_rows(restarted.read(), [OLD, OLD, (2024, 1, "SP", 10, 14, 0)])
 
 
+def versions(spark, warehouse, name):
+    return {
+        warehouse.table(COUNTRIES.table): frame(spark, COUNTRIES.table, [(1, name, name)]),
+        warehouse.table(STATES.table): frame(spark, STATES.table, [("SP", name, name)]),
+    }
+
+
+def stored_names(warehouse):
+    return [warehouse.table(spec.table).read().first()[1] for spec in (COUNTRIES, STATES)]
+
+
+def test_a_write_that_fails_midway_replaces_no_table(spark, warehouse):
+    warehouse.replace_together(versions(spark, warehouse, "old"))
+    states = warehouse.table(STATES.table)
+    failing = spark.range(9000, numPartitions=3).selectExpr(
+        "string(id) sg_uf", "if(id < 8000, 'new', raise_error('lost')) no_uf", "'' no_regiao"
+    )
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace_together(versions(spark, warehouse, "new") | {states: failing})
+    with pytest.raises(Exception, match="lost"):
+        states.overwrite(failing)
+    assert stored_names(warehouse) == ["old", "old"]
+    assert not list(local_path(warehouse).glob("_versions/staged/*"))
+
+
+@pytest.mark.parametrize("moves", [1, 2])
+def test_a_switch_that_dies_is_finished_on_reopening(spark, warehouse, monkeypatch, moves):
+    warehouse.replace_together(versions(spark, warehouse, "old"))
+    allowed = [Folder.move] * moves
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Folder, "move", lambda *args: allowed.pop()(*args))
+        warehouse.replace_together(versions(spark, warehouse, "new"))
+    assert stored_names(reopen(warehouse)) == ["new", "new"]
+
+
+def test_a_delta_that_dies_while_moving_in_is_added_once(spark, warehouse, fact, monkeypatch):
+    added = [(2024, 2, "MG", 20, 1, 1), (2025, 2, "MG", 20, 1, 1)]
+    allowed = [Folder.move]
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Folder, "move", lambda *args: allowed.pop()(*args))
+        fact.add_delta("batch", fact_frame(spark, added))
+    restarted = reopen(warehouse).fact
+    restarted.add_delta("batch", fact_frame(spark, added))
+    assert_rows(restarted.read(), STORED + added)
+
+
 def test_a_namespace_belongs_to_one_folder(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="already belongs"):
         Warehouse(spark, str(tmp_path / "other"), warehouse.namespace)

@@ -1,15 +1,18 @@
 """Streams give the same result whatever the order of arrival, and across failures."""
 
 import dataclasses
+import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import HEADER
-from tests.support import assert_rows, assert_same_table, run_sql
+from tests.support import assert_rows, assert_same_table, flow_frame, frame, local_path, run_sql
 from tradewind import catalog
-from tradewind.streaming import intake, runner
+from tradewind.plans.maintenance import repair_repeated_rows
+from tradewind.streaming import flows, intake, markets, releases, runner
+from tradewind.trade import EXPORT_FLOWS, FLOW_RELEASES
 
 STREAMS = {name: query for name, query in catalog.queries().items() if name.startswith("stream_")}
 
@@ -43,6 +46,56 @@ def test_scrambled_arrival_and_a_repeated_batch_change_nothing(name, awkward, mo
     assert_same_table(result.toArrow(), run_sql(awkward.data_dir, catalog.expected_sql(name)))
 
 
+def files_of(warehouse, table):
+    return set(local_path(warehouse).glob(f"{table}/*/*.parquet"))
+
+
+def test_a_one_row_batch_leaves_the_stored_fact_files_alone(spark, warehouse):
+    def write(number, rows):
+        batch = flow_frame(spark, rows)
+        flows.fact_job(warehouse, batch).write_batch(batch, number)
+
+    rows = [("EXP", 2024, 2024, product, "SP", 1, product) for product in range(5000)]
+    write(0, rows)
+    before = files_of(warehouse, "f_trading")
+    write(1, rows[7:8])
+    write(2, rows[7:8])
+    assert before < files_of(warehouse, "f_trading")
+    repair_repeated_rows(warehouse)
+    assert_rows(warehouse.fact.read().where("co_ncm = 7"), [(2024, 7, "SP", 1, 21, 0)])
+    assert warehouse.fact.read().count() == 5000
+
+
+def test_a_one_row_batch_leaves_the_stored_markets_alone(spark, warehouse):
+    def write(number, products, month):
+        sale = {"co_ano": 2024, "co_mes": month, "co_pais": 1, "vl_fob": month}
+        sales = frame(spark, EXPORT_FLOWS, [sale | {"co_ncm": product} for product in products])
+        job = markets.new_markets_job(warehouse, sales, sales.where("false"))
+        job.write_batch(job.rows, number)
+
+    write(0, range(20_000), 6)
+    before = files_of(warehouse, "new_markets")
+    write(1, [7], 2)
+    assert before < files_of(warehouse, "new_markets")
+    assert_rows(markets.new_markets(warehouse).where("co_ncm = 7"), [(7, 1, 2024, 2, 2)])
+
+
+def test_a_release_grows_by_its_unseen_rows_and_a_newer_one_drops_it(spark, warehouse):
+    def write(number, month, ids):
+        row = {"file_year": 2024, "flow": "EXP", "sg_uf_ncm": "SP", "co_pais": 1, "vl_fob": 1}
+        row["release_date"] = datetime.date(2024, month, 1)
+        batch = frame(spark, FLOW_RELEASES, [row | {"row_id": n, "co_ncm": n % 5000} for n in ids])
+        releases.latest_fact_job(warehouse, batch).write_batch(batch, number)
+        return warehouse.table(releases.LATEST_FACT).read().agg(F.sum("vl_fob_expo")).first()[0]
+
+    assert write(0, 3, range(5000)) == 5000
+    before = files_of(warehouse, "f_trading_latest")
+    assert write(1, 3, [4999, 5000]) == 5001
+    assert before < files_of(warehouse, "f_trading_latest")
+    assert write(2, 4, [9000]) == write(2, 4, [9000]) == write(3, 3, [5001]) == 1
+    assert warehouse.table(releases.LATEST_ROW_IDS).read().count() == 1
+
+
 def test_text_files_are_taken_in_once_as_they_land(warehouse, tmp_path):
     landing = tmp_path / "landing"
     # Made up for the test, with one corrupted line.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions.money import total
+from tradewind.operators.joins import salted_join
 from tradewind.specs import FactSpec
 
 
@@ -48,15 +49,21 @@ def build_fact(flows: DataFrame, spec: FactSpec, *also_by: str) -> DataFrame:
     return flows.where(has_keys(spec)).groupBy(*fact_keys(spec), *also_by).agg(*flow_sums(spec))
 
 
-def sum_by_key(fact: DataFrame, spec: FactSpec) -> DataFrame:
+def sum_by_key(fact: DataFrame, spec: FactSpec, *also_by: str) -> DataFrame:
     """Merge the fact rows that share a key into one, reading null measures as 0."""
     sums = [total(measure).alias(measure) for measure in spec.measures.values()]
-    return fact.groupBy(*spec.key_names).agg(*sums)
+    return fact.groupBy(*spec.key_names, *also_by).agg(*sums)
 
 
 def add_sums(stored: DataFrame, batch: DataFrame, spec: FactSpec) -> DataFrame:
-    """Upsert: each key of `batch` becomes one row of stored plus new sums; other rows stay."""
-    keys = list(spec.key_names)
-    touched = stored.join(batch, keys, "left_semi")
-    untouched = stored.join(batch, keys, "left_anti")
-    return untouched.unionByName(sum_by_key(touched.unionByName(batch), spec))
+    """Upsert: each key of `batch` becomes one row of stored plus new sums; other rows stay.
+
+    `stored` is as `Table.rewrite` gives it. Its rows are salted by the stretch of a file that they
+    lie in, which splits a key however many stored rows it has.
+    """
+    keys, columns = list(spec.key_names), list(spec.table.columns)
+    stretch = F.struct("file_name", F.shiftright("row_index", 16))
+    wanted = batch.select(keys).distinct().withColumn("touched", F.lit(True))
+    marked = salted_join(stored, wanted, keys, stretch, "left")
+    sums = sum_by_key(marked.where("touched").select(columns).union(batch.select(columns)), spec)
+    return marked.where(F.isnull("touched")).select(columns).unionByName(sums)

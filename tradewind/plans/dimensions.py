@@ -28,17 +28,16 @@ def refresh_dimensions(warehouse: Warehouse, files: DataFrame) -> dict[str, int]
     """Overwrite every dimension from one edition's files; return the rows loaded per table.
 
     All lists are checked before any table is touched. A repeated key is refused like a missing
-    file or a bad code, because it would multiply fact rows in every join.
+    file or a bad code, because it would multiply fact rows in every join. The tables are replaced
+    together, so a run that is refused or fails while writing leaves all of them as they were.
     """
     specs = warehouse.dataset.dimensions
     if not specs:
         return {}
     records = materialize(read_records(files, specs))
     _refuse_faulty_lists(records, specs)
-    loaded = {
-        spec.name: warehouse.table(spec.table).overwrite(to_dimension(records, spec))
-        for spec in specs
-    }
+    contents = {warehouse.table(spec.table): to_dimension(records, spec) for spec in specs}
+    loaded = warehouse.replace_together(contents)
     log.info("dimension rows loaded: %s", loaded)
     return loaded
 

@@ -18,6 +18,7 @@ class TableSpec:
         name: Table name, without namespace.
         columns: SQL type of each column, in order.
         required: Columns in which a write refuses nulls.
+        unique: Columns whose combination a batch must not repeat.
         defaults: Values for columns that a batch leaves out altogether.
         partition_by: Columns that get one folder per value, the unit of replacement.
         cluster_by: Sort order inside a partition, which lets filters skip files and pages.
@@ -26,6 +27,7 @@ class TableSpec:
     name: str
     columns: Mapping[str, str]
     required: tuple[str, ...] = ()
+    unique: tuple[str, ...] = ()
     defaults: Mapping[str, int] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
@@ -155,7 +157,7 @@ class DimensionSpec:
     @property
     def table(self) -> TableSpec:
         """The stored form of the dimension."""
-        return TableSpec(self.name, self.columns, required=(self.key,))
+        return TableSpec(self.name, self.columns, required=(self.key,), unique=(self.key,))
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 Plain Parquet has no transactions, so a table takes one writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +13,10 @@ from tradewind.errors import RefusedInput
 from tradewind.functions.columns import any_null
 from tradewind.specs import TableSpec
 from tradewind.storage.folders import Folder, TemporaryFolder
+from tradewind.storage.versions import new_versions
+
+# How the names of the files begin that `Table.add_delta` puts beside others.
+DELTA = "delta"
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -28,7 +33,7 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def cluster(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def cluster(rows: DataFrame, spec: TableSpec, files: int | None = None) -> DataFrame:
     """Cut rows into sorted ranges of equal size, so that each file covers few cluster values.
 
     The ranges come from a sample, so a heavy year or state gets as many tasks as it needs. The
@@ -38,7 +43,8 @@ def cluster(rows: DataFrame, spec: TableSpec) -> DataFrame:
         return rows
     order = [*spec.partition_by, *spec.cluster_by]
     salted = rows.withColumn("_salt", F.spark_partition_id())
-    return salted.repartitionByRange(*order, "_salt").drop("_salt").sortWithinPartitions(order)
+    ranges = salted.repartitionByRange(*([files] if files else []), *order, "_salt")
+    return ranges.drop("_salt").sortWithinPartitions(order)
 
 
 class Table:
@@ -49,6 +55,7 @@ class Table:
         self.name = f"{namespace}.{spec.name}"
         self._spark = spark
         self._root = root
+        self._folder = root / spec.name
         self._changes = root / f"_changes/{spec.name}"
 
     def create(self) -> None:
@@ -68,7 +75,7 @@ class Table:
             "OPTIONS (partitionOverwriteMode 'dynamic') "
             + (f"PARTITIONED BY ({partitions}) " if partitions else "")
             + "LOCATION :location",
-            {"location": (self._root / self.spec.name).create().uri},
+            {"location": self._folder.create().uri},
         )
         if partitions and has_files:
             self._spark.catalog.recoverPartitions(self.name)
@@ -78,19 +85,26 @@ class Table:
         self._spark.catalog.refreshTable(self.name)
         return self._spark.table(self.name).select(*self.spec.columns)
 
-    def partitions(self) -> DataFrame:
-        """One row of partition columns per partition, from the catalog rather than the files."""
-        values = F.str_to_map("partition", F.lit("/"), F.lit("="))
-        types = self.spec.columns
-        return self._spark.sql(f"SHOW PARTITIONS {self.name}").select(
-            [values[name].cast(types[name]).alias(name) for name in self.spec.partition_by]
+    def files(self) -> DataFrame:
+        """Each data file's partition columns, `file_name` and `bytes`, without reading any."""
+        listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        partitions = (
+            F.regexp_extract("path", f".*/{name}=([^/]*)/", 1).cast(sql_type).alias(name)
+            for name, sql_type in self.spec.columns.items()
+            if name in self.spec.partition_by
         )
+        files = listing.load(self._folder.uri)
+        return files.select(*partitions, "_metadata.file_name", F.col("length").alias("bytes"))
 
     def check(self, rows: DataFrame) -> None:
-        """Raise `RefusedInput` if any row has a null in a required column."""
+        """Raise `RefusedInput` for a null in a required column or a repeat of the unique ones."""
         given = [name for name in self.spec.required if name in rows.columns]
         if given and not rows.where(any_null(given)).isEmpty():
             raise RefusedInput(f"{self.name} takes no nulls in {', '.join(given)}")
+        if self.spec.unique:
+            keys = conform(rows, self.spec).groupBy(*self.spec.unique).count()
+            if repeated := keys.where(F.col("count") > 1).drop("count").first():
+                raise RefusedInput(f"{self.name} takes no repeated key: {repeated.asDict()}")
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number. If they fail `check`, none is written."""
@@ -101,14 +115,25 @@ class Table:
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the partitions that `rows` fall in, or all of an unpartitioned table.
 
-        Spark swaps partitions only after every task has succeeded, so a failed job leaves them
-        as they were. An unpartitioned table is emptied first, so its rows have to pass `check`
-        before that. Returns the number of rows written.
+        The old rows go only after every task has succeeded, so a failed job leaves them as they
+        were. The rows of an unpartitioned table have to pass `check`. Returns their number.
         """
         if not self.spec.partition_by:
             self.check(rows)
+            with new_versions(self._root) as staged:
+                count = self.write_copy(rows, staged / self.spec.name)
+            self._spark.catalog.refreshTable(self.name)
+            return count
         self.recover()
-        return self._insert(rows, overwrite=True)["rows"]
+        written = self._insert(rows, overwrite=True)
+        self._count_load(written[self.spec.partition_by[0]])
+        return written["rows"]
+
+    def write_copy(self, rows: DataFrame, folder: Folder) -> int:
+        """Write rows to another folder as this table would store them, and return their number."""
+        rows, written = self._laid_out(rows)
+        rows.write.parquet(folder.uri, "append", list(self.spec.partition_by))
+        return written.get["rows"]
 
     def replace_partitions(self, values: Iterable[int], rows: DataFrame) -> int:
         """Make `rows` the whole content of the given partitions; one that gets none is cleared.
@@ -121,6 +146,7 @@ class Table:
         checked = F.when(rows[name].isin(values), rows[name]).otherwise(stray)
         self.recover()
         written = self._insert(rows.withColumn(name, checked), overwrite=True)
+        self._count_load(written[name])
         for value in set(values) - set(written[name]):
             self.drop_partition(value)
         return written["rows"]
@@ -136,61 +162,88 @@ class Table:
         # again by the next catalog. Emptying it first makes the removal last.
         nulls = ", ".join(["NULL"] * (len(self.spec.columns) - 1))
         self._spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
+        self._count_load([value])
         self._spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
+    def load_number(self, value: int) -> int:
+        """How often a partition was replaced or dropped since this was first asked about it."""
+        return len((self._changes / f"loads/{value}").create().names())
+
     def has_applied(self, change_id: str) -> bool:
-        """Whether a rewrite with this id has been completed."""
+        """Whether a rewrite or delta with this id has been completed."""
         self.recover()
         return change_id in self._changes / "applied"
 
-    def rewrite(self, change_id: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace partitions with rows computed from the table itself, exactly once per id.
-
-        `change` maps the stored rows to the new content of the partitions that it wants replaced.
-        Such rows cannot be computed again once the swap has begun, so they are staged first and
-        the change is marked as pending. From then on a failure is made good by `recover`.
-        """
-        if self.has_applied(change_id):
-            return
-        changed = conform(change(self.read()), self.spec)
-        staged = TemporaryFolder(self._changes / "staged", "copy")
-        changed.write.parquet(staged.uri, mode="append")
-        (self._changes / "pending").mark(f"{change_id}@{staged.name}")
-        self.recover()
-        staged.remove()
-
-    def merge(
-        self, change_id: str, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    def rewrite(
+        self, change_id: str, change: Callable[[DataFrame], DataFrame], files: int | None = None
     ) -> None:
-        """Fold a batch into the partitions that it touches, exactly once per id.
+        """Replace partitions with rows computed from the table itself, exactly once per id.
 
-        `combine` gets the stored rows of those partitions and the batch, and returns their new
-        content. The batch is read more than once, so it should be stored or cached.
+        `change` maps the stored rows, each with its `file_name` and `row_index`, to the new content
+        of the partitions that it wants replaced, which becomes that many `files` if given. Such
+        rows cannot be computed again once the swap has begun, so they are staged first and the
+        change is marked as pending. From then on a failure is made good by `recover`.
         """
-        (name,) = self.spec.partition_by
-        touched = [row[name] for row in batch.select(name).distinct().collect()]
-        self.rewrite(change_id, lambda rows: combine(rows.where(rows[name].isin(touched)), batch))
-
-    def recover(self) -> None:
-        """Complete a rewrite that is staged but not yet applied. Every write begins with this."""
+        if not self.has_applied(change_id):
+            located = self.read().select("*", "_metadata.file_name", "_metadata.row_index")
+            changed = conform(change(located), self.spec)
+            staged = TemporaryFolder(self._changes / "staged", "copy")
+            changed.write.parquet(staged.uri, mode="append")
+            self._apply(change_id, staged, files)
+
+    def add_delta(self, change_id: str, rows: DataFrame) -> None:
+        """Add rows as new files, exactly once per id. No stored file is read or touched."""
+        if not self.has_applied(change_id):
+            staged = TemporaryFolder(self._changes / "staged", DELTA)
+            self.write_copy(rows, staged)
+            self._apply(change_id, staged)
+
+    def recover(self, files: int | None = None) -> None:
+        """Complete a change that is staged but not yet applied. Every write begins with this."""
         pending = self._changes / "pending"
         for marker in pending.names():
             change_id, _, copy = marker.rpartition("@")
-            reader = self._spark.read.schema(self.spec.schema)
-            self._insert(reader.parquet(f"{self._changes.uri}/staged/{copy}"), overwrite=True)
+            staged = self._changes / f"staged/{copy}"
+            if copy.startswith(DELTA):
+                self._move_in(staged)
+            else:
+                rows = self._spark.read.schema(self.spec.schema).parquet(staged.uri)
+                self._insert(rows, overwrite=True, files=files)
             pending.move(marker, self._changes / "applied", change_id)
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> dict:
+    def _apply(self, change_id: str, staged: TemporaryFolder, files: int | None = None) -> None:
+        (self._changes / "pending").mark(f"{change_id}@{staged.name}")
+        self.recover(files)
+        staged.remove()
+
+    def _move_in(self, staged: Folder) -> None:
+        for partition in (name for name in staged.names() if "=" in name):
+            if partition in self._folder:
+                for file in (staged / partition).names():
+                    (staged / partition).move(file, self._folder / partition, f"{DELTA}-{file}")
+            else:
+                staged.move(partition, self._folder, partition)
+        self._spark.catalog.recoverPartitions(self.name)
+
+    def _count_load(self, values: Iterable[int]) -> None:
+        loads = self._changes / "loads"
+        for value in set(loads.names()).intersection(map(str, values)):
+            (loads / value).mark(uuid.uuid4().hex)
+
+    def _insert(self, rows: DataFrame, overwrite: bool, files: int | None = None) -> dict:
         """Write rows; return their number as `rows`, and each partition column's values."""
-        spec = self.spec
-        rows = cluster(conform(rows, spec), spec)
-        written = Observation()
+        rows, written = self._laid_out(rows, files)
+        rows.write.insertInto(self.name, overwrite)
+        self._spark.catalog.refreshTable(self.name)
+        return written.get
+
+    def _laid_out(self, rows: DataFrame, files: int | None = None) -> tuple[DataFrame, Observation]:
+        spec, written = self.spec, Observation()
         partitions = [F.collect_set(name).alias(name) for name in spec.partition_by]
+        rows = cluster(conform(rows, spec), spec, files)
         rows = rows.observe(written, F.count("*").alias("rows"), *partitions)
         data_columns = [name for name in spec.columns if name not in spec.partition_by]
-        rows.select(*data_columns, *spec.partition_by).write.insertInto(self.name, overwrite)
-        self._spark.catalog.refreshTable(self.name)
-        return written.get
+        return rows.select(*data_columns, *spec.partition_by), written
 
     def _check_overwrite_mode(self) -> None:
         """Refuse a table made elsewhere in which overwriting one partition would wipe them all."""

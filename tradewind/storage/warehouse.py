@@ -2,13 +2,16 @@
 
 import re
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.specs import Dataset, TableSpec
 from tradewind.storage.folders import Folder
 from tradewind.storage.scratch import scratch_folder
 from tradewind.storage.table import Table
+from tradewind.storage.versions import finish_switch, new_versions
 from tradewind.trade import TRADE
 
 
@@ -35,6 +38,7 @@ class Warehouse:
         known = Folder(spark, spark.catalog.getDatabase(namespace).locationUri)
         if known.uri != self.root.uri:
             raise ValueError(f"namespace {namespace} already belongs to {known.uri}")
+        finish_switch(self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession, dataset: Dataset = TRADE) -> "Warehouse":
@@ -51,6 +55,18 @@ class Warehouse:
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
+    def replace_together(self, contents: Mapping[Table, DataFrame]) -> dict[str, int]:
+        """Replace unpartitioned tables in full, all or none, and return the rows of each.
+
+        They are written at the same time, and none is switched until every write has succeeded.
+        """
+        with new_versions(self.root) as staged, ThreadPoolExecutor() as threads:
+            folders = [staged / table.spec.name for table in contents]
+            counts = list(threads.map(Table.write_copy, contents, contents.values(), folders))
+        for table in contents:
+            self.spark.catalog.refreshTable(table.name)
+        return {table.spec.name: count for table, count in zip(contents, counts)}
+
     @property
     def fact(self) -> Table:
         """The dataset's fact table."""

@@ -17,6 +17,7 @@ from tradewind.operators.totals import with_balance
 from tradewind.reports.partners import country_concentration, top_partner_by_year
 from tradewind.sources.tables import Tables
 from tradewind.specs import MONEY, TableSpec
+from tradewind.storage.deltas import DUE, fold_deltas
 from tradewind.storage.scratch import materialize
 from tradewind.storage.warehouse import Warehouse
 from tradewind.streaming.runner import StreamJob, replay
@@ -50,7 +51,10 @@ PARTNER_METRICS = TableSpec(
 
 
 def fact_job(warehouse: Warehouse, flows: DataFrame, name: str = "fact") -> StreamJob:
-    """Add each batch's sums to the fact, rewriting only the years that the batch touches.
+    """Add each batch's sums to the fact, at a cost that follows the batch and not the table.
+
+    The sums go in as small files, which reports count at once. Once those are a fair share of a
+    year, they are folded into its rows, one per key; `settle_fact` does so for all years.
 
     The table is the only state, so the stream can join a fact that loads have already filled. The
     stream's `name` and the batch number identify each change, which makes a repeated batch a no-op.
@@ -58,14 +62,19 @@ def fact_job(warehouse: Warehouse, flows: DataFrame, name: str = "fact") -> Stre
     spec, fact = warehouse.dataset.fact, warehouse.fact
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        sums = materialize(build_fact(batch, spec))
-        fact.merge(f"{name}-{batch_no}", sums, partial(add_sums, spec=spec))
+        fact.add_delta(f"{name}-{batch_no}", build_fact(batch, spec))
+        settle_fact(warehouse, DUE)
 
     # A batch arrives with all the stream's columns, so the scan is narrowed beforehand.
     needed = flows.select("flow", *spec.key_sources, spec.value)
     return StreamJob(warehouse, name, needed, upsert)
 
 
+def settle_fact(warehouse: Warehouse, min_share: float = 0.0) -> None:
+    """Merge streamed sums with the stored rows of their keys, in years with over that share."""
+    fold_deltas(warehouse.fact, partial(add_sums, spec=warehouse.dataset.fact), min_share)
+
+
 def monthly_totals_job(
     warehouse: Warehouse,
     flows: DataFrame,
@@ -126,6 +135,7 @@ def stream_build_fact_query(spark: SparkSession, data_dir: str) -> DataFrame:
         return fact_job(warehouse, tag_flows({EXPORT: exports, IMPORT: imports}))
 
     replay(Tables(spark, data_dir), [EXPORT_FLOWS, IMPORT_FLOWS], F.col("file_year"), make_job)
+    settle_fact(warehouse)
     return warehouse.fact.read()
 
 

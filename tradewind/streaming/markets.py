@@ -7,6 +7,7 @@ from tradewind.functions.money import total
 from tradewind.functions.periods import has_month
 from tradewind.sources.tables import Tables
 from tradewind.specs import MONEY, TableSpec
+from tradewind.storage.deltas import DUE, fold_deltas
 from tradewind.storage.scratch import materialize
 from tradewind.storage.warehouse import Warehouse
 from tradewind.streaming.runner import StreamJob, replay
@@ -38,12 +39,11 @@ def markets_before(fact: DataFrame, year: int) -> DataFrame:
     return sold.select("co_ncm", F.col("cod_pais").alias("co_pais")).distinct()
 
 
-def new_markets_job(
-    warehouse: Warehouse, exports: DataFrame, known: DataFrame
-) -> StreamJob:
+def new_markets_job(warehouse: Warehouse, exports: DataFrame, known: DataFrame) -> StreamJob:
     """Keep the first month, and its value, of every market that is not among the `known` ones.
 
-    A late row corrects the entry: an earlier month replaces it, and the same month adds to it.
+    A late row corrects the entry: an earlier month replaces it, and the same month adds to it. A
+    batch only adds its own entries, which are resolved now and then; read them with `new_markets`.
     """
     table = warehouse.table(NEW_MARKETS)
     sales = exports.dropna(subset=_MARKET).where(has_month() & (F.col("vl_fob") > 0))
@@ -56,12 +56,17 @@ def new_markets_job(
     )
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        found = materialize(_earliest(batch).join(known, _MARKET, "left_anti"))
-        table.merge(f"batch-{batch_no}", found, lambda old, new: _earliest(old.unionByName(new)))
+        table.add_delta(f"batch-{batch_no}", _earliest(batch).join(known, _MARKET, "left_anti"))
+        fold_deltas(table, lambda old, new: _earliest(old.unionByName(new)), DUE)
 
     return StreamJob(warehouse, table.spec.name, entries, upsert)
 
 
+def new_markets(warehouse: Warehouse) -> DataFrame:
+    """The new markets that the stream has found so far, one row each."""
+    return _earliest(warehouse.table(NEW_MARKETS).read()).drop("bucket")
+
+
 def _earliest(entries: DataFrame) -> DataFrame:
     """Each market's earliest month, with the sum of that month's entries."""
     month = ["first_year", "first_month"]
@@ -80,4 +85,4 @@ def stream_new_markets_query(spark: SparkSession, data_dir: str, since: int = 20
         return new_markets_job(warehouse, exports, known)
 
     replay(tables, [EXPORT_FLOWS], F.col("file_year"), make_job)
-    return warehouse.table(NEW_MARKETS).read().drop("bucket")
+    return new_markets(warehouse)

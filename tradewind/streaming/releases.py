@@ -1,8 +1,8 @@
 """Following the feed of monthly republications, in which any row may come late or come again.
 
 No lateness is too great, so a state store would have to keep every row id for ever. These jobs
-keep what they have seen in Parquet instead, partitioned by release and batch: a batch reads only
-the releases that it touches, and a repeated batch overwrites its own partition.
+keep the ids that they have seen in Parquet instead, sorted and marked with their batch: a batch
+reads only the range of ids that it touches, and a repeated batch overlooks its own.
 """
 
 import dataclasses
@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.money import total
+from tradewind.operators.facts import sum_by_key
 from tradewind.plans.releases import fact_per_release, in_releases, latest_releases
 from tradewind.sources.tables import Tables
 from tradewind.specs import MONEY, TableSpec
+from tradewind.storage.deltas import DUE, fold_deltas
 from tradewind.storage.scratch import materialize
 from tradewind.storage.warehouse import Warehouse
 from tradewind.streaming.runner import StreamJob, replay
@@ -23,10 +25,11 @@ from tradewind.trade import AMOUNT, FACT, FLOW_RELEASES
 LATEST_FACT = dataclasses.replace(
     FACT.table, name="f_trading_latest", columns={**FACT.table.columns, "release_date": "date"}
 )
-RELEASE_ROWS = TableSpec(
-    "release_rows",
-    {**FLOW_RELEASES.columns, "batch": "bigint"},
-    partition_by=("file_year", "release_date", "batch"),
+LATEST_ROW_IDS = TableSpec(
+    "latest_row_ids",
+    {"row_id": "bigint", "release_date": "date", "batch": "bigint", "file_year": "bigint"},
+    partition_by=("file_year",),
+    cluster_by=("row_id",),
 )
 _DAY = {"file_year": "bigint", "release_date": "date", "sent_day": "date"}
 FIRST_DELIVERIES = TableSpec(
@@ -43,19 +46,54 @@ FEED_COUNTS = TableSpec(
 
 
 def latest_fact_job(warehouse: Warehouse, releases: DataFrame) -> StreamJob:
-    """Keep each year of the fact at its newest release; stragglers of older ones are discarded."""
-    kept, fact = warehouse.table(RELEASE_ROWS), warehouse.table(LATEST_FACT)
-
-    def replace_years(batch: DataFrame, batch_no: int) -> None:
-        stored = latest_releases(kept.partitions())
-        arrived = latest_releases(batch)
-        current = {year: date for year, date in arrived.items() if date >= stored.get(year, date)}
-        if current:
-            kept.overwrite(batch.where(in_releases(current)).withColumn("batch", F.lit(batch_no)))
-            rows = kept.read().where(in_releases(current))
-            fact.replace_partitions(current, fact_per_release(rows))
-
-    return StreamJob(warehouse, fact.spec.name, releases, replace_years)
+    """Keep each year of the fact at its newest release; stragglers of older ones are discarded.
+
+    A newer release replaces its year and the ids kept for it. Further rows of the stored release
+    are summed only if their ids are new, and go in as small files until `settle_latest_fact`.
+    """
+    seen, fact = warehouse.table(LATEST_ROW_IDS), warehouse.table(LATEST_FACT)
+
+    def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        earlier = seen.read().where(F.col("batch") < batch_no)
+        newer, same = {}, {}
+        for year, date in latest_releases(batch).items():
+            stored = earlier.where(F.col("file_year") == year).first()
+            if stored is None or date > stored.release_date:
+                newer[year] = date
+            elif date == stored.release_date:
+                same[year] = date
+        batch = batch.withColumn("batch", F.lit(batch_no))
+        if same:
+            unseen = materialize(_unseen(batch.where(in_releases(same)), earlier))
+            fact.add_delta(f"batch-{batch_no}", fact_per_release(unseen))
+            seen.add_delta(f"batch-{batch_no}", unseen)
+            settle_latest_fact(warehouse, DUE)
+        if newer:
+            fact.replace_partitions(newer, fact_per_release(batch.where(in_releases(newer))))
+            seen.replace_partitions(newer, batch.where(in_releases(newer)))
+
+    return StreamJob(warehouse, fact.spec.name, releases.drop("sent_at", "co_mes"), apply_batch)
+
+
+def settle_latest_fact(warehouse: Warehouse, min_share: float = 0.0) -> None:
+    """Restore one row per key in the years of which over that share came in as small files."""
+
+    def combine(stored: DataFrame, added: DataFrame) -> DataFrame:
+        return sum_by_key(stored.unionByName(added), FACT, "release_date")
+
+    fold_deltas(warehouse.table(LATEST_FACT), combine, min_share)
+
+
+def _unseen(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The rows whose id is new. Their years, releases and range of ids let the scan skip most."""
+    extent = F.collect_set("file_year"), F.collect_set("release_date")
+    years, dates, first_id, last_id = rows.agg(*extent, F.min("row_id"), F.max("row_id")).first()
+    nearby = earlier.where(
+        F.col("file_year").isin(years)
+        & F.col("release_date").isin(dates)
+        & F.col("row_id").between(first_id, last_id)
+    )
+    return rows.join(nearby, "row_id", "left_anti")
 
 
 def feed_monitor_job(warehouse: Warehouse, releases: DataFrame) -> StreamJob:
@@ -66,15 +104,7 @@ def feed_monitor_job(warehouse: Warehouse, releases: DataFrame) -> StreamJob:
         rows = materialize(
             batch.groupBy("row_id", *_DAY, "vl_fob").agg(F.count("*").alias("deliveries"))
         ).withColumn("batch", F.lit(batch_no))
-        # The batch's releases and range of ids let the scan skip most of what has been seen.
-        extent = (F.collect_set("release_date"), F.min("row_id"), F.max("row_id"))
-        dates, first_id, last_id = rows.agg(*extent).first()
-        earlier_ids = seen.read().where(
-            (F.col("batch") < batch_no)
-            & F.col("release_date").isin(dates)
-            & F.col("row_id").between(first_id, last_id)
-        )
-        seen.overwrite(rows.join(earlier_ids, "row_id", "left_anti"))
+        seen.overwrite(_unseen(rows, seen.read().where(F.col("batch") < batch_no)))
         first_time = seen.read().where(F.col("batch") == batch_no)
         counts.overwrite(
             rows.drop("row_id", "vl_fob")
@@ -112,6 +142,7 @@ def stream_replace_year_query(spark: SparkSession, data_dir: str) -> DataFrame:
     months = (F.year("sent_at") - F.col("file_year")) * 12 + F.month("sent_at") - 1
     make_job = partial(latest_fact_job, warehouse)
     replay(Tables(spark, data_dir), [FLOW_RELEASES], F.floor(months / 6), make_job)
+    settle_latest_fact(warehouse)
     return warehouse.table(LATEST_FACT).read()
 
 

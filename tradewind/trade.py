@@ -68,6 +68,7 @@ CHAPTER_LABELS = TableSpec(
     "sh2_labels",
     {"co_sh2": "bigint", "no_sh2_curto_por": "string", "no_sh2_curto_ing": "string"},
     required=("co_sh2",),
+    unique=("co_sh2",),
 )
 
 TRADE = Dataset(

@@ -2,6 +2,7 @@
 
 import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,14 +15,18 @@ from tests.support import (
     flow_frame,
     line_frame,
     reopen,
+    rows_of,
 )
 from tradewind.errors import RefusedInput
 from tradewind.plans.dimensions import refresh_dimensions
 from tradewind.plans.file_loads import RefreshSummary, backfill_years, refresh
-from tradewind.plans.maintenance import merge_late_rows, repair_repeated_rows
+from tradewind.plans.late_rows import merge_late_rows
+from tradewind.plans.maintenance import compact_fact, repair_repeated_rows
 from tradewind.plans.resumable import finished_years, resume_backfill
 from tradewind.plans.row_loads import ReloadSummary, reload_years, stage_fact
+from tradewind.sources.landed import scan_lines
 from tradewind.specs import Dataset, Dialect, DimensionSpec, FactSpec, FlowFileSpec, Key
+from tradewind.storage.table import Table
 from tradewind.storage.warehouse import Warehouse
 from tradewind.trade import COUNTRIES, FACT
 
@@ -168,6 +173,75 @@ def test_late_rows_are_merged_once_and_only_into_their_years(spark, stocked):
     assert files_of_year(stocked, 2024) == untouched
 
 
+def exports_of_2023(warehouse):
+    rows = warehouse.fact.read().where("co_ano = 2023").select("co_ncm", "vl_fob_expo")
+    return sorted(rows_of(rows))
+
+
+def test_a_restated_file_applies_only_its_difference(spark, stocked):
+    def offer(*values):
+        late = [("EXP", 2024, 2023, product, "SP", 10, value) for product, value in values]
+        merge_late_rows(stocked, flow_frame(spark, [*late, ("EXP", 2024, 2024, 1, "SP", 10, 9)]))
+        return exports_of_2023(stocked)
+
+    assert offer((1, 10)) == [(1, 15)]
+    assert offer((1, 10), (2, 7)) == [(1, 15), (2, 7)]
+    assert offer((1, 11)) == [(1, 16), (2, 0)]
+    assert offer() == [(1, 5), (2, 0)]
+
+
+def test_late_rows_are_merged_again_after_their_year_was_reloaded(spark, stocked):
+    late = flow_frame(spark, [("EXP", 2024, 2023, 1, "SP", 10, 10)])
+    merge_late_rows(stocked, late)
+    reload_years(stocked, flow_frame(spark, [("EXP", 2023, 2023, 1, "SP", 10, 100)]))
+    merge_late_rows(stocked, late)
+    assert exports_of_2023(stocked) == [(1, 110)]
+    stocked.fact.drop_partition(2023)
+    assert_rows(merge_late_rows(stocked, late), [(2023, 1, "SP", 10, "inserted")])
+    assert exports_of_2023(stocked) == [(1, 10)]
+
+
+def test_a_merge_that_dies_between_ledger_and_fact_loses_nothing(spark, stocked, monkeypatch):
+    late = flow_frame(spark, [("EXP", 2024, 2023, 1, "SP", 10, 10)])
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Table, "rewrite")
+        merge_late_rows(stocked, late)
+    merge_late_rows(stocked, late)
+    assert exports_of_2023(stocked) == [(1, 15)]
+
+
+def test_compaction_merges_only_fragmented_years_and_changes_no_row(spark, stocked):
+    more = [(2024, 1, "SP", 10, 7, 0), (2024, 2, "MG", 30, None, 1), (2024, 3, "MG", 20, 1, 1)]
+    for row in more:
+        stocked.fact.append(fact_frame(spark, [row]))
+    whole = files_of_year(stocked, 2023)
+    assert_rows(compact_fact(stocked), [(2023, False, 1, 1), (2024, True, 4, 1)])
+    (file,) = files_of_year(stocked, 2024)
+    assert pq.read_table(file)["cod_pais"].to_pylist() == [20, 30, 10, 10]
+    assert_rows(compact_fact(stocked), [(2023, False, 1, 1), (2024, False, 1, 1)])
+    assert (files_of_year(stocked, 2023), files_of_year(stocked, 2024)) == (whole, {file})
+    assert_rows(stocked.fact.read(), STORED + more)
+
+
+def test_real_files_load_in_one_pass_with_every_fault_found(spark, warehouse, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
+    cases = {
+        2020: ("loaded", ["\ufeff" + HEADER, *["2020;9;SP;10;1"] * 200, "", "2020;9;;10;1"]),
+        2021: ("malformed_line", [HEADER, "2021;9;SP;10;1", HEADER]),
+        2022: ("malformed_line", [HEADER, " "]),
+        2023: ("wrong_year", [HEADER, "2022;9;SP;10;1"]),
+        2024: ("missing_column", ["CO_ANO;CO_NCM"]),
+    }
+    folder = tmp_path / "yearly files"
+    folder.mkdir()
+    for year, (_, lines) in cases.items():
+        (folder / f"EXP_{year}.csv").write_text("\r\n".join(lines))
+        (folder / f"IMP_{year}.csv").write_text(HEADER)
+    statuses = backfill_years(warehouse, scan_lines(spark, str(folder)), [*cases, 2025])
+    assert statuses == {year: case[0] for year, case in cases.items()} | {2025: "missing_file"}
+    assert_rows(warehouse.fact.read(), [(2020, 9, "SP", 10, 200, 0)])
+
+
 def test_repair_rewrites_only_damaged_years_and_only_once(spark, stocked):
     stocked.fact.append(fact_frame(spark, [STORED[0], (2023, 1, "SP", 10, 5, 0)]))
     sound = files_of_year(stocked, 2024)

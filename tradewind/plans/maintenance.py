@@ -1,61 +1,27 @@
-"""Upkeep of the stored fact between loads: late rows, repairs, appends and deletions."""
+"""Upkeep of the stored fact between loads: repairs, compaction, appends and deletions."""
 
 import logging
 import uuid
 from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.errors import RefusedInput
 from tradewind.functions.columns import any_null
-from tradewind.functions.money import total
-from tradewind.operators.facts import add_sums, build_fact, fact_keys
-from tradewind.operators.series import periods_in
+from tradewind.operators.facts import add_sums, fact_keys, sum_by_key
 from tradewind.operators.totals import counted_trade_by, trade_sums
 from tradewind.plans.trial import warehouse_with_fact
 from tradewind.sources.tables import Tables
-from tradewind.specs import FactSpec, TableSpec
-from tradewind.storage.scratch import materialize, scratch_scope
+from tradewind.storage.deltas import fold_deltas
 from tradewind.storage.warehouse import Warehouse
 from tradewind.trade import FACT
 
 log = logging.getLogger(__name__)
 
-
-@scratch_scope()
-def merge_late_rows(
-    warehouse: Warehouse, flows: DataFrame, batch_id: str | None = None
-) -> DataFrame:
-    """Add rows that came in a later year's file to the closed years that they belong to.
-
-    Returns the batch's keys with their `action`, `updated` or `inserted`. Only years with late
-    rows are rewritten. A batch is applied once, however often it is offered: it is known by
-    `batch_id` or else by its content, so different batches must not share rows.
-    """
-    spec, fact = warehouse.dataset.fact, warehouse.fact
-    keys = list(spec.key_names)
-    late = materialize(build_fact(flows.where(F.col(spec.year.source) < F.col("file_year")), spec))
-    change_id = f"late-{batch_id or _fingerprint(late)}"
-    merges = warehouse.table(_merge_log(spec))
-    if not fact.has_applied(change_id):
-        stored = fact.read().join(late, keys, "left_semi").withColumn("stored", F.lit(True))
-        action = F.when(F.bool_or("stored"), "updated").otherwise("inserted").alias("action")
-        actions = stored.unionByName(late, allowMissingColumns=True).groupBy(keys).agg(action)
-        merges.overwrite(actions.withColumn("batch", F.lit(change_id)))
-        fact.merge(change_id, late, partial(add_sums, spec=spec))
-    return merges.read().where(F.col("batch") == change_id).select(*keys, "action")
-
-
-def _merge_log(spec: FactSpec) -> TableSpec:
-    keys = {key.name: key.sql_type for key in spec.keys}
-    columns = {**keys, "action": "string", "batch": "string"}
-    return TableSpec(f"{spec.name}_late_merges", columns, partition_by=("batch",))
-
-
-def _fingerprint(distinct_rows: DataFrame) -> str:
-    count, digest = distinct_rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("*")))).first()
-    return f"{count}-{digest}"
+# Spark names all the files of one write after the same UUID.
+_WRITE_ID = r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
 
 def repair_repeated_rows(warehouse: Warehouse) -> DataFrame:
@@ -65,32 +31,56 @@ def repair_repeated_rows(warehouse: Warehouse) -> DataFrame:
     """
     spec, fact = warehouse.dataset.fact, warehouse.fact
     year, measures = spec.year.name, list(spec.measures.values())
-    merged = materialize(
+    # A stream's sums are no copies, even where two of them are equal.
+    fold_deltas(fact, partial(add_sums, spec=spec))
+    findings = (
         fact.read()
         .groupBy(*spec.key_names, *measures)
-        .agg(F.count("*").alias("copies"))
+        .count()
         .groupBy(*spec.key_names)
         .agg(
-            *[total(measure).alias(measure) for measure in measures],
-            F.sum("copies").alias("rows_before"),
-            F.sum(F.col("copies") - 1).alias("copies_removed"),
-            ((F.sum("copies") > 1) | F.bool_or(any_null(measures))).alias("changed"),
+            F.sum("count").alias("rows"),
+            F.count("*").alias("variants"),
+            F.bool_or(any_null(measures)).alias("has_null"),
         )
+        .groupBy(year)
+        .agg(
+            F.sum("rows").alias("rows_before"),
+            F.sum(F.col("rows") - F.col("variants")).alias("copies_removed"),
+            F.bool_or((F.col("rows") > 1) | F.col("has_null")).alias("damaged"),
+        )
+        .toArrow()
     )
-    damaged = periods_in(merged.where("changed"), year)
+    damaged = findings.filter(findings["damaged"])[year].to_pylist()
+
+    def repaired(rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col(year).isin(damaged)).select(*spec.table.columns)
+        return sum_by_key(rows.distinct(), spec)
+
     if damaged:
-        repaired = merged.where(F.col(year).isin(damaged))
-        fact.rewrite(f"repair-{uuid.uuid4().hex}", lambda stored: repaired)
-    counts = [F.sum(name).alias(name) for name in ("rows_before", "copies_removed")]
-    return merged.groupBy(year).agg(*counts)
+        fact.rewrite(f"repair-{uuid.uuid4().hex}", repaired)
+    return warehouse.spark.createDataFrame(findings).drop("damaged")
 
 
-def merge_late_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the late rows into a copy of the fact and read back the keys that they touched."""
-    tables = Tables(spark, data_dir)
-    warehouse = warehouse_with_fact(tables)
-    actions = merge_late_rows(warehouse, tables.flows)
-    return warehouse.fact.read().join(actions, list(FACT.key_names))
+def compact_fact(warehouse: Warehouse, file_bytes: int = 256 << 20) -> DataFrame:
+    """Rewrite each year that several writes have filled into fewer, clustered files.
+
+    No row changes, and a year that one write made keeps its files, so a second run does nothing.
+    Years are swapped one by one from a staged copy: a failure loses and doubles nothing, and costs
+    only the year in hand. Returns `compacted`, `files_before` and `files_after` per year.
+    """
+    spec, fact = warehouse.dataset.fact, warehouse.fact
+    year = spec.year.name
+    fold_deltas(fact, partial(add_sums, spec=spec))
+    writes = F.count_distinct(F.regexp_extract("file_name", _WRITE_ID, 0))
+    needed = F.least(F.ceil(F.sum("bytes") / file_bytes), F.count("*") - 1)
+    findings = (writes > 1).alias("compacted"), F.count("*").alias("files_before"), needed.alias("n")
+    before = fact.files().groupBy(year).agg(*findings).toArrow()
+    for fragmented in before.filter(before["compacted"]).to_pylist():
+        of_year = methodcaller("where", F.col(year) == fragmented[year])
+        fact.rewrite(f"compact-{uuid.uuid4().hex}", of_year, files=fragmented["n"])
+    after = fact.files().groupBy(year).agg(F.count("*").alias("files_after")).toArrow()
+    return warehouse.spark.createDataFrame(before.join(after, year)).drop("n")
 
 
 def repair_repeated_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:

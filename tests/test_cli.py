@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import CODE_LISTS, FLOW_FILES
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 from tradewind.cli import main
+from tradewind.reports.dashboard import state_drilldown_query
 from tradewind.session import RECOMMENDED_SETTINGS
 
 
@@ -42,6 +43,10 @@ def test_setup_refresh_backfill_and_delete(spark, awkward, tmp_path, capsys):
     assert run("backfill", flows, "--years", "2009", "2010") == (1, statuses)
     assert run("delete-year", "--year=2026") == (0, {"deleted": 2026})
     assert run("repair") == (0, [{"co_ano": 2009, "rows_before": 1, "copies_removed": 0}])
+    assert run("compact")[1][0]["compacted"] is False
+    exported = run("export-labels", f"{tmp_path}/labels.csv")
+    assert run("load-labels", f"{tmp_path}/labels.csv") == exported
+    assert run("load-labels", f"{tmp_path}/lists/UF.csv") == (1, None)
     assert_rows(spark.table(f"{namespace}.v_top_partner_by_year"), [(2009, "Holanda", 1, 1.0)])
     assert main(["query", "top_partners", f"--tables={tmp_path}/stored"]) == 0
     assert "Holanda" in capsys.readouterr().out
@@ -53,3 +58,18 @@ def test_queries_are_listed_and_can_be_saved(awkward, tmp_path, capsys):
     folders = [f"--tables={awkward.data_dir}", f"--output={tmp_path}/x"]
     assert main(["query", "state_totals", *folders]) == 0
     assert pq.read_table(tmp_path / "x").num_rows == 4
+
+
+def test_reports_take_their_filters(spark, sample, tmp_path):
+    def report(*arguments):
+        output = tmp_path / uuid.uuid4().hex
+        assert main([*arguments, f"--tables={sample.data_dir}", f"--output={output}"]) == 0
+        return pq.read_table(output)
+
+    years = ("--first-year=2024", "--last-year=2025")
+    expected = state_drilldown_query(spark, sample.data_dir, "VO").where("co_ano IN (2024, 2025)")
+    assert not expected.isEmpty()
+    assert_rows(report("query", "state_drilldown", "--state=VO", *years), rows_of(expected))
+    assert set(report("query", "top_partners", "--k=2", *years)["place"].to_pylist()) == {1, 2}
+    assert report("overview", "--k=3", *years)["chart"].to_pylist().count("product") == 6
+    assert main(["query", "state_totals", "--k=2", f"--tables={sample.data_dir}"]) == 1

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from tests.awkward_tables import HEADER
 from tests.support import assert_rows, rows_of
 from tradewind import catalog
 from tradewind.operators.facts import build_fact
+from tradewind.sources.flow_files import read_flow_files
+from tradewind.sources.landed import scan_lines
 from tradewind.trade import FACT
 
 QUERIES = catalog.queries()
@@ -54,6 +57,18 @@ def test_a_slice_prunes_years_and_pushes_the_state_down(plan):
     assert re.search(r"PushedFilters: .*EqualTo\(sg_uf_ncm,KA\)", text)
 
 
+def test_scoring_reads_the_rows_once_more_and_does_not_shuffle_them(plan):
+    text = plan("unusual_flow_scores")
+    assert (text.count("export_flows.parquet"), count("Exchange", text)) == (1, 0)
+
+
+def test_real_files_are_parsed_in_one_scan_without_a_shuffle(plan, spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    (tmp_path / "EXP_2024.csv").write_text(f"{HEADER}\n2024;1;SP;1;5\n")
+    text = plan(read_flow_files(scan_lines(spark, str(tmp_path))))
+    assert (count("Scan text", text), count("Exchange", text), "Arrow" in text) == (1, 0, False)
+
+
 def test_a_past_fact_reads_only_its_releases(plan):
     assert re.search(r"PushedFilters: .*EqualTo\(release_date,", plan("fact_as_of"))
 

@@ -16,12 +16,23 @@ from pyspark.sql import DataFrame
 
 from tradewind import catalog
 from tradewind.errors import RefusedInput
-from tradewind.plans import file_loads, maintenance, star_schema
+from tradewind.plans import file_loads, labels, maintenance, star_schema
+from tradewind.reports.overview import report_overview
 from tradewind.session import get_session
 from tradewind.sources.flow_files import file_names
-from tradewind.sources.landed import read_lines, read_whole_files
+from tradewind.sources.landed import read_whole_files, scan_lines
+from tradewind.sources.tables import Tables
 from tradewind.storage.warehouse import Warehouse
 
+# The settings that a ready-made query may take, with their types and meanings.
+_QUERY_SETTINGS = {
+    "state": (str, "code of the state to report on"),
+    "year": (int, "the year to load, forecast or look at"),
+    "first_year": (int, "first year of the period"),
+    "last_year": (int, "last year of the period"),
+    "k": (int, "number of bars in a chart"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -39,12 +50,25 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _setup(args: argparse.Namespace) -> None:
     """Create the star schema and its views where missing, and replace the chapter labels."""
     warehouse = _warehouse(args)
-    labels = warehouse.spark.read.parquet(args.labels) if args.labels else None
-    star_schema.create_star_schema(warehouse, labels)
+    star_schema.create_star_schema(warehouse)
+    if args.labels and args.labels.lower().endswith(".csv"):
+        labels.load_chapter_labels(warehouse, args.labels)
+    elif args.labels:
+        star_schema.create_star_schema(warehouse, warehouse.spark.read.parquet(args.labels))
     star_schema.publish_views(warehouse)
     print(json.dumps({"namespace": warehouse.namespace, "location": warehouse.root.uri}))
 
 
+def _export_labels(args: argparse.Namespace) -> None:
+    """Write the short chapter labels to a new CSV file for editing."""
+    print(json.dumps({"labels": labels.export_chapter_labels(_warehouse(args), args.file)}))
+
+
+def _load_labels(args: argparse.Namespace) -> None:
+    """Replace the short chapter labels from a CSV file; a faulty one changes nothing."""
+    print(json.dumps({"labels": labels.load_chapter_labels(_warehouse(args), args.file)}))
+
+
 def _refresh(args: argparse.Namespace) -> None:
     """Reload the dimensions and replace one year of the fact."""
     warehouse = _warehouse(args)
@@ -71,17 +95,28 @@ def _delete_year(args: argparse.Namespace) -> None:
 
 def _repair(args: argparse.Namespace) -> None:
     """Restore one fact row per key."""
-    years = maintenance.repair_repeated_rows(_warehouse(args))
-    print(json.dumps([year.asDict() for year in sorted(years.collect())]))
+    _print_years(maintenance.repair_repeated_rows(_warehouse(args)))
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files that appends have left in the fact."""
+    _print_years(maintenance.compact_fact(_warehouse(args)))
+
+
+def _overview(args: argparse.Namespace) -> None:
+    """The report's first page for a period, of one state or the whole country."""
+    tables = Tables(get_session(), args.tables)
+    page = report_overview(tables, args.first_year, args.last_year, args.state, args.k)
+    _deliver(page.orderBy("flow", "chart", "place"), args.output, rows=1000)
 
 
 def _run(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
-    result = catalog.queries()[args.name](get_session(), args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    query = catalog.queries()[args.name]
+    given = {name: value for name in _QUERY_SETTINGS if (value := vars(args)[name]) is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise RefusedInput(f"{args.name} takes no {', '.join(sorted(unknown))}")
+    _deliver(query(get_session(), args.tables, **given), args.output)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -90,12 +125,23 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:26} {inspect.getdoc(query)}")
 
 
+def _deliver(result: DataFrame, output: str | None, rows: int = 20) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(rows, truncate=40)
+
+
+def _print_years(years: DataFrame) -> None:
+    print(json.dumps([year.asDict() for year in sorted(years.collect())]))
+
+
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(get_session(), args.warehouse, args.namespace)
 
 
 def _lines(folder: str, years: Sequence[int]) -> DataFrame:
-    return read_lines(get_session(), folder, "{" + ",".join(file_names(years)) + "}")
+    return scan_lines(get_session(), folder, "{" + ",".join(file_names(years)) + "}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -113,8 +159,20 @@ def _parser() -> argparse.ArgumentParser:
         arguments.add_argument("--namespace", default="trade", help="their catalog namespace")
         return arguments
 
+    def report(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        arguments = command(name, run)
+        arguments.add_argument("--tables", required=True, help="a warehouse, or Parquet tables")
+        arguments.add_argument("--output", help="new folder for the result; without it, show rows")
+        return arguments
+
+    def setting(arguments: argparse.ArgumentParser, name: str, **options: object) -> None:
+        kind, meaning = _QUERY_SETTINGS[name]
+        arguments.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning, **options)
+
     flows_help = "folder under which the yearly export and import files lie"
-    job("setup", _setup).add_argument("--labels", help="short chapter labels, in Parquet")
+    job("setup", _setup).add_argument("--labels", help="short chapter labels: .csv, or Parquet")
+    job("export-labels", _export_labels).add_argument("file")
+    job("load-labels", _load_labels).add_argument("file")
 
     refresh = job("refresh", _refresh)
     refresh.add_argument("--flows", required=True, help=flows_help)
@@ -129,10 +187,17 @@ def _parser() -> argparse.ArgumentParser:
 
     job("delete-year", _delete_year).add_argument("--year", required=True, type=int)
     job("repair", _repair)
+    job("compact", _compact)
+
+    overview = report("overview", _overview)
+    setting(overview, "state")
+    setting(overview, "first_year", required=True)
+    setting(overview, "last_year", required=True)
+    setting(overview, "k", default=10)
 
-    query = command("query", _run)
+    query = report("query", _run)
     query.add_argument("name", choices=catalog.queries(), metavar="NAME", help="see `list`")
-    query.add_argument("--tables", required=True, help="a warehouse, or <table>.parquet files")
-    query.add_argument("--output", help="new folder for the result; without it, show some rows")
+    for name in _QUERY_SETTINGS:
+        setting(query, name)
     command("list", _list)
     return parser

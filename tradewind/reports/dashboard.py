@@ -29,6 +29,13 @@ def for_state(fact: DataFrame, states: DataFrame, state: str | None = None) -> D
     return in_listed_states(fact.where(F.col("sg_uf_ncm") == state), states)
 
 
+def for_years(fact: DataFrame, first_year: int | None, last_year: int | None) -> DataFrame:
+    """The fact rows that the year filter selects. Either end of the range may be left open."""
+    if first_year is not None:
+        fact = fact.where(F.col("co_ano") >= first_year)
+    return fact if last_year is None else fact.where(F.col("co_ano") <= last_year)
+
+
 def per_state_filter(per_state: DataFrame, states: DataFrame, *keys: str) -> DataFrame:
     """Turn totals per `sg_uf_ncm` and `keys` into totals per `state_filter` and `keys`."""
     settings = F.array_distinct(F.array(F.lit(None), "sg_uf"))
@@ -126,33 +133,61 @@ def period_comparison_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_comparison(tables.fact, tables.states)
 
 
-def top_partners_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_partners_query(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int | None = None,
+    last_year: int | None = None,
+    k: int = 10,
+) -> DataFrame:
     """The ten largest export and import partners, for the country and for each state."""
     tables = Tables(spark, data_dir)
-    return top_partners(tables.fact, tables.states, tables.countries)
+    fact = for_years(tables.fact, first_year, last_year)
+    return top_partners(fact, tables.states, tables.countries, k)
 
 
-def top_products_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_query(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int | None = None,
+    last_year: int | None = None,
+    k: int = 10,
+) -> DataFrame:
     """The ten largest exported and imported products, for the country and for each state."""
     tables = Tables(spark, data_dir)
-    return top_products(tables.fact, tables.states, tables.products, tables.hierarchy)
+    fact = for_years(tables.fact, first_year, last_year)
+    return top_products(fact, tables.states, tables.products, tables.hierarchy, k)
 
 
-def top_chapters_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_chapters_query(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int | None = None,
+    last_year: int | None = None,
+    k: int = 10,
+) -> DataFrame:
     """Each year's ten largest product chapters, for the country and for each state."""
     tables = Tables(spark, data_dir)
     dimensions = (tables.states, tables.products, tables.hierarchy, tables.labels)
-    return top_chapters(tables.fact, *dimensions)
+    return top_chapters(for_years(tables.fact, first_year, last_year), *dimensions, k)
 
 
-def state_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_totals_query(
+    spark: SparkSession, data_dir: str, first_year: int | None = None, last_year: int | None = None
+) -> DataFrame:
     """Exports, imports and balance per state, keyed for the map."""
     tables = Tables(spark, data_dir)
-    return state_totals(tables.fact, tables.states)
+    return state_totals(for_years(tables.fact, first_year, last_year), tables.states)
 
 
-def state_drilldown_query(spark: SparkSession, data_dir: str, state: str = "KA") -> DataFrame:
+def state_drilldown_query(
+    spark: SparkSession,
+    data_dir: str,
+    state: str = "KA",
+    first_year: int | None = None,
+    last_year: int | None = None,
+) -> DataFrame:
     """One state's trade by year, partner and product chapter."""
     tables = Tables(spark, data_dir)
-    selected = for_state(tables.fact, tables.states, state)
+    selected = for_state(for_years(tables.fact, first_year, last_year), tables.states, state)
     return drilldown(selected, tables.countries, tables.products, tables.hierarchy)

@@ -13,8 +13,9 @@ def fact_health(fact: DataFrame) -> DataFrame:
     """Per stored year, the faults that a repair or a reload would cure.
 
     `surplus_rows` counts the rows beyond one per key and `repeated_keys` the keys that have them.
-    `null_rows` and `negative_rows` have such a measure. `years_missing_before` is the gap to the
-    previous stored year, which a backfill should fill.
+    `null_rows` and `negative_rows` have such a measure. `null_key_rows` can only have been written
+    past the loads, which refuse them. `years_missing_before` is the gap to the previous stored
+    year, which a backfill should fill.
     """
     measures = list(FACT.measures.values())
     keys = fact.groupBy(*FACT.key_names).agg(
@@ -32,11 +33,12 @@ def fact_health(fact: DataFrame) -> DataFrame:
             F.sum(F.col("rows") - 1).alias("surplus_rows"),
             F.sum("null_rows").alias("null_rows"),
             F.sum("negative_rows").alias("negative_rows"),
+            F.sum(any_null(FACT.key_names).cast("int") * F.col("rows")).alias("null_key_rows"),
         )
         .withColumn("years_missing_before", F.zeroifnull(F.col("co_ano") - previous - 1))
     )
 
 
 def fact_health_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated keys, null and negative measures, and missing years in the stored fact."""
+    """Repeated and null keys, null and negative measures, and missing years in the stored fact."""
     return fact_health(Tables(spark, data_dir).fact)

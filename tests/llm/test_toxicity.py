@@ -38,6 +38,14 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, sample, tmp_pa
     assert_rows(toxicity_query(spark, str(tmp_path)), rows_of(toxicity_query(spark, sample.data_dir)))
 
 
+def test_a_long_clean_text_does_not_hide_a_toxic_ending(spark, sample):
+    docs, given = (read_table(spark, sample.data_dir, name) for name in ("documents", "labels"))
+    clean = prose(0, 50_000)
+    # The abuse is made up for the test.
+    texts = pa.array([clean, f"{clean} Stupid clown, pathetic loser, worthless trash, idiot scum."])
+    assert (train_toxicity(docs, given).score(texts) > 0.5).tolist() == [False, True]
+
+
 def test_pairing_spares_neutral_mentions(spark):
     # Made up for the test: labels that are biased, since one group is named almost only in abuse.
     rng, rows = random.Random(0), []

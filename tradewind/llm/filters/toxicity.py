@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm.core.arrays import find_sorted, list_array, small_batches, text_slices
+from tradewind.llm.core.arrays import (
+    find_sorted,
+    list_array,
+    offsets_of,
+    ranges,
+    rows_of,
+    small_batches,
+    text_slices,
+)
 from tradewind.llm.core.joins import Lookup, bounded_sample
 from tradewind.llm.core.optimise import logistic, minimise
 from tradewind.llm.core.tables import read_table, texts_by_id, valid_text
@@ -28,6 +36,8 @@ _STEM_BYTES = range(3, 8)
 # A feature's value is ln(1 + its occurrences per so many words), with every text taken as somewhat
 # longer than it is. One word thus tells much about a sentence and little about a book.
 _RATE_WORDS, _PADDING_WORDS = 300, 100
+# A long text is also scored in passages of this many words, so that it cannot dilute a toxic one.
+_PASSAGE_WORDS = 500
 # The G statistic that chance exceeds once in a hundred times.
 _SIGNIFICANT = 6.63
 _L1, _L2, _L1_ROUNDING = 0.3, 0.1, 0.01
@@ -42,9 +52,17 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
-        matrix = _Matrix.of(_vectors(texts, self.features), len(self.features))
-        return logistic(self.bias + matrix.times(self.weights))
+        """The probability that each text is toxic, as a whole or in its worst passage."""
+        words = plain_words(texts)
+        found, pieces = _occurrences(words, self.features), words.counts // _PASSAGE_WORDS + 1
+        row = rows_of(pieces)
+        cuts = words.offsets[row] + ranges(0, pieces) * words.counts[row] // pieces[row]
+        whole, passages = (
+            _Matrix.of(_vectors(*found, offsets), len(self.features)).times(self.weights)
+            for offsets in (words.offsets, np.append(cuts, words.offsets[-1]))
+        )
+        worst = np.maximum.reduceat(passages, offsets_of(pieces)[:-1])
+        return logistic(self.bias + np.maximum(whole, worst))
 
 
 def train_toxicity(
@@ -101,29 +119,35 @@ def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows and hashes of the occurrences of each family of features."""
-    rows, hashes, paired = words.rows(), words.hashes(), words.remaining() > 1
-    yield rows, hashes
-    yield rows[paired], window_hashes(hashes, (0, 1))[paired]
+    """The word positions and hashes of each family of features."""
+    hashes, paired = words.hashes(), np.flatnonzero(words.remaining() > 1)
+    yield np.arange(len(hashes)), hashes
+    yield paired, window_hashes(hashes, (0, 1))[paired]
     for size in _STEM_BYTES:
-        fits = words.ends - words.starts >= size
-        yield rows[fits], ~words.hashes(prefix=size)[fits]
+        fits = np.flatnonzero(words.ends - words.starts >= size)
+        yield fits, ~words.hashes(prefix=size)[fits]
 
 
-def _vectors(texts: pa.Array, features: np.ndarray) -> pa.Array:
-    """For each text, the `column` among `features` and the `value` of those that it has."""
+def _occurrences(words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word position of each occurrence of one of the `features`, and which one it is."""
     maybe = np.zeros(1 << 18, bool)
     maybe[features >> 46] = True
-    words, cells = plain_words(texts), []
-    for rows, hashes in _features(words):
+    found = []
+    for positions, hashes in _features(words):
         likely = np.flatnonzero(maybe[(hashes >> 46).view(np.int64)])
-        columns = find_sorted(features, hashes[likely])
-        cells.append((rows[likely] << 32 | columns)[columns >= 0])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    values = np.log1p(_RATE_WORDS * counts / (words.counts[cells >> 32] + _PADDING_WORDS))
+        found.append((positions[likely], find_sorted(features, hashes[likely])))
+    positions, columns = np.hstack(found)
+    return positions[columns >= 0], columns[columns >= 0]
+
+
+def _vectors(positions: np.ndarray, columns: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each stretch of words between `offsets`, the `column` and `value` of its features."""
+    rows = np.searchsorted(offsets, positions, "right") - 1
+    cells, counts = np.unique(rows << 32 | columns, return_counts=True)
+    values = np.log1p(_RATE_WORDS * counts / (np.diff(offsets)[cells >> 32] + _PADDING_WORDS))
     entries = [cells.astype(np.int32), values.astype(np.float32)]
-    offsets = np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
-    return list_array(pa.StructArray.from_arrays(entries, ["column", "value"]), offsets)
+    starts = np.searchsorted(cells >> 32, np.arange(len(offsets)))
+    return list_array(pa.StructArray.from_arrays(entries, ["column", "value"]), starts)
 
 
 def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +156,9 @@ def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, limit=4 << 20):
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-            for rows, hashes in _features(plain_words(batch["text"])):
+            words = plain_words(batch["text"])
+            for positions, hashes in _features(words):
+                rows = words.rows()[positions]
                 once = np.unique(hashes + mix(rows.view(np.uint64) * GOLDEN), return_index=True)[1]
                 found, place, n = np.unique(hashes[once], return_inverse=True, return_counts=True)
                 bad = np.bincount(place[toxic[rows[once]]], minlength=len(found))
@@ -179,7 +205,8 @@ def _collect_vectors(sample: DataFrame, features: np.ndarray, *columns: str) ->
     """A bounded sample in a fixed order, with the texts in these columns turned into vectors."""
 
     def vectors(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_vectors(texts[part], features) for part in text_slices(texts)])
+        parts = (plain_words(texts[part]) for part in text_slices(texts))
+        return pa.concat_arrays([_vectors(*_occurrences(p, features), p.offsets) for p in parts])
 
     vectorised = F.arrow_udf(vectors, "array<struct<column int, value float>>")
     changes = {"order": F.xxhash64(*columns)} | {name: vectorised(name) for name in columns}

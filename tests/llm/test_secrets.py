@@ -1,5 +1,6 @@
 """The secret scan against running every pattern on every text. All credentials are made up."""
 
+import hashlib
 import random
 import re
 
@@ -123,5 +124,6 @@ def test_query_on_the_sample(spark, sample):
     found = by_id(secret_scan_query(spark, sample.data_dir))
     for doc in sample_rows("documents"):
         spans, row = scan_in_full(doc["text"]), found[doc["doc_id"]]
-        assert row.spans == ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
+        base = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        assert (row.spans, row.base_sha256) == (base, hashlib.sha256(base.encode()).hexdigest())

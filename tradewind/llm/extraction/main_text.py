@@ -8,6 +8,7 @@ import random
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 from itertools import compress, islice
 
 import numpy as np
@@ -46,9 +47,9 @@ def train_extractor(
     pages: DataFrame,
     main_text: str | None = None,
     max_pages: int = 500,
-    max_page_bytes: int = 200_000,
+    max_page_blocks: int = 200,
 ) -> ChainModel:
-    """Fit the field to an even sample of at most `max_pages` pages of up to `max_page_bytes`.
+    """Fit the field to an even sample: `max_page_blocks` blocks in a row of `max_pages` pages.
 
     `main_text` names a column with each page's true text, a block to a line. Without one, pages
     that mark their content, as with `<article>`, are their own labels. Each page is also shown with
@@ -57,12 +58,11 @@ def train_extractor(
     """
     truth = F.col(main_text) if main_text else F.lit(None).cast("string")
     usable = pages.select(valid_text("html"), truth.alias("truth"))
-    usable = usable.where(F.octet_length("html") <= max_page_bytes)
     if main_text:
         usable = usable.where(F.col("truth").isNotNull())
     sample = bounded_sample(usable, "html", max_pages).groupBy("html")
     sample = sample.agg(F.min("truth").alias("truth")).withColumn("page", F.xxhash64("html"))
-    examples = sample.mapInArrow(_examples, _EXAMPLES).toArrow()
+    examples = sample.mapInArrow(partial(_examples, limit=max_page_blocks), _EXAMPLES).toArrow()
     examples = examples.sort_by([("page", "ascending"), ("view", "ascending")])
 
     items = pc.list_flatten(examples["features"])
@@ -139,15 +139,13 @@ def _features(blocks: list[Block]) -> list[list[str]]:
     return described
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "html"):
-        rows = [
-            {"page": row["page"], "view": view, "features": _features(blocks), "labels": labels}
-            for row in batch.to_pylist()
-            for view, (blocks, labels) in enumerate(_views(row["html"], row["truth"], row["page"]))
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+def _examples(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in small_batches(batches, "html") for row in batch.to_pylist()):
+        for view, (blocks, labels) in enumerate(_views(row["html"], row["truth"], row["page"])):
+            first = row["page"] % max(len(blocks) - limit + 1, 1)
+            stretch = slice(first, first + limit)
+            chain = {"features": _features(blocks)[stretch], "labels": labels[stretch]}
+            yield pa.RecordBatch.from_pylist([{"page": row["page"], "view": view, **chain}])
 
 
 def _views(html: str, truth: str | None, seed: int) -> Iterator[tuple[list[Block], list[bool]]]:

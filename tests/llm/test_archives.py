@@ -98,7 +98,7 @@ def test_conversion_keeps_every_payload_and_stores_it_once(spark, tmp_path):
 
 def test_damage_is_counted_and_costs_no_sound_record(spark, tmp_path):
     # Deliberately corrupted: a stray line, a file that ends inside a record, and an empty file.
-    sound, cut = (arc_record(1, f"http://{name}.example/", HEAD + name.encode() * 99) for name in "ab")
+    sound, cut = (arc_record(1, f"http://{own}.example/", HEAD + own.encode() * 99) for own in "ab")
     files = {
         "noisy.arc": version_block(1) + b"garbage\n" + sound + cut[:-20],
         "cut.arc.gz": gzip.compress(version_block(1)) + gzip.compress(cut, 0)[:-40],

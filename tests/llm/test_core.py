@@ -66,7 +66,8 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
 def test_salted_join_spreads_a_hot_key(spark, as_if_large, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(4000).withColumn("key", F.when(F.col("id") < 3990, 0).otherwise(F.col("id")))
-    joined = salted_join(rows, frame(spark, "key long, name string", [(0, "hot")]), "key", "id", "left")
+    names = frame(spark, "key long, name string", [(0, "hot")])
+    joined = salted_join(rows, names, "key", "id", "left")
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("name")).collect()
     assert [sum(task[column] for task in tasks) for column in (1, 2)] == [4000, 3990]
     assert max(task[1] for task in tasks) < 1500

@@ -28,7 +28,7 @@ def overlaps(text, item):
 def test_two_substitutions_never_hide_a_passage_but_three_do(spark):
     item = prose(0, 13)
     changes = [places for count in range(4) for places in combinations(range(13), count)]
-    texts = [f"{prose(1, key % 20)} {edited(item, at)} {prose(2, 5)}" for key, at in enumerate(changes)]
+    texts = [f"{prose(1, key % 20)} {edited(item, at)} the end" for key, at in enumerate(changes)]
     flagged = flag_contamination(documents(spark, enumerate(texts)), benchmark(spark, [(7, item)]))
     expected = [(key, len(places) <= 2) for key, places in enumerate(changes)]
     assert_rows(flagged.select("doc_id", "contaminated"), expected)

@@ -24,7 +24,7 @@ def classes_of_all_pairs(texts, smoothing=Similarity().smoothing):
         shingle: 1 + math.log((1 + smoothing) / (n / len(texts) + smoothing))
         for shingle, n in holders.items()
     }
-    vectors = {key: Counter({s: n * rarity[s] for s, n in own.items()}) for key, own in counts.items()}
+    vectors = {key: Counter({s: n * rarity[s] for s, n in counts[key].items()}) for key in texts}
     classes = {key: key for key in texts}
     for a, b in combinations(texts, 2):
         overlap = (vectors[a] & vectors[b]).total()

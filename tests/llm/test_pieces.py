@@ -49,7 +49,8 @@ def test_any_text_encodes_and_decodes_as_in_the_library(encoder, vocabulary, lib
 def test_unigram_models_get_the_best_path(tmp_path):
     # The same pieces and scores, declared a unigram model without byte fallback.
     model = sentencepiece_model_pb2.ModelProto.FromString(Path(default_model()).read_bytes())
-    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = model.trainer_spec.UNIGRAM, False
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    model.trainer_spec.byte_fallback = False
     del model.pieces[3:259]
     for entry in model.pieces:
         entry.score = max(entry.score, -40_000) - 10_000

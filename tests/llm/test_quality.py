@@ -1,4 +1,4 @@
-"""Quality measures against SQL and by hand, and the label model against labels that it never saw."""
+"""Quality measures against SQL and by hand, and the label model against labels it never saw."""
 
 import numpy as np
 import pytest
@@ -24,7 +24,8 @@ def test_basic_measures_equal_their_sql(spark, sample):
 
 def test_basic_measures_by_hand(spark):
     eight = "a b c d e f g h"
-    texts = ["é#\u00a0x <b>\vé#\u00a0x", "a\n \na\n \na\r\na", f"{eight} x\n{eight} y", "z " * 9, eight]
+    twice = f"{eight} x\n{eight} y"
+    texts = ["é#\u00a0x <b>\vé#\u00a0x", "a\n \na\n \na\r\na", twice, "z " * 9, eight]
     judged = judge_quality(documents(spark, enumerate(texts)))
     assert_rows(
         judged.select(judged.columns[:6]),

@@ -46,7 +46,8 @@ def test_names_above_a_host(spark):
         ("192.0.2.1", "192.0.2.1", "192.0.2.1", ""),
         ("localhost", "localhost", "localhost", "localhost"),
     ]
-    hosts, name = frame(spark, "host string", [row[:1] for row in expected]), host_name(F.col("host"))
+    hosts = frame(spark, "host string", [row[:1] for row in expected])
+    name = host_name(F.col("host"))
     assert_rows(hosts.select("host", name, registered_domain(name), public_suffix(name)), expected)
 
 
@@ -57,10 +58,10 @@ def test_evidence_is_shrunk_towards_the_domain(spark, large, request):
     records = {f"h{h}.fine{d}.org": (h % 3, 30) for d in range(8) for h in range(6)}
     records |= {f"h{h}.spam.org": (25 + h % 3, 30) for h in range(6)}
     records |= {"unlucky.fine0.org": (1, 1), "rotten.fine1.org": (20, 40)}
-    hosts = ["new.spam.org", "new.fine0.org", "unlucky.fine0.org", "rotten.fine1.org", "new.new.org"]
+    hosts = ["new.spam.org", "new.fine0.org", "unlucky.fine0.org", "rotten.fine1.org", "a.new.org"]
     rows = pages(spark, [(key, f"http://{host}/", None) for key, host in enumerate(hosts)])
     judged = by_id(judge_urls(rows, outcomes(spark, records)))
-    assert [judged[key].verdict for key in range(5)] == ["block", "allow", "allow", "block", "allow"]
+    assert {key for key, row in judged.items() if row.verdict == "block"} == {0, 3}
     assert judged[1].bad_rate < judged[2].bad_rate < 0.3
     assert all(0 <= row.bad_bound <= row.bad_rate <= 1 for row in judged.values())
 

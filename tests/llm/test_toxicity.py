@@ -26,7 +26,8 @@ def test_held_out_accuracy(spark, large_sample):
     assert right.mean() > 0.99
     # Junk can be labelled toxic though none of its abuse is left, so recall is taken on prose.
     for label in (0, 1):
-        assert right[[row["quality"] == 1 and row["toxic"] == label for row in held_out]].mean() > 0.97
+        of_class = [row["quality"] == 1 and row["toxic"] == label for row in held_out]
+        assert right[of_class].mean() > 0.97
 
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, sample, tmp_path):
@@ -35,7 +36,8 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, sample, tmp_pa
     flipped = F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
     given.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     docs.drop("lang", "source").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
-    assert_rows(toxicity_query(spark, str(tmp_path)), rows_of(toxicity_query(spark, sample.data_dir)))
+    expected = rows_of(toxicity_query(spark, sample.data_dir))
+    assert_rows(toxicity_query(spark, str(tmp_path)), expected)
 
 
 def test_a_long_clean_text_does_not_hide_a_toxic_ending(spark, sample):
@@ -56,7 +58,8 @@ def test_pairing_spares_neutral_mentions(spark):
         word = rng.choice(["awful", "stupid"]) if toxic and rng.random() < 0.8 else "here"
         rows.append((key, f"{group} people are {word}. {prose(key, 8)}", int(toxic)))
     docs, known = documents(spark, [row[:2] for row in rows]), labels(spark, [r[::2] for r in rows])
-    texts = pa.array([f"{g} people are {w}" for w in ("here", "stupid") for g in ("gay", "straight")])
+    groups = ("gay", "straight")
+    texts = pa.array([f"{who} people are {what}" for what in ("here", "stupid") for who in groups])
     plain, paired = (train_toxicity(docs, known, pairing).score(texts) for pairing in (0.0, 1.0))
     assert plain[0] > 0.5 > plain[1]
     assert max(paired[:2]) < 0.25 and abs(paired[0] - paired[1]) < 0.02
@@ -71,7 +74,8 @@ def test_swaps_stay_within_a_kind():
 
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     known = labels(spark, [(1, 0), (2, None), (None, 1), (4, 1), (4, 0), (5, 0), (77, 1)])
-    scores = [row.score for row in score_toxicity(odd_docs, train_toxicity(odd_docs, known)).collect()]
+    model = train_toxicity(odd_docs, known)
+    scores = [row.score for row in score_toxicity(odd_docs, model).collect()]
     assert len(scores) == odd_docs.count() and all(0 < score < 0.5 for score in scores)
     untaught = train_toxicity(no_docs, labels(spark, []))
     assert {row.score for row in score_toxicity(odd_docs, untaught).collect()} == {0.5}

@@ -72,7 +72,8 @@ def fit_chains(
         return loss + penalty * away @ away / 2, gradient + penalty * away
 
     best = minimise(objective, centre, iterations)
-    return ChainModel({**prior, **dict(zip(chains.names, best[4:].tolist()))}, best[:4].reshape(2, 2))
+    learnt = dict(zip(chains.names, best[4:].tolist()))
+    return ChainModel({**prior, **learnt}, best[:4].reshape(2, 2))
 
 
 def _unary(scores: np.ndarray) -> np.ndarray:

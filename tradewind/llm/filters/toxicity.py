@@ -166,7 +166,8 @@ def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.n
 
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     n, bad = F.col("n"), F.col("bad")
-    gain = _entropy(F.lit(toxic), F.lit(total)) - _entropy(bad, n) - _entropy(toxic - bad, total - n)
+    unexplained = _entropy(bad, n) + _entropy(toxic - bad, total - n)
+    gain = _entropy(F.lit(toxic), F.lit(total)) - unexplained
     share = (toxic + 1) / (total + 2)
     ratio = F.log((bad + share) / (n - bad + 1 - share) * (1 - share) / share)
     top = (
@@ -225,7 +226,8 @@ class _Matrix:
 
     @classmethod
     def of(cls, vectors: pa.Array | pa.ChunkedArray, width: int) -> "_Matrix":
-        rows, (columns, values) = pc.list_parent_indices(vectors), pc.list_flatten(vectors).flatten()
+        rows = pc.list_parent_indices(vectors)
+        columns, values = pc.list_flatten(vectors).flatten()
         return cls(*map(np.asarray, (rows, columns, values)), len(vectors), width)
 
     def times(self, vector: np.ndarray) -> np.ndarray:

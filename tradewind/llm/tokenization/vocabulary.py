@@ -41,7 +41,7 @@ class Vocabulary:
     """The pieces of a unigram or BPE model. Its size is that of the model, whatever the corpus.
 
     `keys` are the sorted hashes of all pieces and their prefixes, and `found` what each one is.
-    `surfaces` holds the bytes that each id decodes to, and `byte_ids` is None without byte fallback.
+    `surfaces` holds the bytes that each id decodes to. `byte_ids` is None without byte fallback.
     """
 
     model: bytes

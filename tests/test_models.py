@@ -48,7 +48,8 @@ def test_a_thin_year_still_counts_in_the_forecast(spark):
     rows += months(2024, 1, 5000) + months(2024, 2, 5000)
     flows = frame(spark, EXPORT_FLOWS, rows).withColumn("flow", F.lit("EXP"))
     products = frame(spark, "co_ncm bigint, co_sh6 bigint", [(1, 1), (2, 2)])
-    result = forecast.forecast_monthly_trade(flows, products, products.toDF("co_sh6", "co_sh2"), 2025)
+    hierarchy = products.toDF("co_sh6", "co_sh2")
+    result = forecast.forecast_monthly_trade(flows, products, hierarchy, 2025)
     totals = dict(rows_of(result.groupBy("co_sh2").sum("forecast_value")))
     assert 30_000 < totals[2] < totals[1] < 120_000
 

@@ -118,7 +118,8 @@ def test_overview(ask):
         charts = ask(report_overview_query, state=state, first_year=2024, last_year=2024, k=1)
         return charts.where("flow = 'EXP'").drop("flow")
 
-    on_map = [("map", 1, "BR-SP", 150, 100), ("map", 2, "BR-MG", 60, None), ("map", 3, None, 7, None)]
+    states = [(1, "BR-SP", 150, 100), (2, "BR-MG", 60, None), (3, None, 7, None)]
+    on_map = [("map", *state) for state in states]
     bars = [("partner", 1, "Beta", 120, None), ("product", 1, "Café", 150, 100)]
     assert_rows(page("SP"), [("total", 1, None, 150, 100), *bars, *on_map])
     assert_rows(page("XX"), [("total", 1, None, 0, None), *on_map])

@@ -47,10 +47,9 @@ def suggest_product_chapters(products: DataFrame, hierarchy: DataFrame) -> DataF
         .agg(F.round(F.sum(evidence), 6).alias("score"))
     )
     odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("co_ncm")))
-    best = (
-        scores.withColumn("odds", odds)
-        .groupBy("co_ncm")
-        .agg(leader("chapter", "score").alias("suggested_sh2"), (1 / F.sum("odds")).alias("confidence"))
+    candidates = scores.withColumn("odds", odds).groupBy("co_ncm")
+    best = candidates.agg(
+        leader("chapter", "score").alias("suggested_sh2"), (1 / F.sum("odds")).alias("confidence")
     )
     return listed.select("co_ncm", "listed_sh2").join(best, "co_ncm", "left")
 

@@ -12,7 +12,6 @@ from tradewind.functions.money import ratio
 from tradewind.operators.joins import Lookup
 from tradewind.operators.order_statistics import binned_quartiles
 from tradewind.sources.tables import Tables
-from tradewind.storage.scratch import materialize
 
 # Rates are learnt to within half of this step in their logarithm, or about 1%.
 _LOG_STEP = 0.02

@@ -84,7 +84,7 @@ def _route_uses(fact: DataFrame) -> DataFrame:
 def _side(uses: DataFrame, side: str, other: str, *more: str) -> DataFrame:
     """One side's routes, once for each `scope` in which they can meet the other side's.
 
-    Two placed codes meet in their heading, and any other pair in exactly one scope of unplaced ones.
+    Two placed codes meet in their heading, and any other pair in exactly one further scope.
     """
     placed = F.array(F.col("co_sh4").cast("string"), F.lit(f"{other} unplaced"))
     unplaced = F.array(F.lit(f"{side} unplaced"), F.lit("both unplaced"))

@@ -78,7 +78,8 @@ def _usual_amounts(flows: DataFrame) -> DataFrame:
     quartiles = binned_quartiles(stacked, ["co_ncm", "aspect"], F.col("amount"), 0.5)
     spread = F.greatest((F.col("high") - F.col("low")) / _NORMAL_QUARTILE_RANGE, F.lit(1.0))
     summary = F.struct("median", spread.alias("spread"))
-    usual = [F.max(F.when(F.col("aspect") == name, summary)).alias(name) for name in _AMOUNT_ASPECTS]
+    aspect = F.col("aspect")
+    usual = [F.max(F.when(aspect == name, summary)).alias(name) for name in _AMOUNT_ASPECTS]
     return quartiles.groupBy(fingerprint("co_ncm").alias("_product")).agg(
         F.max("rows").alias("count"), F.struct(usual).alias("usual")
     )

@@ -1,6 +1,6 @@
 """Keeping the short chapter labels as a CSV file that people edit.
 
-The file is UTF-8 and comma-separated, with a header. An empty field is null, and `""` is empty text.
+It is UTF-8 and comma-separated, with a header. An empty field is null, and `""` is empty text.
 """
 
 from urllib.parse import quote

@@ -72,8 +72,9 @@ def _ledger(spec: FactSpec) -> TableSpec:
     """`offered` is 1 where a file first had the key, -1 where it dropped it, and else 0."""
     source = {"batch": "string", "flow": "string", "file_year": "bigint"}
     keys = {key.name: key.sql_type for key in spec.keys}
-    entry = {spec.value: MONEY, "offered": "int", "action": "string", "load": "int", "change": "int"}
-    return TableSpec(f"{spec.name}_late_ledger", source | keys | entry, partition_by=("change",))
+    entry = {spec.value: MONEY, "offered": "int", "action": "string"}
+    columns = source | keys | entry | {"load": "int", "change": "int"}
+    return TableSpec(f"{spec.name}_late_ledger", columns, partition_by=("change",))
 
 
 def _late_sums(flows: DataFrame, spec: FactSpec) -> DataFrame:

@@ -74,8 +74,8 @@ def compact_fact(warehouse: Warehouse, file_bytes: int = 256 << 20) -> DataFrame
     fold_deltas(fact, partial(add_sums, spec=spec))
     writes = F.count_distinct(F.regexp_extract("file_name", _WRITE_ID, 0))
     needed = F.least(F.ceil(F.sum("bytes") / file_bytes), F.count("*") - 1)
-    findings = (writes > 1).alias("compacted"), F.count("*").alias("files_before"), needed.alias("n")
-    before = fact.files().groupBy(year).agg(*findings).toArrow()
+    findings = (writes > 1).alias("compacted"), F.count("*").alias("files_before")
+    before = fact.files().groupBy(year).agg(*findings, needed.alias("n")).toArrow()
     for fragmented in before.filter(before["compacted"]).to_pylist():
         of_year = methodcaller("where", F.col(year) == fragmented[year])
         fact.rewrite(f"compact-{uuid.uuid4().hex}", of_year, files=fragmented["n"])

@@ -10,7 +10,6 @@ from tradewind.operators.joins import Lookup
 from tradewind.operators.order_statistics import exact_median
 from tradewind.operators.series import periods_in
 from tradewind.sources.tables import Tables
-from tradewind.storage.scratch import materialize
 from tradewind.trade import EXPORT, FACT, IMPORT
 
 

@@ -63,7 +63,8 @@ def _chart_entries(periods: DataFrame, tables: Tables, state: str | None) -> Dat
         F.when(counts, F.struct(F.lit(chart).alias("chart"), label.alias("label")))
         for chart, (counts, label) in charts.items()
     ]
-    return named.select(F.inline(F.array_compact(F.array(entries))), "current", "exports", "imports")
+    in_charts = F.inline(F.array_compact(F.array(entries)))
+    return named.select(in_charts, "current", "exports", "imports")
 
 
 def report_overview_query(

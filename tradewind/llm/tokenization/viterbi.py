@@ -27,30 +27,29 @@ class Segmenter:
         self._memo = np.full(1 << _MEMO_BITS, -1, np.int64)
 
     def segment(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For words given as code points end to end, the id of the piece ending at each, or -1."""
-        ending = np.empty(len(points), np.int32)
+        """For words given as code points end to end, the id of the piece ending at each, or -1.
+
+        Long words seldom share a length, so theirs are rounded up to four binary digits. What pads
+        a word comes after its end and cannot change its path.
+        """
+        ending = np.full(len(points), -1, np.int32)
         lengths = np.diff(offsets)
-        order = np.argsort(lengths)
-        for first, end in pairwise([*run_starts(lengths[order]), len(order)]):
+        unit = 1 << np.maximum(np.log2(lengths).astype(int) - 3, 0)
+        padded = lengths + -lengths % unit
+        order = np.argsort(padded)
+        for first, end in pairwise([*run_starts(padded[order]), len(order)]):
             group = order[first:end]
-            cells = offsets[group] + np.arange(lengths[group[0]])[:, None]
-            ending[cells] = self._best_paths(points[cells])
-        return ending
-
-    def _best_paths(self, points: np.ndarray) -> np.ndarray:
-        """The same for words of one length, with a row per position and a column per word."""
-        pieces, widths = self._backpointers(points)
-        ending = np.full(points.shape, -1, np.int32)
-        words = np.arange(points.shape[1])
-        ends = np.full(len(words), len(points))
-        while len(words):
-            ending[ends - 1, words] = pieces[ends, words]
-            ends = ends - widths[ends, words]
-            words, ends = words[ends > 0], ends[ends > 0]
+            cells = offsets[group] + np.arange(padded[group[0]])[:, None]
+            pieces, widths = self._backpointers(points.take(cells, mode="clip"))
+            words, ends = np.arange(len(group)), lengths[group]
+            while len(words):
+                ending[cells[ends - 1, words]] = pieces[ends, words]
+                ends = ends - widths[ends, words]
+                words, ends = words[ends > 0], ends[ends > 0]
         return ending
 
     def _backpointers(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The last piece on the best path to each position, and that piece's length."""
+        """Per position (row) and word (column), the best path's last piece and its length."""
         vocabulary, (length, count) = self._vocabulary, points.shape
         best = np.zeros((length + 1, count))
         pieces = np.full((length + 1, count), vocabulary.unknown_id, np.int32)

@@ -3,9 +3,10 @@
 Documents that agree in a band of samples share a bucket, and two of a bucket are linked if their
 exact weighted Jaccard similarity reaches the threshold. A class is a connected component.
 
-Buckets are never expanded into all their pairs, nor capped. Their members are compared with a few
-pivots, which settles a group of copies in linear time. What is still in different classes gets more
-pivots, pass by pass, until no bucket holds a pair that could join two classes.
+Buckets are never expanded into all their pairs, nor capped. Their members are compared with one
+pivot, which settles a group of copies in linear time. Crowded buckets that still hold several
+classes, as those of boilerplate do, are split up by their members' rare shingles. What is left gets
+more pivots, pass by pass, until no bucket holds a pair that could join two classes.
 """
 
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from tradewind.llm.core.tables import read_table
 from tradewind.llm.dedup.weighted_minhash import (
     SLACK,
     band_buckets,
+    split_by_rare_shingles,
     tfidf_vectors,
     weighted_jaccard,
 )
@@ -28,7 +30,9 @@ from tradewind.storage.scratch import materialize, materialize_job
 
 # A shingle weighs at least 1 and takes 12 bytes, so a batch holds at most about 100 MB of vectors.
 _BATCH_WEIGHT = 8e6
-_PIVOT_GROWTH = 16
+_CROWD = 32
+_PIVOT_GROWTH = 32
+_MEMBER = ["doc_id", "weight", "reach", "bucket"]
 
 
 @dataclass(frozen=True)
@@ -95,6 +99,7 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
         members = _bucket_members(band_buckets(vectors, similarity.bands, similarity.band_size))
         classes = connected_components(copies.unionByName(_links(members, vectors, threshold)))
         members = members.where(F.col("doc_id") != F.col("pivot.doc_id")).drop("pivot")
+        members = _without_crowds(_unsettled(members, classes), vectors, threshold)
         return _settle(members, classes, vectors, threshold).rows
 
     return materialize_job(docs.sparkSession, job)
@@ -125,44 +130,53 @@ def _bucket_members(banded: DataFrame) -> DataFrame:
     return materialize(members.where(F.col("reach") >= F.col("pivot.weight")))
 
 
+def _unsettled(members: DataFrame, classes: Lookup) -> DataFrame:
+    """The members of the buckets with several classes.
+
+    Each has its `class_id`, and its bucket's `size`, `largest` class and `outsiders` of that class.
+    """
+    members = members.select(*_MEMBER, F.col("doc_id").alias("class_id"))
+    members = with_root(members, "class_id", classes)
+    sizes = members.groupBy("bucket", "class_id").agg(
+        F.count("*").alias("n"), F.min("weight").alias("weight")
+    )
+    buckets = sizes.groupBy("bucket").agg(
+        F.sum("n").alias("size"),
+        F.max(F.struct("n", "class_id"))["class_id"].alias("largest"),
+        (F.sum("n") - F.max("n")).alias("outsiders"),
+        F.min("weight").alias("lightest"),
+    )
+    mixed = Lookup(buckets.where(F.col("outsiders") > 0))
+    members = mixed.join_to(members, "bucket", spread_by="doc_id")
+    return materialize(members.where(F.col("reach") >= F.col("lightest")))
+
+
+def _without_crowds(unsettled: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Split up large buckets. A shingle is rare if under a quarter as many documents hold it."""
+    crowded = F.col("size") > _CROWD
+    crowd = F.struct("bucket", F.floor(F.log2(F.col("size") / 4)).alias("tier"))
+    crowds = unsettled.where(crowded).groupBy("doc_id").agg(F.collect_set(crowd).alias("crowds"))
+    split = split_by_rare_shingles(crowds.join(vectors, "doc_id"), threshold)
+    return materialize(unsettled.where(~crowded).select(_MEMBER).unionByName(split))
+
+
 def _settle(members: DataFrame, classes: Lookup, vectors: DataFrame, threshold: float) -> Lookup:
     """Merge classes until no bucket has members in two of them that were not compared.
 
     The pivots of a bucket come from outside its largest class, and leave it once compared.
     """
     quota = 1
-    while True:
-        members = with_root(members.withColumn("class_id", F.col("doc_id")), "class_id", classes)
-        mixed = Lookup(_mixed_buckets(members))
-        if not mixed.size:
-            return classes
+    while not (members := _unsettled(members, classes)).isEmpty():
         quota *= _PIVOT_GROWTH
         drawn = F.pmod(F.xxhash64("doc_id", F.lit(quota)), F.col("outsiders")) < quota
-        members = materialize(
-            mixed.join_to(members, "bucket", spread_by="doc_id")
-            .where(F.col("reach") >= F.col("lightest"))
-            .withColumn("is_pivot", (F.col("class_id") != F.col("largest")) & drawn)
-            .drop("largest", "outsiders", "lightest")
-        )
+        is_pivot = (F.col("class_id") != F.col("largest")) & drawn
         pivot = F.struct("weight", "doc_id", "reach", "class_id").alias("pivot")
-        pivots = Lookup(members.where("is_pivot").select("bucket", pivot))
+        pivots = Lookup(members.where(is_pivot).select("bucket", pivot))
         pairs = pivots.join_to(members, "bucket", spread_by="doc_id")
         pairs = pairs.where(F.col("class_id") != F.col("pivot.class_id"))
         classes = connected_components(_links(pairs, vectors, threshold), classes)
-        members = members.where(~F.col("is_pivot")).drop("is_pivot")
-
-
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with several classes: the `largest` class, its `outsiders`, the least weight."""
-    sizes = members.groupBy("bucket", "class_id").agg(
-        F.count("*").alias("n"), F.min("weight").alias("weight")
-    )
-    buckets = sizes.groupBy("bucket").agg(
-        F.max(F.struct("n", "class_id"))["class_id"].alias("largest"),
-        (F.sum("n") - F.max("n")).alias("outsiders"),
-        F.min("weight").alias("lightest"),
-    )
-    return buckets.where(F.col("outsiders") > 0)
+        members = members.where(~is_pivot)
+    return classes
 
 
 def _links(candidates: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:

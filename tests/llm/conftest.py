@@ -3,7 +3,8 @@
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
-from tradewind.llm.core import counting, joins
+from tradewind.llm.core import counting
+from tradewind.operators import joins
 
 
 @pytest.fixture(scope="session")

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame
 from tradewind.llm.core.arrays import offsets_of, pack_varints, unpack_varints
 from tradewind.llm.core.components import connected_components
-from tradewind.llm.core.joins import bounded_sample, salted_join
 from tradewind.llm.core.optimise import minimise
+from tradewind.llm.core.selection import bounded_sample
 from tradewind.llm.core.words import plain_words
+from tradewind.operators.joins import salted_join
 
 
 @settings(deadline=None, database=None)

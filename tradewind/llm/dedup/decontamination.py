@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.core.arrays import binary_array, list_array, offsets_of, ranges, small_batches
-from tradewind.llm.core.joins import Lookup, salted_join, without_documents
+from tradewind.llm.core.selection import without_documents
 from tradewind.llm.core.tables import read_table, texts_by_id, valid_text
 from tradewind.llm.core.words import plain_words, window_hashes
+from tradewind.operators.joins import Lookup, salted_join
 from tradewind.storage.scratch import materialize, materialize_job
 
 _SEEDS = "seeds array<struct<seed long, place long>>"

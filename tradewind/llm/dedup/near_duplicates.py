@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradewind.llm.core.components import connected_components, with_root
 from tradewind.llm.core.counting import Corpus
-from tradewind.llm.core.joins import Lookup, in_order_of, without_documents
+from tradewind.llm.core.selection import in_order_of, without_documents
 from tradewind.llm.core.tables import read_table
 from tradewind.llm.dedup.weighted_minhash import (
     SLACK,
@@ -26,6 +26,7 @@ from tradewind.llm.dedup.weighted_minhash import (
     tfidf_vectors,
     weighted_jaccard,
 )
+from tradewind.operators.joins import Lookup
 from tradewind.storage.scratch import materialize, materialize_job
 
 # A shingle weighs at least 1 and takes 12 bytes, so a batch holds at most about 100 MB of vectors.
@@ -62,7 +63,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Other columns are ignored, and an empty table gives an empty result.
     """
     ids = docs.select(F.col("doc_id").cast("long")).withColumn("class_id", F.col("doc_id"))
-    classes = with_root(ids, "class_id", Lookup(_duplicates(docs, similarity)))
+    classes = with_root(ids, "class_id", Lookup(_duplicates(docs, similarity), stored=True))
     is_duplicate = ~F.col("doc_id").eqNullSafe(F.col("class_id"))
     return classes.select("doc_id", "class_id", is_duplicate.alias("is_duplicate"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.core.arrays import small_batches, text_slices
-from tradewind.llm.core.joins import bounded_sample
+from tradewind.llm.core.selection import bounded_sample
 from tradewind.llm.core.tables import read_table, valid_text
 from tradewind.llm.extraction.blocks import (
     CONTENT,

@@ -25,11 +25,12 @@ from tradewind.llm.core.arrays import (
     small_batches,
     text_slices,
 )
-from tradewind.llm.core.joins import Lookup, bounded_sample
 from tradewind.llm.core.optimise import logistic, minimise
+from tradewind.llm.core.selection import bounded_sample
 from tradewind.llm.core.tables import read_table, texts_by_id, valid_text
 from tradewind.llm.core.words import GOLDEN, Words, mix, plain_words, window_hashes
 from tradewind.llm.filters.identity_terms import IDENTITY_TERMS, IdentitySwapper
+from tradewind.operators.joins import Lookup
 from tradewind.storage.scratch import materialize, scratch_scope
 
 _STEM_BYTES = range(3, 8)

@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm.core.joins import Lookup, in_order_of, unused_name
+from tradewind.llm.core.selection import in_order_of
 from tradewind.llm.core.tables import read_table, valid_text
 from tradewind.llm.secrets.trigram_index import build_index, search
 from tradewind.llm.secrets.trigram_query import EVERYTHING, trigram_query
+from tradewind.operators.joins import Lookup, unused_name
 
 Span = tuple[str, int, int]
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

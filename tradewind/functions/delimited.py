@@ -5,6 +5,8 @@ must notice. These expressions let one scan read files with different headers an
 """
 
 import re
+from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,18 +35,44 @@ def split_fields(record: Column, dialect: Dialect) -> Column:
 
 
 def raw_fields(record: Column, dialect: Dialect) -> Column:
-    """The same with their quotes. A record with no separator inside a field takes a plain split."""
-    separator = re.escape(dialect.separator)
-    simple_field = rf'(?:"[^"{separator}]*+"|[^"{separator}]*+)'
-    any_field = rf'(?:{_QUOTED}|(?!")[^{separator}]*+)'
+    """The same with their quotes."""
+    field = f"({_any_field(dialect)}){re.escape(dialect.separator)}"
+    terminated = F.concat(record, F.lit(dialect.separator))
+    is_closed = terminated.rlike(rf"\A(?:{field})*+\z")
+    return F.when(is_closed, F.regexp_extract_all(terminated, F.lit(field)))
 
-    def consists_of(field: str) -> Column:
-        return record.rlike(rf"\A{field}(?:{separator}{field})*+\z")
 
-    terminated = F.concat(record, F.lit(dialect.separator))
-    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({any_field}){separator}"))
-    is_simple = ~record.contains('"') | consists_of(simple_field)
-    return F.when(is_simple, F.split(record, separator)).when(consists_of(any_field), quoted_fields)
+def record_pattern(
+    width: Column, positions: Column, sql_types: Sequence[str], dialect: Dialect
+) -> Column:
+    """The pattern for `pick_fields` of records of a width, with such types at those positions."""
+    field, end = _any_field(dialect), re.escape(dialect.separator)
+    nulls = "".join(f"{re.escape(marker)}|" for marker in dialect.nulls)
+
+    def capturing(i: int, sql_type: str) -> str:
+        if sql_type == "string":
+            return f"(?<text{i}>{field}){end}"
+        number = rf'(?<q{i}>"?+)(?:{nulls}(?<text{i}>{_number(sql_type)}))\k<q{i}>'
+        return f"(?>{number}{end}|(?<bad{i}>{field}{end}))"
+
+    patterns = F.lit([field + end, *starmap(capturing, enumerate(sql_types))])
+    places = F.sequence(F.lit(0), width - 1)
+    fields = F.transform(places, lambda place: patterns[F.array_position(positions, place)])
+    return F.concat(F.lit(r"\A"), F.array_join(fields, ""), F.lit(r"\z"))
+
+
+def pick_fields(
+    line: Column, pattern: Column, sql_types: Sequence[str], dialect: Dialect
+) -> Column:
+    """Check a line and take its wanted fields in one match of a `record_pattern`.
+
+    Gives each string's raw field or number's digits, empty for null, and last all text that stood
+    in place of a number. A line that does not have the pattern's width gives a single element.
+    """
+    texts = [f"${{text{i}}}" for i in range(len(sql_types))]
+    bad = "".join(f"${{bad{i}}}" for i, sql_type in enumerate(sql_types) if sql_type != "string")
+    terminated = F.concat(line, F.lit(dialect.separator))
+    return F.split(F.regexp_replace(terminated, pattern, "\n".join([*texts, bad])), "\n")
 
 
 def unquote(field: Column) -> Column:
@@ -77,10 +105,16 @@ def parse_as(text: Column, sql_type: str) -> Column:
     """
     if sql_type == "string":
         return text
+    return F.when(text.rlike(rf"\A{_number(sql_type)}\z"), text.try_cast(sql_type))
+
+
+def _number(sql_type: str) -> str:
     if sql_type == "bigint":
-        pattern = r"[0-9]+"
-    elif decimal := re.fullmatch(r"decimal\(\d+, ?(\d+)\)", sql_type):
-        pattern = rf"-?[0-9]+(?:\.(?=[0-9])[0-9]{{0,{decimal[1]}}}0*)?"
-    else:
-        raise ValueError(f"text files cannot hold columns of type {sql_type}")
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(sql_type))
+        return r"[0-9]++"
+    if decimal := re.fullmatch(r"decimal\(\d+, ?(\d+)\)", sql_type):
+        return rf"-?[0-9]++(?:\.(?=[0-9])[0-9]{{0,{decimal[1]}}}0*)?"
+    raise ValueError(f"text files cannot hold columns of type {sql_type}")
+
+
+def _any_field(dialect: Dialect) -> str:
+    return rf'(?:{_QUOTED}|(?!")[^{re.escape(dialect.separator)}]*+)'

@@ -106,23 +106,28 @@ def file_layouts(lines: DataFrame, dataset: Dataset = TRADE) -> DataFrame:
 def parse_lines(lines: DataFrame, layouts: DataFrame, dataset: Dataset = TRADE) -> DataFrame:
     """Every data line of the files in the stored `layouts`, with its typed columns and `fault`."""
     columns, dialect = dataset.files.columns, dataset.files.dialect
-    data_lines, files = lines.where(is_data_line()), Lookup(layouts, stored=True)
-    described = files.join_to(data_lines, "file_path", spread_by=F.struct("line_no", "line_text"))
-    split = described.withColumn("fields", delimited.raw_fields(F.col("line_text"), dialect))
-    texts = split.withColumns(
-        {
-            f"{name}_text": delimited.field_text(F.col("fields"), F.col("positions")[i], dialect)
-            for i, name in enumerate(columns)
-        }
-    )
-    typed = texts.withColumns(
-        {name: delimited.parse_as(F.col(f"{name}_text"), kind) for name, kind in columns.items()}
-    )
-    unreadable = (F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in columns)
+    sql_types, fields = list(columns.values()), F.col("fields")
+    pattern = delimited.record_pattern(F.col("width"), F.col("positions"), sql_types, dialect)
+    files = Lookup(layouts.withColumn("pattern", F.when(F.col("complete"), pattern)), stored=True)
+    line = F.struct("line_no", "line_text")
+    picked = delimited.pick_fields(F.col("line_text"), F.col("pattern"), sql_types, dialect)
+    split = files.join_to(lines.where(is_data_line()), "file_path", spread_by=line)
+    split = split.select("*", evaluate_once(picked.alias("fields")))
+
+    fits = F.size(fields) == len(columns) + 1
+    values, unreadable = {}, [F.get(fields, len(columns)) != ""]
+    for i, (name, sql_type) in enumerate(columns.items()):
+        if sql_type == "string":
+            values[name] = F.when(fits, delimited.field_text(fields, F.lit(i), dialect))
+        else:
+            has_digits = fits & (F.get(fields, i) != "")
+            values[name] = F.when(has_digits, F.get(fields, i).try_cast(sql_type))
+            unreadable.append(has_digits & F.isnull(name))
+    typed = split.withColumns(values)
     fault = first_match(
         {
             MISSING_COLUMN: ~F.col("complete"),
-            FIELD_COUNT: ~F.array_size("fields").eqNullSafe(F.col("width")),
+            FIELD_COUNT: ~fits,
             BAD_NUMBER: any_of(unreadable),
             WRONG_YEAR: F.col(dataset.fact.year.source) != F.col("file_year"),
             NULL_KEY: any_null(dataset.fact.key_sources),

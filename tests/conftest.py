@@ -13,7 +13,7 @@ from tradewind.storage.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark():
-    return local_session(cores=4)
+    return local_session(cores=4, memory="2g")
 
 
 @pytest.fixture(scope="session")

@@ -21,7 +21,7 @@ def get_session() -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(cores: int = 8, memory: str = "3g") -> SparkSession:
     """A quiet single-machine session, with as many shuffle partitions as cores."""
     settings = {
         "spark.master": f"local[{cores}]",

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tradewind.llm.core.arrays import pack_varints, run_starts, unpack_varints
-from tradewind.llm.core.tables import texts_by_id
 
 BLOCK_BYTES = 4 << 20
 _SUMS = "part long, block long, gaps binary, counts binary"
@@ -43,17 +42,16 @@ Grams = TypeVar("Grams", bound=Exploded)
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents with their measured size."""
+    """Rows with a `doc_id` and a `text`, as a string or packed, and their measured size."""
 
     texts: DataFrame
     documents: int
     size: int
 
     @classmethod
-    def of(cls, docs: DataFrame) -> "Corpus":
-        """Measure `docs`, which takes one scan."""
-        texts = texts_by_id(docs)
-        documents, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    def of(cls, texts: DataFrame) -> "Corpus":
+        """Measure the rows, which takes one scan."""
+        documents, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         return cls(texts, documents, (size or 0) + 64 * documents)
 
     @property
@@ -70,11 +68,11 @@ class Corpus:
 def join_counts(
     corpus: Corpus,
     explode: Callable[[pa.ChunkedArray], Grams],
-    finish: Callable[[pa.ChunkedArray, Grams, np.ndarray], pa.Table],
+    finish: Callable[[pa.Table, Grams, np.ndarray], pa.Table],
     schema: str,
     counted: Corpus | None = None,
 ) -> DataFrame:
-    """Call `finish(doc_ids, grams, counts)` on each block and return its rows, of that `schema`.
+    """Call `finish(block, grams, counts)` on each block and return its rows, of that `schema`.
 
     `explode` turns a block's texts into `grams`, whose `keys` are well-mixed 64-bit hashes.
     `counts` says how often each of them occurs in all of `counted`, by default `corpus` itself.
@@ -94,7 +92,7 @@ def join_counts(
         grams = explode(block["text"])
         place = np.unique(space.narrow(grams.keys), return_inverse=True)[1]
         counts = unpack_varints(answers.sort_by("part")["counts"])[0]
-        return finish(block["doc_id"], grams, counts.view(np.int64)[place])
+        return finish(block, grams, counts.view(np.int64)[place])
 
     partial = sums(blocks, asks=True, adds=counted is None)
     if counted:

@@ -12,13 +12,13 @@ more pivots, pass by pass, until no bucket holds a pair that could join two clas
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.llm.core.components import connected_components, with_root
 from tradewind.llm.core.counting import Corpus
 from tradewind.llm.core.selection import in_order_of, without_documents
-from tradewind.llm.core.tables import read_table
+from tradewind.llm.core.tables import read_table, texts_by_id
 from tradewind.llm.dedup.weighted_minhash import (
     SLACK,
     band_buckets,
@@ -32,7 +32,7 @@ from tradewind.storage.scratch import materialize, materialize_job
 # A shingle weighs at least 1 and takes 12 bytes, so a batch holds at most about 100 MB of vectors.
 _BATCH_WEIGHT = 8e6
 _CROWD = 32
-_PIVOT_GROWTH = 32
+_PIVOT_GROWTH = 16
 _MEMBER = ["doc_id", "weight", "reach", "bucket"]
 
 
@@ -94,7 +94,7 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
     threshold = similarity.threshold
 
     def job() -> DataFrame:
-        corpus = Corpus.of(docs.where(F.col("doc_id").isNotNull()))
+        corpus = Corpus.of(texts_by_id(docs).where(F.col("doc_id").isNotNull()))
         vectors = tfidf_vectors(corpus, similarity.shingle_size, similarity.smoothing, threshold)
         vectors, copies = _without_copies(materialize(vectors))
         members = _bucket_members(band_buckets(vectors, similarity.bands, similarity.band_size))
@@ -118,17 +118,22 @@ def _without_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _bucket_members(banded: DataFrame) -> DataFrame:
-    """The members of shared buckets, each with the bucket's lightest member as its first `pivot`.
+    """The members of shared buckets, each with the bucket's most central one as its first `pivot`.
 
-    Edits add rare shingles, so the lightest of a group of copies tends to be the original. A member
-    that cannot reach even that weight has no partner in the bucket.
+    That is the member with the most company over all its buckets, as the original of a group of
+    copies has. A member that cannot reach even the lightest of a bucket has no partner in it.
     """
     members = materialize(banded).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    lightest = F.min(F.struct("weight", "doc_id", "reach")).alias("pivot")
-    buckets = members.groupBy("bucket").agg(lightest, F.count("*").alias("n"))
-    pivots = Lookup(buckets.where(F.col("n") > 1).drop("n"))
-    members = pivots.join_to(members, "bucket", spread_by="doc_id")
-    return materialize(members.where(F.col("reach") >= F.col("pivot.weight")))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("weight").alias("least"))
+    members = materialize(
+        Lookup(sizes.where(F.col("n") > 1))
+        .join_to(members, "bucket", spread_by="doc_id")
+        .where(F.col("reach") >= F.col("least"))
+        .select(*_MEMBER, F.sum("n").over(Window.partitionBy("doc_id")).alias("company"))
+    )
+    central = F.min(F.struct(-F.col("company"), "weight", "doc_id", "reach")).alias("pivot")
+    pivots = Lookup(members.groupBy("bucket").agg(central))
+    return pivots.join_to(members, "bucket", spread_by="doc_id")
 
 
 def _unsettled(members: DataFrame, classes: Lookup) -> DataFrame:
@@ -153,11 +158,11 @@ def _unsettled(members: DataFrame, classes: Lookup) -> DataFrame:
 
 
 def _without_crowds(unsettled: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Split up large buckets. A shingle is rare if under a quarter as many documents hold it."""
-    crowded = F.col("size") > _CROWD
-    crowd = F.struct("bucket", F.floor(F.log2(F.col("size") / 4)).alias("tier"))
+    crowded, crowd = F.col("size") > _CROWD, F.struct("bucket", "size")
+    if unsettled.where(crowded).isEmpty():
+        return unsettled
     crowds = unsettled.where(crowded).groupBy("doc_id").agg(F.collect_set(crowd).alias("crowds"))
-    split = split_by_rare_shingles(crowds.join(vectors, "doc_id"), threshold)
+    split = split_by_rare_shingles(materialize(crowds.join(vectors, "doc_id")), threshold)
     return materialize(unsettled.where(~crowded).select(_MEMBER).unionByName(split))
 
 

@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,10 @@ from tradewind.llm.core.counting import Corpus, join_counts
 from tradewind.llm.core.words import GOLDEN, mix, plain_words, window_hashes
 
 _VECTORS = (
-    "doc_id long, weight double, reach double, shingles binary, weights binary, tiers binary, "
-    "fingerprint binary"
+    "doc_id long, weight double, reach double, shingles binary, weights binary, fingerprint binary"
 )
 _BANDS = "doc_id long, weight double, reach double, buckets array<long>"
+_MEMBERS = "doc_id long, weight double, reach double, bucket long"
 # Slack for rounding, so that a pair exactly at the threshold is in.
 SLACK = 1e-6
 _SHINGLES_PER_STEP = 256
@@ -38,19 +39,18 @@ def tfidf_vectors(corpus: Corpus, size: int, smoothing: float, threshold: float)
 
     They also bound it. With total `weight` W, of which S is on shared shingles, a partner can weigh
     at most `reach` = S (1 + 1 / threshold) - W, and there is none at all if S < threshold W.
-    `shingles`, sorted, their `weights`, and their `tiers`, the binary logarithm of the number of
-    documents that hold them, are packed arrays. Equal vectors share a `fingerprint`.
+    `shingles`, sorted, and their `weights` are packed arrays; equal vectors share a `fingerprint`.
     """
     documents = corpus.documents
 
     def explode(texts: pa.ChunkedArray) -> _Shingles:
         return _Shingles.of(texts, size)
 
-    def finish(doc_ids: pa.ChunkedArray, shingles: _Shingles, holders: np.ndarray) -> pa.Table:
+    def finish(block: pa.Table, shingles: _Shingles, holders: np.ndarray) -> pa.Table:
         rarity = 1 + np.log((1 + smoothing) / (holders / documents + smoothing))
         weights = (shingles.repeats * rarity).astype(np.float32)
-        tiers = np.log2(holders).astype(np.uint8)
-        return _vectors(doc_ids.to_numpy(), shingles, weights, tiers, threshold - SLACK)
+        doc_ids = block["doc_id"].to_numpy()
+        return _vectors(doc_ids, shingles, weights, holders > 1, threshold - SLACK)
 
     return join_counts(corpus, explode, finish, _VECTORS)
 
@@ -69,27 +69,35 @@ def band_buckets(vectors: DataFrame, bands: int, band_size: int) -> DataFrame:
             column = pa.FixedSizeListArray.from_arrays(buckets, bands).cast(pa.list_(pa.int64()))
             yield batch.select(["doc_id", "weight", "reach"]).append_column("buckets", column)
 
-    return vectors.drop("tiers", "fingerprint").mapInArrow(bucket, _BANDS)
+    return vectors.drop("fingerprint").mapInArrow(bucket, _BANDS)
 
 
 def split_by_rare_shingles(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Thin out `crowds`, a vector's list of `bucket` and `tier`, without parting any similar pair.
+    """Thin out `crowds`, a vector's list of `bucket` and `size`, without parting any similar pair.
 
-    Take each document's shingles from the rarest on. Two documents can have no more in common than
-    follows the first shingle that they share (Xiao et al. 2008). If that one is below the bucket's
-    tier, they now meet in a small bucket named after it. If not, they meet in the old bucket, with
-    the `reach` of their common shingles alone, which is too short for most of a crowd.
+    Take each vector's shingles from the one that is rarest among these vectors. Two can have no
+    more in common than follows the first shingle that they share (Xiao et al. 2008). If that has
+    under a quarter as many holders as the bucket, they now meet in a small bucket named after it.
+    If not, they meet in the old one, with the `reach` of their common shingles alone, which is too
+    short for most of a crowd.
     """
     threshold -= SLACK
 
-    def memberships(row: dict) -> pa.RecordBatch:
-        tiers = np.frombuffer(row["tiers"], np.uint8)
-        order = np.argsort(tiers, kind="stable")
+    def explode(packed: pa.ChunkedArray) -> SimpleNamespace:
+        data, offsets = flat_bytes(packed)
+        return SimpleNamespace(keys=data.view(np.uint64), offsets=offsets // 8)
+
+    def finish(block: pa.Table, shingles: SimpleNamespace, holders: np.ndarray) -> pa.Table:
+        per_row = np.split(holders, shingles.offsets[1:-1])
+        return pa.concat_tables(map(memberships, block.to_pylist(), per_row)).combine_chunks()
+
+    def memberships(row: dict, holders: np.ndarray) -> pa.Table:
+        order = np.argsort(holders, kind="stable")
         passed = np.cumsum(np.frombuffer(row["weights"], np.float32)[order], dtype=float)
         ahead = row["weight"] - np.append(0, passed)
-        common_from = np.searchsorted(tiers[order], [crowd["tier"] for crowd in row["crowds"]])
-        rare = np.arange(np.count_nonzero(tiers == 0), common_from.max())
-        names = np.frombuffer(row["shingles"], np.int64)[order[rare]]
+        common_from = holders[order].searchsorted([crowd["size"] / 4 for crowd in row["crowds"]])
+        rare = np.arange(np.count_nonzero(holders == 1), common_from.max())
+        names = np.frombuffer(row["text"], np.int64)[order[rare]]
         buckets = np.append(names, [crowd["bucket"] for crowd in row["crowds"]])
         most = ahead[np.append(rare, common_from)]
         enough = most >= threshold * row["weight"]
@@ -99,13 +107,10 @@ def split_by_rare_shingles(vectors: DataFrame, threshold: float) -> DataFrame:
             "reach": _reach(most[enough], row["weight"], threshold),
             "bucket": buckets[enough],
         }
-        return pa.record_batch(columns)
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "shingles"):
-            yield pa.concat_batches([memberships(row) for row in batch.to_pylist()])
+        return pa.table(columns)
 
-    return vectors.mapInArrow(split, "doc_id long, weight double, reach double, bucket long")
+    corpus = Corpus.of(vectors.withColumnRenamed("shingles", "text"))
+    return join_counts(corpus, explode, finish, _MEMBERS)
 
 
 def weighted_samples(
@@ -186,10 +191,10 @@ def _vectors(
     doc_ids: np.ndarray,
     shingles: _Shingles,
     weights: np.ndarray,
-    tiers: np.ndarray,
+    shared: np.ndarray,
     threshold: float,
 ) -> pa.Table:
-    rows, size, shared = shingles.rows, len(doc_ids), tiers > 0
+    rows, size = shingles.rows, len(doc_ids)
     total, common = np.bincount(rows, weights, size), np.bincount(rows, weights * shared, size)
     hopeful = common >= threshold * total
 
@@ -209,7 +214,6 @@ def _vectors(
         "reach": _reach(common, total, threshold)[hopeful],
         "shingles": packed[0],
         "weights": packed[1],
-        "tiers": binary_array(tiers[kept], offsets),
         "fingerprint": pa.array(fingerprints, pa.binary()),
     }
     return pa.table(columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradewind.llm.core.arrays import offsets_of
 from tradewind.llm.core.counting import Corpus, join_counts
-from tradewind.llm.core.tables import read_table
+from tradewind.llm.core.tables import read_table, texts_by_id
 from tradewind.llm.core.words import GOLDEN, Words, mix, plain_words, window_hashes
 from tradewind.storage.scratch import materialize_job
 
@@ -41,12 +41,13 @@ def score_documents(
     def explode(texts: pa.ChunkedArray) -> _Grams:
         return _Grams.of(plain_words(texts), order)
 
-    def finish(doc_ids: pa.ChunkedArray, grams: _Grams, counts: np.ndarray) -> pa.Table:
-        return pa.table({"doc_id": doc_ids, **_sum_scores(grams, counts, backoff, leave_out)})
+    def finish(block: pa.Table, grams: _Grams, counts: np.ndarray) -> pa.Table:
+        sums = _sum_scores(grams, counts, backoff, leave_out)
+        return pa.table({"doc_id": block["doc_id"], **sums})
 
     def job() -> DataFrame:
-        counted = None if leave_out else Corpus.of(training)
-        return join_counts(Corpus.of(docs), explode, finish, _SUMS, counted)
+        counted = None if leave_out else Corpus.of(texts_by_id(training))
+        return join_counts(Corpus.of(texts_by_id(docs)), explode, finish, _SUMS, counted)
 
     sums = materialize_job(docs.sparkSession, job)
     if leave_out:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tradewind.specs import Dialect
 
 # Possessive quantifiers keep matching linear and off the stack, however long the field.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_QUOTED = r'(?:"[^"]*+")++'
 
 
 def without_byte_order_mark(header: Column) -> Column:
@@ -47,12 +47,13 @@ def record_pattern(
 ) -> Column:
     """The pattern for `pick_fields` of records of a width, with such types at those positions."""
     field, end = _any_field(dialect), re.escape(dialect.separator)
-    nulls = "".join(f"{re.escape(marker)}|" for marker in dialect.nulls)
+    nulls = "".join(f"{re.escape(marker)}|" for marker in dialect.nulls if marker)
+    empty = "|" if "" in dialect.nulls else ""
 
     def capturing(i: int, sql_type: str) -> str:
         if sql_type == "string":
             return f"(?<text{i}>{field}){end}"
-        number = rf'(?<q{i}>"?+)(?:{nulls}(?<text{i}>{_number(sql_type)}))\k<q{i}>'
+        number = rf'(?<q{i}>"?+)(?:{nulls}(?<text{i}>{_number(sql_type)}){empty})\k<q{i}>'
         return f"(?>{number}{end}|(?<bad{i}>{field}{end}))"
 
     patterns = F.lit([field + end, *starmap(capturing, enumerate(sql_types))])

@@ -3,10 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `documents`, `pages`, `labels` and `benchmark`."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return in_small_batches(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, whose session now hands Python 8 MB at a time unless it has its own setting.
+
+    The JVM and every Python worker keep buffers for their largest batch, and texts fill Spark's
+    default of 64 MB.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "8m")
+    return rows
 
 
 def valid_text(column: str = "text") -> Column:

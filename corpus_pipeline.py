@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.llm.core.tables import read_table
+from tradewind.llm.core.tables import in_small_batches, read_table
 from tradewind.llm.dedup.decontamination import drop_contaminated
 from tradewind.llm.dedup.near_duplicates import drop_near_duplicates
 from tradewind.llm.filters.quality import keep_good_documents
@@ -19,27 +19,27 @@ from tradewind.storage.scratch import materialize_job
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return keep_good_documents(docs)
+    return keep_good_documents(in_small_batches(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of exact or near copies."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(in_small_batches(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in each text."""
-    return redact_secrets(docs)
+    return redact_secrets(in_small_batches(docs))
 
 
 def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text as token ids, and check them by decoding."""
-    return encode_documents(docs)
+    return encode_documents(in_small_batches(docs))
 
 
 STAGES = [

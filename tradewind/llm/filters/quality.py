@@ -79,9 +79,13 @@ class LabelModel:
         return dict(zip((rule.name for rule in self.rules), (right / (right + wrong)).tolist()))
 
     def probability(self, measures: Column) -> Column:
-        """The posterior probability that a document with these measures is good."""
+        """The posterior probability that a document is good, given the votes that it gets.
+
+        Abstentions are left out, since rules abstain on any short text as they do on junk.
+        """
         log_odds = F.lit(float(np.log(self.good_share / (1 - self.good_share))))
         for rule, evidence in zip(self.rules, np.log(self.votes[1] / self.votes[0])):
+            evidence[ABSTAIN] = 0
             log_odds += F.lit(evidence.tolist())[rule.vote(measures)]
         return 1 / (1 + F.exp(-log_odds))
 

@@ -21,7 +21,8 @@ def no_docs(spark):
 
 @pytest.fixture
 def as_if_large(monkeypatch, settings):
-    """Take the paths of a large corpus: nothing is broadcast, and counts take many blocks."""
+    """Take the paths of a large corpus: nothing is broadcast, and counts pass through relays."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(counting, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(counting, "MAX_SENDERS", 16)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

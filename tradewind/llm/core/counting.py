@@ -10,10 +10,16 @@ join is therefore made on packed rows:
    joins that back to them, and answers each block with just the counts, in the order asked.
 3. A block meets its answers and works out whatever is wanted per document.
 
+No group hears from more than `MAX_SENDERS` others. With more blocks than that, their sums first
+meet in relays, each of which adds up one range of keys for one team of blocks, asks on their behalf
+and hands the answers back. Rows so stay packed, and the partition of "of the" does not get one from
+every block. The counts are the same with any number of relays; one level serves about 250 TB.
+
 Blocks and partitions grow in number with the corpus, never in size. Keys widen with it too, up to
 64 bits, so that at most about one n-gram in a million shares its key with another.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol, TypeVar
@@ -27,8 +33,9 @@ from pyspark.sql import functions as F
 from tradewind.llm.core.arrays import pack_varints, run_starts, unpack_varints
 
 BLOCK_BYTES = 4 << 20
-_SUMS = "part long, block long, gaps binary, counts binary"
-_ANSWERS = "block long, part long, counts binary"
+MAX_SENDERS = 8192
+_SUMS = "part long, asker long, gaps binary, counts binary"
+_ANSWERS = "asker long, part long, counts binary"
 
 
 class Exploded(Protocol):
@@ -77,65 +84,122 @@ def join_counts(
     `explode` turns a block's texts into `grams`, whose `keys` are well-mixed 64-bit hashes.
     `counts` says how often each of them occurs in all of `counted`, by default `corpus` itself.
     """
-    space = _KeySpace(corpus.block_count + (counted.block_count if counted else 0))
+    space = _KeySpace.of(corpus.block_count + (counted.block_count if counted else 0))
     blocks = corpus.blocks()
 
-    def sums(grouped: GroupedData, asks: bool, adds: bool) -> DataFrame:
+    def sums(grouped: GroupedData, asks: bool, adds: bool, first_id: int = 0) -> DataFrame:
         def of_block(block: pa.Table) -> pa.Table:
             keys = space.narrow(explode(block["text"]).keys)
             keys, counts = np.unique(keys, return_counts=True)
-            return space.partition(keys, counts * adds, block["block"][0].as_py() if asks else None)
+            sender = first_id + block["block"][0].as_py()
+            return space.partition(keys, counts * adds, sender, level=1, asks=asks)
 
         return grouped.applyInArrow(of_block, _SUMS)
 
     def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         grams = explode(block["text"])
         place = np.unique(space.narrow(grams.keys), return_inverse=True)[1]
-        counts = unpack_varints(answers.sort_by("part")["counts"])[0]
-        return finish(block, grams, counts.view(np.int64)[place])
+        return finish(block, grams, _counts_in(answers)[place])
 
     partial = sums(blocks, asks=True, adds=counted is None)
     if counted:
-        partial = partial.unionByName(sums(counted.blocks(), asks=False, adds=True))
-    answers = partial.groupBy("part").applyInArrow(_count_and_answer, _ANSWERS)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish_block, schema)
+        added = sums(counted.blocks(), asks=False, adds=True, first_id=corpus.block_count)
+        partial = partial.unionByName(added)
+    answers = _answers(partial, space)
+    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(finish_block, schema)
 
 
 @dataclass(frozen=True)
 class _KeySpace:
-    """Keys of a width that suits the corpus, split into equal ranges."""
+    """Keys of a width that suits the corpus, split `fan` ways at each of a number of `levels`."""
+
+    fan: int
+    levels: int
 
-    parts: int
+    @classmethod
+    def of(cls, blocks: int) -> "_KeySpace":
+        """The fewest levels that give about a partition per block."""
+        levels = 1
+        while MAX_SENDERS**levels < blocks:
+            levels += 1
+        return cls(min(math.ceil(blocks ** (1 / levels)), MAX_SENDERS), levels)
 
     @property
     def bits(self) -> int:
-        return min(max(40 + self.parts.bit_length(), 48), 64)
+        return min(max(40 + (self.fan**self.levels).bit_length(), 48), 64)
 
     def narrow(self, hashes: np.ndarray) -> np.ndarray:
         return hashes >> 64 - self.bits
 
-    def partition(self, keys: np.ndarray, counts: np.ndarray, block: int | None) -> pa.Table:
-        """One row per range that the sorted keys touch, holding the gaps between its keys."""
-        part = keys // (((1 << self.bits) - 1) // self.parts + 1)
+    def partition(
+        self, keys: np.ndarray, counts: np.ndarray, sender: int, level: int, asks: bool = True
+    ) -> pa.Table:
+        """One row per range of that level that the sorted keys touch, with the gaps between them.
+
+        A `part` numbers a range for one team of senders. At the last level all are one team.
+        """
+        narrowest = ((1 << self.bits) - 1) // self.fan**self.levels + 1
+        part = keys // (narrowest * self.fan ** (self.levels - level))
         starts = run_starts(part)
         gaps = np.diff(keys, prepend=np.uint64(0))
         gaps[starts] = keys[starts]
         offsets = np.append(starts, len(keys))
         columns = {
-            "part": part[starts].view(np.int64),
-            "block": pa.repeat(pa.scalar(block, pa.int64()), len(starts)),
+            "part": part[starts].view(np.int64) + (sender - sender % self.fan**level),
+            "asker": pa.repeat(pa.scalar(sender if asks else None, pa.int64()), len(starts)),
             "gaps": pack_varints(gaps, offsets),
             "counts": pack_varints(counts, offsets),
         }
         return pa.table(columns)
 
 
-def _count_and_answer(sums: pa.Table) -> pa.Table:
-    gaps, offsets = unpack_varints(sums["gaps"])
-    keys = np.cumsum(gaps)
-    keys -= np.repeat((keys - gaps)[offsets[:-1]], np.diff(offsets))
-    place = np.unique(keys, return_inverse=True)[1]
-    count_table = np.bincount(place, unpack_varints(sums["counts"])[0].view(np.int64))
-    answers = sums.select(["block", "part"])
-    answers = answers.append_column("counts", pack_varints(count_table[place], offsets))
-    return answers.filter(pc.is_valid(answers["block"]))
+@dataclass(frozen=True)
+class _Merged:
+    """The sums that reached one part: their distinct `keys`, and each named key's `place` there."""
+
+    sums: pa.Table
+    keys: np.ndarray
+    place: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, sums: pa.Table) -> "_Merged":
+        gaps, offsets = unpack_varints(sums["gaps"])
+        keys = np.cumsum(gaps)
+        keys -= np.repeat((keys - gaps)[offsets[:-1]], np.diff(offsets))
+        return cls(sums, *np.unique(keys, return_inverse=True), offsets)
+
+    def totals(self) -> np.ndarray:
+        return np.bincount(self.place, unpack_varints(self.sums["counts"])[0].view(np.int64))
+
+    def answer(self, counts: np.ndarray) -> pa.Table:
+        """For each asker, the `counts` of the keys that it named."""
+        answers = self.sums.select(["asker", "part"])
+        answers = answers.append_column("counts", pack_varints(counts[self.place], self.offsets))
+        return answers.filter(pc.is_valid(answers["asker"]))
+
+
+def _answers(sums: DataFrame, space: _KeySpace, level: int = 1) -> DataFrame:
+    """The counts over the whole corpus for each row of `sums` that has an asker."""
+
+    def count(sent: pa.Table) -> pa.Table:
+        merged = _Merged.of(sent)
+        return merged.answer(merged.totals())
+
+    def pass_on(sent: pa.Table) -> pa.Table:
+        merged = _Merged.of(sent)
+        return space.partition(merged.keys, merged.totals(), sent["part"][0].as_py(), level + 1)
+
+    def pass_back(sent: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Merged.of(sent).answer(_counts_in(answers))
+
+    parts = sums.groupBy("part")
+    if level == space.levels:
+        return parts.applyInArrow(count, _ANSWERS)
+    answers = _answers(parts.applyInArrow(pass_on, _SUMS), space, level + 1)
+    return parts.cogroup(answers.groupBy("asker")).applyInArrow(pass_back, _ANSWERS)
+
+
+def _counts_in(answers: pa.Table) -> np.ndarray:
+    """One asker's answers, in the order of its sorted keys."""
+    return unpack_varints(answers.sort_by("part")["counts"])[0].view(np.int64)

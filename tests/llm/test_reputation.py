@@ -1,12 +1,19 @@
 """URL parsing, rules and host reputation. The hosts are made up."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, pages, with_clashing_columns
 from tests.support import assert_rows, frame
 from tradewind.llm.filters.hosts import host_name, public_suffix, registered_domain
-from tradewind.llm.filters.reputation import SITE_RULES, judge_urls, spam_outcomes, url_filter_query
+from tradewind.llm.filters.reputation import (
+    SITE_RULES,
+    beta_lower_bound,
+    judge_urls,
+    spam_outcomes,
+    url_filter_query,
+)
 
 
 def outcomes(spark, records):
@@ -87,3 +94,13 @@ def test_query_runs_no_python(spark, sample):
     assert len(result.collect()) == 250
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(name in plan for name in ("Python", "Arrow", "Pandas", "RDD"))
+
+
+def test_bound_is_close_to_the_beta_quantile(spark):
+    shapes = [(a, b) for a in (0.01, 0.5, 1, 3, 10, 1e6) for b in (0.3, 1, 4, 50, 1e6)]
+    rows = frame(spark, "alpha double, beta double", [*shapes, (0.0, 5.0), (5.0, 0.0)])
+    bounds = rows.select("*", beta_lower_bound(F.col("alpha"), F.col("beta"), 0.95)).collect()
+    found, rng = {row[:2]: row[2] for row in bounds}, np.random.default_rng(0)
+    for shape in shapes:
+        assert abs(found[shape] - np.quantile(rng.beta(*shape, 200_000), 0.05)) < 0.02
+    assert found[0, 5] == 0 and 0.5 < found[5, 0] < 1

@@ -30,6 +30,8 @@ _LEVELS = ("host_key", "domain_key", "suffix_key")
 # and the range outside which a beta prior would be improper or deaf to any record.
 _ASSUMED_CORRELATION = 0.1
 _CORRELATION_RANGE = (0.001, 0.9)
+# The cube root of a gamma variable is no longer near normal below this shape.
+_LEAST_SHAPE = 0.25
 
 
 @dataclass(frozen=True)
@@ -104,10 +106,7 @@ def judge_urls(
 def host_reputation(
     outcomes: DataFrame, confidence: float = 0.95, suffixes: Collection[str] = PUBLIC_SUFFIXES
 ) -> DataFrame:
-    """Per `host_key`, a hash of the name, the posterior `bad_rate` and its lower `bad_bound`.
-
-    The bound takes the beta posterior as normal, with the same mean and variance.
-    """
+    """Per `host_key`, a hash of the name, the posterior `bad_rate` and its lower `bad_bound`."""
     name = F.col("name")
     names = (name, registered_domain(name, suffixes), public_suffix(name, suffixes))
     counts = (
@@ -116,10 +115,24 @@ def host_reputation(
         .select(*(F.xxhash64(part).alias(key) for part, key in zip(names, _LEVELS)), "n", "bad")
     )
     rate, size = F.col("rate"), F.col("size")
-    spread = NormalDist().inv_cdf(confidence) * F.sqrt(rate * (1 - rate) / (size + 1))
-    return _shrunk(counts, _LEVELS).select(
-        "host_key", rate.alias("bad_rate"), F.greatest(rate - spread, F.lit(0.0)).alias("bad_bound")
-    )
+    bound = beta_lower_bound(rate * size, (1 - rate) * size, confidence).alias("bad_bound")
+    return _shrunk(counts, _LEVELS).select("host_key", rate.alias("bad_rate"), bound)
+
+
+def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """The value that a Beta(`alpha`, `beta`) variable exceeds with probability `confidence`.
+
+    This is Paulson's (1942) cube-root approximation. Unlike a normal one, it follows the skew of a
+    posterior that rests on few pages. A tiny `beta` is rounded up, which only lowers the bound.
+    """
+    if not 0.5 <= confidence < 1:
+        raise ValueError("the confidence must be at least 0.5 and less than 1")
+    z = NormalDist().inv_cdf(confidence)
+    a, b = F.try_divide(F.lit(1 / 9), alpha), 1 / 9 / F.greatest(beta, F.lit(_LEAST_SHAPE))
+    spread = F.sqrt(a * (1 - b) ** 2 + b * (1 - a) ** 2 - z * z * a * b)
+    cube_root = ((1 - a) ** 2 - z * z * a) / ((1 - a) * (1 - b) + z * spread)
+    odds = cube_root**3 * b / a
+    return F.when(1 - a > z * F.sqrt(a), odds / (1 + odds)).otherwise(0.0)
 
 
 def spam_outcomes(pages: DataFrame, characters_per_mark: int = 100) -> DataFrame:

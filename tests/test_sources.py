@@ -38,6 +38,17 @@ def test_a_line_gets_its_first_fault(spark):
     )
 
 
+def test_very_long_fields_are_read_or_refused_without_backtracking(spark):
+    notes = ["x" * 500_000, '"' + 'a;""' * 200_000 + '"', '"' + "x" * 500_000 + '"']
+    sound = [f"2024;9;SP;10;1;{note};{note}" for note in notes]
+    faulty = [*(f'{line};"' for line in sound), f"2024;{'9' * 500_000}x;SP;10;1;;"]
+    lines = line_frame(spark, {"EXP_2024.csv": [f"{HEADER};A;B", *sound, *faulty]})
+    assert_rows(
+        faulty_lines(lines).select("line_no", "reason"),
+        [(5, "field_count"), (6, "field_count"), (7, "field_count"), (8, "bad_number")],
+    )
+
+
 def test_other_file_names_and_dialects_are_settings(spark):
     files = dataclasses.replace(
         TRADE.files, name_template="{year}.{flow}.txt", dialect=Dialect("|", nulls=("-",))

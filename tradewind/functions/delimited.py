@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tradewind.specs import Dialect
 
-# Possessive quantifiers keep matching linear and off the stack, however long the field.
-_QUOTED = r'(?:"[^"]*+")++'
+# A quoted field is one such stretch, and one more for each doubled quote. Groups are repeated
+# possessively, which keeps matching linear and off the stack however long the field.
+_QUOTED = r'"[^"]*"'
 
 
 def without_byte_order_mark(header: Column) -> Column:
@@ -25,7 +26,7 @@ def without_byte_order_mark(header: Column) -> Column:
 def split_records(text: Column, dialect: Dialect) -> Column:
     """The non-empty records of a whole file. Line breaks inside quotes do not end a record."""
     separator = re.escape(dialect.separator)
-    field = rf"(?:{_QUOTED})?+[^{separator}\r\n]*+"
+    field = rf"(?:{_QUOTED})*+[^{separator}\r\n]*+"
     return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){field}(?:{separator}{field})*+"), 0)
 
 
@@ -111,11 +112,12 @@ def parse_as(text: Column, sql_type: str) -> Column:
 
 def _number(sql_type: str) -> str:
     if sql_type == "bigint":
-        return r"[0-9]++"
+        return r"[0-9]+"
     if decimal := re.fullmatch(r"decimal\(\d+, ?(\d+)\)", sql_type):
-        return rf"-?[0-9]++(?:\.(?=[0-9])[0-9]{{0,{decimal[1]}}}0*)?"
+        return rf"-?[0-9]+(?:\.(?=[0-9])[0-9]{{0,{decimal[1]}}}0*)?"
     raise ValueError(f"text files cannot hold columns of type {sql_type}")
 
 
 def _any_field(dialect: Dialect) -> str:
-    return rf'(?:{_QUOTED}|(?!")[^{re.escape(dialect.separator)}]*+)'
+    """The common forms come first. At most one of the three can end at a separator."""
+    return rf'(?:{_QUOTED}|(?!")[^{re.escape(dialect.separator)}]*|(?:{_QUOTED}){{2,}}+)'

@@ -87,13 +87,18 @@ def test_spans_by_hand(spark):
     texts = [f'🙂 Token = "{HEX}"', "token=token: abcdefgh", "AKIA12345678901", "AKIA123456789012"]
     found = by_id(find_secrets(documents(spark, enumerate(texts))))
     assert [found[key].spans for key in range(4)] == [
-        [("assign", 11, 43), ("hex", 11, 43)],
+        [("assign", 2, 43), ("hex", 11, 43)],
         [],
         [],
         [("access", 0, 16)],
     ]
 
 
+def test_spans_with_one_start_follow_the_order_of_the_rules(spark):
+    found = find_secrets(documents(spark, [(1, f"Authorization: Bearer {HEX}")]))
+    assert found.first().spans == [("hex", 22, 54), ("bearer", 22, 54)]
+
+
 def test_rules_without_any_trigram(spark):
     found = find_secrets(documents(spark, [(1, "ab 12")]), [SecretRule("number", r"\d+")])
     assert found.first().spans == [("number", 3, 5)]
@@ -115,6 +120,13 @@ def test_redaction_keeps_rows_and_columns(spark):
     )
 
 
+def test_redaction_keeps_the_name_and_quotes_of_an_assignment(spark):
+    docs = documents(spark, [(1, '{"api_key": "abcdefgh"}'), (2, f"{HEX}apikey=abcdefgh")])
+    assert_rows(
+        redact_secrets(docs), [(1, '{"api_key": "[SECRET]"}'), (2, "[SECRET]pikey=[SECRET]")]
+    )
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     assert_rows(find_secrets(odd_docs), [(doc_id, []) for doc_id, _ in odd_rows()])
     assert find_secrets(no_docs).count() == redact_secrets(no_docs).count() == 0
@@ -127,3 +139,24 @@ def test_query_on_the_sample(spark, sample):
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         base = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert (row.spans, row.base_sha256) == (base, hashlib.sha256(base.encode()).hexdigest())
+
+
+def test_query_reports_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # The credentials are made up for this test.
+    cases = [
+        ("password=abcdefgh", (1, 0, 0), "assign:0:17", ""),
+        ("password=abcdefg", (0, 0, 0), "", ""),
+        ('é🙂 {"API_key" : "abcdefgh"}', (1, 0, 0), "assign:5:25", ""),
+        (f"{HEX} token=AKIA123456789012", (1, 1, 1), "hex:0:32,assign:33:55,access:39:55", ""),
+        ("secret: abcdefgh db://user:pw@host", (1, 0, 0), "assign:0:16", ",url_password:27:29"),
+        (None, (0, 0, 0), "", ""),
+    ]
+    docs = documents(spark, enumerate(text for text, *_ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(
+        secret_scan_query(spark, str(tmp_path)),
+        [
+            (key, *counts, hashlib.sha256(base.encode()).hexdigest(), base + further)
+            for key, (_, counts, base, further) in enumerate(cases)
+        ],
+    )

@@ -6,7 +6,7 @@ satisfy it, and the pattern runs on those alone. A rule without a mandatory trig
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import compress
 
 import pyarrow as pa
@@ -27,6 +27,7 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 class SecretRule:
     """A secret is `group` of a match of `pattern`, unless that is shorter than `min_length`.
 
+    Its span is the group's or, with `whole_match`, the match's, such as all of `token=value`.
     Matches are leftmost and do not overlap. Character classes and case folding are ASCII.
     """
 
@@ -34,11 +35,13 @@ class SecretRule:
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
         """The secrets in a text, as kind, start and end."""
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((self.kind, start, end) for start, end in found if end - start >= self.min_length)
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            if match.end(self.group) - match.start(self.group) >= self.min_length:
+                yield self.kind, *match.span(0 if self.whole_match else self.group)
 
 
 BASE_RULES = (
@@ -47,6 +50,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=8,
+        whole_match=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", r"[0-9a-f]{32,}"),
@@ -89,9 +93,10 @@ def redact_secrets(
     index: DataFrame | None = None,
     mask: str = "[SECRET]",
 ) -> DataFrame:
-    """All rows and columns of `docs`, with `mask` in place of each of `find_secrets`' spans.
+    """All rows and columns of `docs`, with `mask` in place of each secret of `find_secrets`.
 
-    Spans that overlap or touch get one mask. `n_chars`, if there is such a column, is kept true.
+    Only a rule's `group` is masked, so an assignment keeps its name: `token=[SECRET]`.
+    Secrets that overlap or touch get one mask. `n_chars`, if there is such a column, is kept true.
     Texts without secrets stay as they are, null ones included.
     """
 
@@ -99,7 +104,8 @@ def redact_secrets(
         texts = [_masked(text, spans, mask) if spans else None for text, spans in found]
         return pa.array(texts, pa.string())
 
-    rows, new_text = _scanned(docs, rules, index, redact, "string")
+    values_only = [replace(rule, whole_match=False) for rule in rules]
+    rows, new_text = _scanned(docs, values_only, index, redact, "string")
     redacted = unused_name("redacted", docs)
     changes = {"text": F.coalesce(redacted, "text")}
     if "n_chars" in docs.columns:

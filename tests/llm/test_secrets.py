@@ -160,3 +160,36 @@ def test_query_reports_an_assignment_from_its_name_to_the_end_of_its_value(spark
             for key, (_, counts, base, further) in enumerate(cases)
         ],
     )
+
+
+def test_query_equals_plain_matching_around_the_length_limits(spark, tmp_path):
+    # Spelt out here, so that a fault in the library's rules cannot reach the expected rows.
+    name = "(?:password|passwd|secret|token|api_?key)"
+    kinds = {
+        "assign": (rf"""(?ai){name}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+        "access": ("(AKIA[A-Z0-9]+)", 16),
+        "hex": ("([0-9a-f]+)", 32),
+    }
+
+    def summary(text):
+        spans = sorted(
+            (match.start(), place, match.end(), kind)
+            for place, (kind, (pattern, least)) in enumerate(kinds.items())
+            for match in re.finditer(pattern, text)
+            if len(match[1]) >= least
+        )
+        base = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
+        return *map(base.count, kinds), hashlib.sha256(base.encode()).hexdigest(), base
+
+    # The credentials are made up for this test.
+    pieces = [
+        *("PassWord=", "passwd : '", 'secret":"', "TOKEN=", "api_key:", "ApiKey = ", "token\t="),
+        *("to\u212aen=", "x+/_.=-", "AKIAEXAMPLE1234", HEX[1:], "0", "F", " ", "\n", "İ🙂\x00"),
+    ]
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(pieces, k=10)) for _ in range(500)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(
+        secret_scan_query(spark, str(tmp_path)),
+        [(key, *summary(text)) for key, text in enumerate(texts)],
+    )

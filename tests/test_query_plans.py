@@ -32,6 +32,11 @@ def count(operator, text):
     return len(re.findall(rf"^\(\d+\) {operator}\b", text, re.MULTILINE))
 
 
+def shuffles_of(column, text):
+    """How many of a plan's shuffles carry the column."""
+    return len(re.findall(rf"^\(\d+\) Exchange\nInput .*\b{column}#", text, re.MULTILINE))
+
+
 def test_the_enriched_view_never_shuffles_the_fact(plan):
     text = plan("trading_enriched")
     assert (count("BroadcastHashJoin", text), count("Exchange", text)) == (5, 0)
@@ -69,6 +74,10 @@ def test_real_files_are_parsed_in_one_scan_without_a_shuffle(plan, spark, tmp_pa
     assert (count("Scan text", text), count("Exchange", text), "Arrow" in text) == (1, 0, False)
 
 
+def test_the_audit_counts_repeats_and_keys_in_one_shuffle(plan):
+    assert shuffles_of("co_ncm", plan("load_audit")) == 1
+
+
 def test_a_past_fact_reads_only_its_releases(plan):
     assert re.search(r"PushedFilters: .*EqualTo\(release_date,", plan("fact_as_of"))
 

load_audit: count repeats and keys in one shuffle

Symptom: load_audit shuffled 328 MB to audit 0.06 GB of source rows.
Evidence: Grouping by whole row wrote 239 MB, with sums on every row, and grouping again by key wrote 89 MB. Neither combined much: 3.70M rows became 3.69M, then 3.14M.
Fix: Tally rows and dollars in a narrow first scan, then shuffle only the kept rows, once, by year and lane. That scan also finds crowded key buckets, which keep the combining shuffles, so no heavy key lands in one task.
Effect: at 1 GB of input CPU 333 -> 409 s, shuffle 3.42 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.84 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 2314 -> 1350 s, shuffle 19.97 -> 9.97 GB, spill 6.04 -> 0.00 GB, read 3.42 -> 5.04 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 1007 -> 671 MB; with hot keys, at 1 GB of input CPU 425 -> 408 s, shuffle 3.27 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.83 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -8,42 +8,56 @@ from tradewind.functions.money import ratio, total
 from tradewind.operators.facts import fact_keys, has_keys, in_own_year
 from tradewind.operators.joins import Lookup
 from tradewind.operators.order_statistics import exact_median
+from tradewind.operators.partitioning import key_bucket, summarise_by_key
 from tradewind.operators.series import periods_in
 from tradewind.sources.tables import Tables
+from tradewind.storage.scratch import materialize
 from tradewind.trade import EXPORT, FACT, IMPORT
 
 
 def load_audit(flows: DataFrame) -> DataFrame:
     """Account for every row and dollar of each yearly file: kept, keyless or of another year.
 
-    Rows are counted by content, then by key, then by file. Each step combines before it shuffles,
-    so neither a key nor a row that is repeated without end burdens one task.
+    Rows and dollars are tallied where they are read. Only counting repeats and keys needs rows side
+    by side, so a second pass shuffles the kept ones, once for both counts. Neither a key nor a row
+    that is repeated without end burdens one task.
     """
+    keys = ["file_year", *(key.source for key in FACT.lane)]
     keyed_fate = F.when(in_own_year(FACT), "kept").otherwise("other_year")
     fate = F.when(has_keys(FACT), keyed_fate).otherwise("null_key")
-    per_row = flows.groupBy(flows.columns).agg(
-        F.count("*").alias("copies"), F.sum("vl_fob").alias("value")
-    )
-    per_key = per_row.groupBy("flow", "file_year", *FACT.key_sources).agg(
-        F.sum("copies").alias("rows"),
-        F.sum("value").alias("value"),
-        F.sum(F.when(F.isnull("vl_fob"), F.col("copies")).otherwise(0)).alias("null_values"),
-        F.sum(F.col("copies") - 1).alias("repeats"),
+    bucket = key_bucket(flows.sparkSession, keys)
+    tallies = materialize(
+        flows.groupBy("flow", "file_year", fate.alias("fate"), bucket.alias("bucket")).agg(
+            F.count("*").alias("rows"),
+            F.sum("vl_fob").alias("value"),
+            F.count_if(F.isnull("vl_fob")).alias("null_values"),
+        )
     )
 
-    def tally(of_fate: str, counter: str = "rows") -> Column:
-        return F.sum(F.when(fate == of_fate, F.col(counter)).otherwise(0))
+    def count_per_key(rows: DataFrame) -> DataFrame:
+        return rows.distinct().groupBy("flow", *keys).agg(F.count("*").alias("distinct_rows"))
 
-    return per_key.groupBy("flow", "file_year").agg(
+    def tally(of_fate: str, counter: str = "rows") -> Column:
+        return F.sum(F.when(F.col("fate") == of_fate, F.col(counter)).otherwise(0))
+
+    # The year of a kept row is that of its file, so it tells no two of them apart.
+    kept = flows.where(has_keys(FACT) & in_own_year(FACT)).drop(FACT.year.source)
+    is_kept = F.col("fate") == "kept"
+    per_key = summarise_by_key(kept, keys, tallies.where(is_kept), count_per_key)
+    distinct = per_key.groupBy("flow", "file_year").agg(
+        F.sum("distinct_rows").alias("distinct_rows"), F.count("*").alias("distinct_keys")
+    )
+    counts = tallies.unionByName(distinct, allowMissingColumns=True)
+    return counts.groupBy("flow", "file_year").agg(
         F.sum("rows").alias("rows_read"),
         tally("null_key").alias("null_key_rows"),
         tally("other_year").alias("other_year_rows"),
         tally("kept").alias("kept_rows"),
-        total(F.when(fate == "kept", F.col("value"))).alias("kept_value"),
-        total(F.when(fate != "kept", F.col("value"))).alias("lost_value"),
+        total(F.when(is_kept, F.col("value"))).alias("kept_value"),
+        total(F.when(~is_kept, F.col("value"))).alias("lost_value"),
         tally("kept", "null_values").alias("null_value_rows"),
-        tally("kept", "repeats").alias("repeat_rows"),
-        F.count_if(fate == "kept").alias("fact_keys"),
+        (tally("kept") - F.zeroifnull(F.sum("distinct_rows"))).alias("repeat_rows"),
+        F.zeroifnull(F.sum("distinct_keys")).alias("fact_keys"),
     )
 
 

@@ -1,13 +1,18 @@
 """Summaries that shuffle by key once: task sizes, heavy keys and odd rows."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, flow_frame, frame
 from tradewind import trade
 from tradewind.operators.partitioning import key_bucket, summarise_by_key
+from tradewind.plans.releases import fact_history
 from tradewind.quality.source_rows import load_audit
 
+DATES = [datetime.date(2024, month, 5) for month in range(1, 5)]
+
 
 def routes(rows):
     """The rows that are shuffled by `key`, and those that are spared it."""
@@ -78,3 +83,41 @@ def test_audit_of_files_that_keep_nothing(spark):
         ],
     )
     assert_rows(load_audit(flow_frame(spark, [])), [])
+
+
+def test_history_of_a_heavy_key_ends_at_a_release_that_only_others_are_in(spark):
+    releases = spark.range(150_000).selectExpr(
+        "id row_id",
+        "2024L file_year",
+        "make_date(2024, if(id < 120000, 1 + id % 2, 3), 5) release_date",
+        "'EXP' flow",
+        "if(id < 120000, 0, id) co_ncm",
+        "'SP' sg_uf_ncm",
+        "1L co_pais",
+        f"cast(1 AS {trade.AMOUNT}) vl_fob",
+    )
+    history = fact_history(releases.union(releases.where("row_id % 10 = 0")))
+    light = [(2024, code, "SP", 1, 1, 0, DATES[2], None) for code in range(120_000, 150_000)]
+    assert_rows(history, [(2024, 0, "SP", 1, 60_000, 0, DATES[0], DATES[2]), *light])
+
+
+def test_history_of_null_keys_null_values_and_repeated_ids(spark):
+    row = {"file_year": 2024, "flow": "EXP", "co_ncm": 1, "sg_uf_ncm": "SP", "co_pais": 1}
+    rows = [
+        row | {"row_id": 1, "release_date": DATES[0]},
+        row | {"row_id": 2, "release_date": DATES[1], "vl_fob": 0},
+        row | {"row_id": 3, "release_date": DATES[2], "vl_fob": 9, "sg_uf_ncm": None},
+        row | {"row_id": 4, "release_date": DATES[3], "vl_fob": 2},
+        row | {"row_id": 4, "release_date": DATES[3], "vl_fob": 3, "flow": "IMP"},
+        row | {"row_id": 5, "release_date": DATES[3], "vl_fob": 2},
+        row | {"row_id": 6, "release_date": None, "vl_fob": 7, "co_ncm": 2},
+    ]
+    assert_rows(
+        fact_history(frame(spark, trade.FLOW_RELEASES, rows * 2)),
+        [
+            (2024, 1, "SP", 1, 0, 0, DATES[0], DATES[2]),
+            (2024, 1, "SP", 1, 4, 3, DATES[3], None),
+            (2024, 2, "SP", 1, 7, 0, None, None),
+        ],
+    )
+    assert_rows(fact_history(frame(spark, trade.FLOW_RELEASES, [])), [])

@@ -8,8 +8,10 @@ from tests.awkward_tables import HEADER
 from tests.support import assert_rows, rows_of
 from tradewind import catalog
 from tradewind.operators.facts import build_fact
+from tradewind.plans.releases import fact_history
 from tradewind.sources.flow_files import read_flow_files
 from tradewind.sources.landed import scan_lines
+from tradewind.storage.table import Table
 from tradewind.trade import FACT
 
 QUERIES = catalog.queries()
@@ -78,6 +80,18 @@ def test_the_audit_counts_repeats_and_keys_in_one_shuffle(plan):
     assert shuffles_of("co_ncm", plan("load_audit")) == 1
 
 
+def test_the_history_sums_and_finds_runs_in_one_shuffle_without_row_ids(plan, sample):
+    text = plan(fact_history(sample.releases))
+    assert (count("Exchange", text), shuffles_of("row_id", text)) == (2, 1)
+
+
+def test_the_history_is_computed_before_its_clustered_write(plan, monkeypatch):
+    written = []
+    monkeypatch.setattr(Table, "overwrite", lambda table, rows: written.append(rows))
+    plan("fact_history")
+    assert [count("Exchange", plan(rows)) for rows in written] == [0]
+
+
 def test_a_past_fact_reads_only_its_releases(plan):
     assert re.search(r"PushedFilters: .*EqualTo\(release_date,", plan("fact_as_of"))
 

fact_history: sum and find runs in one shuffle, read once

Symptom: fact_history wrote 93 MB of shuffle and read 122 MB for 0.01 GB of releases.
Evidence: After redelivered rows were dropped, the sums per release shuffled 33 MB and the window 28 MB more. The write's range sampling ran the window stage twice and read those 28 MB again.
Fix: Shuffle the published rows once by year and lane for both sums and runs, take each run's last row in place of grouping it, and store the result before the clustered write. Crowded key buckets, found in the existing calendar scan, keep the combining shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 374 -> 354 s, shuffle 0.94 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.21 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1064 -> 882 s, shuffle 5.10 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.23 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 338 -> 322 s, shuffle 0.91 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.28 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -8,9 +8,10 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewind.functions.columns import any_of
+from tradewind.functions.columns import any_null, any_of
 from tradewind.functions.money import difference, ratio, total
 from tradewind.operators.facts import build_fact
+from tradewind.operators.partitioning import key_bucket, summarise_by_key
 from tradewind.operators.series import with_run_start
 from tradewind.sources.tables import Tables
 from tradewind.specs import TableSpec
@@ -60,25 +61,41 @@ def fact_history(releases: DataFrame) -> DataFrame:
     `valid_to` is exclusive, and null while the value stands. A key that is withdrawn and published
     again starts a new period even if its value is the same.
     """
+    keys = ["file_year", *(key.source for key in FACT.lane)]
+    bucket = key_bucket(releases.sparkSession, keys)
+    sizes = materialize(
+        releases.groupBy("file_year", "release_date", bucket.alias("bucket")).agg(
+            F.count_if(~any_null(keys)).alias("rows")
+        )
+    )
     calendars = materialize(
-        releases.groupBy(F.col("file_year").alias("co_ano")).agg(
+        sizes.groupBy(F.col("file_year").alias("co_ano")).agg(
             F.sort_array(F.collect_set("release_date")).alias("dates")
         )
     )
+    # Redelivered rows go first, and Spark does not look for them a second time. The tasks that sum
+    # and sort then neither receive nor hold any row ids.
+    published = releases.select("row_id", "release_date", "flow", *keys, FACT.value).distinct()
+    return summarise_by_key(published, keys, sizes, lambda rows: _periods(rows, calendars))
+
+
+def _periods(releases: DataFrame, calendars: DataFrame) -> DataFrame:
+    """The history of the keys in `releases`, given the `dates` of all releases of each year."""
     numbered = (
         fact_per_release(releases)
         .join(calendars, "co_ano")
         .withColumn("release_no", F.array_position("dates", F.col("release_date")).cast("int"))
-        .withColumn("next_date", F.get("dates", "release_no"))
+        .withColumn("valid_to", F.get("dates", "release_no"))
     )
     runs = with_run_start(numbered, FACT.key_names, "release_no", *FACT.measures.values())
+    # The rows are in this order already, so a run's last row can stand for it without a grouping.
+    in_order = Window.partitionBy(*FACT.key_names).orderBy("release_no")
+    start_date = F.when(F.col("release_no") == F.col("run_start"), F.col("release_date"))
+    ends_run = F.coalesce(F.lead("run_start").over(in_order) != F.col("run_start"), F.lit(True))
     return (
-        runs.groupBy(*FACT.table.columns, "run_start")
-        .agg(
-            F.min("release_date").alias("valid_from"),
-            F.max_by("next_date", "release_no").alias("valid_to"),
-        )
-        .drop("run_start")
+        runs.withColumns({"valid_from": F.max(start_date).over(in_order), "ends_run": ends_run})
+        .where("ends_run")
+        .select(*FACT_HISTORY.columns)
     )
 
 
@@ -113,7 +130,8 @@ def fact_as_of_query(
 def fact_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of every key's published values with their validity, and read it back."""
     history = Warehouse.scratch(spark).table(FACT_HISTORY)
-    history.overwrite(fact_history(Tables(spark, data_dir).releases))
+    # A clustered write reads its rows twice, first to choose the ranges of its files.
+    history.overwrite(materialize(fact_history(Tables(spark, data_dir).releases)))
     return history.read()
 
 

@@ -144,6 +144,43 @@ def test_rows_of_another_year_are_set_aside_once(spark, stocked):
     assert_rows(stocked.table(FACT.off_year_table).read(), [(2024, "IMP", 2023, 1, "SP", 10, 4, 2)])
 
 
+def test_a_reload_counts_while_staging_and_seeks_no_absent_rows(spark, stocked, monkeypatch):
+    frames, reads_files = type(spark.range(0)), {}
+
+    def record(table, years, rows):
+        reads_files[table.spec.name] = bool(rows.inputFiles())
+
+    monkeypatch.setattr(Table, "replace_partitions", record)
+    monkeypatch.setattr(frames, "first", lambda rows: pytest.fail("counted in a job of its own"))
+    rows = [("EXP", 2024, 2024, code, "MG", 20, 3) for code in (2, None, None)]
+    summary = reload_years(stocked, flow_frame(spark, rows))
+    assert (summary.years, summary.rows_set_aside, summary.rows_dropped) == ([2024], 0, 2)
+    assert reads_files == {FACT.off_year_table.name: False, FACT.name: True}
+
+
+def test_a_reload_with_nothing_to_set_aside_clears_earlier_entries(spark, stocked):
+    late = [("IMP", year, 2022, 1, "SP", 10, 4) for year in (2023, 2024)]
+    reload_years(stocked, flow_frame(spark, late))
+    reload_years(stocked, flow_frame(spark, [("EXP", 2024, 2024, 2, "MG", 20, 3)]))
+    assert_rows(stocked.table(FACT.off_year_table).read(), [(2023, "IMP", 2022, 1, "SP", 10, 4, 1)])
+
+
+def test_a_reload_of_keyless_files_and_years_outside_the_calendar(spark, stocked):
+    odd = [("EXP", year, year, 2, "MG", 20, 3) for year in (0, 20240, 20240)]
+    keyless, undated = ("EXP", 2024, None, 2, "MG", 20, 3), ("EXP", None, 2023, 2, "MG", 20, 3)
+    summary = reload_years(stocked, flow_frame(spark, [*odd, keyless, undated]))
+    assert summary == ReloadSummary([0, 2024, 20240], 2, 0, 1)
+    loaded = [(0, 2, "MG", 20, 3, 0), (20240, 2, "MG", 20, 6, 0)]
+    assert_rows(stocked.fact.read(), [STORED[0], *loaded])
+
+
+@pytest.mark.parametrize("years, left", [(None, STORED), ([], STORED), ([2024], STORED[:1])])
+def test_a_reload_of_no_rows_clears_only_the_years_asked_for(spark, stocked, years, left):
+    summary = reload_years(stocked, flow_frame(spark, []), years)
+    assert summary == ReloadSummary(years or [], 0, 0, 0)
+    assert_rows(stocked.fact.read(), left)
+
+
 def test_a_backfill_that_fails_midway_resumes_where_it_was(spark, stocked):
     years = [2022, 2023, 2024]
     rows = [("EXP", year, year, 2, "MG", 20, 3) for year in years]

@@ -1,13 +1,14 @@
 """Loading years from source rows that are already typed and carry `flow` and `file_year`."""
 
+import datetime
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.functions.columns import ColumnOrName
+from tradewind.functions.columns import ColumnOrName, number_array
 from tradewind.operators.facts import fact_keys, flow_sums, has_keys, in_own_year
 from tradewind.operators.series import periods_in
 from tradewind.plans.trial import warehouse_with_fact
@@ -40,9 +41,9 @@ class ReloadSummary:
 
 def stage_fact(flows: DataFrame, spec: FactSpec) -> StagedFact:
     """Sum all of `flows` to fact rows now, counting the dropped rows in the same pass."""
-    sums = _stage_sums(flows, spec)
+    sums, noted = _stage_sums(flows, spec)
     keyed = sums.where(has_keys(spec))
-    return StagedFact(_as_fact(keyed, spec), _report_dropped_rows(sums, spec))
+    return StagedFact(_as_fact(keyed, spec), _report_dropped_rows(noted["dropped"], spec))
 
 
 @scratch_scope()
@@ -62,35 +63,65 @@ def reload_years(
     # Rows of another year keep their flow and value, so one scan of the source serves both tables.
     off_year = ~in_own_year(spec)
     unsummed = [F.when(off_year, F.col(name)).alias(name) for name in ("flow", spec.value)]
-    sums = _stage_sums(flows, spec, "file_year", *unsummed)
+    notes = [
+        _source_rows(has_keys(spec) & off_year).alias("set_aside"),
+        F.collect_set(F.when(_in_calendar(), F.col("file_year"))).alias("calendar_years"),
+    ]
+    sums, noted = _stage_sums(flows, spec, "file_year", *unsummed, notes=notes)
     if years is None:
-        years = periods_in(sums, "file_year")
+        years = _file_years(sums, noted["calendar_years"])
 
     keyed = sums.where(has_keys(spec))
-    warehouse.table(spec.off_year_table).replace_partitions(years, keyed.where(off_year))
+    # With nothing to set aside there is nothing to scan for, but earlier entries still have to go.
+    aside = keyed.where(off_year) if noted["set_aside"] else keyed.limit(0)
+    warehouse.table(spec.off_year_table).replace_partitions(years, aside)
     loaded = warehouse.fact.replace_partitions(years, _as_fact(keyed.where(~off_year), spec))
-    set_aside = _source_rows(keyed.where(off_year))
-    summary = ReloadSummary(years, loaded, set_aside, _report_dropped_rows(sums, spec))
+    dropped = _report_dropped_rows(noted["dropped"], spec)
+    summary = ReloadSummary(years, loaded, noted["set_aside"], dropped)
     log.info("%s: %s", warehouse.fact.name, summary)
     return summary
 
 
-def _stage_sums(flows: DataFrame, spec: FactSpec, *also_by: ColumnOrName) -> DataFrame:
-    """The stored sums and number of `source_rows` per source key, null keys included."""
+def _stage_sums(
+    flows: DataFrame, spec: FactSpec, *also_by: ColumnOrName, notes: Iterable[Column] = ()
+) -> tuple[DataFrame, dict]:
+    """The stored sums and number of `source_rows` per source key, null keys included.
+
+    With them come the number of source rows `dropped` for a null key and the aggregates in `notes`,
+    all taken while the sums are written.
+    """
     groups = flows.groupBy(*spec.key_sources, *also_by)
-    return materialize(groups.agg(*flow_sums(spec), F.count("*").alias("source_rows")))
+    sums = groups.agg(*flow_sums(spec), F.count("*").alias("source_rows"))
+    noted, dropped = Observation(), _source_rows(~has_keys(spec)).alias("dropped")
+    stored = materialize(sums.observe(noted, dropped, *notes))
+    return stored, noted.get
+
+
+def _in_calendar() -> Column:
+    return F.col("file_year").between(datetime.MINYEAR, datetime.MAXYEAR)
+
+
+def _file_years(sums: DataFrame, calendar_years: list[int]) -> list[int]:
+    """All file years of the stored sums, given those that a calendar has.
+
+    A corrupt column can hold any number of others, so they are not collected while writing. The
+    scan for them skips every file whose statistics show none.
+    """
+    known = F.explode(number_array(calendar_years, "bigint"))
+    others = sums.where(~_in_calendar()).select("file_year")
+    years = others.union(sums.sparkSession.range(1, numPartitions=1).select(known))
+    return periods_in(years, "file_year")
 
 
 def _as_fact(sums: DataFrame, spec: FactSpec) -> DataFrame:
     return sums.select(*fact_keys(spec), *spec.measures.values())
 
 
-def _source_rows(sums: DataFrame) -> int:
-    return sums.agg(F.zeroifnull(F.sum("source_rows"))).first()[0]
+def _source_rows(wanted: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(wanted, F.col("source_rows"))))
 
 
-def _report_dropped_rows(sums: DataFrame, spec: FactSpec) -> int:
-    dropped = _source_rows(sums.where(~has_keys(spec)))
+def _report_dropped_rows(dropped: int, spec: FactSpec) -> int:
     level = logging.WARNING if dropped else logging.INFO
     log.log(level, "%s: %d source rows dropped for a null key", spec.name, dropped)
     return dropped
